@@ -1,0 +1,147 @@
+"""The text operations as SQL functions that nest freely, in batch queries and on streams.
+
+Classifying, extracting, comparing and searching are defined in SQL, so the optimiser inlines them
+as native expressions. Only parsing and prompting cross into Python, in Arrow batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from siftline.functions.fields import VALUE_PATTERNS
+from siftline.functions.lexicon import Lexicon, split_cues
+from siftline.functions.rules import form_field_pattern
+from siftline.models.endpoints import known_endpoints
+from siftline.operators.documents import ALL_FORMATS, Decoder, decode_file, file_format_sql
+from siftline.operators.search import MAX_RESULTS, KeywordIndex
+
+_HELPERS = (
+    r"""text_normalise(text STRING) RETURNS STRING
+        RETURN trim(regexp_replace(lower(text), r'[^a-z\p{L}\p{N}]+', ' '))""",
+    r"""text_words(text STRING) RETURNS ARRAY<STRING>
+        RETURN array_remove(array_distinct(split(text_normalise(text), ' ')), '')""",
+    r"""text_trigrams(text STRING) RETURNS ARRAY<STRING>
+        RETURN array_distinct(regexp_extract_all(concat(' ', text_normalise(text), ' '), '(?=(...)).'))""",
+    r"""overlap_cosine(shared DOUBLE, product DOUBLE) RETURNS DOUBLE
+        RETURN CASE WHEN product = 0 THEN 0D
+                    WHEN sqrt(product) = rint(sqrt(product)) THEN shared / sqrt(product)
+                    ELSE sqrt(shared * shared / product) END""",
+    r"""set_cosine(a ARRAY<STRING>, b ARRAY<STRING>) RETURNS DOUBLE
+        RETURN overlap_cosine(array_size(array_intersect(a, b)), double(array_size(a)) * array_size(b))""",
+    r"""ai_similarity(a STRING, b STRING, unit STRING DEFAULT 'words') RETURNS DOUBLE
+        RETURN set_cosine(if(unit = 'trigrams', text_trigrams(a), text_words(a)),
+                          if(unit = 'trigrams', text_trigrams(b), text_words(b)))""",
+)
+
+_VOTE = """cue_vote(words STRING, labels ARRAY<STRING>) RETURNS STRING
+    RETURN if(words IS NULL, NULL, array_max(transform(labels, (label, place) -> struct(
+        array_size(filter(
+            coalesce(
+                try_element_at({cues}, label),
+                transform(regexp_extract_all(lower(label), r'([\\p{{L}}\\p{{N}}]+)'), word -> concat(' ', word, ' '))),
+            cue -> contains(words, cue))) AS votes,
+        -place AS precedence,
+        label AS label))).label)"""
+
+_CLASSIFY = """ai_classify(text STRING, labels ARRAY<STRING>) RETURNS STRING
+    RETURN cue_vote(concat(' ', nullif(text_normalise(upper(text)), ''), ' '), labels)"""
+
+_EXTRACT = """ai_extract(text STRING, names ARRAY<STRING>) RETURNS MAP<STRING, STRING>
+    RETURN if(text IS NULL, NULL, map_from_arrays(names, transform(names, name -> get(array_remove(array(
+        trim(regexp_extract(text, replace({stated}, '<label>', regexp_replace(name, r'[^\\p{{L}}\\p{{N}}]+', '[ _-]')))),
+        coalesce(regexp_extract(text, try_element_at({typical}, lower(substring_index(name, '_', -1))), 0), '')
+    ), ''), 0))))"""
+
+_SEARCH = """vector_search(index STRING, query STRING, num_results INT DEFAULT 10)
+    RETURNS TABLE (hit_no INT, record_id STRING, score DOUBLE)
+    RETURN SELECT hit_no, record_id, score FROM (
+        SELECT record_id, score, row_number() OVER (ORDER BY score DESC, record_id) AS hit_no FROM (
+            SELECT record_id, overlap_cosine(count(*), double(size) * first(asked)) AS score FROM (
+                SELECT record_id, size, array_size(text_words(query)) AS asked FROM {postings}
+                WHERE index_name = index AND array_contains(text_words(query), word))
+            GROUP BY record_id, size))
+    WHERE hit_no <= {limit} AND hit_no <= if(num_results > {limit}, raise_error('num_results is at most {limit}'), num_results)"""
+
+
+def quoted(text: str) -> str:
+    """A string as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def register_functions(
+    spark: SparkSession, lexicons: Iterable[Lexicon] = (), decoders: Mapping[str, Decoder] = ALL_FORMATS
+) -> None:
+    """Define these functions for the session. Each gives null for a null argument.
+
+    - ``ai_parse_document(content)``: a file's text, null if it is unreadable
+    - ``ai_extract(text, names)``: a map of entities, read as ``result.name``
+    - ``ai_classify(text, labels)``: the label with most cues, from ``lexicons`` or its own words
+    - ``ai_similarity(a, b, unit => 'words' | 'trigrams')``: a score from 0 to 1
+    - ``ai_query(endpoint, prompt, responseFormat => ...)``: the reply of an endpoint that is
+      registered by now, null if every attempt failed
+    """
+    cues = {label: split_cues(own) for lexicon in lexicons for label, own in lexicon.cues.items()}
+    padded = {label: [f" {cue[:-1]}" if cue.endswith("*") else f" {cue} " for cue in own] for label, own in cues.items()}
+    cue_map = ", ".join(f"{quoted(label)}, array({', '.join(map(quoted, own))})" for label, own in padded.items())
+    pattern_map = ", ".join(f"{quoted(word)}, {quoted(pattern)}" for word, pattern in VALUE_PATTERNS.items())
+    spark.udf.register("document_text", _document_text(dict(decoders)))
+    spark.udf.register("ai_query", _endpoint_reply())
+    _define(
+        spark,
+        *_HELPERS,
+        _VOTE.format(cues=f"CAST(map({cue_map}) AS MAP<STRING, ARRAY<STRING>>)"),
+        _CLASSIFY,
+        _EXTRACT.format(stated=quoted("(?idU)" + form_field_pattern("<label>")), typical=f"map({pattern_map})"),
+        f"ai_parse_document(content BINARY) RETURNS STRING RETURN document_text({file_format_sql()}, content)",
+    )
+
+
+def register_search(spark: SparkSession, indexes: Iterable[KeywordIndex]) -> None:
+    """Define the table function ``vector_search(index => name, query => text, num_results => k)``.
+
+    It returns (hit_no, record_id, score) from the named index as it is now.
+    """
+    postings = [index.postings().withColumn("index_name", F.lit(index.name)) for index in indexes]
+    reduce(DataFrame.unionByName, postings).createOrReplaceTempView("search_postings")
+    _define(spark, *_HELPERS, _SEARCH.format(postings="search_postings", limit=MAX_RESULTS))
+
+
+def _define(spark: SparkSession, *definitions: str) -> None:
+    for definition in definitions:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+
+
+def _document_text(decoders: dict[str, Decoder]):
+    @F.arrow_udf("string")
+    def document_text(kinds: pa.Array, contents: pa.Array) -> pa.Array:
+        inputs = zip(kinds.to_pylist(), contents)
+        return pa.array([decode_file(decoders, kind, data.as_py()).text for kind, data in inputs], pa.string())
+
+    return document_text
+
+
+def _endpoint_reply():
+    endpoints, clients = known_endpoints(), {}
+
+    @F.arrow_udf("string")
+    def ai_query(endpoint: pa.Array, prompt: pa.Array, responseFormat: pa.Array = None) -> pa.Array:
+        names, prompts = endpoint.to_pylist(), prompt.to_pylist()
+        formats = [None] * len(names) if responseFormat is None else responseFormat.to_pylist()
+        replies = [None] * len(names)
+        for name in set(names) - {None}:
+            if name not in endpoints:
+                raise ValueError(f"unknown endpoint {name!r}; registered: {', '.join(sorted(endpoints))}")
+            if name not in clients:
+                clients[name] = endpoints[name].connect()
+            places = [place for place, each in enumerate(names) if each == name]
+            answers = endpoints[name].answer(clients[name], [(prompts[place], formats[place]) for place in places])
+            for place, answer in zip(places, answers):
+                replies[place] = answer.reply
+        return pa.array(replies, pa.string())
+
+    return ai_query.asNondeterministic()
