@@ -1,0 +1,134 @@
+"""Models learned from hand-set tags with MLlib, kept in a store and always applied from there."""
+
+from __future__ import annotations
+
+import math
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, NaiveBayes, NaiveBayesModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from siftline.functions.text import fold, string_array
+from siftline.functions.values import percent
+from siftline.sources.store import Store
+
+MAX_CLASSES = 500
+
+_FEATURES = 1 << 16
+
+
+@dataclass(frozen=True)
+class TextTagger:
+    """Predicts tag columns from a text, by naive Bayes on hashed words and word pairs.
+
+    The values of all tags are the classes of one model, and each tag is read from its own slice of
+    the scores. So training is one pass over the texts however many tags there are. It only adds up
+    whole numbers, which makes the model the same on every run.
+    """
+
+    store: Store
+    name: str
+
+    def train(self, rows: DataFrame, text: str, tags: Sequence[str]) -> TextTagger:
+        """Learn each tag from the rows that have it."""
+        pairs = F.array(*(F.struct(F.lit(tag).alias("tag"), F.col(tag).cast("string").alias("value")) for tag in tags))
+        seen = rows.select(F.inline(pairs)).dropna().distinct().limit(MAX_CLASSES + 1).collect()
+        if len(seen) > MAX_CLASSES:
+            raise ValueError(f"the tags have more than {MAX_CLASSES} values in all")
+        classes = {tag: sorted(pair.value for pair in seen if pair.tag == tag) for tag in tags}
+        folder = f"model-{uuid.uuid4().hex}"
+        if seen:
+            numbers = [
+                F.array_position(string_array(values), F.col(tag).cast("string")) + (first - 1)
+                for tag, values, first in _slices(classes)
+            ]
+            examples = _with_features(rows.dropna(how="all", subset=list(tags)), text)
+            labelled = examples.select("features", F.explode(F.array(*numbers)).alias("label")).where("label >= 0")
+            NaiveBayes(smoothing=0.1).fit(labelled).save(self.store.path(self.name, folder))
+        types = {tag: rows.schema[tag].dataType.simpleString() for tag in tags}
+        self.store.describe(self.name, {"folder": folder, "classes": classes, "types": types})
+        return self
+
+    def predict(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add ``predicted_<tag>`` for every tag; null only for a tag that no training row had."""
+        saved, scored = self.store.properties(self.name), rows
+        if any(saved["classes"].values()):
+            model = NaiveBayesModel.load(self.store.path(self.name, saved["folder"]))
+            model.setPredictionCol("").setProbabilityCol("")
+            scored = model.transform(_with_features(rows, text)).withColumn("_scores", vector_to_array("rawPrediction"))
+        predictions = []
+        for tag, values, first in _slices(saved["classes"]):
+            scores = F.slice("_scores", first + 1, len(values))
+            best = F.get(string_array(values), F.array_position(scores, F.array_max(scores)).cast("int") - 1)
+            predictions.append((best if values else F.lit(None)).cast(saved["types"][tag]).alias(f"predicted_{tag}"))
+        return scored.select(*rows.columns, *predictions)
+
+
+def _slices(classes: dict[str, list[str]]):
+    """Each tag with its values and the class number of the first."""
+    first = 0
+    for tag, values in classes.items():
+        yield tag, values, first
+        first += len(values)
+
+
+def _with_features(rows: DataFrame, text: str) -> DataFrame:
+    words = rows.withColumn("_words", F.regexp_replace(fold(text), r"\b[0-9]+\b", "0"))
+    pairs = F.regexp_extract_all("_words", F.lit(r"(?=(\S++ \S++))\S++ "))
+    terms = words.withColumn("_terms", F.coalesce(F.concat(F.split("_words", " "), pairs), F.array()))
+    return HashingTF(numFeatures=_FEATURES, binary=True, inputCol="_terms", outputCol="features").transform(terms)
+
+
+def tag_agreement(rows: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """For each tag, how often ``predicted_<tag>`` equals it among the rows that have it."""
+    tallies = [
+        F.struct(
+            F.lit(tag).alias("tag"),
+            F.count(tag).alias("tagged_rows"),
+            F.count_if(F.col(tag) == F.col(f"predicted_{tag}")).alias("agreeing"),
+        )
+        for tag in tags
+    ]
+    report = rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    return report.withColumn("agreement_pct", percent("agreeing", "tagged_rows"))
+
+
+@dataclass(frozen=True)
+class OutcomeModel:
+    """The probability of a boolean outcome from numeric columns, by logistic regression.
+
+    It is stored as plain weights and applied as a native expression, so it also works on streams.
+    """
+
+    store: Store
+    name: str
+
+    def train(self, rows: DataFrame, features: Sequence[str], outcome: str) -> OutcomeModel:
+        total, positive = rows.agg(F.count("*"), F.count_if(outcome)).first()
+        weights, intercept = [0.0] * len(features), math.log((positive + 0.5) / (total - positive + 0.5))
+        if 0 < positive < total:
+            vector = array_to_vector(F.array(*features).cast("array<double>"))
+            examples = rows.select(vector.alias("features"), F.col(outcome).cast("double").alias("label"))
+            model = LogisticRegression(regParam=min(0.3, 30 / total), maxIter=50, tol=1e-4).fit(examples)
+            weights, intercept = model.coefficients.toArray().tolist(), model.intercept
+        # Rounding removes the last digits, which vary with the order in which tasks finish.
+        rounded = {name: round(weight, 5) for name, weight in zip(features, weights)}
+        self.store.describe(self.name, {"weights": rounded, "intercept": round(intercept, 5)})
+        return self
+
+    def probability(self) -> Column:
+        saved = self.store.properties(self.name)
+        margin = sum((F.col(name) * weight for name, weight in saved["weights"].items()), F.lit(saved["intercept"]))
+        return 1 / (1 + F.exp(-margin))
+
+
+def area_under_roc(rows: DataFrame, probability: str, outcome: str) -> float:
+    """The area under the ROC curve, with probabilities taken to four decimals."""
+    cells = rows.groupBy(F.round(probability, 4).alias("score"), F.col(outcome).cast("double").alias("label")).count()
+    return BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0).evaluate(cells)
