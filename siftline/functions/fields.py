@@ -96,6 +96,11 @@ def pick_fields(fields: Iterable[Field], *names: str) -> list[Field]:
     return [by_name[name] for name in names]
 
 
+def struct_ddl(fields: Iterable[Field]) -> str:
+    """The Spark schema of these fields, for reading a reply with ``from_json``."""
+    return ", ".join(f"`{field.name.replace('`', '``')}` {field.type}" for field in fields)
+
+
 def response_format(fields: Iterable[Field]) -> str:
     """The JSON Schema response format that holds a model's answer to these fields."""
     properties = {

@@ -13,6 +13,9 @@ Unit = Literal["words", "trigrams"]
 # Lower bounds of the similarity bands, best first. Anything lower is "dissimilar".
 MATCH_BANDS = {"near_identical": 0.9, "strong": 0.7, "review": 0.5}
 
+# What lies between two words, unless it is a single space already.
+WORD_GAP = r"(?! \p{L})[^\p{L}\p{N}]+"
+
 _UNIT_SEPARATOR = "\x1f"
 
 
@@ -52,13 +55,13 @@ def strip(text: Column | str) -> Column:
 
 def normalise(text: Column | str) -> Column:
     """Lower-cased runs of letters and digits, joined by single spaces."""
-    # Naming a-z spares the Unicode lookup for most characters.
-    return F.trim(F.regexp_replace(F.lower(text), r"[^a-z\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(text), WORD_GAP, " "))
 
 
 def fold(text: Column | str) -> Column:
     """Like :func:`normalise`, and also equal for case pairs such as "ß" and "SS"."""
-    return normalise(F.upper(text))
+    # Without a step between them, the optimiser would reduce lower(upper(text)) to lower(text).
+    return normalise(F.trim(F.upper(text)))
 
 
 def squash(text: Column | str) -> Column:

@@ -67,6 +67,7 @@ _ENDPOINTS = {
     "rehearsal": Endpoint(offline.Rehearsal, concurrency=1, backoff=0),
     "first-line": Endpoint(lambda: offline.first_line, concurrency=1, backoff=0),
     "extractive": Endpoint(lambda: offline.quote_record, concurrency=1, backoff=0),
+    "form-reader": Endpoint(lambda: offline.read_form, concurrency=1, backoff=0),
 }
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 
+from siftline.functions.rules import form_field_pattern
+
 MAX_REHEARSAL_PROMPT = 8000
 
 
@@ -46,5 +49,24 @@ def quote_record(prompt: str, response_format: str | None) -> str:
     return " ".join(statement for statement in statements if statement in quoted)
 
 
+def read_form(prompt: str, response_format: str | None) -> str:
+    """Fill a JSON response format from the "Field name: value" lines and table cells of the prompt."""
+    reply = {}
+    for name, wanted in json.loads(response_format)["json_schema"]["schema"]["properties"].items():
+        label = "[ _(-]+".join(map(re.escape, name.split("_"))) + r"\)?"
+        stated = re.search(form_field_pattern(label), prompt, re.IGNORECASE)
+        reply[name] = _typed(stated[1].strip(), wanted["type"]) if stated else None
+    return json.dumps(reply)
+
+
+def _typed(value: str, kind: str) -> str | float | bool | None:
+    if kind == "boolean":
+        return {"yes": True, "true": True, "no": False, "false": False}.get(re.match(r"\w*", value.lower())[0])
+    if kind in ("integer", "number"):
+        number = re.match(r"([-+]?[0-9]+)(\.[0-9]+)?", re.sub("[$,]", "", value))
+        return number and (int(number[1]) if kind == "integer" else float(number[0]))
+    return value or None
+
+
 def _long_words(text: str) -> set[str]:
     return set(re.findall(r"[^\W\d_]{5,}", text.lower()))

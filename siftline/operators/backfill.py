@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftline.functions.text import has_text
-from siftline.operators.joins import lookup_join, save
+from siftline.operators.checkpoints import measured_copy
+from siftline.operators.joins import lookup_join
 from siftline.sources.store import Store
 
 Enrichment = Callable[[DataFrame], DataFrame]
@@ -49,7 +50,7 @@ def enrich_within_budget(
     due = readable.select(key).distinct()
     if run_no > 1:
         due = due.join(store.read(table), key, "left_anti")
-    chosen = save(due.orderBy(key).limit(cap))
+    chosen = measured_copy(due.orderBy(key).limit(cap))
     batch = lookup_join(readable, chosen, key).distinct()
     store.append(table, fill(batch).withColumn("run_no", F.lit(run_no)), part=run_no)
     return chosen.count

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftline.operators.joins import Measured, lookup_join, save
+from siftline.operators.checkpoints import Measured, measured_copy
+from siftline.operators.joins import lookup_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,14 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for move in reversed(moves):
         later = roots.select(F.col("node").alias("target"), F.col("target").alias("root"))
         composed = lookup_join(move.rows, later, "target", "left")
-        roots = save(composed.selectExpr("node", "coalesce(root, target) AS target"))
-    smallest = save(roots.rows.groupBy("target").agg(F.min("node").alias("component")))
+        roots = measured_copy(composed.selectExpr("node", "coalesce(root, target) AS target"))
+    smallest = measured_copy(roots.rows.groupBy("target").agg(F.min("node").alias("component")))
     return lookup_join(roots.rows, smallest, "target").select("node", "component")
 
 
 def _simple_graph(edges: DataFrame) -> Measured:
     ordered = edges.where("node != other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-    return save(ordered.distinct())
+    return measured_copy(ordered.distinct())
 
 
 def _moves(edges: DataFrame, seed: int) -> Measured:
@@ -47,4 +48,4 @@ def _moves(edges: DataFrame, seed: int) -> Measured:
         return f"struct({f'xxhash64({end}, {seed})' if seed else '0L'} AS priority, {end} AS target)"
 
     ends = edges.selectExpr("explode(array(node, other)) AS end", f"least({ranked('node')}, {ranked('other')}) AS first")
-    return save(ends.groupBy(F.col("end").alias("node")).agg(F.min("first")["target"].alias("target")))
+    return measured_copy(ends.groupBy(F.col("end").alias("node")).agg(F.min("first")["target"].alias("target")))

@@ -90,4 +90,5 @@ def without_text_layer(files: DataFrame) -> DataFrame:
         found = [kind == "image" or decode_file(PDF_ONLY, kind, data.as_py()).error == NO_TEXT for kind, data in inputs]
         return pa.array(found, pa.bool_())
 
-    return files.where(is_scan(file_format(), "content"))
+    # As a nondeterministic call it stays where it is, instead of being pushed below a repartition.
+    return files.where(is_scan.asNondeterministic()(file_format(), "content"))

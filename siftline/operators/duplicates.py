@@ -1,29 +1,18 @@
 """Exact near-duplicate detection and clustering within one table.
 
-Equal token sets are collapsed first. The rest meet in buckets keyed by their rarest tokens, where a
-256-bit sketch (Sandes et al., 2020) rules out nearly all dissimilar pairs before any is scored.
-Nothing is capped. A crowded bucket is either split by its members' next rarest token or, if it is
-crowded with near copies, compared with one leader instead of pair by pair.
+Records with equal token sets are collapsed first, so any number of plain copies costs no comparison.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftline.functions.text import Unit, digest, normalise, set_similarity, tokens
+from siftline.functions.text import Unit, digest, normalise, tokens
+from siftline.operators.checkpoints import Measured, materialise, measured_copy
 from siftline.operators.components import connected_components
-from siftline.operators.joins import Measured, lookup_join, materialise, salted_join, save
-from siftline.operators.rarity import SLACK, rarest_first, token_counts, unshared_limit
-from siftline.session import rows_per_task
-
-BUCKET_SIZE = 256
-
-# A bucket is keyed by at most this many tokens. What is still crowded then is spread over tasks.
-_MAX_DEPTH = 4
-_SKETCH_WORDS = 4
+from siftline.operators.joins import lookup_join
+from siftline.operators.self_join import BUCKET_SIZE, similar_links
 
 
 def dedupe_similar(
@@ -36,7 +25,7 @@ def dedupe_similar(
     members, sets = _distinct_sets(rows, key, text, unit)
     links = similar_links(sets.select("id", "tokens"), threshold, bucket_size)
     earliest = links.groupBy("id").agg(F.min("other").alias("other"), F.min_by("score", "other").alias("score"))
-    verdicts = save(sets.rows.select("_set", "id").join(earliest, "id", "left"))
+    verdicts = measured_copy(sets.rows.select("_set", "id").join(earliest, "id", "left"))
     exact_copy = F.col("id") < F.col("_member")
     return lookup_join(members, verdicts, "_set", "left").select(
         F.col("_member").alias(key),
@@ -64,14 +53,15 @@ def cluster_similar(
     nodes = materialise(named.select("_member", "_value", F.coalesce("id", "_member").alias("node")))
 
     valued = nodes.where("_value IS NOT NULL").select("_value", "node").distinct()
-    hubs = save(valued.groupBy("_value").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1"))
-    by_value = lookup_join(valued, hubs, "_value").select("node", "hub")
+    # Records that share a value are linked to one hub, not to each other.
+    hubs = valued.groupBy("_value").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
+    by_value = lookup_join(valued, measured_copy(hubs.where("nodes > 1")), "_value").select("node", "hub")
     by_text = similar_links(sets.select("id", "tokens"), threshold, bucket_size).select("id", "other")
-    components = save(connected_components(by_value.union(by_text)))
+    components = measured_copy(connected_components(by_value.union(by_text)))
 
     cluster_id = F.coalesce("component", "node").alias("cluster_id")
     clustered = lookup_join(nodes, components, "node", "left").select(F.col("_member").alias(key), cluster_id)
-    sizes = save(clustered.groupBy("cluster_id").count().where("count > 1"))
+    sizes = measured_copy(clustered.groupBy("cluster_id").count().where("count > 1"))
     cluster_size = F.coalesce("count", F.lit(1)).alias("cluster_size")
     return lookup_join(clustered, sizes, "cluster_id", "left").select(key, "cluster_id", cluster_size)
 
@@ -83,111 +73,4 @@ def _distinct_sets(rows: DataFrame, key: str, text: str, unit: Unit, *carried: C
     tokenised = materialise(tokenised.withColumn("_set", digest(F.array_join("tokens", "|"))))
     sets = tokenised.where("size(tokens) > 0").groupBy("_set")
     sets = sets.agg(F.min("_member").alias("id"), F.any_value("tokens").alias("tokens"))
-    return tokenised.drop("tokens").distinct(), save(sets)
-
-
-def similar_links(sets: Measured, threshold: float, bucket_size: int = BUCKET_SIZE) -> DataFrame:
-    """Links (id, other, score) with other < id between (id, tokens) rows at least ``threshold`` similar.
-
-    A similar pair is left out only if both its ends are linked to a smaller id. So the links hold
-    each set's smallest similar predecessor, and connect exactly what all similar pairs would.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    ranked = rarest_first(sets.rows, token_counts(sets.rows), _sketch().alias("sketch"))
-    ranked = ranked.withColumn("spare", unshared_limit(threshold))
-    members = materialise(ranked.selectExpr("id", "sketch", "spare", f"slice(ranks, 1, spare + {_MAX_DEPTH}) AS ranks"))
-    members = members.withColumn("bucket", F.lit(0).cast("bigint"))
-
-    candidates, led = [], []
-    for depth in range(1, _MAX_DEPTH + 1):
-        members = _next_buckets(members)
-        crowded = save(members.groupBy("bucket").count().where(F.col("count") > bucket_size))
-        if not crowded.count:
-            candidates.append(_pairs_in_small_buckets(members, threshold))
-            break
-        marked = lookup_join(members, crowded, "bucket", "left")
-        candidates.append(_pairs_in_small_buckets(marked.where("count IS NULL"), threshold))
-        members = _with_leaders(materialise(marked.where("count IS NOT NULL").drop("count")), threshold)
-        mostly_copies = F.col("outsiders") <= bucket_size if depth < _MAX_DEPTH else F.lit(True)
-        led.append(members.where(mostly_copies).select("bucket", "id", "sketch", "leader"))
-        members = members.where(~mostly_copies).drop("leader", "outsiders")
-
-    links = []
-    if led:
-        leader_links, open_pairs = _follow_leaders(materialise(reduce(DataFrame.union, led)), sets, threshold)
-        links.append(leader_links)
-        candidates.append(open_pairs)
-    links.append(_verified(reduce(DataFrame.union, candidates), sets, threshold))
-    return reduce(DataFrame.union, links)
-
-
-def _sketch() -> Column:
-    """A set's size and a bitmap in which each token flips one bit."""
-    word, bit = f"pmod(shiftright(token, 6), {_SKETCH_WORDS})", "shiftleft(1L, int(token & 63))"
-    words = [f"bit_xor(if({word} = {at}, {bit}, 0L)) AS w{at}" for at in range(_SKETCH_WORDS)]
-    return F.expr(f"struct(count(*) AS size, {', '.join(words)})")
-
-
-def _could_match(left: str, right: str, threshold: float) -> Column:
-    """False only for sets that cannot be similar: sketches differ in no more bits than sets in tokens."""
-    differing = " + ".join(f"bit_count({left}.w{at} ^ {right}.w{at})" for at in range(_SKETCH_WORDS))
-    shared_at_most = f"({left}.size + {right}.size - ({differing})) / 2"
-    return F.expr(f"{shared_at_most} >= {threshold!r}D * sqrt({left}.size * {right}.size) - {SLACK!r}D")
-
-
-def _next_buckets(members: DataFrame) -> DataFrame:
-    """Extend each member's bucket by every token that could be its next one shared with a similar set.
-
-    ``spare`` is the number of tokens that the member can still skip, and ``ranks`` those still to come.
-    """
-    # A short set may share no further token; the closing -1 keeps such pairs in a bucket of their own.
-    steps = members.selectExpr("*", "posexplode(slice(array_append(ranks, -1L), 1, spare + 1)) AS (skipped, rank)")
-    return steps.selectExpr(
-        "id",
-        "sketch",
-        "spare - skipped AS spare",
-        "slice(ranks, skipped + 2, size(ranks)) AS ranks",
-        "xxhash64(bucket, rank) AS bucket",
-    )
-
-
-def _pairs_in_small_buckets(members: DataFrame, threshold: float) -> DataFrame:
-    others = members.selectExpr("bucket", "id AS other", "sketch AS other_sketch")
-    meeting = members.select("bucket", "id", "sketch").join(others.hint("merge"), "bucket")
-    return meeting.where(_could_match("sketch", "other_sketch", threshold)).where("other < id").select("id", "other")
-
-
-def _with_leaders(members: DataFrame, threshold: float) -> DataFrame:
-    """Add each bucket's ``leader`` and the number of ``outsiders``, members unlike its typical one.
-
-    A member drawn by hash most likely belongs to the bucket's largest group of near copies. The
-    leader is the smallest id very close to it.
-    """
-    typical = F.min_by("sketch", F.struct(F.xxhash64("id"), "id")).alias("typical")
-    compared = lookup_join(members, save(members.groupBy("bucket").agg(typical)), "bucket")
-    leaders = compared.groupBy("bucket").agg(
-        F.min(F.when(_could_match("sketch", "typical", (1 + 2 * threshold) / 3), F.col("id"))).alias("leader"),
-        F.count_if(~_could_match("sketch", "typical", threshold)).alias("outsiders"),
-    )
-    return lookup_join(members, save(leaders), "bucket")
-
-
-def _follow_leaders(members: DataFrame, sets: Measured, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Links from members to their leaders, and the candidate pairs in which a member has no such link."""
-    to_leader = members.where("leader < id").selectExpr("id", "leader AS other")
-    links = save(_verified(to_leader, sets, threshold))
-    linked = links.select("id", F.col("other").alias("leader"), "score")
-    unlinked = lookup_join(members.where("leader != id"), linked, ["id", "leader"], "left").where("score IS NULL")
-    others = unlinked.selectExpr("bucket", "id AS other", "sketch AS other_sketch")
-    task_rows = max(1, rows_per_task(members.sparkSession) // 100)
-    pairs = salted_join(members.drop("leader"), others, ["bucket"], task_rows=task_rows)
-    pairs = pairs.where("other != id").where(_could_match("sketch", "other_sketch", threshold))
-    return links.rows, pairs.selectExpr("greatest(id, other) AS id", "least(id, other) AS other")
-
-
-def _verified(pairs: DataFrame, sets: Measured, threshold: float) -> DataFrame:
-    others = sets.select(F.col("id").alias("other"), F.col("tokens").alias("other_tokens"))
-    both = lookup_join(lookup_join(pairs.distinct(), sets, "id"), others, "other")
-    scored = both.select("id", "other", set_similarity("tokens", "other_tokens").alias("score"))
-    return scored.where(F.col("score") >= threshold)
+    return tokenised.drop("tokens").distinct(), measured_copy(sets)

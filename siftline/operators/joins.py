@@ -1,69 +1,28 @@
-"""Saved intermediate results, and joins that hold up when one key has a third of the rows."""
+"""Joins that hold up when one key has a third of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import AtomicType
 
-from siftline.session import broadcast_bytes, rows_per_task
-from siftline.sources.folders import scratch_folder
+from siftline.operators.checkpoints import Measured, measured_copy
+from siftline.session import rows_per_task
+from siftline.sources.tables import spread
 
 MAX_HOT_KEYS = 10_000
 
 
-@dataclass(frozen=True)
-class Measured:
-    """A table with its row count and its uncompressed size in bytes."""
-
-    rows: DataFrame
-    count: int
-    size: int
-
-    @property
-    def fits_broadcast(self) -> bool:
-        return self.size <= broadcast_bytes(self.rows.sparkSession)
-
-    def select(self, *columns: Column | str) -> Measured:
-        """Rename or drop columns. The measured size remains an upper bound."""
-        return replace(self, rows=self.rows.select(*columns))
-
-
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute once and cut the lineage, in the shared folder, where a lost executor cannot hurt."""
-    location = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
-
-
-def measure(rows: DataFrame) -> Measured:
-    """Scan a table to find its size."""
-    row_size = " + ".join(["16L", *map(_value_size, rows.schema)])
-    count, size = rows.selectExpr("count(*)", f"coalesce(sum({row_size}), 0)").first()
-    return Measured(rows, count, size)
-
-
-def save(rows: DataFrame) -> Measured:
-    """Materialise and measure."""
-    return measure(materialise(rows))
-
-
-def _value_size(field: StructField) -> str:
-    name, kind = "`" + field.name.replace("`", "``") + "`", field.dataType
-    if isinstance(kind, (StringType, BinaryType)):
-        length = f"octet_length({name})"
-    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        length = f"8 * array_size({name})"
-    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, StringType):
-        length = f"12 * array_size({name}) + octet_length(array_join({name}, ''))"
-    elif isinstance(kind, (ArrayType, MapType, StructType)):
-        length = f"2 * octet_length(to_json({name}))"
-    else:
-        return "8"
-    return f"8 + coalesce({length}, 0)"
+def once_per_value(
+    rows: DataFrame, column: str, compute: Callable[[DataFrame], DataFrame], how: str = "left"
+) -> DataFrame:
+    """Run a costly step on the distinct non-null values of a column, and join what it adds back to the rows."""
+    values = rows.select(column).where(F.isnotnull(column)).distinct()
+    computed = measured_copy(compute(spread(values, column)))
+    added = [name for name in computed.rows.columns if name != column]
+    return lookup_join(rows, computed, column, how).select(*rows.columns, *added)
 
 
 def lookup_join(large: DataFrame, lookup: Measured, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -93,7 +52,7 @@ def salted_join(
         .limit(MAX_HOT_KEYS)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    row_hash = F.hash(*(field.name for field in large.schema if not isinstance(field.dataType, MapType)))
+    row_hash = F.hash(*(field.name for field in large.schema if isinstance(field.dataType, AtomicType)))
     left = large.withColumns(hashed).join(hot, "_key", "left").withColumn("_salt", F.pmod(row_hash, salts))
     right = lookup.withColumns(hashed).join(hot, "_key", "left")
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -8,10 +8,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, NaiveBayesModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftline.functions.text import fold, string_array
@@ -23,9 +22,18 @@ MAX_CLASSES = 500
 _FEATURES = 1 << 16
 
 
+def with_text_features(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``features``: the hashed words and word pairs of a text, with all numbers taken as one word."""
+    words = rows.withColumn("_words", F.split(F.regexp_replace(fold(text), "[0-9]+", "0"), " "))
+    pairs = F.expr("zip_with(_words, slice(_words, 2, size(_words)), (word, next) -> concat_ws(' ', word, next))")
+    terms = words.withColumn("_terms", F.coalesce(F.concat("_words", pairs), F.array()))
+    hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="_terms", outputCol="features")
+    return hashing.transform(terms).drop("_words", "_terms")
+
+
 @dataclass(frozen=True)
 class TextTagger:
-    """Predicts tag columns from a text, by naive Bayes on hashed words and word pairs.
+    """Predicts tag columns by naive Bayes, for rows that went through :func:`with_text_features`.
 
     The values of all tags are the classes of one model, and each tag is read from its own slice of
     the scores. So training is one pass over the texts however many tags there are. It only adds up
@@ -35,7 +43,7 @@ class TextTagger:
     store: Store
     name: str
 
-    def train(self, rows: DataFrame, text: str, tags: Sequence[str]) -> TextTagger:
+    def train(self, rows: DataFrame, tags: Sequence[str]) -> TextTagger:
         """Learn each tag from the rows that have it."""
         pairs = F.array(*(F.struct(F.lit(tag).alias("tag"), F.col(tag).cast("string").alias("value")) for tag in tags))
         seen = rows.select(F.inline(pairs)).dropna().distinct().limit(MAX_CLASSES + 1).collect()
@@ -48,20 +56,20 @@ class TextTagger:
                 F.array_position(string_array(values), F.col(tag).cast("string")) + (first - 1)
                 for tag, values, first in _slices(classes)
             ]
-            examples = _with_features(rows.dropna(how="all", subset=list(tags)), text)
+            examples = rows.dropna(how="all", subset=list(tags))
             labelled = examples.select("features", F.explode(F.array(*numbers)).alias("label")).where("label >= 0")
             NaiveBayes(smoothing=0.1).fit(labelled).save(self.store.path(self.name, folder))
         types = {tag: rows.schema[tag].dataType.simpleString() for tag in tags}
         self.store.describe(self.name, {"folder": folder, "classes": classes, "types": types})
         return self
 
-    def predict(self, rows: DataFrame, text: str) -> DataFrame:
+    def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_<tag>`` for every tag; null only for a tag that no training row had."""
         saved, scored = self.store.properties(self.name), rows
         if any(saved["classes"].values()):
             model = NaiveBayesModel.load(self.store.path(self.name, saved["folder"]))
             model.setPredictionCol("").setProbabilityCol("")
-            scored = model.transform(_with_features(rows, text)).withColumn("_scores", vector_to_array("rawPrediction"))
+            scored = model.transform(rows).withColumn("_scores", vector_to_array("rawPrediction"))
         predictions = []
         for tag, values, first in _slices(saved["classes"]):
             scores = F.slice("_scores", first + 1, len(values))
@@ -78,13 +86,6 @@ def _slices(classes: dict[str, list[str]]):
         first += len(values)
 
 
-def _with_features(rows: DataFrame, text: str) -> DataFrame:
-    words = rows.withColumn("_words", F.regexp_replace(fold(text), r"\b[0-9]+\b", "0"))
-    pairs = F.regexp_extract_all("_words", F.lit(r"(?=(\S++ \S++))\S++ "))
-    terms = words.withColumn("_terms", F.coalesce(F.concat(F.split("_words", " "), pairs), F.array()))
-    return HashingTF(numFeatures=_FEATURES, binary=True, inputCol="_terms", outputCol="features").transform(terms)
-
-
 def tag_agreement(rows: DataFrame, tags: Sequence[str]) -> DataFrame:
     """For each tag, how often ``predicted_<tag>`` equals it among the rows that have it."""
     tallies = [
@@ -128,7 +129,14 @@ class OutcomeModel:
         return 1 / (1 + F.exp(-margin))
 
 
-def area_under_roc(rows: DataFrame, probability: str, outcome: str) -> float:
-    """The area under the ROC curve, with probabilities taken to four decimals."""
-    cells = rows.groupBy(F.round(probability, 4).alias("score"), F.col(outcome).cast("double").alias("label")).count()
-    return BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0).evaluate(cells)
+def area_under_roc(rows: DataFrame, probability: str, outcome: str) -> float | None:
+    """The chance that a positive row outscores a negative one; None unless both occur.
+
+    Probabilities are taken to four decimals, so the window sees at most 10,001 rows.
+    """
+    cells = rows.groupBy(F.round(probability, 4).alias("score")).agg(
+        F.count_if(outcome).cast("double").alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
+    )
+    beaten = F.sum("negatives").over(Window.orderBy("score")) - F.col("negatives") / 2
+    area = "try_divide(sum(positives * beaten), sum(positives) * sum(negatives))"
+    return cells.withColumn("beaten", beaten).selectExpr(area).first()[0]

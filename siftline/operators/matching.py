@@ -7,40 +7,15 @@ ways give the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from siftline.functions.arrays import set_cosine, token_sets, top_columns
-from siftline.functions.fields import Field
-from siftline.functions.rules import Rule
-from siftline.functions.text import MATCH_BANDS, Unit, digest, match_band, normalise, set_similarity, tokens
-from siftline.operators.enrich import enrich
-from siftline.operators.joins import Measured, lookup_join, materialise, measure, salted_join, save
+from siftline.functions.text import Unit, digest, normalise
+from siftline.operators.checkpoints import measure, measured_copy
+from siftline.operators.joins import lookup_join
+from siftline.operators.large_catalog import joined_matches
 from siftline.operators.ordering import number_rows
-from siftline.operators.rarity import SLACK, rarest_first, token_counts, unshared_limit
-from siftline.session import rows_per_task
-
-MAX_BROADCAST_ENTRIES = 100_000
-
-# A large catalog is searched for close matches first; only texts still short of matches go on.
-_SEARCH_FLOORS = (0.8, 0.5)
-_CELLS_PER_STEP = 1 << 18
-
-SCORE = Rule(lambda: F.col("score"))
-CONFIDENCE = SCORE.then(match_band)
-DEFAULT_VERDICT = (
-    Field("match_confirmed", SCORE.then(lambda score: score >= MATCH_BANDS["strong"]), "boolean"),
-    Field("confidence", CONFIDENCE),
-    Field("reason", SCORE.then(lambda score: F.format_string("The texts are %.0f%% alike.", score * 100))),
-)
+from siftline.operators.small_catalog import broadcast_matcher, is_small
 
 
 def match_catalog(
@@ -65,15 +40,22 @@ def match_catalog(
 
 
 def score_pairs(
-    records: DataFrame, text: str, catalog: DataFrame, key: str, catalog_text: str, *, unit: Unit = "trigrams"
+    records: DataFrame,
+    text: str,
+    catalog: DataFrame,
+    key: str,
+    catalog_text: str,
+    *,
+    unit: Unit = "trigrams",
+    top: int | None = None,
 ) -> DataFrame:
-    """Rank a whole catalog, such as a list of playbooks, for every record.
+    """Rank a whole catalog, such as a list of playbooks, for every record; with ``top``, keep only the best.
 
     Blank text scores 0. Null text on either side gives a null score, which ranks last.
     """
     numbered = number_rows(catalog, [key]).withColumnRenamed("row_no", "_by_key")
     tie_order = [F.isnull(catalog_text), F.col(key)]
-    ranked = _rank(records, F.coalesce(normalise(text), F.lit("")), numbered, tie_order, catalog_text, unit, None, 0.0)
+    ranked = _rank(records, F.coalesce(normalise(text), F.lit("")), numbered, tie_order, catalog_text, unit, top, 0.0)
     return ranked.withColumns(
         {
             "score": F.when(F.isnotnull(text) & F.isnotnull(catalog_text), F.col("score")),
@@ -82,26 +64,6 @@ def score_pairs(
     ).drop("_by_key")
 
 
-def validate_matches(
-    matches: DataFrame,
-    text: str,
-    catalog_text: str,
-    verdict: Sequence[Field] = DEFAULT_VERDICT,
-    *,
-    question: str = "Do the record and the catalog entry stand for the same thing?",
-    model: str | None = None,
-) -> DataFrame:
-    """Add a judge's verdict to each match. Rejected matches stay.
-
-    Offline, the verdict's rules read the record's text and may use the match's other columns. A
-    model is asked the question once per distinct pair of texts.
-    """
-    if model is None:
-        return enrich(matches, text, verdict)
-    pair = F.concat(F.lit("Record: "), text, F.lit("\nCatalog entry: "), F.coalesce(catalog_text, F.lit("")))
-    return enrich(matches, pair, verdict, model=model, instruction=question)
-
-
 def _rank(
     records: DataFrame,
     wanted: Column,
@@ -116,133 +78,14 @@ def _rank(
     if top is not None and top < 1:
         raise ValueError("top must be at least 1")
     entries = measure(catalog.withColumn("_normalised", normalise(catalog_text)))
-    if entries.fits_broadcast and entries.count <= MAX_BROADCAST_ENTRIES:
-        matches = _broadcast_matches(entries.rows, tie_order, unit, top, min_score)(wanted)
+    if is_small(entries):
+        matches = broadcast_matcher(entries.rows, tie_order, unit, top, min_score)(wanted)
         matched = records.select("*", (F.inline_outer if keep_unmatched else F.inline)(matches))
     elif records.isStreaming:
         raise ValueError("the catalog is too large to broadcast; match each micro-batch in foreachBatch")
     else:
-        numbered = save(number_rows(entries.rows, tie_order).withColumnRenamed("row_no", "_entry"))
-        matches = _joined_matches(records.select(wanted.alias("text")), numbered, unit, top, min_score)
+        numbered = measured_copy(number_rows(entries.rows, tie_order).withColumnRenamed("row_no", "_entry"))
+        matches = joined_matches(records.select(wanted.alias("text")), numbered, unit, top, min_score)
         how = "left" if keep_unmatched else "inner"
         matched = lookup_join(records.withColumn("_text", digest(wanted)), matches, "_text", how)
     return matched.select(*records.columns, *catalog.columns, "score", "match_no")
-
-
-class _InvertedIndex(NamedTuple):
-    """For each token of a catalog, the entries that hold it."""
-
-    unit: Unit
-    vocabulary: pa.Array
-    sizes: np.ndarray
-    postings: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def of(cls, normalised: pa.Array, unit: Unit) -> _InvertedIndex:
-        sets = token_sets(normalised, unit)
-        postings = sets.rows[np.argsort(sets.codes, kind="stable")]
-        # The extra, empty list at the end serves tokens that the catalog lacks.
-        lengths = np.bincount(sets.codes, minlength=len(sets.vocabulary) + 1)
-        return cls(unit, sets.vocabulary, sets.sizes, postings, np.cumsum(lengths) - lengths, lengths)
-
-    def search(self, texts: pa.Array, top: int | None, min_score: float) -> tuple[np.ndarray, ...]:
-        """(text, entry, score) of the wanted matches, by text and then best first."""
-        sets, width = token_sets(texts, self.unit), len(self.sizes)
-        codes = pc.index_in(sets.vocabulary, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()[sets.codes]
-        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-        step = max(1, _CELLS_PER_STEP // max(width, 1))
-        for first in range(0, len(texts) if width else 0, step):
-            sizes = sets.sizes[first : first + step]
-            low, high = np.searchsorted(sets.rows, [first, first + step])
-            shared = self._overlaps(sets.rows[low:high] - first, codes[low:high], len(sizes))
-            merit = shared * shared / np.maximum(self.sizes, 1)
-            if top is None:
-                rows, entries = np.nonzero(merit >= (min_score**2 * sizes - SLACK)[:, None])
-                order = np.lexsort((-merit[rows, entries], rows))
-                rows, entries = rows[order], entries[order]
-            else:
-                rows, entries = top_columns(merit, top)
-            scores = set_cosine(shared[rows, entries], sizes[rows], self.sizes[entries])
-            found.append(tuple(part[scores >= min_score] for part in (rows + first, entries, scores)))
-        return tuple(map(np.concatenate, zip(*found)))
-
-    def _overlaps(self, rows: np.ndarray, codes: np.ndarray, height: int) -> np.ndarray:
-        lengths, width = self.lengths[codes], len(self.sizes)
-        places = np.arange(lengths.sum()) + np.repeat(self.starts[codes] - (np.cumsum(lengths) - lengths), lengths)
-        cells = np.repeat(rows * width, lengths) + self.postings[places]
-        return np.bincount(cells, minlength=height * width).reshape(height, width)
-
-
-def match_lists(catalog: pa.Table, rows: np.ndarray, entries: np.ndarray, scores: np.ndarray, height: int) -> pa.Array:
-    """For each of ``height`` rows, its matches as a list of (catalog columns, score, match_no)."""
-    offsets = np.searchsorted(rows, np.arange(height + 1)).astype(np.int32)
-    ranks = np.arange(1, len(rows) + 1, dtype=np.int32) - offsets[rows]
-    columns = [*(each.combine_chunks() for each in catalog.take(entries).columns), pa.array(scores), pa.array(ranks)]
-    matches = pa.StructArray.from_arrays(columns, [*catalog.column_names, "score", "match_no"])
-    return pa.ListArray.from_arrays(pa.array(offsets), matches)
-
-
-def match_list_type(catalog: DataFrame) -> ArrayType:
-    """The Spark type of :func:`match_lists`."""
-    return ArrayType(StructType(list(catalog.schema.toNullable())).add("score", "double").add("match_no", "integer"))
-
-
-def _broadcast_matches(entries: DataFrame, tie_order: list[Column], unit: Unit, top: int | None, min_score: float):
-    """A function from normalised text to its list of matches, which scores equal texts of a batch once."""
-    ties = {f"_tie_{place}": value for place, value in enumerate(tie_order)}
-    table = entries.withColumns(ties).toArrow().sort_by([(name, "ascending") for name in ties])
-    # A broadcast cannot carry this package's classes to the executors, only their data.
-    index = tuple(_InvertedIndex.of(table["_normalised"].combine_chunks(), unit))
-    shipped = entries.sparkSession.sparkContext.broadcast((index, table.drop_columns(["_normalised", *ties])))
-
-    @F.arrow_udf(match_list_type(entries.drop("_normalised")))
-    def catalog_matches(texts: pa.Array) -> pa.Array:
-        index, catalog = shipped.value
-        distinct = texts.dictionary_encode()
-        found = _InvertedIndex(*index).search(distinct.dictionary, top, min_score)
-        return match_lists(catalog, *found, len(distinct.dictionary)).take(distinct.indices)
-
-    return catalog_matches
-
-
-def _joined_matches(texts: DataFrame, entries: Measured, unit: Unit, top: int | None, min_score: float) -> Measured:
-    """The matches of each distinct text, keyed by its digest ``_text``, found through shuffle joins."""
-    top = min(top or entries.count, entries.count)
-    distinct = texts.dropna().distinct()
-    text_sets = save(distinct.select(digest("text").alias("id"), tokens("text", unit).alias("tokens")))
-    entry_sets = save(entries.rows.select(F.col("_entry").alias("id"), tokens("_normalised", unit).alias("tokens")))
-    counts = token_counts(entry_sets.rows)
-    pending = materialise(rarest_first(text_sets.rows, counts))
-    ranked_entries = materialise(rarest_first(entry_sets.rows, counts))
-    entry_tokens = entry_sets.select(F.col("id").alias("_entry"), F.col("tokens").alias("entry_tokens"))
-
-    found = []
-    for floor in (*(each for each in _SEARCH_FLOORS if each > min_score and top < entries.count), min_score):
-        pairs = lookup_join(_candidates(pending, ranked_entries, floor), text_sets, "id")
-        score = set_similarity("tokens", "entry_tokens").alias("score")
-        scored = lookup_join(pairs, entry_tokens, "_entry").select("id", "_entry", score)
-        found.append(materialise(_best(scored, top).where(F.col("score") >= floor)))
-        pending = pending.join(found[-1].where(F.col("match_no") == top), "id", "left_anti")
-    scores = [each.drop("match_no") for each in found]
-    if min_score <= 0 and top:
-        first_entries = F.explode(F.sequence(F.lit(1), F.lit(top)))
-        scores.append(text_sets.rows.select("id", first_entries.alias("_entry"), F.lit(0.0).alias("score")))
-    merged = reduce(DataFrame.unionByName, scores).groupBy("id", "_entry").agg(F.max("score").alias("score"))
-    best = _best(merged, top).withColumnRenamed("id", "_text")
-    return save(lookup_join(best, entries, "_entry").drop("_entry", "_normalised"))
-
-
-def _candidates(texts: DataFrame, entries: DataFrame, floor: float) -> DataFrame:
-    """Every (id, _entry) that shares a token and could score ``floor``."""
-    rare = F.explode(F.slice("ranks", 1, unshared_limit(max(floor, 0.0)) + 1)).alias("rank")
-    postings = entries.select(F.col("id").alias("_entry"), rare)
-    task_rows = max(1, rows_per_task(texts.sparkSession) // 100)
-    pairs = salted_join(texts.select("id", rare), postings, ["rank"], task_rows=task_rows)
-    return pairs.select("id", "_entry").distinct()
-
-
-def _best(scored: DataFrame, top: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "_entry"))
-    return scored.withColumn("match_no", place).where(F.col("match_no") <= top)

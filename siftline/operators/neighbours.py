@@ -9,7 +9,6 @@ task does the same amount of work even if a third of the points are copies of on
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftline.functions.arrays import set_cosine, to_lists, to_matrix, token_sets, top_columns, unit_rows
-from siftline.functions.text import Unit
-from siftline.operators.joins import Measured, lookup_join, save
-from siftline.operators.matching import MAX_BROADCAST_ENTRIES, match_list_type, match_lists
+from siftline.functions.arrays import to_lists, to_matrix, top_columns, unit_rows
+from siftline.functions.spaces import Space, Vectors
+from siftline.operators.checkpoints import Measured, materialise, measured_copy
+from siftline.operators.joins import lookup_join
 from siftline.operators.ordering import number_rows
+from siftline.operators.small_catalog import is_small, match_list_type, match_lists
 from siftline.session import task_slots
 
 MIN_BLOCK, MAX_BLOCK = 256, 4096
@@ -29,65 +29,6 @@ MIN_BLOCK, MAX_BLOCK = 256, 4096
 _ROWS_PER_STEP = 512
 
 
-@dataclass(frozen=True)
-class Vectors:
-    """Cosine of dense vectors, sorted by the signs of random projections (Charikar, 2002).
-
-    With ``key_dimensions``, only that many leading dimensions decide the sort order.
-    """
-
-    key_dimensions: int | None = None
-    extra_passes: int = 2
-
-    def sort_keys(self, values: pa.Array, passes: int) -> np.ndarray:
-        points = to_matrix(values)[:, : self.key_dimensions]
-        planes = np.random.RandomState(0).standard_normal((passes, points.shape[1], 32))
-        return np.hstack([np.packbits(points @ each > 0, axis=1).view(">u4") for each in planes]).astype(np.int64)
-
-    def scorer(self, values: pa.Array, entries: np.ndarray):
-        """Functions that rank the entries for some rows, and that score chosen pairs exactly."""
-        points = unit_rows(to_matrix(values))
-        targets = points[entries].T
-        return lambda rows: points[rows] @ targets, lambda rows, others: (points[rows] * points[others]).sum(axis=1)
-
-
-@dataclass(frozen=True)
-class TokenSets:
-    """Cosine of the token sets of normalised texts, sorted by a sequence of MinHashes (Broder, 1997)."""
-
-    unit: Unit = "words"
-    extra_passes: int = 4
-
-    def sort_keys(self, values: pa.Array, passes: int) -> np.ndarray:
-        sets = token_sets(values, self.unit)
-        hashes, starts = sets.hashes(), np.cumsum(sets.sizes) - sets.sizes
-        multipliers = np.random.RandomState(0).randint(0, 1 << 63, (passes, 7), dtype=np.uint64) * 2 + 1
-        keys = np.zeros((passes, len(values)), np.uint64)
-        for key, sequence in zip(keys, multipliers):
-            for multiplier in sequence:
-                key[:] = key << 9 | np.minimum.reduceat(hashes * multiplier, starts) >> 24 & 511
-        return keys.T.astype(np.int64)
-
-    def scorer(self, values: pa.Array, entries: np.ndarray):
-        """Functions that rank the entries for some rows, and that score chosen pairs exactly."""
-        sets = token_sets(values, self.unit)
-        repeated = np.bincount(sets.codes)[sets.codes] > 1
-        rows, codes = sets.rows[repeated], np.unique(sets.codes[repeated], return_inverse=True)[1]
-        shared = np.zeros((len(values), len(values)), np.float32)
-        for first in range(0, codes.max(initial=-1) + 1, 2048):
-            inside = (codes >= first) & (codes < first + 2048)
-            holds = np.zeros((len(values), codes[inside].max() - first + 1), np.float32)
-            holds[rows[inside], codes[inside] - first] = 1
-            shared += holds @ holds.T
-        return (
-            lambda some: np.square(shared[some][:, entries], dtype=np.float64) / sets.sizes[entries],
-            lambda some, others: set_cosine(shared[some, others], sets.sizes[some], sets.sizes[others]),
-        )
-
-
-Space = Vectors | TokenSets
-
-
 def is_valid_vector(vector: str, dimensions: int) -> Column:
     """Whether the vector has ``dimensions`` finite elements that are not all zero."""
     ordered = F.sort_array(vector)
@@ -101,7 +42,7 @@ def knn_self_join(points: DataFrame, space: Space, k: int, min_score: float = -m
     ``points`` has two columns: a unique id and a valid vector or non-empty normalised text. Scores
     are exact and every run gives the same rows; only the choice of neighbours is approximate.
     """
-    saved = save(points.toDF("id", "value"))
+    saved = measured_copy(points.toDF("id", "value"))
     blocks, passes = _block_plan(saved.count, space, k)
     ranked = number_rows(_sort_keys(saved.rows, space, passes), ["pass", "key", "tie", "id"])
     block = F.expr(f"CAST(row_no - 1 AS DECIMAL(19)) * {blocks} div {max(saved.count, 1)}").alias("block")
@@ -110,15 +51,13 @@ def knn_self_join(points: DataFrame, space: Space, k: int, min_score: float = -m
     return _best_of_blocks(members, space, k, min_score, blocks * passes)
 
 
-def knn_join(
-    queries: DataFrame, catalog: DataFrame, space: Space, k: int, block_size: int | None = None
-) -> DataFrame:
+def knn_join(queries: DataFrame, catalog: DataFrame, space: Space, k: int, block_size: int | None = None) -> DataFrame:
     """(id, neighbour_no, neighbour_id, score): about the ``k`` nearest catalog entries of each query.
 
     Both inputs are shaped as for :func:`knn_self_join`. Blocks are cut by catalog rank, and a block
     that attracts many queries is scored in several chunks.
     """
-    asked, entries = save(queries.toDF("id", "value")), save(catalog.toDF("id", "value"))
+    asked, entries = measured_copy(queries.toDF("id", "value")), measured_copy(catalog.toDF("id", "value"))
     blocks, passes = _block_plan(entries.count, space, k, block_size)
     keys = [
         _sort_keys(side.rows, space, passes).withColumnRenamed("id", name)
@@ -127,16 +66,14 @@ def knn_join(
     merged = keys[0].unionByName(keys[1], allowMissingColumns=True).withColumn("is_entry", F.isnotnull("entry_id"))
     ranked = number_rows(merged, ["pass", "key", "tie", "query_id", "entry_id"], counting="is_entry")
     last_entry = f"greatest(running_count - 1, pass * {entries.count}L)"
-    placed = ranked.selectExpr(
-        "query_id",
-        "entry_id",
-        f"CAST({last_entry} AS DECIMAL(19)) * {blocks} div {max(entries.count, 1)} AS block",
-        f"(row_no - running_count) div {MAX_BLOCK} AS chunk",
-    )
+    block = f"CAST({last_entry} AS DECIMAL(19)) * {blocks} div {max(entries.count, 1)} AS block"
+    chunk = f"(row_no - running_count) div {MAX_BLOCK} AS chunk"
+    placed = materialise(ranked.selectExpr("query_id", "entry_id", block, chunk))
     placed_queries = placed.where("query_id IS NOT NULL")
     chunks = placed_queries.select("block", "chunk").distinct()
-    placed_entries = lookup_join(chunks, save(placed.where("entry_id IS NOT NULL").drop("chunk")), "block")
-    members = _with_values(placed_queries, asked, "query_id").unionByName(_with_values(placed_entries, entries, "entry_id"))
+    placed_entries = lookup_join(chunks, measured_copy(placed.where("entry_id IS NOT NULL").drop("chunk")), "block")
+    members = _with_values(placed_queries, asked, "query_id")
+    members = members.unionByName(_with_values(placed_entries, entries, "entry_id"))
     return _best_of_blocks(members, space, k, -math.inf, passes * (blocks + asked.count // MAX_BLOCK))
 
 
@@ -168,15 +105,15 @@ def _best_of_blocks(members: DataFrame, space: Space, k: int, min_score: float,
 
     def best_in_block(block: pa.Table) -> pa.Table:
         block = block.sort_by([("entry_id", "ascending"), ("query_id", "ascending")])
-        queries, entries = (np.flatnonzero(block[side].is_valid()) for side in ("query_id", "entry_id"))
-        merit_of, score_of = space.scorer(block["value"].combine_chunks(), entries)
+        queries, entries = np.flatnonzero(block["query_id"].is_valid()), len(block) - block["entry_id"].null_count
+        scorer = space.scorer(block["value"].combine_chunks(), entries)
         found = []
         for some in np.array_split(queries, 1 + len(queries) // _ROWS_PER_STEP):
-            merit = merit_of(some)
-            is_entry = some < len(entries)
+            merit = scorer.merit(some)
+            is_entry = some < entries
             merit[is_entry, some[is_entry]] = -np.inf
             rows, others = top_columns(merit, k)
-            found.append((some[rows], others, score_of(some[rows], others)))
+            found.append((some[rows], others, scorer.score(some[rows], others)))
         rows, others, scores = map(np.concatenate, zip(*found))
         pairs = {"id": block["query_id"].take(rows), "neighbour_id": block["entry_id"].take(others), "score": scores}
         return pa.table(pairs).filter(scores >= min_score)
@@ -192,8 +129,8 @@ def _best_of_blocks(members: DataFrame, space: Space, k: int, min_score: float,
 
 def nearest_vectors(queries: DataFrame, catalog: DataFrame, k: int = 1) -> DataFrame:
     """Like :func:`knn_join` on vectors, but exact and shuffle-free if the catalog is small enough to broadcast."""
-    entries = save(catalog.toDF("neighbour_id", "value"))
-    if not entries.fits_broadcast or not 0 < entries.count <= MAX_BROADCAST_ENTRIES:
+    entries = measured_copy(catalog.toDF("neighbour_id", "value"))
+    if not entries.count or not is_small(entries):
         return knn_join(queries, entries.rows, Vectors(), k)
     table = entries.rows.toArrow().sort_by("neighbour_id")
     targets = unit_rows(to_matrix(table["value"].combine_chunks())).T

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftline.functions.text import string_array
-from siftline.operators.joins import lookup_join, materialise, save
+from siftline.operators.checkpoints import materialise, measured_copy
+from siftline.operators.joins import lookup_join
 
 
-def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key the row that is greatest in ``order``, chosen map-side before the shuffle."""
-    others = [name for name in rows.columns if name != key]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
-    return latest.select(key, "_latest.*").select(*rows.columns)
+    others = [name for name in rows.columns if name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str = "row_no") -> DataFrame:
@@ -51,5 +52,5 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], counting: str |
 def number_rows_within(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
     """Append ``row_no``, restarting from 1 for each non-null ``group``, however large the group is."""
     numbered = number_rows(rows, [group, *order])
-    starts = save(numbered.groupBy(group).agg(F.min("row_no").alias("_start")))
+    starts = measured_copy(numbered.groupBy(group).agg(F.min("row_no").alias("_start")))
     return lookup_join(numbered, starts, group).select(*rows.columns, F.expr("row_no - _start + 1").alias("row_no"))

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from siftline.functions.fields import Field
 from siftline.functions.text import column, digest, string_array
 from siftline.models.endpoints import Answer, get_endpoint
-from siftline.operators.joins import lookup_join, save
+from siftline.operators.checkpoints import measured_copy
+from siftline.operators.joins import lookup_join
 from siftline.session import task_slots
 from siftline.sources.store import Store
 
+# A lost task asks its prompts again, so tasks are kept short however few bytes they hold.
+PROMPTS_PER_TASK = 10_000
+
 _ANSWER = pa.struct([(name, pa.string()) for name in Answer._fields])
 
 # The variant types that a JSON value may have, for each field type.
@@ -50,9 +54,11 @@ def ask_once(rows: DataFrame, prompt: Column, model: str, response_format: str |
     """
     if rows.isStreaming:
         return rows.withColumn("answer", ask(prompt, model, response_format))
-    prompts = rows.select(prompt.alias("prompt")).dropna().distinct().repartition(task_slots(rows.sparkSession), "prompt")
+    distinct = measured_copy(rows.select(prompt.alias("prompt")).dropna().distinct())
+    tasks = max(task_slots(rows.sparkSession), distinct.count // PROMPTS_PER_TASK)
+    prompts = distinct.rows.repartition(tasks, "prompt")
     answers = prompts.select(digest("prompt").alias("_asked"), ask("prompt", model, response_format).alias("answer"))
-    answered = lookup_join(rows.withColumn("_asked", digest(prompt)), save(answers), "_asked", "left")
+    answered = lookup_join(rows.withColumn("_asked", digest(prompt)), measured_copy(answers), "_asked", "left")
     skipped = F.expr("struct('skipped' AS status, string(NULL) AS reply, string(NULL) AS error)")
     return answered.select(*rows.columns, F.coalesce("answer", skipped).alias("answer"))
 

@@ -14,22 +14,30 @@ from siftline.functions.text import string_array
 from siftline.functions.values import percent
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
+PASSES, FAILURES = "passes", "failures"
 
 
 @dataclass(frozen=True)
 class Expectation:
-    """A SQL condition that rows should meet; null fails. Only "drop" rules quarantine a row."""
+    """A SQL condition that rows should meet; null fails. Only "drop" rules quarantine a row.
+
+    Rows outside ``scope``, another SQL condition, neither pass nor fail.
+    """
 
     name: str
     condition: str
     on_failure: Literal["keep", "drop"] = "keep"
+    scope: str = "true"
 
     def __post_init__(self) -> None:
         if self.on_failure not in ("keep", "drop"):
             raise ValueError(f"rule {self.name!r}: on_failure must be 'keep' or 'drop'")
 
+    def passed(self) -> Column:
+        return F.expr(f"({self.scope}) AND ({self.condition}) IS TRUE")
+
     def failed(self) -> Column:
-        return F.expr(f"({self.condition}) IS NOT TRUE")
+        return F.expr(f"({self.scope}) AND ({self.condition}) IS NOT TRUE")
 
 
 def apply_expectations(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
@@ -45,21 +53,23 @@ def apply_expectations(rows: DataFrame, rules: Sequence[Expectation]) -> DataFra
     return rows.withColumn("failed_rules", failed).withColumn("outcome", outcome)
 
 
-def failure_counts(rules: Sequence[Expectation]) -> list[Column]:
-    """One aggregate per rule, named after it, over the output of :func:`apply_expectations`."""
-    return [F.count_if(F.array_contains("failed_rules", rule.name)).alias(rule.name) for rule in rules]
-
-
-def expectation_counts(rows: DataFrame, scoped_rules: Sequence[tuple[str, Expectation]], scope: str) -> DataFrame:
-    """Passes and failures per rule in one scan, zeros included.
-
-    ``rows`` holds ``failed_rules``. Each rule comes with the value of the ``scope`` column whose
-    rows it applies to.
-    """
-    tallies = []
-    for value, rule in scoped_rules:
-        failed = F.when(F.col(scope) == value, F.array_contains("failed_rules", rule.name))
-        names = F.lit(value).alias(scope), F.lit(rule.name).alias("rule_name"), F.lit(rule.on_failure).alias("on_failure")
-        tallies.append(F.struct(*names, F.count_if(~failed).alias("passed"), F.count_if(failed).alias("failed")))
+def observe_rules(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
+    """Count each rule's passes and failures as observed metrics, while the rows go on their way."""
+    passes = [F.count_if(rule.passed()).alias(rule.name) for rule in rules]
+    failures = [F.count_if(rule.failed()).alias(rule.name) for rule in rules]
+    return rows.observe(PASSES, *passes).observe(FAILURES, *failures)
+
+
+def expectation_counts(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
+    """(rule_name, on_failure, passed, failed, pass_pct) for every rule, zeros included, in one scan."""
+    tallies = [
+        F.struct(
+            F.lit(rule.name).alias("rule_name"),
+            F.lit(rule.on_failure).alias("on_failure"),
+            F.count_if(rule.passed()).alias("passed"),
+            F.count_if(rule.failed()).alias("failed"),
+        )
+        for rule in rules
+    ]
     report = rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
     return report.withColumn("pass_pct", percent("passed", F.expr("passed + failed")))

@@ -10,16 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftline.operators.joins import Measured, lookup_join, save
+from siftline.operators.checkpoints import Measured, measured_copy
+from siftline.operators.joins import lookup_join
 
 # Keeps a product such as 0.81 * 100 from being rounded up past the whole number that it stands for.
 SLACK = 1e-9
 
+# Tokens that occur only once rank below this.
+FIRST_SHARED_RANK = 1 << 48
+
 
 def token_counts(sets: DataFrame) -> Measured:
     """How many sets hold each token. Tokens that occur once are left out, and count as rarest."""
     counts = _hashed_tokens(sets).groupBy("token").agg(F.count("*").alias("occurrences"))
-    return save(counts.where("occurrences > 1"))
+    return measured_copy(counts.where("occurrences > 1"))
 
 
 def rarest_first(sets: DataFrame, counts: Measured, *extra: Column) -> DataFrame:
@@ -33,9 +37,9 @@ def rarest_first(sets: DataFrame, counts: Measured, *extra: Column) -> DataFrame
     return counted.groupBy("id").agg(F.count("*").cast("int").alias("size"), ranks, *extra)
 
 
-def unshared_limit(threshold: float) -> Column:
-    """The most tokens of a set of ``size`` that a set at least ``threshold`` similar can lack."""
-    return F.expr(f"size - greatest(1, int(ceil({threshold**2!r}D * size - {SLACK!r}D)))")
+def unshared_limit(share: float) -> Column:
+    """The most tokens that another set can lack if it holds at least ``share`` of a set of ``size``."""
+    return F.expr(f"size - greatest(1, int(ceil({share!r}D * size - {SLACK!r}D)))")
 
 
 def _hashed_tokens(sets: DataFrame) -> DataFrame:

@@ -13,16 +13,19 @@ from siftline.functions.arrays import to_matrix
 from siftline.functions.text import column, cosine, digest, has_text, normalise, tokens
 from siftline.models.embedders import get_embedder
 from siftline.operators.cells import cell_of, train_centres
-from siftline.operators.joins import lookup_join, materialise, measure
+from siftline.operators.checkpoints import materialise, measure
+from siftline.operators.joins import lookup_join
 from siftline.operators.ordering import top_rows
 from siftline.sources.store import Store
+from siftline.sources.tables import spread
 
 MAX_RESULTS = 1000
 
 
 def _indexable(records: DataFrame, key: str, text: Column | str) -> DataFrame:
     """(record_id, text), once for each record that has a letter or digit."""
-    return records.select(F.col(key).alias("record_id"), column(text).alias("text")).where(has_text("text")).distinct()
+    texts = records.select(F.col(key).alias("record_id"), column(text).alias("text"))
+    return spread(texts.where(has_text("text")).distinct(), "record_id")
 
 
 def _top_hits(scored: DataFrame, count: int) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftline.operators.joins import materialise
+from siftline.operators.checkpoints import measured_copy
+from siftline.operators.joins import lookup_join
 from siftline.operators.ordering import latest_per_key
 from siftline.session import task_slots
 from siftline.sources.store import Store
@@ -16,23 +17,33 @@ BUCKET = "key_bucket"
 
 
 def upsert_latest(
-    store: Store, table: str, changes: DataFrame, key: str, order: Sequence[str], buckets: int | None = None
+    store: Store, table: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: int | None = None
 ) -> None:
-    """Insert new keys, and replace stored rows by changes that are greater in ``order``.
+    """Insert new keys, and replace stored rows by changes that are greater in ``order``. Keys are never null.
 
     The table is stored in hash buckets of its key, by default one per task slot when it is created.
-    Only the buckets that the changes touch are read and rewritten. An older version never overwrites
-    a newer one, so changes may come in any order and more than once.
+    Only the buckets that the changes touch are rewritten, and while the changes are few enough to
+    broadcast, the other rows of those buckets are not shuffled. An older version never overwrites a
+    newer one, so changes may come in any order and more than once.
     """
     exists = store.exists(table)
     buckets = store.properties(table)["buckets"] if exists else buckets or task_slots(store.spark)
-    rows = changes.withColumn(BUCKET, F.pmod(F.xxhash64(key), buckets))
-    if exists:
-        rows = materialise(rows)
-        touched = [row[BUCKET] for row in rows.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        rows = rows.unionByName(store.read(table, parts=touched))
-    # Rebalancing gives each bucket few files, and still splits one that has grown large.
-    merged = latest_per_key(rows, key, order).hint("rebalance", BUCKET)
-    store.replace_parts(table, merged, BUCKET, {"buckets": buckets})
+    latest = latest_per_key(changes, keys, order).withColumn(BUCKET, F.pmod(F.xxhash64(*keys), buckets))
+    if not exists:
+        store.replace_parts(table, _few_files(latest), BUCKET, {"buckets": buckets})
+        return
+
+    arrived = measured_copy(latest)
+    if not arrived.count:
+        return
+    touched = [row[BUCKET] for row in arrived.rows.select(BUCKET).distinct().collect()]
+    stored = store.read(table, parts=touched)
+    marked = lookup_join(stored, arrived.select(*keys, F.col(BUCKET).alias("_changed")), keys, "left")
+    rivals = marked.where("_changed IS NOT NULL").drop("_changed").unionByName(arrived.rows)
+    unchanged = marked.where("_changed IS NULL").select(*stored.columns)
+    store.replace_parts(table, unchanged.unionByName(_few_files(latest_per_key(rivals, keys, order))), BUCKET)
+
+
+def _few_files(rows: DataFrame) -> DataFrame:
+    """Rebalancing gives each bucket few files, and still splits one that has grown large."""
+    return rows.hint("rebalance", BUCKET)

@@ -7,14 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftline.functions.fields import check_names
+from siftline.functions.text import translate_values
 from siftline.functions.values import file_name, top_folder
+from siftline.operators.checkpoints import materialise
 from siftline.operators.documents import NO_TEXT, Decoder, parse_documents, without_text_layer
 from siftline.operators.enrich import enrich, extract_entities
-from siftline.operators.joins import materialise
 from siftline.operators.ordering import number_rows_within
-from siftline.operators.quality import apply_expectations, expectation_counts
+from siftline.operators.quality import expectation_counts
 from siftline.plans.inputs import parsed_pdfs
-from siftline.presets.verticals import DOCUMENTS
+from siftline.presets.verticals import DOCUMENTS, document_rules
+from siftline.session import task_slots
 from siftline.sources.files import read_folder
 from siftline.sources.store import Store, save_enriched
 from siftline.sources.tables import scan
@@ -35,6 +38,8 @@ def list_documents(spark: SparkSession, folder: str, glob: str = "*.pdf") -> Dat
         F.round(F.col("length") / 1024, 1).alias("size_kb"),
         F.col("modification_time").alias("modified_at"),
     )
+    # Spark plans a task per few dozen files, as if it had to open them, and a sort would list them twice.
+    listing = materialise(listing.coalesce(task_slots(spark)))
     return number_rows_within(listing, "vertical", [F.desc("modified_at"), "path"])
 
 
@@ -129,12 +134,33 @@ def document_entities(
     return rows.select("path", F.inline(F.coalesce(*pairs)))
 
 
+def with_layer_fields(texts: DataFrame, verticals: Sequence[str], model: str | None = None) -> DataFrame:
+    """Replace ``raw_text`` with the typed fields of the verticals. Each row fills those of its own ``vertical``."""
+    check_names([field.name for name in verticals for field in DOCUMENTS[name].layer_fields], "layer fields")
+    statuses = [f"_status_{name}" for name in verticals]
+    for name, status in zip(verticals, statuses):
+        texts = enrich(texts, _text_of(name), DOCUMENTS[name].layer_fields, model=model)
+        if model:
+            texts = texts.withColumn(status, F.when(F.col("vertical") == name, F.col("model_status")))
+    if model:
+        texts = texts.withColumn("model_status", F.coalesce(*statuses)).drop(*statuses)
+    return texts.drop("raw_text")
+
+
 def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents pass and fail each vertical's quality rules, before any is dropped."""
-    rows = parsed_pdfs(spark, data_dir, DOCUMENTS).withColumn("failures", F.lit(None).cast("array<string>"))
-    for vertical, kind in DOCUMENTS.items():
-        checked = apply_expectations(enrich(rows, _text_of(vertical), kind.layer_fields), kind.expectations)
-        failures = F.when(F.col("vertical") == vertical, F.col("failed_rules")).otherwise(F.col("failures"))
-        rows = checked.select("vertical", "raw_text", failures.alias("failures"))
-    rules = [(vertical, rule) for vertical, kind in DOCUMENTS.items() for rule in kind.expectations]
-    return expectation_counts(rows.withColumnRenamed("failures", "failed_rules"), rules, "vertical")
+    verticals = list(DOCUMENTS)
+    fields = with_layer_fields(parsed_pdfs(spark, data_dir, verticals), verticals)
+    vertical_of_rule = {rule.name: name for name in verticals for rule in DOCUMENTS[name].expectations}
+    counts = expectation_counts(fields, document_rules(verticals))
+    return counts.select(translate_values("rule_name", vertical_of_rule).alias("vertical"), "*")
+
+
+def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why uploads cannot be read: files and bytes per vertical, format and reason, with an example to look at."""
+    parsed = parse_documents(scan(spark, data_dir, "document_files").select("path", "length", "content"))
+    reason = F.substring_index("error", ":", 1).alias("reason")
+    failed = parsed.where(F.isnotnull("error")).groupBy(top_folder("path").alias("vertical"), "file_format", reason)
+    return failed.agg(
+        F.count("*").alias("file_count"), F.sum("length").alias("total_bytes"), F.min("path").alias("example_path")
+    )

@@ -11,8 +11,10 @@ from siftline.functions.fields import Field, check_names, entity_fields
 from siftline.functions.text import MATCH_BANDS
 from siftline.functions.values import two_decimals
 from siftline.operators.enrich import enrich, extract_entities
+from siftline.operators.joins import once_per_value
 from siftline.operators.matching import match_catalog
-from siftline.plans.inputs import current_prospects
+from siftline.plans.inputs import current_prospects, distinct_transactions
+from siftline.plans.merchants import RAW_NAME
 from siftline.presets import dnb, fins, gaming, mfg, telco
 from siftline.sources.tables import read_table, scan
 
@@ -32,15 +34,18 @@ def transaction_entities(
     The category is that of the registered merchant closest to the clean name, if one is close enough.
     """
     check_names(names, "entity names")
-    columns = ("transaction_id", "merchant_name_raw", "amount", "currency")
-    rows = scan(spark, data_dir, "merchant_transactions").select(*columns).distinct()
     from_text = ["merchant_name", *(name for name in names if name not in TRANSACTION_ENTITIES)]
-    rows = extract_entities(rows, "merchant_name_raw", from_text, {"merchant_name": fins.MERCHANT_NAME}, model=model)
-    if "merchant_category" in names:
-        registry = read_table(spark, data_dir, "merchant_canonical")
-        registry = registry.select("merchant_id", "canonical_name", F.col("category").alias("merchant_category"))
-        close_enough = {"min_score": MATCH_BANDS["review"], "keep_unmatched": True}
-        rows = match_catalog(rows, "merchant_name", registry, "merchant_id", "canonical_name", **close_enough)
+    registry = read_table(spark, data_dir, "merchant_canonical")
+    registry = registry.selectExpr("merchant_id", "canonical_name", "category AS merchant_category")
+
+    def read_names(raw_names: DataFrame) -> DataFrame:
+        found = extract_entities(raw_names, RAW_NAME, from_text, {"merchant_name": fins.MERCHANT_NAME}, model=model)
+        if "merchant_category" in names:
+            close_enough = {"min_score": MATCH_BANDS["review"], "keep_unmatched": True}
+            found = match_catalog(found, "merchant_name", registry, "merchant_id", "canonical_name", **close_enough)
+        return found.select(RAW_NAME, *(name for name in names if name in found.columns))
+
+    rows = once_per_value(distinct_transactions(spark, data_dir, "amount", "currency"), RAW_NAME, read_names)
     stored = {"transaction_amount": two_decimals("amount"), "currency": F.coalesce(F.upper("currency"), F.lit("USD"))}
     return rows.withColumns(stored).select("transaction_id", *names)
 

@@ -22,7 +22,7 @@ from siftline.operators.reports import coverage
 from siftline.plans.inputs import current_prospects
 from siftline.presets import dnb, fins, gaming, mfg, telco
 from siftline.sources.store import Store, save_enriched
-from siftline.sources.tables import scan
+from siftline.sources.tables import scan, scan_distinct
 
 
 def save_extraction(
@@ -38,7 +38,7 @@ def extract_product_terms(
     spark: SparkSession, data_dir: str, target: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Rates, limits and product type of each loan or card description, lowest rate first."""
-    products = scan(spark, data_dir, "product_documents").distinct()
+    products = scan_distinct(spark, data_dir, "product_documents")
     store = Store(spark, target)
     saved = save_extraction(store, "extracted_product_documents", products, "document_text", fins.PRODUCT_TERMS, model)
     return saved.select("product_id", "product_name", "extracted.*").orderBy("apr_low", "product_id")
@@ -48,7 +48,7 @@ def extract_report_details(
     spark: SparkSession, data_dir: str, target: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Category, severity, warning flags and recommended action of each conduct report."""
-    reports = scan(spark, data_dir, "player_reports").distinct()
+    reports = scan_distinct(spark, data_dir, "player_reports")
     store = Store(spark, target)
     saved = save_extraction(store, "extracted_player_reports", reports, "description", gaming.REPORT_DETAILS, model)
     return saved.select("report_id", "incident_type", "extracted.*")
@@ -68,7 +68,7 @@ def extract_call_details(
     spark: SparkSession, data_dir: str, target: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Issue, sentiment, churn risk, outcome and key complaint of each call transcript."""
-    calls = scan(spark, data_dir, "customer_calls").distinct()
+    calls = scan_distinct(spark, data_dir, "customer_calls")
     store = Store(spark, target)
     saved = save_extraction(store, "extracted_customer_calls", calls, "transcript", telco.CALL_DETAILS, model)
     return saved.select("call_id", "agent_id", "extracted.*")
@@ -78,7 +78,7 @@ def extract_maintenance_causes(
     spark: SparkSession, data_dir: str, target: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Batch, root cause, supplier involvement, category and severity of each technician note."""
-    logs = scan(spark, data_dir, "maintenance_logs").distinct()
+    logs = scan_distinct(spark, data_dir, "maintenance_logs")
     store = Store(spark, target)
     saved = save_extraction(store, "extracted_maintenance_logs", logs, "technician_notes", mfg.ROOT_CAUSE, model)
     return saved.select("log_id", "line_id", "extracted.*")

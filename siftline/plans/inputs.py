@@ -10,16 +10,21 @@ from siftline.functions.values import file_name, top_folder
 from siftline.operators.documents import PDF_ONLY, parse_documents
 from siftline.operators.ordering import latest_per_key
 from siftline.sources.files import only_pdfs
-from siftline.sources.tables import scan
+from siftline.sources.tables import read_table, scan, spread
 
 
 def current_prospects(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each prospect's latest version: its id and the given columns, or all of them."""
-    versions = scan(spark, data_dir, "prospect_companies")
-    if not columns:
-        return latest_per_key(versions, "prospect_id", ["created_at"])
-    needed = versions.select("prospect_id", *columns, "created_at")
-    return latest_per_key(needed, "prospect_id", ["created_at"]).drop("created_at")
+    versions = read_table(spark, data_dir, "prospect_companies")
+    shown = ["prospect_id", *columns] if columns else versions.columns
+    needed = versions.select(*dict.fromkeys([*shown, "created_at"]))
+    return spread(latest_per_key(needed, ["prospect_id"], ["created_at"]).select(*shown), "prospect_id")
+
+
+def distinct_transactions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each card transaction once: its id, its raw merchant name and the given columns."""
+    transactions = read_table(spark, data_dir, "merchant_transactions")
+    return transactions.select("transaction_id", "merchant_name_raw", *columns).distinct()
 
 
 def parsed_pdfs(spark: SparkSession, data_dir: str, verticals: Iterable[str] | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from siftline.functions.text import has_text
 from siftline.functions.values import two_decimals
 from siftline.operators.enrich import classify, enrich
 from siftline.operators.reports import agreement, confusion_matrix, label_distribution
-from siftline.plans.inputs import current_prospects
+from siftline.plans.inputs import current_prospects, distinct_transactions
 from siftline.presets import dnb, fins, gaming, mfg, telco
 from siftline.sources.tables import scan
 
@@ -41,8 +41,7 @@ def label_transaction_risk(
     spark: SparkSession, data_dir: str, labels: Sequence[str] = fins.RISK_LABELS, model: str | None = None
 ) -> DataFrame:
     """Each card transaction as a sentence, with a risk label from a list in rising order."""
-    columns = ("transaction_id", "amount", "merchant_name_raw")
-    transactions = scan(spark, data_dir, "merchant_transactions").select(*columns).distinct()
+    transactions = distinct_transactions(spark, data_dir, "amount")
     sentence = F.concat(F.lit("Transaction of $"), two_decimals("amount"), F.lit(" at "), "merchant_name_raw")
     described = transactions.select("transaction_id", sentence.alias("record_text"))
     return enrich(described, "record_text", [fins.risk_field(labels)], model=model)

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from siftline.functions.fields import pick_fields
 from siftline.functions.text import has_text
 from siftline.functions.values import iso_date
+from siftline.operators.checkpoints import materialise
 from siftline.operators.enrich import enrich
-from siftline.operators.joins import materialise
-from siftline.operators.learning import OutcomeModel, TextTagger, area_under_roc, tag_agreement
+from siftline.operators.learning import OutcomeModel, TextTagger, area_under_roc, tag_agreement, with_text_features
 from siftline.plans.inputs import current_prospects
 from siftline.presets import telco
 from siftline.sources.store import Store
-from siftline.sources.tables import scan
+from siftline.sources.tables import scan, scan_distinct
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +41,10 @@ def _held_out(key: str) -> Column:
 
 def learn_tags(records: DataFrame, key: str, text: str, tags: Sequence[str], store: Store, name: str) -> DataFrame:
     """Train and save the model ``name``, predict the tags of every record with text, and report the agreement."""
-    readable = records.select(key, text, *tags).where(has_text(text)).distinct()
-    rows = materialise(readable.select("*", _held_out(key)))
-    tagger = TextTagger(store, name).train(rows.where("NOT held_out"), text, tags)
-    predictions = store.replace(f"{name}_predictions", tagger.predict(rows, text).drop(text))
+    featured = with_text_features(records.where(has_text(text)), text)
+    rows = materialise(featured.select(key, _held_out(key), *tags, "features"))
+    tagger = TextTagger(store, name).train(rows.where("NOT held_out"), tags)
+    predictions = store.replace(f"{name}_predictions", tagger.predict(rows).drop("features"))
     report = [row.asDict() for row in tag_agreement(predictions.where("held_out"), tags).collect()]
     store.describe(f"{name}_held_out", {"agreement": report})
     log.info("%s on held-out rows: %s", name, report)
@@ -53,25 +53,29 @@ def learn_tags(records: DataFrame, key: str, text: str, tags: Sequence[str], sto
 
 def learn_chat_moderation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Label all chat with a model trained on the messages that moderators labelled."""
-    messages = scan(spark, data_dir, "chat_logs")
-    return learn_tags(messages, "message_id", "message_text", ["expected_label"], Store(spark, target), "chat_moderation")
+    tags = ["expected_label"]
+    messages = scan_distinct(spark, data_dir, "chat_logs", "message_text", *tags)
+    return learn_tags(messages, "message_id", "message_text", tags, Store(spark, target), "chat_moderation")
 
 
 def learn_incident_types(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fill in the incident type of all conduct reports from the tagged ones."""
-    reports = scan(spark, data_dir, "player_reports")
-    return learn_tags(reports, "report_id", "description", ["incident_type"], Store(spark, target), "incident_types")
+    tags = ["incident_type"]
+    reports = scan_distinct(spark, data_dir, "player_reports", "description", *tags)
+    return learn_tags(reports, "report_id", "description", tags, Store(spark, target), "incident_types")
 
 
 def learn_call_tags(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Predict issue, sentiment and outcome for all calls from the ones that agents tagged."""
-    calls, tags = scan(spark, data_dir, "customer_calls"), ["issue_type", "sentiment", "resolved"]
+    tags = ["issue_type", "sentiment", "resolved"]
+    calls = scan_distinct(spark, data_dir, "customer_calls", "transcript", *tags)
     return learn_tags(calls, "call_id", "transcript", tags, Store(spark, target), "call_tags")
 
 
 def learn_maintenance_tags(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Code the failure mode, category and severity of all maintenance logs from the coded ones."""
-    logs, tags = scan(spark, data_dir, "maintenance_logs"), ["failure_mode", "category", "severity"]
+    tags = ["failure_mode", "category", "severity"]
+    logs = scan_distinct(spark, data_dir, "maintenance_logs", "technician_notes", *tags)
     return learn_tags(logs, "log_id", "technician_notes", tags, Store(spark, target), "maintenance_tags")
 
 
@@ -113,5 +117,5 @@ def predict_customer_churn(
     )
     area = area_under_roc(scored.where("held_out"), "churn_probability", "churned")
     store.describe("churn_held_out", {"area_under_roc": area})
-    log.info("churn on held-out customers: area under ROC %.3f", area)
+    log.info("churn on held-out customers: area under ROC %s", area)
     return scored

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from siftline.functions.fields import Field
 from siftline.functions.text import has_text, strip
 from siftline.functions.values import finite, iso_date
+from siftline.operators.checkpoints import materialise, measure, measured_copy
 from siftline.operators.enrich import enrich
-from siftline.operators.joins import lookup_join, materialise, measure, save
+from siftline.operators.joins import lookup_join
 from siftline.operators.matching import match_catalog
-from siftline.operators.ordering import number_rows
+from siftline.operators.ordering import latest_per_key, number_rows
 from siftline.plans.labelling import with_moderation_label
 from siftline.presets import gaming, mfg, telco
 from siftline.sources.tables import read_table, scan
-from siftline.streaming.gold import inspection_reports_to_gold, surveys_to_gold
+from siftline.streaming.gold import ban_appeals_to_gold, inspection_reports_to_gold, surveys_to_gold
 
 
 def _components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def link_findings_to_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.sort_array(F.collect_list("supplier")), "; ").alias("names"),
         F.count("supplier").alias("name_count"),
     )
-    return lookup_join(_findings(spark, data_dir), save(batches), "batch_id", "left").selectExpr(
+    return lookup_join(_findings(spark, data_dir), measured_copy(batches), "batch_id", "left").selectExpr(
         "log_id",
         "batch_id",
         """CASE WHEN batch_id IS NULL THEN 'no_batch' WHEN components IS NULL THEN 'unknown_batch'
@@ -77,7 +78,7 @@ def trace_critical_batches(spark: SparkSession, data_dir: str, target: str | Non
         F.sum("downtime_hours").alias("downtime_hours"),
         F.max("file_modified_at").alias("last_reported_at"),
     )
-    traced = lookup_join(_components(spark, data_dir), save(batches), "batch_id")
+    traced = lookup_join(_components(spark, data_dir), measured_copy(batches), "batch_id")
     return traced.select("component_id", "batch_id", "part_number", "supplier", *batches.columns[1:])
 
 
@@ -89,14 +90,34 @@ def player_review_queue(spark: SparkSession, data_dir: str, model: str | None =
     reported = by_reporter.groupBy("player_id").agg(
         F.sum("count").alias("pending_reports"), F.expr("count_if(reporter != player_id) AS reporter_count")
     )
-    labelled = with_moderation_label(scan(spark, data_dir, "chat_logs"), "message_text", model=model)
-    severe = F.col("moderation_label").isin(*gaming.SEVERE_LABELS).alias("severe")
-    messages = labelled.select("message_id", "player_id", severe).distinct().groupBy("player_id")
-    chat = messages.agg(F.count("*").alias("message_count"), F.count_if("severe").alias("severe_messages"))
-    queue = reported.join(chat, "player_id", "left").fillna(0, ["message_count", "severe_messages"])
+    queue = _with_chat_record(reported, data_dir, model)
     return number_rows(queue, [F.desc("severe_messages"), F.desc("reporter_count"), "player_id"])
 
 
+def appeal_case_files(
+    spark: SparkSession, data_dir: str, target: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Each appealing player's latest appeal beside their record: upheld reports and severe chat messages."""
+    appeals = ban_appeals_to_gold(spark, data_dir, target, model).where(F.isnotnull("player_id"))
+    latest = latest_per_key(appeals, ["player_id"], ["file_modified_at", "filename"])
+    upheld = read_table(spark, data_dir, "player_reports").where("status = 'actioned'")
+    upheld = upheld.groupBy(F.col("reported_player_id").alias("player_id"))
+    upheld = upheld.agg(F.count_distinct("report_id").alias("upheld_reports"))
+    cases = latest.select("player_id", "filename", "ban_reason", "decision_label").join(upheld, "player_id", "left")
+    return _with_chat_record(cases.fillna(0, ["upheld_reports"]), data_dir, model)
+
+
+def _with_chat_record(players: DataFrame, data_dir: str, model: str | None) -> DataFrame:
+    """Add each player's ``message_count`` and ``severe_messages``. Other players' chat is not labelled."""
+    listed = measured_copy(players)
+    chat = lookup_join(scan(players.sparkSession, data_dir, "chat_logs"), listed.select("player_id"), "player_id")
+    severe = F.col("moderation_label").isin(*gaming.SEVERE_LABELS).alias("severe")
+    messages = with_moderation_label(chat, "message_text", model=model).select("message_id", "player_id", severe)
+    record = messages.distinct().groupBy("player_id")
+    record = record.agg(F.count("*").alias("message_count"), F.count_if("severe").alias("severe_messages"))
+    return listed.rows.join(record, "player_id", "left").fillna(0, ["message_count", "severe_messages"])
+
+
 def churn_watchlist(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Customers whose latest survey marks them as detractors, with their calls and a playbook for the last."""
     surveys = surveys_to_gold(spark, data_dir, target).where(F.isnotnull("customer_id")).groupBy("customer_id")

@@ -1,37 +1,47 @@
-"""Tying the merchant text of card transactions to the merchant registry, and what follows from it."""
+"""Tying the merchant text of card transactions to the merchant registry, and what follows from it.
+
+Raw names repeat heavily, so every job scores each distinct name once and joins the result back.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siftline.functions.text import MATCH_BANDS, digest, has_text, match_band
+from siftline.functions.text import MATCH_BANDS, has_text, match_band
 from siftline.functions.values import calendar_month, finite, percent
 from siftline.models.embedders import get_embedder
-from siftline.operators.joins import lookup_join, measure, save
-from siftline.operators.matching import match_catalog, validate_matches
+from siftline.operators.checkpoints import measure
+from siftline.operators.joins import lookup_join, once_per_value
+from siftline.operators.matching import match_catalog
 from siftline.operators.neighbours import nearest_vectors
 from siftline.operators.ordering import top_rows
+from siftline.operators.verdicts import validate_matches
+from siftline.plans.inputs import distinct_transactions
 from siftline.presets import fins
-from siftline.sources.tables import read_table, scan
+from siftline.sources.tables import read_table
 
 RAW_NAME = "merchant_name_raw"
 
 
-def with_merchant(rows: DataFrame, registry: DataFrame, *columns: str, **options) -> DataFrame:
-    """Add the registry's id, name and ``columns`` for the merchants closest to the raw name, by trigrams."""
-    catalog = registry.select("merchant_id", "canonical_name", *columns)
-    return match_catalog(rows, RAW_NAME, catalog, "merchant_id", "canonical_name", unit="trigrams", **options)
+def with_best_merchant(transactions: DataFrame, registry: DataFrame, min_score: float = 0.0) -> DataFrame:
+    """Add the closest merchant's id, name and category, and the score as ``confidence``; nulls if there is none."""
+
+    def best(names: DataFrame) -> DataFrame:
+        matched = _match_names(names, registry, min_score=min_score)
+        return matched.withColumn("confidence", F.round("score", 3)).drop("score", "match_no")
+
+    return once_per_value(transactions, RAW_NAME, best)
 
 
-def _transactions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each transaction once, with its raw name and the given columns."""
-    return scan(spark, data_dir, "merchant_transactions").select("transaction_id", RAW_NAME, *columns).distinct()
+def _match_names(names: DataFrame, registry: DataFrame, **options) -> DataFrame:
+    catalog = registry.select("merchant_id", "canonical_name", "category")
+    return match_catalog(names, RAW_NAME, catalog, "merchant_id", "canonical_name", unit="trigrams", **options)
 
 
-def _raw_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def _counted_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw name once, with its number of transactions."""
-    return _transactions(spark, data_dir).groupBy(RAW_NAME).agg(F.count("*").alias("transaction_count"))
+    return distinct_transactions(spark, data_dir).groupBy(RAW_NAME).agg(F.count("*").alias("transaction_count"))
 
 
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,21 +50,16 @@ def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with the registered merchant whose name is most like its raw text."""
-    transactions = _transactions(spark, data_dir, "amount")
-    matched = with_merchant(transactions, _registry(spark, data_dir), "category", keep_unmatched=True)
-    return matched.select(
-        *transactions.columns,
-        "merchant_id",
-        F.col("canonical_name").alias("matched_merchant"),
-        "category",
-        F.round("score", 3).alias("confidence"),
-    )
+    matched = with_best_merchant(distinct_transactions(spark, data_dir, "amount"), _registry(spark, data_dir))
+    return matched.withColumnRenamed("canonical_name", "matched_merchant")
 
 
-def merchant_candidate_scores(spark: SparkSession, data_dir: str, min_score: float = MATCH_BANDS["review"]) -> DataFrame:
+def merchant_candidate_scores(
+    spark: SparkSession, data_dir: str, min_score: float = MATCH_BANDS["review"]
+) -> DataFrame:
     """For every distinct raw name, all registered merchants similar enough to review, ranked."""
-    candidates = with_merchant(_raw_names(spark, data_dir), _registry(spark, data_dir), top=None, min_score=min_score)
-    return candidates.select(
+    names, registry = _counted_names(spark, data_dir), _registry(spark, data_dir)
+    return _match_names(names, registry, top=None, min_score=min_score).select(
         RAW_NAME,
         "merchant_id",
         "canonical_name",
@@ -66,7 +71,7 @@ def merchant_candidate_scores(spark: SparkSession, data_dir: str, min_score: flo
 
 def merchant_match_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions match the registry almost exactly, strongly, doubtfully or not at all."""
-    matched = with_merchant(_raw_names(spark, data_dir), _registry(spark, data_dir), keep_unmatched=True)
+    matched = _match_names(_counted_names(spark, data_dir), _registry(spark, data_dir), keep_unmatched=True)
     band = F.when(has_text(RAW_NAME), match_band(F.coalesce("score", F.lit(0.0)))).otherwise("no_name")
     bands = matched.groupBy(band.alias("band")).agg(
         F.sum("transaction_count").alias("transaction_count"), F.count(RAW_NAME).alias("name_count")
@@ -77,7 +82,7 @@ def merchant_match_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_merchant_names(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
     """The raw names without a strong match that cover the most transactions: the ones to register first."""
-    matched = with_merchant(_raw_names(spark, data_dir), _registry(spark, data_dir))
+    matched = _match_names(_counted_names(spark, data_dir), _registry(spark, data_dir))
     weak = matched.where(F.col("score") < MATCH_BANDS["strong"]).select(
         RAW_NAME,
         "transaction_count",
@@ -89,37 +94,42 @@ def unmatched_merchant_names(spark: SparkSession, data_dir: str, count: int = 50
 
 def validate_merchant_matches(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Each transaction's best merchant with a judge's verdict, confidence and reason."""
-    matched = with_merchant(_transactions(spark, data_dir), _registry(spark, data_dir))
     question = "Is the text from a card terminal a name of the registered merchant? Give the reason in one sentence."
-    judged = validate_matches(matched, RAW_NAME, "canonical_name", fins.MERCHANT_VERDICT, question=question, model=model)
-    return judged.select("transaction_id", "merchant_id", "canonical_name", "confidence", "match_confirmed", "reason")
+
+    def judge(names: DataFrame) -> DataFrame:
+        matched = _match_names(names, _registry(spark, data_dir))
+        judged = validate_matches(
+            matched, RAW_NAME, "canonical_name", fins.MERCHANT_VERDICT, question=question, model=model
+        )
+        return judged.select(RAW_NAME, "merchant_id", "canonical_name", "confidence", "match_confirmed", "reason")
+
+    return once_per_value(distinct_transactions(spark, data_dir), RAW_NAME, judge, "inner").drop(RAW_NAME)
 
 
 def match_by_meaning(spark: SparkSession, data_dir: str, embedder: str = "abbreviations") -> DataFrame:
     """Every transaction with the merchant nearest to its raw text in an embedder's space.
 
-    Each distinct raw name is embedded once. The default embedder recognises dropped vowels, joined
-    words and accents; register a trained model to catch paraphrases too.
+    The default embedder recognises dropped vowels, joined words and accents; register a trained
+    model to catch paraphrases too.
     """
-    embed, registry = get_embedder(embedder), _registry(spark, data_dir)
-    names = scan(spark, data_dir, "merchant_transactions").select(RAW_NAME).where(has_text(RAW_NAME)).distinct()
-    nearest = nearest_vectors(
-        names.select(digest(RAW_NAME), embed(F.col(RAW_NAME))),
-        registry.where(has_text("canonical_name")).select("merchant_id", embed(F.col("canonical_name"))),
-    )
-    by_name = nearest.selectExpr("id AS name_digest", "neighbour_id AS merchant_id", "round(score, 3) AS similarity")
-    merchants = measure(registry.select("merchant_id", F.col("canonical_name").alias("matched_merchant"), "category"))
-    transactions = _transactions(spark, data_dir).withColumn("name_digest", digest(RAW_NAME))
-    matched = lookup_join(transactions, save(lookup_join(by_name, merchants, "merchant_id")), "name_digest", "left")
-    return matched.select("transaction_id", RAW_NAME, "merchant_id", "matched_merchant", "category", "similarity")
+    embed, registry = get_embedder(embedder), _registry(spark, data_dir).where(has_text("canonical_name"))
+    merchants = measure(registry.selectExpr("merchant_id", "canonical_name AS matched_merchant", "category"))
+
+    def nearest(names: DataFrame) -> DataFrame:
+        found = nearest_vectors(
+            names.where(has_text(RAW_NAME)).select(RAW_NAME, embed(F.col(RAW_NAME))),
+            registry.select("merchant_id", embed(F.col("canonical_name"))),
+        )
+        found = found.selectExpr(f"id AS {RAW_NAME}", "neighbour_id AS merchant_id", "round(score, 3) AS similarity")
+        return lookup_join(found, merchants, "merchant_id").select(RAW_NAME, *merchants.rows.columns, "similarity")
+
+    return once_per_value(distinct_transactions(spark, data_dir), RAW_NAME, nearest)
 
 
 def customer_spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's monthly spending per currency, by the category of the strongly matched merchant."""
-    transactions = _transactions(spark, data_dir, "customer_id", "transaction_date", "currency", "amount")
-    matched = with_merchant(
-        transactions, _registry(spark, data_dir), "category", min_score=MATCH_BANDS["strong"], keep_unmatched=True
-    )
+    transactions = distinct_transactions(spark, data_dir, "customer_id", "transaction_date", "currency", "amount")
+    matched = with_best_merchant(transactions, _registry(spark, data_dir), MATCH_BANDS["strong"])
     cents = finite("amount").try_cast("decimal(28,2)")
     return matched.groupBy(
         "customer_id",
@@ -134,14 +144,14 @@ def customer_spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_match_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match quality by month, from sketches: distinct raw names and percentiles of the confidence."""
-    transactions = _transactions(spark, data_dir, "transaction_date")
-    matched = with_merchant(transactions, _registry(spark, data_dir), keep_unmatched=True)
+    transactions = distinct_transactions(spark, data_dir, "transaction_date")
+    matched = with_best_merchant(transactions, _registry(spark, data_dir))
     # The sketch skips empty strings, so it is fed hashes.
     names = F.hll_sketch_agg(F.when(F.isnotnull(RAW_NAME), F.xxhash64(RAW_NAME)), 14)
     months = matched.groupBy(calendar_month("transaction_date").alias("match_month")).agg(
         F.count("*").alias("transaction_count"),
         F.hll_sketch_estimate(names).alias("distinct_names"),
-        F.percentile_approx(F.round("score", 3), [0.1, 0.5], 1000).alias("percentiles"),
+        F.percentile_approx("confidence", [0.1, 0.5], 1000).alias("percentiles"),
     )
     percentiles = {"confidence_p10": F.get("percentiles", 0), "confidence_p50": F.get("percentiles", 1)}
     return months.withColumns(percentiles).drop("percentiles")

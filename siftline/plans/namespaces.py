@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftline.functions.sql import quoted
 from siftline.presets.verticals import ALL, TABLES, resolve_verticals
 from siftline.session import side_by_side
 from siftline.sources.folders import new_folder
 from siftline.sources.tables import read_table
+from siftline.sql import quoted
 
 
 def load_vertical_tables(

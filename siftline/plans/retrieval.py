@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.functions.fields import Field
+from siftline.functions.spaces import Texts, Vectors
 from siftline.functions.text import has_text, normalise
 from siftline.models.embedders import TITLE_DIMENSIONS, get_embedder
 from siftline.operators.cells import cell_of, train_centres
+from siftline.operators.checkpoints import materialise, measure
 from siftline.operators.enrich import enrich
-from siftline.operators.joins import lookup_join, materialise, measure
-from siftline.operators.matching import validate_matches
-from siftline.operators.neighbours import TokenSets, Vectors, is_valid_vector, knn_join, knn_self_join
+from siftline.operators.joins import lookup_join
+from siftline.operators.neighbours import is_valid_vector, knn_join, knn_self_join
 from siftline.operators.ordering import latest_per_key
 from siftline.operators.search import KeywordIndex, VectorIndex, fetch_hits
+from siftline.operators.verdicts import validate_matches
 from siftline.operators.writing import summarize
 from siftline.plans.inputs import current_prospects, parsed_pdfs
 from siftline.presets import dnb
@@ -28,7 +30,7 @@ def build_search_index(
     spark: SparkSession, data_dir: str, target: str | None = None, embedder: str = "words"
 ) -> DataFrame:
     """Embed every maintenance note into the index ``maintenance_notes``, and return its entries."""
-    logs = scan(spark, data_dir, "maintenance_logs")
+    logs = read_table(spark, data_dir, "maintenance_logs")
     index = VectorIndex(Store(spark, target), "maintenance_notes").build(logs, "log_id", "technician_notes", embedder)
     return index.entries().toDF("log_id", "indexed_text", "embedding")
 
@@ -39,7 +41,7 @@ def sync_prospect_index(versions: DataFrame, store: Store, embedder: str = "word
     The first call builds it. Returns what happened to each prospect, and the text now indexed.
     """
     index = VectorIndex(store, "prospect_descriptions")
-    current = latest_per_key(versions.select("prospect_id", "description", "created_at"), "prospect_id", ["created_at"])
+    current = latest_per_key(versions.select("prospect_id", "description", "created_at"), ["prospect_id"], ["created_at"])
     if store.exists(index.name):
         actions = index.sync(current, "prospect_id", "description")
     else:
@@ -60,7 +62,7 @@ def search_maintenance_notes(
 ) -> DataFrame:
     """The maintenance notes that share the most words with a query, with their source rows."""
     index = KeywordIndex(Store(spark, target), "maintenance_note_words")
-    index.build(scan(spark, data_dir, "maintenance_logs"), "log_id", "technician_notes")
+    index.build(read_table(spark, data_dir, "maintenance_logs"), "log_id", "technician_notes")
     return _with_logs(index.search(query, num_results), data_dir)
 
 
@@ -76,7 +78,7 @@ def search_notes_by_embedding(
 ) -> DataFrame:
     """The maintenance notes nearest to a query by embedding, reading only the index cells near the query."""
     index = VectorIndex(Store(spark, target), "maintenance_note_cells")
-    index.build(scan(spark, data_dir, "maintenance_logs"), "log_id", "technician_notes", embedder, cells)
+    index.build(read_table(spark, data_dir, "maintenance_logs"), "log_id", "technician_notes", embedder, cells)
     return _with_logs(index.search(query, num_results, probes), data_dir)
 
 
@@ -105,7 +107,7 @@ def train_index_cells(
 def lookalike_prospects(spark: SparkSession, data_dir: str, k: int = 5, min_score: float = 0.5) -> DataFrame:
     """Up to ``k`` companies with a similar description for every prospect."""
     prospects = current_prospects(spark, data_dir, "description").where(has_text("description"))
-    neighbours = knn_self_join(prospects.select("prospect_id", normalise("description")), TokenSets(), k, min_score)
+    neighbours = knn_self_join(prospects.select("prospect_id", normalise("description")), Texts(), k, min_score)
     return neighbours.withColumnRenamed("id", "prospect_id")
 
 
@@ -119,8 +121,9 @@ def retrieve_and_validate_prospects(
 ) -> DataFrame:
     """Tie each uploaded company profile to a known prospect: summarise, embed, retrieve five, judge the best."""
     prospects = current_prospects(spark, data_dir, "company_name", "description")
+    summarised = materialise(summarize(prospects, "description", model=model).drop("description"))
     index = VectorIndex(Store(spark, target), "prospect_summaries")
-    index.build(summarize(prospects, "description", model=model), "prospect_id", _titled("company_name"), "titled-text")
+    index.build(summarised, "prospect_id", _titled("company_name"), "titled-text")
 
     readable = parsed_pdfs(spark, data_dir, ["dnb"]).where(F.isnull("error")).select("path", "raw_text")
     profiles = enrich(readable, "raw_text", [Field("profile_company", dnb.COMPANY_PROFILE.entities["company_name"])])
@@ -129,7 +132,7 @@ def retrieve_and_validate_prospects(
 
     queries = profiles.where(has_text("profile")).select("path", get_embedder("titled-text")(F.col("profile")))
     entries = index.entries()
-    candidates = knn_join(queries, entries.select("record_id", "embedding"), Vectors(TITLE_DIMENSIONS), 5, block_size=128)
+    candidates = knn_join(queries, entries.select("record_id", "embedding"), Vectors(TITLE_DIMENSIONS), 5)
     best = candidates.where("neighbour_no = 1").selectExpr(
         "id AS path", "neighbour_id AS prospect_id", "least(1D, greatest(0D, score)) AS score"
     )

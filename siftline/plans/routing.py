@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.operators.enrich import enrich
-from siftline.operators.matching import match_catalog, score_pairs, validate_matches
+from siftline.operators.matching import match_catalog, score_pairs
+from siftline.operators.verdicts import validate_matches
 from siftline.plans.inputs import current_prospects
 from siftline.presets import dnb, gaming, mfg, telco
-from siftline.sources.tables import inline_table, read_table, scan
+from siftline.sources.tables import inline_table, read_table, scan, scan_distinct
 
 Definitions = Sequence[tuple[str, str]]
 
 
 def call_playbook_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resolution playbook scored and ranked for every call."""
-    calls = scan(spark, data_dir, "customer_calls").select("call_id", "transcript").distinct()
+    calls = scan_distinct(spark, data_dir, "customer_calls", "transcript")
     playbooks = read_table(spark, data_dir, "resolution_playbooks").select("playbook_id", "title", "steps")
     scored = score_pairs(calls, "transcript", playbooks, "playbook_id", "steps", unit="words")
     return scored.selectExpr(

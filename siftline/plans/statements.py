@@ -4,49 +4,61 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftline.functions.sql import register_functions, register_search
-from siftline.operators.joins import measure
+from siftline.functions.fields import fields_from_example, response_format, struct_ddl
+from siftline.operators.checkpoints import materialise, measure
+from siftline.operators.matching import score_pairs
 from siftline.operators.search import KeywordIndex
 from siftline.presets import telco
+from siftline.presets.verticals import resolve_verticals
+from siftline.session import side_by_side
 from siftline.sources.files import only_pdfs
 from siftline.sources.store import Store
 from siftline.sources.tables import read_table, scan
+from siftline.sql import register_functions, register_search
 
-_TRIAGE_SURVEYS = """
-WITH parsed AS (
-    SELECT path, CAST(ai_parse_document(if(startswith(content, binary('%PDF-')), content, NULL)) AS STRING) AS text
-    FROM {files}
-), read AS (
-    SELECT path, text,
-           ai_extract(text, ARRAY('customer_id')).customer_id AS customer_id,
-           ai_classify(text, ARRAY('passive', 'promoter', 'detractor')) AS nps_label,
-           ai_query('first-line', text) AS reply
-    FROM parsed
-), scored AS (
-    SELECT path, customer_id, nps_label, reply, playbook_id, ai_similarity(text, steps) AS score
-    FROM (<candidates>)
-)
-SELECT path, customer_id, nps_label, reply,
-       min_by(playbook_id, struct(-score, playbook_id)) FILTER (WHERE score IS NOT NULL) AS playbook_id,
-       max(score) AS score
-FROM scored
-GROUP BY path, customer_id, nps_label, reply
+_PARSE_SURVEYS = """
+SELECT path, CAST(ai_parse_document(if(startswith(content, binary('%PDF-')), content, NULL)) AS STRING) AS text
+FROM {files}
 """
 
-# A small set of playbooks travels to the surveys as one array.
-_EVERY_PLAYBOOK = "SELECT *, inline_outer((SELECT collect_list(struct(playbook_id, steps)) FROM {playbooks})) FROM read"
-
-# A large one is joined on shared words. The empty word stands for the first playbook, which wins at score 0.
-_PLAYBOOKS_SHARING_A_WORD = """
-    SELECT DISTINCT * EXCEPT (word)
-    FROM (SELECT *, explode_outer(words) AS word FROM (SELECT *, array_append(text_words(text), '') AS words FROM read))
-    LEFT JOIN (
-        SELECT playbook_id, steps, explode(words) AS word FROM (SELECT *, text_words(steps) AS words FROM {playbooks})
-        UNION ALL
-        SELECT min(playbook_id), min_by(steps, playbook_id), '' FROM {playbooks}
-    ) USING (word)
+# A small set of playbooks travels to the surveys as one array. shared² / size ranks as the cosine does.
+_WITH_CLOSEST_PLAYBOOK = f"""
+SELECT path, text, closest.playbook_id, closest.steps
+FROM (
+    SELECT path, text, array_min(transform(playbooks, playbook -> struct(
+        -pow(array_size(array_intersect(words, playbook.words)), 2) / greatest(array_size(playbook.words), 1) AS rank,
+        playbook.playbook_id AS playbook_id,
+        playbook.steps AS steps))) AS closest
+    FROM (
+        SELECT path, text, text_words(text) AS words, (
+            SELECT collect_list(struct(*)) FROM (SELECT *, text_words(steps) AS words FROM {{playbooks}})
+        ) AS playbooks
+        FROM ({_PARSE_SURVEYS})))
 """
 
+_TRIAGE = """
+SELECT path,
+       ai_extract(text, ARRAY('customer_id')).customer_id AS customer_id,
+       ai_classify(text, ARRAY('passive', 'promoter', 'detractor')) AS nps_label,
+       ai_query('first-line', text) AS reply,
+       if(text IS NULL, NULL, playbook_id) AS playbook_id,
+       ai_similarity(text, steps) AS score
+"""
+
+_EXTRACT_BY_SCHEMA = """
+SELECT path, extracted.*
+FROM (
+    SELECT path, from_json(
+        ai_query(
+            :model,
+            concat('Extract the fields of this document.\\n\\n', ai_parse_document(content)),
+            responseFormat => :response_format),
+        :struct_ddl) AS extracted
+    FROM {files})
+"""
+
+INSPECTION_EXAMPLE = '{"report_id": "", "failure_mode": "", "severity": "", "supplier": "", "downtime_hours": 0.0}'
+
 _SEARCH_CALLS_AND_REPORTS = """
 SELECT /*+ BROADCAST(hit) */ 'calls' AS index_name, hit.*, source.transcript AS record_text
 FROM vector_search(index => 'calls', query => :call_query, num_results => :num_results) AS hit
@@ -63,8 +75,29 @@ def sql_text_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     register_functions(spark, [telco.NPS_CUES])
     files = only_pdfs(scan(spark, data_dir, "document_files"), ["telco"])
     playbooks = read_table(spark, data_dir, "resolution_playbooks").select("playbook_id", "steps").dropna()
-    candidates = _EVERY_PLAYBOOK if measure(playbooks).fits_broadcast else _PLAYBOOKS_SHARING_A_WORD
-    return spark.sql(_TRIAGE_SURVEYS.replace("<candidates>", candidates), files=files, playbooks=playbooks)
+    if measure(playbooks.selectExpr("*", "text_words(steps) AS words")).fits_broadcast:
+        return spark.sql(f"{_TRIAGE} FROM ({_WITH_CLOSEST_PLAYBOOK})", files=files, playbooks=playbooks)
+    parsed = materialise(spark.sql(_PARSE_SURVEYS, files=files))
+    matched = score_pairs(parsed, "text", playbooks, "playbook_id", "steps", unit="words", top=1)
+    return spark.sql(_TRIAGE + "FROM {matched}", matched=matched)
+
+
+def sql_structured_extraction(
+    spark: SparkSession,
+    data_dir: str,
+    vertical: str = "mfg",
+    example: str = INSPECTION_EXAMPLE,
+    model: str = "form-reader",
+) -> DataFrame:
+    """Typed fields of a vertical's PDFs from one SQL statement: parse, prompt under a schema, read the JSON.
+
+    The fields are named and typed after the sample object. The default endpoint only reads form fields.
+    """
+    register_functions(spark)
+    fields = fields_from_example(example)
+    files = only_pdfs(scan(spark, data_dir, "document_files"), resolve_verticals(vertical))
+    arguments = {"model": model, "response_format": response_format(fields), "struct_ddl": struct_ddl(fields)}
+    return spark.sql(_EXTRACT_BY_SCHEMA, arguments, files=files)
 
 
 def sql_search_function(
@@ -77,8 +110,14 @@ def sql_search_function(
 ) -> DataFrame:
     """Search the calls and the conduct reports from SQL, with the hits joined back to their texts."""
     store = Store(spark, target)
-    calls = KeywordIndex(store, "calls").build(scan(spark, data_dir, "customer_calls"), "call_id", "transcript")
-    reports = KeywordIndex(store, "reports").build(scan(spark, data_dir, "player_reports"), "report_id", "description")
+    calls, reports = side_by_side(
+        spark,
+        KeywordIndex.build,
+        [
+            (KeywordIndex(store, "calls"), read_table(spark, data_dir, "customer_calls"), "call_id", "transcript"),
+            (KeywordIndex(store, "reports"), read_table(spark, data_dir, "player_reports"), "report_id", "description"),
+        ],
+    )
     register_search(spark, [calls, reports])
     return spark.sql(
         _SEARCH_CALLS_AND_REPORTS,

@@ -20,8 +20,8 @@ from siftline.functions.rules import (
 )
 from siftline.functions.text import similarity, squash, translate_values
 from siftline.functions.values import whole_number
-from siftline.operators.matching import SCORE
 from siftline.operators.quality import Expectation
+from siftline.operators.verdicts import SCORE
 from siftline.operators.writing import Touch
 from siftline.presets.common import DocumentKind, relabel, shared_terms
 

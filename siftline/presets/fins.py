@@ -22,8 +22,8 @@ from siftline.functions.rules import (
 )
 from siftline.functions.text import MATCH_BANDS, normalise, similarity, squash, string_array, strip
 from siftline.functions.values import first_match, whole_number
-from siftline.operators.matching import CONFIDENCE, SCORE
 from siftline.operators.quality import Expectation
+from siftline.operators.verdicts import CONFIDENCE, SCORE
 from siftline.presets.common import FIRST_BULLET, DocumentKind
 
 # Product descriptions

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from siftline.functions.fields import Field, label_field
 from siftline.functions.lexicon import Lexicon, cue_as_written, mentions, sentence_with
 from siftline.functions.rules import FIRST_SENTENCE, TEXT, WORDS, capture, derived, earliest_of, form_field
-from siftline.operators.matching import SCORE
 from siftline.operators.quality import Expectation
+from siftline.operators.verdicts import SCORE
 from siftline.presets.common import FIRST_BULLET, DocumentKind, first_of, relabel, shared_terms
 
 # Chat

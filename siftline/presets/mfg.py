@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from siftline.functions.fields import Field, label_field
 from siftline.functions.lexicon import Lexicon, mentions, sentence_with
 from siftline.functions.rules import NUMBER, REST_OF_SENTENCE, capture, derived, form_field
-from siftline.operators.matching import SCORE
 from siftline.operators.quality import Expectation
+from siftline.operators.verdicts import SCORE
 from siftline.presets.common import DocumentKind, relabel
 
 # Technician notes

@@ -9,8 +9,8 @@ from siftline.functions.fields import Field, label_field
 from siftline.functions.lexicon import Lexicon, mentions, sentence_with
 from siftline.functions.rules import DOLLARS, FIRST_SENTENCE, capture, derived, earliest_of, form_field
 from siftline.functions.values import whole_number
-from siftline.operators.matching import SCORE
 from siftline.operators.quality import Expectation
+from siftline.operators.verdicts import SCORE
 from siftline.operators.writing import summary_of
 from siftline.presets.common import DocumentKind, first_of, relabel
 

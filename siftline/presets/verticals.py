@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import replace
+
+from siftline.operators.quality import Expectation
 from siftline.presets import dnb, fins, gaming, mfg, telco
 
 TABLES = {
@@ -29,3 +33,8 @@ def resolve_verticals(name: str) -> list[str]:
     if cleaned != ALL and cleaned not in TABLES:
         raise ValueError(f"unknown vertical {name!r}; choose from {', '.join(TABLES)} or {ALL}")
     return list(TABLES) if cleaned == ALL else [cleaned]
+
+
+def document_rules(verticals: Iterable[str]) -> list[Expectation]:
+    """The verticals' quality rules, each confined to the rows of its own ``vertical``."""
+    return [replace(rule, scope=f"vertical = '{name}'") for name in verticals for rule in DOCUMENTS[name].expectations]

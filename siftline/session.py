@@ -15,6 +15,7 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
@@ -30,7 +31,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is still sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
 def rows_per_task(spark: SparkSession) -> int:

@@ -3,27 +3,25 @@
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-_LOCK = threading.Lock()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    with _LOCK:
-        named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if named:
-            return named.rstrip("/")
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        own = f"file://{tempfile.mkdtemp(prefix='siftline-')}"
-        _remove_at_exit(spark, own)
-        context.setCheckpointDir(own)
-        return context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not named and not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return (named or _local_folder()).rstrip("/")
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="siftline-")).as_uri()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,15 +29,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/siftline/{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder that is removed when the application ends."""
-    folder = new_folder(spark, "scratch")
-    system, path = _resolve(spark, folder)
-    system.mkdirs(path)
-    _remove_at_exit(spark, folder)
-    return folder
-
-
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as Spark's file sources report it, with its scheme."""
     system, path = _resolve(spark, location)
@@ -56,6 +45,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.exists(path) and system.getFileStatus(path).isFile()
+
+
 def subfolders(spark: SparkSession, location: str) -> list[str]:
     system, path = _resolve(spark, location)
     return sorted(entry.getPath().getName() for entry in system.listStatus(path) if entry.isDirectory())
@@ -83,11 +77,6 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"{location} was written by another job")
 
 
-def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    system, path = _resolve(spark, own_folder)
-    system.deleteOnExit(path)
-
-
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

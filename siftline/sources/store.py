@@ -7,7 +7,7 @@ import logging
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,10 @@ class Store:
     def path(self, *names: str) -> str:
         return "/".join((self.root, *names))
 
+    def child(self, name: str) -> Store:
+        """The store in a subfolder of this one."""
+        return Store(self.spark, self.path(name))
+
     def version(self, table: str) -> int:
         """How often the table has been written; 0 if it does not exist."""
         present, step = 0, 1
@@ -116,7 +120,8 @@ def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def save_enriched(store: Store, table: str, rows: DataFrame, **conditions: Column) -> DataFrame:
     """Replace a table, stamped with ``processed_at``. Log how many rows it has and how many meet each condition."""
-    saved = store.replace(table, rows.withColumn("processed_at", F.current_timestamp()))
     counts = [F.count("*").alias("rows"), *(F.count_if(holds).alias(name) for name, holds in conditions.items())]
-    log.info("saved %s: %s", store.path(table), saved.agg(*counts).first().asDict())
+    written = Observation()
+    saved = store.replace(table, rows.withColumn("processed_at", F.current_timestamp()).observe(written, *counts))
+    log.info("saved %s: %s", store.path(table), written.get)
     return saved

@@ -12,6 +12,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -49,6 +50,7 @@ SCHEMAS = {
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
 }
 
+_ROW_POSITION = "_metadata.row_index"
 _SPLIT_BYTES = 128 << 20
 _LEAST_TASK_BYTES = 64 << 10
 
@@ -59,18 +61,31 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A source table for costly per-row work, spread over the cluster if its files are too few."""
+    """A source table for costly per-row work, copies included, spread over the cluster if its files are too few."""
+    return spread(read_table(spark, data_dir, table), _ROW_POSITION)
+
+
+def scan_distinct(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
+    """Like :func:`scan`, with each record once: its key and the given columns, or all of them."""
     rows = read_table(spark, data_dir, table)
-    return _spread(rows, _tasks_wanted(rows))
+    key, *others = rows.columns
+    return spread(rows.select(key, *(columns or others)).distinct(), key)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A source table as a stream of the files that arrive in it."""
     # As a glob, the name matches a single file as well as a folder.
     rows = file_stream_reader(spark).schema(SCHEMAS[table]).parquet(f"{data_dir}/{{{table}.parquet}}")
-    stored = read_table(spark, data_dir, table)
-    single_file = [unquote(file).rsplit("/", 1)[-1] for file in stored.inputFiles()[:2]] == [f"{table}.parquet"]
-    return _spread(rows, _tasks_wanted(stored)) if single_file else rows
+    is_one_file = folders.is_file(spark, f"{data_dir}/{table}.parquet")
+    tasks = _tasks_wanted(read_table(spark, data_dir, table)) if is_one_file else 0
+    return rows.repartition(tasks, _ROW_POSITION) if tasks else rows
+
+
+def spread(rows: DataFrame, unique: str) -> DataFrame:
+    """Deal rows that come from a few small files out to idle task slots. Larger inputs are left as they are."""
+    tasks = _tasks_wanted(rows)
+    # Partitioning by the column itself could be merged with an earlier shuffle, and coalesced with it.
+    return rows.repartition(tasks, F.xxhash64(unique)) if tasks else rows
 
 
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
@@ -95,8 +110,3 @@ def _tasks_wanted(rows: DataFrame) -> int:
     size = sum(folders.file_size(spark, unquote(file)) for file in files)
     tasks = min(slots, math.ceil(size / _LEAST_TASK_BYTES))
     return tasks if tasks > len(files) and size < slots * _SPLIT_BYTES else 0
-
-
-def _spread(rows: DataFrame, tasks: int) -> DataFrame:
-    """Partition by key, so that removing copies afterwards needs no second shuffle."""
-    return rows.repartition(tasks, rows.columns[0]) if tasks else rows

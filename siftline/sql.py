@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from siftline.functions.fields import VALUE_PATTERNS
 from siftline.functions.lexicon import Lexicon, split_cues
 from siftline.functions.rules import form_field_pattern
+from siftline.functions.text import WORD_GAP
 from siftline.models.endpoints import known_endpoints
 from siftline.operators.documents import ALL_FORMATS, Decoder, decode_file, file_format_sql
 from siftline.operators.search import MAX_RESULTS, KeywordIndex
 
 _HELPERS = (
-    r"""text_normalise(text STRING) RETURNS STRING
-        RETURN trim(regexp_replace(lower(text), r'[^a-z\p{L}\p{N}]+', ' '))""",
+    f"""text_normalise(text STRING) RETURNS STRING
+        RETURN trim(regexp_replace(lower(text), r'{WORD_GAP}', ' '))""",
     r"""text_words(text STRING) RETURNS ARRAY<STRING>
         RETURN array_remove(array_distinct(split(text_normalise(text), ' ')), '')""",
     r"""text_trigrams(text STRING) RETURNS ARRAY<STRING>
@@ -49,7 +50,7 @@ _VOTE = """cue_vote(words STRING, labels ARRAY<STRING>) RETURNS STRING
         label AS label))).label)"""
 
 _CLASSIFY = """ai_classify(text STRING, labels ARRAY<STRING>) RETURNS STRING
-    RETURN cue_vote(concat(' ', nullif(text_normalise(upper(text)), ''), ' '), labels)"""
+    RETURN cue_vote(concat(' ', nullif(text_normalise(trim(upper(text))), ''), ' '), labels)"""
 
 _EXTRACT = """ai_extract(text STRING, names ARRAY<STRING>) RETURNS MAP<STRING, STRING>
     RETURN if(text IS NULL, NULL, map_from_arrays(names, transform(names, name -> get(array_remove(array(

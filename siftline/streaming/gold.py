@@ -5,16 +5,15 @@ With the same ``target``, a later call handles only the files that have arrived
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftline.functions.values import percent
 from siftline.operators.ordering import number_rows, top_rows
 from siftline.presets import telco
 from siftline.presets.verticals import ALL
 from siftline.sources.tables import stream_table
-from siftline.streaming.layers import DocumentLayers
+from siftline.streaming.layers import ENRICHED, DocumentLayers
 
 
 def _to_gold(spark: SparkSession, data_dir: str, vertical: str, target: str | None, model: str | None) -> DataFrame:
@@ -27,7 +26,8 @@ def refresh_layers(
     spark: SparkSession, data_dir: str, vertical: str = ALL, target: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Refresh a vertical's four document tables, and return rows, time and rule failures per layer and run."""
-    return DocumentLayers(vertical, stream_table(spark, data_dir, "document_files"), target, model).refresh()
+    layers = DocumentLayers(vertical, stream_table(spark, data_dir, "document_files"), target, model)
+    return layers.refresh_and_report()
 
 
 def product_sheets_to_gold(
@@ -68,13 +68,9 @@ def quarantine_documents(
 ) -> DataFrame:
     """The documents of all verticals that the quality gates rejected, with the rules that they failed."""
     layers = DocumentLayers(ALL, stream_table(spark, data_dir, "document_files"), target, model)
-    layers.refresh_silver()
+    layers.refresh(last_layer=ENRICHED)
     verdict = F.array_join("failed_rules", ",").alias("failed_rules"), F.isnotnull("error").alias("is_unreadable")
-    rejected = [
-        layers.quarantined(name).select("path", F.lit(name).alias("vertical"), "filename", *verdict)
-        for name in layers.verticals
-    ]
-    return reduce(DataFrame.union, rejected)
+    return layers.quarantined().select("path", "vertical", "filename", *verdict)
 
 
 def gold_products_by_rate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -103,6 +99,18 @@ def gold_detractor_follow_up(spark: SparkSession, data_dir: str, target: str | N
     return number_rows(due, ["nps_score", "filename"])
 
 
+def gold_net_promoter_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The Net Promoter Score of each issue type: the percentage of promoters less that of detractors."""
+    issues = surveys_to_gold(spark, data_dir, target).groupBy("issue_type")
+    counts = issues.agg(
+        F.count("*").alias("survey_count"),
+        F.expr("count_if(nps_label = 'promoter') AS promoters"),
+        F.expr("count_if(nps_label = 'detractor') AS detractors"),
+    )
+    score = percent(F.expr("promoters - detractors"), "survey_count")
+    return counts.withColumn("net_promoter_score", F.round(score, 1))
+
+
 def gold_critical_incidents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The inspections that call for a production stop, longest downtime first."""
     critical = inspection_reports_to_gold(spark, data_dir, target).where("severity_action = 'critical_stop_production'")

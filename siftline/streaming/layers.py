@@ -6,25 +6,27 @@
     gold_insights     the latest accepted file of each name
 
 Every layer is a stream over the one before it with a checkpoint of its own, so a run that stops
-anywhere goes on from there. When several verticals are refreshed together they share the first two
-layers, and the uploads are scanned only once.
+anywhere goes on from there. Verticals that are refreshed together share the four tables, so the
+uploads are scanned only once; each fills its own columns.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from dataclasses import asdict
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siftline.functions.values import file_name, top_folder
 from siftline.operators.documents import PDF_ONLY, parse_documents
-from siftline.operators.enrich import enrich
-from siftline.operators.quality import ACCEPTED, QUARANTINED, apply_expectations, failure_counts
+from siftline.operators.quality import ACCEPTED, QUARANTINED, apply_expectations
 from siftline.operators.upsert import upsert_latest
-from siftline.presets.verticals import ALL, DOCUMENTS, resolve_verticals
+from siftline.plans.documents import with_layer_fields
+from siftline.presets.verticals import ALL, DOCUMENTS, document_rules, resolve_verticals
 from siftline.sources.files import only_pdfs
 from siftline.sources.store import Store
 from siftline.sources.tables import inline_table
@@ -33,16 +35,16 @@ from siftline.streaming.runner import AppendTable, Progress, finish, start_batch
 log = logging.getLogger(__name__)
 
 BRONZE, PARSED, ENRICHED, GOLD = "bronze_documents", "silver_parsed", "silver_enriched", "gold_insights"
-REFRESH_LOG = "refresh_log"
+LAST_RUN, REFRESH_LOG = "last_run", "refresh_log"
 
-_LOG_SCHEMA = """vertical STRING, run_no INT, layer STRING, rows_added BIGINT, rows_total BIGINT, seconds DOUBLE,
-                 rule_failures MAP<STRING, BIGINT>"""
+_LOG_SCHEMA = "vertical STRING, layer STRING, run_no INT, seconds DOUBLE, rule_failures MAP<STRING, BIGINT>"
 
 
 def bronze_table(files: DataFrame, store: Store, verticals: list[str] | None = None) -> AppendTable:
     """The raw layer over a stream of files, from :func:`stream_table` or :func:`watch_folder`."""
     rows = only_pdfs(files, verticals).select(
         "path",
+        top_folder("path").alias("vertical"),
         file_name("path").alias("filename"),
         F.col("length").alias("file_size_bytes"),
         F.col("modification_time").alias("file_modified_at"),
@@ -56,7 +58,8 @@ def ingest_documents(files: DataFrame, store: Store) -> DataFrame:
     """Append the PDFs that are new in a stream to the raw layer, and list it with a checksum per file."""
     bronze = bronze_table(files, store)
     finish(bronze.start())
-    return bronze.read().withColumn("content_sha256", F.sha2("content", 256)).drop("content", "ingested_at")
+    checksum = F.sha2("content", 256).alias("content_sha256")
+    return bronze.read().select("path", "filename", "file_size_bytes", "file_modified_at", checksum)
 
 
 class DocumentLayers:
@@ -64,88 +67,92 @@ class DocumentLayers:
 
     def __init__(self, vertical: str, files: DataFrame, target: str | None = None, model: str | None = None):
         self.verticals, self.model = resolve_verticals(vertical), model
-        spark, shared = files.sparkSession, len(self.verticals) > 1
-        self.store = Store(spark, Store(spark, target).path(ALL if shared else self.verticals[0]))
-        self._stores = {name: Store(spark, self.store.path(name)) if shared else self.store for name in self.verticals}
+        self.store = Store(files.sparkSession, target).child(ALL if len(self.verticals) > 1 else self.verticals[0])
         self.bronze = bronze_table(files, self.store, self.verticals)
 
     @cached_property
     def parsed(self) -> AppendTable:
         texts = parse_documents(self.bronze.stream(), PDF_ONLY).withColumnRenamed("text", "parsed_text")
-        rows = texts.withColumns({"parsed_at": F.current_timestamp(), "vertical": top_folder("path")})
-        return AppendTable(self.store, PARSED, rows, ["vertical"])
+        return AppendTable(self.store, PARSED, texts.withColumn("parsed_at", F.current_timestamp()))
 
     @cached_property
-    def enriched(self) -> dict[str, AppendTable]:
-        tables = {}
-        for name in self.verticals:
-            kind = DOCUMENTS[name]
-            texts = self.parsed.stream().where(F.col("vertical") == name)
-            texts = texts.select("path", "filename", "file_modified_at", "parsed_at", "error", "parsed_text")
-            rows = enrich(texts, "parsed_text", kind.layer_fields, model=self.model).drop("parsed_text")
-            rows = apply_expectations(rows, kind.expectations).observe("rules", *failure_counts(kind.expectations))
-            tables[name] = AppendTable(self._stores[name], ENRICHED, rows, ["outcome"])
-        return tables
-
-    def accepted(self, vertical: str) -> DataFrame:
-        return self.enriched[vertical].read().where(F.col("outcome") == ACCEPTED)
-
-    def quarantined(self, vertical: str) -> DataFrame:
+    def enriched(self) -> AppendTable:
+        carried = ("path", "vertical", "filename", "file_modified_at", "parsed_at", "error")
+        texts = self.parsed.stream().select(*carried, F.col("parsed_text").alias("raw_text"))
+        rules = document_rules(self.verticals)
+        gated = apply_expectations(with_layer_fields(texts, self.verticals, self.model), rules)
+        return AppendTable(self.store, ENRICHED, gated, ["outcome"], rules)
+
+    def accepted(self) -> DataFrame:
+        """The files that passed their vertical's rules."""
+        return self.enriched.read().where(F.col("outcome") == ACCEPTED)
+
+    def quarantined(self) -> DataFrame:
         """The rejected files, with their fields and ``failed_rules``."""
-        return self.enriched[vertical].read().where(F.col("outcome") == QUARANTINED)
+        return self.enriched.read().where(F.col("outcome") == QUARANTINED)
 
     def gold(self, vertical: str) -> DataFrame:
-        """The stored gold table: filename, the vertical's fields and the file's time."""
-        rows = self._stores[vertical].read_or_empty(GOLD, self.enriched[vertical].schema)
-        return rows.select("filename", *(field.name for field in DOCUMENTS[vertical].layer_fields), "file_modified_at")
-
-    def refresh(self) -> DataFrame:
-        """Bring all layers up to date in order. Returns the log of every run so far."""
-        progress = self.refresh_silver()
-        merging = {name: self._start_gold(name) for name in self.verticals}
-        progress.update({(name, GOLD): finish(query) for name, query in merging.items()})
-        return self._log_run(progress)
-
-    def refresh_silver(self) -> dict[tuple[str, str], Progress]:
-        """Bring the three append-only layers up to date."""
-        shared = {BRONZE: finish(self.bronze.start()), PARSED: finish(self.parsed.start())}
-        enriching = {name: table.start() for name, table in self.enriched.items()}
-        progress = {(name, layer): done for name in self.verticals for layer, done in shared.items()}
-        return progress | {(name, ENRICHED): finish(query) for name, query in enriching.items()}
+        """A vertical's stored gold rows: filename, its fields and the file's time."""
+        fields = [field.name for field in DOCUMENTS[vertical].layer_fields]
+        return self._gold_rows().where(F.col("vertical") == vertical).select("filename", *fields, "file_modified_at")
+
+    def refresh(self, last_layer: str = GOLD) -> dict[str, Progress]:
+        """Bring the layers up to date in order. What each one did is returned, logged and kept as ``last_run``."""
+        progress = {}
+        for layer, start in self._starters().items():
+            progress[layer] = finish(start(None))
+            log.info("%s: %s", self.store.path(layer), progress[layer])
+            if layer == last_layer:
+                break
+        self.store.describe(LAST_RUN, {layer: asdict(done) for layer, done in progress.items()})
+        return progress
+
+    def refresh_and_report(self) -> DataFrame:
+        """Refresh, count each layer's stored rows, and return the log of all runs that were reported."""
+        progress, run_no = self.refresh(), self.store.version(REFRESH_LOG) + 1
+        entries = []
+        for vertical in self.verticals:
+            own_rules = {rule.name for rule in DOCUMENTS[vertical].expectations}
+            for layer, done in progress.items():
+                failures = {name: count for name, count in done.failures.items() if name in own_rules}
+                entries.append((vertical, layer, run_no, done.seconds, failures))
+        run = inline_table(self.store.spark, entries, _LOG_SCHEMA).join(self._sizes(), ["vertical", "layer"], "left")
+        self.store.append(REFRESH_LOG, run.fillna(0, ["rows_total"]).coalesce(1), run_no)
+
+        total_before = F.lag("rows_total", 1, 0).over(Window.partitionBy("vertical", "layer").orderBy("run_no"))
+        runs = self.store.read(REFRESH_LOG).withColumn("rows_added", F.col("rows_total") - total_before)
+        return runs.select("vertical", "run_no", "layer", "rows_added", "rows_total", "seconds", "rule_failures")
 
     def keep_running(self, every: str) -> list[StreamingQuery]:
         """Start all layers, looking for new files at an interval such as "1 minute" until they are stopped."""
-        queries = [self.bronze.start(every), self.parsed.start(every)]
-        queries += [table.start(every) for table in self.enriched.values()]
-        return queries + [self._start_gold(name, every) for name in self.verticals]
+        return [start(every) for start in self._starters().values()]
 
-    def _start_gold(self, vertical: str, every: str | None = None) -> StreamingQuery:
-        store = self._stores[vertical]
-        accepted = self.enriched[vertical].stream().where(F.col("outcome") == ACCEPTED)
+    def _starters(self) -> dict[str, Callable[[str | None], StreamingQuery]]:
+        """A layer is defined only when its turn comes, because the table that it reads must exist by then."""
+        return {
+            BRONZE: self.bronze.start,
+            PARSED: lambda every: self.parsed.start(every),
+            ENRICHED: lambda every: self.enriched.start(every),
+            GOLD: self._start_gold,
+        }
+
+    def _start_gold(self, every: str | None) -> StreamingQuery:
+        accepted = self.enriched.stream().where(F.col("outcome") == ACCEPTED).drop("error", "failed_rules", "outcome")
 
         def merge(batch: DataFrame, _: int) -> None:
-            upsert_latest(store, GOLD, batch, "filename", ["file_modified_at", "path"])
-
-        return start_batches(accepted.drop("error", "failed_rules", "outcome"), merge, store, GOLD, every)
-
-    def _row_counts(self) -> dict[tuple[str, str], int]:
-        def tagged(rows: DataFrame, vertical, layer: str) -> DataFrame:
-            return rows.select(vertical.alias("vertical"), F.lit(layer).alias("layer"))
-
-        layers = [tagged(self.bronze.read(), top_folder("path"), BRONZE), tagged(self.parsed.read(), F.col("vertical"), PARSED)]
-        for name in self.verticals:
-            layers += [tagged(self.accepted(name), F.lit(name), ENRICHED), tagged(self.gold(name), F.lit(name), GOLD)]
-        counts = reduce(DataFrame.union, layers).groupBy("vertical", "layer").count().collect()
-        return {(vertical, layer): count for vertical, layer, count in counts}
-
-    def _log_run(self, progress: dict[tuple[str, str], Progress]) -> DataFrame:
-        run_no = self.store.version(REFRESH_LOG) + 1
-        before, counts = self.store.properties(REFRESH_LOG) if run_no > 1 else {}, self._row_counts()
-        entries, totals = [], {}
-        for (vertical, layer), done in progress.items():
-            total = totals[f"{vertical}/{layer}"] = counts.get((vertical, layer), 0)
-            added = total - before.get(f"{vertical}/{layer}", 0)
-            entries.append((vertical, run_no, layer, added, total, done.seconds, dict(done.metrics)))
-            log.info("%s run %d, %s: %d rows added, %d in all, %.1f s, rule failures %s", *entries[-1])
-        self.store.append(REFRESH_LOG, inline_table(self.store.spark, entries, _LOG_SCHEMA).coalesce(1), run_no, totals)
-        return self.store.read(REFRESH_LOG)
+            upsert_latest(self.store, GOLD, batch, ["vertical", "filename"], ["file_modified_at", "path"])
+
+        return start_batches(accepted, merge, self.store, GOLD, every)
+
+    def _gold_rows(self) -> DataFrame:
+        return self.store.read_or_empty(GOLD, self.enriched.schema)
+
+    def _sizes(self) -> DataFrame:
+        stored = {
+            BRONZE: self.bronze.read(),
+            PARSED: self.parsed.read(),
+            ENRICHED: self.accepted(),
+            GOLD: self._gold_rows(),
+        }
+        tagged = [rows.select("vertical", F.lit(layer).alias("layer")) for layer, rows in stored.items()]
+        return reduce(DataFrame.union, tagged).groupBy("vertical", "layer").agg(F.count("*").alias("rows_total"))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from siftline.functions.fields import pick_fields
 from siftline.functions.values import iso_date
 from siftline.operators.enrich import enrich
-from siftline.operators.quality import apply_expectations, failure_counts
+from siftline.operators.quality import apply_expectations
 from siftline.operators.upsert import BUCKET, upsert_latest
 from siftline.plans.labelling import with_moderation_label
-from siftline.plans.merchants import RAW_NAME, with_merchant
+from siftline.plans.merchants import RAW_NAME, with_best_merchant
 from siftline.presets import dnb, fins
 from siftline.sources.store import Store
 from siftline.sources.tables import inline_table, read_table, stream_table
@@ -52,8 +52,8 @@ def stream_merchant_matching(spark: SparkSession, data_dir: str, target: str | N
 
     def match(batch: DataFrame, batch_id: int) -> None:
         registry = read_table(batch.sparkSession, data_dir, "merchant_canonical")
-        matched = with_merchant(batch, registry, keep_unmatched=True)
-        store.append(table, matched.selectExpr("transaction_id", "merchant_id", "round(score, 3) AS confidence"), batch_id)
+        matched = with_best_merchant(batch, registry)
+        store.append(table, matched.select("transaction_id", "merchant_id", "confidence"), batch_id)
 
     arrivals = stream_table(spark, data_dir, "merchant_transactions").select("transaction_id", RAW_NAME)
     finish(start_batches(arrivals, match, store, table))
@@ -70,13 +70,12 @@ def stream_product_terms(
     store, rules = Store(spark, target), (fins.HAS_PRODUCT_NAME, fins.VALID_APR)
     fields = pick_fields(fins.PRODUCT_TERMS, "apr_low", "apr_high", "min_income_usd")
     new_products = first_arrivals(stream_table(spark, data_dir, "product_documents"), "product_id")
-    checked = apply_expectations(enrich(new_products, "document_text", fields, model=model).drop("document_text"), rules)
-    observed = checked.observe("rules", F.count("*").alias("rows"), *failure_counts(rules))
-    terms = AppendTable(store, "product_terms", observed, ["outcome"])
-    seen = finish(terms.start()).metrics
+    extracted = enrich(new_products, "document_text", fields, model=model).drop("document_text")
+    terms = AppendTable(store, "product_terms", apply_expectations(extracted, rules), ["outcome"], rules)
+    done = finish(terms.start())
 
     run_no = store.version("product_rule_counts") + 1
-    tallies = [(run_no, rule.name, seen["rows"] - seen[rule.name], seen[rule.name]) for rule in rules]
+    tallies = [(run_no, rule.name, done.passes.get(rule.name, 0), done.failures.get(rule.name, 0)) for rule in rules]
     log.info("product rules as (run, rule, passed, failed): %s", tallies)
     counts = inline_table(spark, tallies, "run_no INT, rule_name STRING, passed BIGINT, failed BIGINT")
     store.append("product_rule_counts", counts, run_no)
@@ -94,7 +93,7 @@ def stream_prospect_upserts(
     enriched = enrich(versions, "description", [dnb.EMPLOYEE_COUNT, dnb.FUNDING_STAGE], model=model).drop("description")
 
     def merge(batch: DataFrame, _: int) -> None:
-        upsert_latest(store, table, batch, "prospect_id", ["created_at"])
+        upsert_latest(store, table, batch, ["prospect_id"], ["created_at"])
 
     finish(start_batches(enriched, merge, store, table))
     return store.read_or_empty(table, enriched.schema).drop(BUCKET)

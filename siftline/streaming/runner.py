@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from siftline.operators.quality import FAILURES, PASSES, Expectation, observe_rules
 from siftline.sources.store import Store
 from siftline.sources.tables import file_stream_reader
 
@@ -26,20 +27,26 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A Parquet table fed by one stream. The sink's commit log makes each row appear exactly once."""
+    """A Parquet table fed by one stream. The sink's commit log makes each row appear exactly once.
+
+    ``rules`` are expectations that were applied to the rows. Their results are counted on the way.
+    """
 
     store: Store
     name: str
     rows: DataFrame
     partition_by: Sequence[str] = ()
+    rules: Sequence[Expectation] = ()
 
     @property
     def schema(self) -> StructType:
         """The columns as they are read back, with the partition columns last."""
-        return StructType(sorted(self.rows.schema, key=lambda column: column.name in self.partition_by))
+        stored = [column for column in self.rows.schema if column.name not in self.partition_by]
+        return StructType([*stored, *(self.rows.schema[name] for name in self.partition_by)])
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        writer = self.rows.writeStream.format("parquet").partitionBy(*self.partition_by)
+        rows = observe_rules(self.rows, self.rules) if self.rules else self.rows
+        writer = rows.writeStream.format("parquet").partitionBy(*self.partition_by)
         return start(writer.option("path", self.store.path(self.name)), self.store, self.name, every)
 
     def read(self) -> DataFrame:
@@ -87,12 +94,14 @@ def start_batches(
     return start(rows.writeStream.foreachBatch(handle), store, name, every)
 
 
-@dataclass
+@dataclass(frozen=True)
 class Progress:
-    """What a stream did in one run: the time spent in batches, and the sums of its observed metrics."""
+    """What a stream did in one run: the rows that it read, the time spent in batches and the counts per rule."""
 
-    seconds: float = 0.0
-    metrics: Counter = field(default_factory=Counter)
+    rows: int
+    seconds: float
+    passes: dict[str, int]
+    failures: dict[str, int]
 
 
 def finish(query: StreamingQuery) -> Progress:
@@ -101,9 +110,13 @@ def finish(query: StreamingQuery) -> Progress:
     while not ended:
         ended = query.awaitTermination(5)
         batches.update({(batch.batchId, batch.timestamp): batch for batch in query.recentProgress})
-    progress = Progress()
+    sums = defaultdict(Counter)
     for batch in batches.values():
-        progress.seconds += batch.batchDuration / 1000
-        for observed in batch.observedMetrics.values():
-            progress.metrics.update(observed.asDict())
-    return progress
+        for name, observed in batch.observedMetrics.items():
+            sums[name].update(observed.asDict())
+    return Progress(
+        rows=sum(batch.numInputRows for batch in batches.values()),
+        seconds=sum(batch.batchDuration for batch in batches.values()) / 1000,
+        passes=dict(sums[PASSES]),
+        failures=dict(sums[FAILURES]),
+    )
