@@ -6,8 +6,9 @@ from contextlib import chdir
 import duckdb
 import pytest
 
+from siftline.plans.documents import parsed_documents_table
 from siftline.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
-from tests.support import Tables, open_tables
+from tests.support import Tables, by_key, open_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +43,12 @@ def sql(data_dir) -> duckdb.DuckDBPyConnection:
     return open_tables(data_dir)
 
 
+@pytest.fixture(scope="session")
+def parsed_files(spark, data_dir) -> dict:
+    """The sample PDFs with their text, by path."""
+    return by_key(parsed_documents_table(spark, data_dir))
+
+
 @pytest.fixture
 def tables(spark, tmp_path) -> Tables:
     """An empty data folder for rows that the test builds."""

@@ -9,7 +9,8 @@ import re
 import uuid
 import zipfile
 import zlib
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 from pathlib import Path
 
@@ -125,6 +126,25 @@ def ranked_matches(text: str | None, catalog: dict, tokenise) -> list[tuple]:
     return [(key, cosine(own, sets[key])) for key in order]
 
 
+def half_up(number: float, places: int) -> float:
+    return float(Decimal(repr(round(number, 10))).quantize(Decimal(10) ** -places, ROUND_HALF_UP))
+
+
+def iso_day(text: str | None) -> date | None:
+    try:
+        return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text or "") else None
+    except ValueError:
+        return None
+
+
+def first(pattern: str, text: str | None, after: str | None = None) -> str | None:
+    """The first match in any case, or its group, trimmed; optionally behind the first whole word ``after``."""
+    if after:
+        text = "".join(re.split(rf"(?i)\b(?:{after})\b", text or "", maxsplit=1)[1:])
+    found = re.search(pattern, text or "", re.IGNORECASE)
+    return (found[found.lastindex or 0].strip() or None) if found else None
+
+
 def agreement(pairs) -> float:
     """The share of equal pairs among those without a null."""
     known = [left == right for left, right in pairs if left is not None and right is not None]

@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from siftline.operators.checkpoints import measured_copy
 from siftline.operators.components import connected_components
-from siftline.operators.duplicates import cluster_similar, dedupe_similar, similar_links
-from siftline.operators.joins import save
+from siftline.operators.duplicates import cluster_similar, dedupe_similar
+from siftline.operators.self_join import similar_links
 from tests.support import BLANK_TEXTS, assert_same_rows, cosine, words
 
 
@@ -61,7 +62,7 @@ def test_a_crowd_of_near_copies_gives_linearly_many_links(spark):
     common = [f"w{number}" for number in range(40)]
     stranger = [(0, common[:30] + [f"x{number}" for number in range(4)])]
     crowd = [(number, [*common, f"own{number}"]) for number in range(1, 3001)]
-    links = similar_links(save(spark.createDataFrame(stranger + crowd, "id INT, tokens ARRAY<STRING>")), 0.9)
+    links = similar_links(measured_copy(spark.createDataFrame(stranger + crowd, "id INT, tokens ARRAY<STRING>")), 0.9)
     assert_same_rows(links.select("id", "other"), [(number, 1) for number in range(2, 3001)])
 
 

@@ -6,7 +6,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from siftline.operators.neighbours import Vectors, knn_join
+from siftline.functions.spaces import Vectors
+from siftline.operators.neighbours import knn_join
 from siftline.plans import retrieval
 from siftline.sources.store import Store
 from tests.support import by_key, cosine, stored_rows, words

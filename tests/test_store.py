@@ -51,9 +51,9 @@ def test_saving_reports_its_counts(spark, target, caplog):
 
 def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, target):
     store = Store(spark, target)
-    upsert_latest(store, "state", spark.range(200).selectExpr("id", "5 AS at"), "id", ["at"], buckets=10)
+    upsert_latest(store, "state", spark.range(200).selectExpr("id", "5 AS at"), ["id"], ["at"], buckets=10)
     before = set(store.read("state").inputFiles())
-    upsert_latest(store, "state", spark.createDataFrame([(1, 6), (2, 4)], "id BIGINT, at INT"), "id", ["at"])
+    upsert_latest(store, "state", spark.createDataFrame([(1, 6), (2, 4)], "id BIGINT, at INT"), ["id"], ["at"])
     assert values(store.read("state"), "at") == [5, 6, *[5] * 198]
     assert len(before) == 10 and len(before & set(store.read("state").inputFiles())) >= 8
 
