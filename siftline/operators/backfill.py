@@ -17,7 +17,8 @@ Enrichment = Callable[[DataFrame], DataFrame]
 
 def with_missing_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add each column of {name: type} as nulls, unless it is there already."""
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in columns.items() if name not in rows.columns})
+    missing = {name: kind for name, kind in columns.items() if name not in rows.columns}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
 
 
 def backfill(store: Store, table: str, column: str, text: str, fill: Enrichment) -> bool:

@@ -47,5 +47,6 @@ def _moves(edges: DataFrame, seed: int) -> Measured:
     def ranked(end: str) -> str:
         return f"struct({f'xxhash64({end}, {seed})' if seed else '0L'} AS priority, {end} AS target)"
 
-    ends = edges.selectExpr("explode(array(node, other)) AS end", f"least({ranked('node')}, {ranked('other')}) AS first")
+    first_end = f"least({ranked('node')}, {ranked('other')}) AS first"
+    ends = edges.selectExpr("explode(array(node, other)) AS end", first_end)
     return measured_copy(ends.groupBy(F.col("end").alias("node")).agg(F.min("first")["target"].alias("target")))

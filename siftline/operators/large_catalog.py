@@ -22,7 +22,8 @@ def joined_matches(texts: DataFrame, entries: Measured, unit: Unit, top: int | N
     top = min(top or entries.count, entries.count)
     distinct = texts.dropna().distinct()
     text_sets = measured_copy(distinct.select(digest("text").alias("id"), tokens("text", unit).alias("tokens")))
-    entry_sets = measured_copy(entries.rows.select(F.col("_entry").alias("id"), tokens("_normalised", unit).alias("tokens")))
+    entry_sets = entries.rows.select(F.col("_entry").alias("id"), tokens("_normalised", unit).alias("tokens"))
+    entry_sets = measured_copy(entry_sets)
     counts = token_counts(entry_sets.rows)
     pending = materialise(rarest_first(text_sets.rows, counts))
     ranked_entries = materialise(rarest_first(entry_sets.rows, counts))

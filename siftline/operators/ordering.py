@@ -39,7 +39,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], counting: str |
     sizes = {row[0]: row for row in placed.groupBy(partition).agg(F.count("*"), counted).collect()}
 
     def rows_before(measure: int) -> Column:
-        totals = accumulate((sizes[at][measure] if at in sizes else 0 for at in range(max(sizes, default=0))), initial=0)
+        earlier = (sizes[at][measure] if at in sizes else 0 for at in range(max(sizes, default=0)))
+        totals = accumulate(earlier, initial=0)
         return F.get(string_array(map(str, totals)).cast("array<bigint>"), partition)
 
     columns = [(rows_before(1) + position + 1).alias("row_no"), *rows.columns]

@@ -72,7 +72,7 @@ def check_replies(rows: DataFrame, reply: Column | str, fields: Sequence[Field])
     # The parser ignores text after a complete value, but not inside an array.
     wrapped = F.try_parse_json(F.concat(F.lit("["), column(reply), F.lit("]")))
     objects = wrapped.try_cast("array<map<string,variant>>")
-    parsed = rows.withColumn("_objects", objects).withColumn("_reply", F.expr("if(size(_objects) = 1, _objects[0], NULL)"))
+    parsed = rows.withColumn("_objects", objects).selectExpr("*", "if(size(_objects) = 1, _objects[0], NULL) AS _reply")
     values, mistyped, off_list = [], [F.lit(False)], [F.lit(False)]
     for field in fields:
         raw = F.try_element_at("_reply", F.lit(field.name))

@@ -92,7 +92,9 @@ def parsed_product_sheets(
     return save_backlog(spark, data_dir, "fins", target, model)
 
 
-def parsed_appeals(spark: SparkSession, data_dir: str, target: str | None = None, model: str | None = None) -> DataFrame:
+def parsed_appeals(
+    spark: SparkSession, data_dir: str, target: str | None = None, model: str | None = None
+) -> DataFrame:
     """Facts, credibility and a recommended decision for every ban appeal."""
     return save_backlog(spark, data_dir, "gaming", target, model)
 
@@ -104,7 +106,9 @@ def parsed_prospects(
     return save_backlog(spark, data_dir, "dnb", target, model)
 
 
-def parsed_surveys(spark: SparkSession, data_dir: str, target: str | None = None, model: str | None = None) -> DataFrame:
+def parsed_surveys(
+    spark: SparkSession, data_dir: str, target: str | None = None, model: str | None = None
+) -> DataFrame:
     """Score, follow-up flag, topic and theme of every satisfaction survey."""
     return save_backlog(spark, data_dir, "telco", target, model)
 

@@ -141,7 +141,8 @@ def churn_watchlist(spark: SparkSession, data_dir: str, target: str | None = Non
 
     # Only the transcripts of the watched customers' last calls are fetched and matched.
     transcripts = calls.selectExpr("call_id AS last_call_id", "transcript")
-    last_calls = lookup_join(transcripts, measure(watched.select("customer_id", "last_call_id").dropna()), "last_call_id")
+    wanted = measure(watched.select("customer_id", "last_call_id").dropna())
+    last_calls = lookup_join(transcripts, wanted, "last_call_id")
     playbooks = read_table(spark, data_dir, "resolution_playbooks").select("playbook_id", "steps")
     routed = match_catalog(last_calls, "transcript", playbooks, "playbook_id", "steps", unit="words")
     return watched.join(routed.select("customer_id", "playbook_id").distinct(), "customer_id", "left")

@@ -41,7 +41,8 @@ def sync_prospect_index(versions: DataFrame, store: Store, embedder: str = "word
     The first call builds it. Returns what happened to each prospect, and the text now indexed.
     """
     index = VectorIndex(store, "prospect_descriptions")
-    current = latest_per_key(versions.select("prospect_id", "description", "created_at"), ["prospect_id"], ["created_at"])
+    descriptions = versions.select("prospect_id", "description", "created_at")
+    current = latest_per_key(descriptions, ["prospect_id"], ["created_at"])
     if store.exists(index.name):
         actions = index.sync(current, "prospect_id", "description")
     else:

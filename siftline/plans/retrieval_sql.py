@@ -1,6 +1,7 @@
 """What the keyword searches find, in plain SQL."""
 
 from siftline.plans.plain_sql import merit, score, words
+from siftline.plans.retrieval import NOTES_QUERY
 
 
 def _top_five(table: str, key: str, text: str, query: str) -> str:
@@ -14,7 +15,7 @@ def _top_five(table: str, key: str, text: str, query: str) -> str:
 
 CLOSEST_MAINTENANCE_NOTES = f"""
 SELECT hit_no, log_id, score, line_id, component_id, downtime_hours, technician_notes
-FROM {_top_five("maintenance_logs", "log_id", "technician_notes", "coolant dripping from a cracked hose, slip hazard")}"""
+FROM {_top_five("maintenance_logs", "log_id", "technician_notes", NOTES_QUERY)}"""
 
 CLOSEST_CALLS_AND_REPORTS = f"""
 SELECT 'calls' AS index_name, hit_no, call_id AS record_id, score, transcript AS record_text

@@ -75,7 +75,9 @@ def match_reports_to_policies(
     catalog = inline_table(spark, policies, "policy_id STRING, policy_text STRING")
     matched = match_catalog(reports, "description", catalog, "policy_id", "policy_text", unit="words")
     question = "Does the reported conduct break the policy? Recommend what to do."
-    judged = validate_matches(matched, "description", "policy_text", gaming.POLICY_VERDICT, question=question, model=model)
+    judged = validate_matches(
+        matched, "description", "policy_text", gaming.POLICY_VERDICT, question=question, model=model
+    )
     return judged.select(
         "report_id",
         "incident_type",

@@ -120,7 +120,9 @@ PROSPECT_FACTS = (
 )
 
 LEAD_WARMTH = Field(
-    "lead_quality", relabel(_LEAD, {"hot_lead": "hot_lead", "warm_lead": "warm_lead"}, "cold_lead"), labels=LEAD_LABELS[:3]
+    "lead_quality",
+    relabel(_LEAD, {"hot_lead": "hot_lead", "warm_lead": "warm_lead"}, "cold_lead"),
+    labels=LEAD_LABELS[:3],
 )
 
 _PROFILE_TERMS = shared_terms("icp_description")

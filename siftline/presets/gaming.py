@@ -45,6 +45,7 @@ MODERATION = Lexicon(
     words=_UNMASKED_WORDS,
 )
 
+_THREAT = Lexicon(_THREATS, default="none", pick="priority", words=_UNMASKED_WORDS).choose()
 _MODERATION_GRADES = {"safe": "safe", "offensive_language": "warning", "harassment": "violation"}
 
 FLAGGED_MESSAGE = (
@@ -55,10 +56,7 @@ FLAGGED_MESSAGE = (
     ),
     Field("target_player", capture("(?-i)@([A-Za-z0-9]+)").then(F.upper)),
     Field("offensive_term", cue_as_written(MODERATION.all_cues())),
-    Field(
-        "threat_type",
-        Lexicon(_THREATS, "none", "priority", words=_UNMASKED_WORDS).choose().then(lambda t: F.nullif(t, F.lit("none"))),
-    ),
+    Field("threat_type", _THREAT.then(lambda kind: F.nullif(kind, F.lit("none")))),
 )
 
 # Conduct reports
@@ -79,7 +77,9 @@ INCIDENTS = Lexicon(
 )
 
 _INCIDENT = label_field("incident_category", tuple(INCIDENTS.cues), INCIDENTS)
-_REPEATED = mentions("again, not the first time, same thing happened, them before, happened before, second time, every day")
+_REPEATED = mentions(
+    "again, not the first time, same thing happened, them before, happened before, second time, every day"
+)
 _THREATENED = mentions("threat*, hurt me, kill me, my address, where i live")
 
 

@@ -114,7 +114,11 @@ ROOT_CAUSE = (
     Field("failure_mode", _MODE),
     Field("failure_category", relabel(_MODE, _CATEGORY_OF_MODE, "Mechanical"), labels=tuple(_LABEL_OF_CATEGORY)),
     label_field("severity", _SEVERITIES, SEVERITY),
-    Field("safety_risk", mentions("hazard*, near miss, smoke, fire, injur*, unsafe, guard no longer, evacuat*"), "boolean"),
+    Field(
+        "safety_risk",
+        mentions("hazard*, near miss, smoke, fire, injur*, unsafe, guard no longer, evacuat*"),
+        "boolean",
+    ),
 )
 
 NOTE_EXAMPLE = '{"component_batch_id":"string","reading":0.0,"work_order":0,"supplier_involved":false}'
@@ -146,8 +150,15 @@ def failure_verdict(definitions: Sequence[tuple[str, str]]) -> tuple[Field, ...]
     def actual(mode: Column, is_correct: Column) -> Column:
         return F.when(is_correct | (mode != F.col("matched_mode")), mode).otherwise(FAILURE_MODES.default)
 
-    certainty = derived(correct, SCORE)(lambda holds, score: F.when(holds == (score >= 0.15), "high").otherwise("medium"))
-    return Field("match_correct", correct, "boolean"), Field("actual_failure_mode", actual), Field("confidence", certainty)
+    @derived(correct, SCORE)
+    def certainty(is_correct: Column, score: Column) -> Column:
+        return F.when(is_correct == (score >= 0.15), "high").otherwise("medium")
+
+    return (
+        Field("match_correct", correct, "boolean"),
+        Field("actual_failure_mode", actual),
+        Field("confidence", certainty),
+    )
 
 
 # Inspection reports
@@ -158,7 +169,11 @@ _REPORT_ENTITIES = {
     "supplier_name": form_field("Supplier"),
     "downtime_hours": form_field("Downtime (hours)"),
 }
-_ACTIONS = {"critical": "critical_stop_production", "major": "major_schedule_maintenance", "minor": "minor_monitor_only"}
+_ACTIONS = {
+    "critical": "critical_stop_production",
+    "major": "major_schedule_maintenance",
+    "minor": "minor_monitor_only",
+}
 _CAUSE_CATEGORIES = Lexicon(
     {
         "supplier_quality_issue": "off grade, contaminated, soft gear steel, substandard, defective batch",
@@ -180,7 +195,11 @@ _REPORT_FINDINGS = (
 _REPORT_IMPACT = (
     Field("supplier_involved", _REPORT_ENTITIES["supplier_name"].then(F.isnotnull), "boolean"),
     Field("downtime_hours", capture(f"^([-+]?{NUMBER})", _REPORT_ENTITIES["downtime_hours"]), "double"),
-    Field("severity_action", relabel(_STATED_SEVERITY.rule, _ACTIONS, _ACTIONS["minor"]), labels=tuple(_ACTIONS.values())),
+    Field(
+        "severity_action",
+        relabel(_STATED_SEVERITY.rule, _ACTIONS, _ACTIONS["minor"]),
+        labels=tuple(_ACTIONS.values()),
+    ),
 )
 
 INSPECTION_REPORT = DocumentKind(

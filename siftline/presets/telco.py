@@ -213,7 +213,9 @@ SATISFACTION_SURVEY = DocumentKind(
         label_field("issue_category", (*_SURVEY_TOPICS.cues, "other"), _SURVEY_TOPICS),
         Field(
             "sentiment_summary",
-            relabel(_SENTIMENT, {"positive": "Pleased with the service", "neutral": "Lukewarm"}, "Let down by the service"),
+            relabel(
+                _SENTIMENT, {"positive": "Pleased with the service", "neutral": "Lukewarm"}, "Let down by the service"
+            ),
         ),
         Field(
             "key_verbatim_theme",

@@ -54,7 +54,8 @@ _CLASSIFY = """ai_classify(text STRING, labels ARRAY<STRING>) RETURNS STRING
 
 _EXTRACT = """ai_extract(text STRING, names ARRAY<STRING>) RETURNS MAP<STRING, STRING>
     RETURN if(text IS NULL, NULL, map_from_arrays(names, transform(names, name -> get(array_remove(array(
-        trim(regexp_extract(text, replace({stated}, '<label>', regexp_replace(name, r'[^\\p{{L}}\\p{{N}}]+', '[ _-]')))),
+        trim(regexp_extract(
+            text, replace({stated}, '<label>', regexp_replace(name, r'[^\\p{{L}}\\p{{N}}]+', '[ _-]')))),
         coalesce(regexp_extract(text, try_element_at({typical}, lower(substring_index(name, '_', -1))), 0), '')
     ), ''), 0))))"""
 
@@ -66,7 +67,8 @@ _SEARCH = """vector_search(index STRING, query STRING, num_results INT DEFAULT 1
                 SELECT record_id, size, array_size(text_words(query)) AS asked FROM {postings}
                 WHERE index_name = index AND array_contains(text_words(query), word))
             GROUP BY record_id, size))
-    WHERE hit_no <= {limit} AND hit_no <= if(num_results > {limit}, raise_error('num_results is at most {limit}'), num_results)"""
+    WHERE hit_no <= {limit}
+      AND hit_no <= if(num_results > {limit}, raise_error('num_results is at most {limit}'), num_results)"""
 
 
 def quoted(text: str) -> str:
@@ -87,7 +89,7 @@ def register_functions(
       registered by now, null if every attempt failed
     """
     cues = {label: split_cues(own) for lexicon in lexicons for label, own in lexicon.cues.items()}
-    padded = {label: [f" {cue[:-1]}" if cue.endswith("*") else f" {cue} " for cue in own] for label, own in cues.items()}
+    padded = {label: [f" {cue} ".removesuffix("* ") for cue in own] for label, own in cues.items()}
     cue_map = ", ".join(f"{quoted(label)}, array({', '.join(map(quoted, own))})" for label, own in padded.items())
     pattern_map = ", ".join(f"{quoted(word)}, {quoted(pattern)}" for word, pattern in VALUE_PATTERNS.items())
     spark.udf.register("document_text", _document_text(dict(decoders)))

@@ -51,7 +51,9 @@ def prospect_profiles_to_gold(
     return _to_gold(spark, data_dir, "dnb", target, model)
 
 
-def surveys_to_gold(spark: SparkSession, data_dir: str, target: str | None = None, model: str | None = None) -> DataFrame:
+def surveys_to_gold(
+    spark: SparkSession, data_dir: str, target: str | None = None, model: str | None = None
+) -> DataFrame:
     """Score and follow-up flag of the latest satisfaction survey of each name that has a score."""
     return _to_gold(spark, data_dir, "telco", target, model)
 

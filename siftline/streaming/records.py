@@ -28,7 +28,8 @@ def stream_chat_moderation(
     """Store each new chat message with its label, and keep daily counts current, late messages included."""
     store = Store(spark, target)
     new_messages = first_arrivals(stream_table(spark, data_dir, "chat_logs"), "message_id")
-    messages = AppendTable(store, "moderated_messages", with_moderation_label(new_messages, "message_text", model=model))
+    labelled = with_moderation_label(new_messages, "message_text", model=model)
+    messages = AppendTable(store, "moderated_messages", labelled)
     finish(messages.start())
 
     days = messages.stream().groupBy(iso_date(F.substring("sent_at", 1, 10)).alias("sent_on"))

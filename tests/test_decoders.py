@@ -42,7 +42,8 @@ def test_pdf_objects_can_be_packed_in_a_stream():
     packed = zlib.compress(index + catalog + tree)
     head = b"<< /Type /ObjStm /First %d /Length %d /Filter /FlateDecode >>" % (len(index), len(packed))
     rest = form("packed").partition(b"3 0 obj")[2]
-    assert read_pdf(b"%PDF-1.5\n9 0 obj" + head + b"stream\n" + packed + b"\nendstream endobj\n3 0 obj" + rest) == ["packed"]
+    whole = b"%PDF-1.5\n9 0 obj" + head + b"stream\n" + packed + b"\nendstream endobj\n3 0 obj" + rest
+    assert read_pdf(whole) == ["packed"]
 
 
 @pytest.mark.parametrize(

@@ -49,7 +49,8 @@ def test_gold_holds_the_latest_passing_file_of_each_name(data_dir, parsed_files,
         stated = facts(vertical, latest[filename]["raw_text"])
         assert row == {name: stated.get(name, value) for name, value in row.items()}
         assert all(value is not None for name, value in row.items() if name not in stated)
-        assert row["file_modified_at"].timetuple()[:6] == uploads[latest[filename]["path"]]["modification_time"].timetuple()[:6]
+        modified = uploads[latest[filename]["path"]]["modification_time"]
+        assert row["file_modified_at"].utctimetuple() == modified.utctimetuple()
 
 
 def test_every_other_file_is_quarantined_with_its_failed_rules(spark, data_dir, parsed_files):
@@ -111,7 +112,8 @@ def test_critical_batches_are_traced_to_their_components(spark, data_dir, lake,
 
 
 def test_detractors_are_listed_with_their_calls(spark, data_dir, lake, gold_rows):
-    playbooks, calls = by_key(routing.route_calls_to_playbooks(spark, data_dir)), stored_rows(data_dir, "customer_calls")
+    playbooks = by_key(routing.route_calls_to_playbooks(spark, data_dir))
+    calls = stored_rows(data_dir, "customer_calls")
     scores, expected = defaultdict(list), []
     for row in sorted(gold_rows["telco"].values(), key=lambda row: row["file_modified_at"]):
         scores[row["customer_id"]].append(row["nps_score"])
@@ -119,7 +121,8 @@ def test_detractors_are_listed_with_their_calls(spark, data_dir, lake, gold_rows
         own = [call for call in calls.values() if call["customer_id"] == customer]
         dated = [call for call in own if iso_day(call["call_date"]) and words(call["transcript"])]
         last = max(((call["call_date"], call["call_id"]) for call in dated), default=(None, None))[1]
-        history = len(own), sum(call["resolved"] is False for call in own), last, last and playbooks[last]["playbook_id"]
+        unresolved = sum(call["resolved"] is False for call in own)
+        history = len(own), unresolved, last, last and playbooks[last]["playbook_id"]
         expected.append((customer, scores[customer][-1], len(scores[customer]), *history))
     assert_same_rows(linking.churn_watchlist(spark, data_dir, lake), expected)
 

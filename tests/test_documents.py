@@ -8,7 +8,18 @@ import pytest
 from siftline.plans import documents
 from siftline.sources.store import Store
 from tests.plain_documents import bullets, facts, form_value, rule_results
-from tests.support import assert_same_rows, by_key, first, form, package, pdf, physical_plan, stored_rows, upload, values
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    first,
+    form,
+    package,
+    pdf,
+    physical_plan,
+    stored_rows,
+    upload,
+    values,
+)
 
 PICTURE = b"\x89PNG\r\n\x1a\n"
 

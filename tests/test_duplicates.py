@@ -17,8 +17,9 @@ def edited_copies(seed: int, count: int) -> list[str | None]:
     chance, vocabulary = random.Random(seed), [f"w{number}" for number in range(60)]
     texts = [chance.sample(vocabulary, 24)]
     while len(texts) < count:
-        base = chance.choice([texts[0], chance.choice(texts), chance.sample(vocabulary, chance.choice([1, 2, 3, 9, 30]))])
-        texts.append([word for word in base if chance.random() > 0.06] + chance.sample(vocabulary, chance.randint(0, 2)))
+        bases = [texts[0], chance.choice(texts), chance.sample(vocabulary, chance.choice([1, 2, 3, 9, 30]))]
+        kept = [word for word in chance.choice(bases) if chance.random() > 0.06]
+        texts.append(kept + chance.sample(vocabulary, chance.randint(0, 2)))
     listed = [*map(" ".join, texts), *BLANK_TEXTS]
     chance.shuffle(listed)
     return listed

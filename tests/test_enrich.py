@@ -57,7 +57,12 @@ def test_blank_text_gives_nulls(spark):
 
 
 def test_form_fields_need_the_whole_label(spark):
-    forms = ["Issue Type: no\nA: 1 | TYPE:  x y | B: 2", "Type\ncell value\nType: later", "Type:\nnext line", "Types: z"]
+    forms = [
+        "Issue Type: no\nA: 1 | TYPE:  x y | B: 2",
+        "Type\ncell value\nType: later",
+        "Type:\nnext line",
+        "Types: z",
+    ]
     found = enrich(texts(spark, *forms), "text", [Field("kind", form_field("Type"))])
     assert values(found, "kind") == ["x y", "cell value", None, None]
 

@@ -85,7 +85,13 @@ def product(text: str) -> dict:
 CASES = [
     (entities.report_entities, "player_reports", "description", report, ["reported_player_action"]),
     (entities.prospect_entities, "prospect_companies", "description", prospect, []),
-    (entities.call_entities, "customer_calls", "transcript", call, ["issue_description", "customer_request", "resolution_offered"]),
+    (
+        entities.call_entities,
+        "customer_calls",
+        "transcript",
+        call,
+        ["issue_description", "customer_request", "resolution_offered"],
+    ),
     (entities.maintenance_entities, "maintenance_logs", "technician_notes", note, ["failure_symptom"]),
     (entities.enrich_product_documents, "product_documents", "document_text", product, []),
     (extraction.extract_by_example, "maintenance_logs", "technician_notes", typed_note, []),
@@ -95,7 +101,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("awkward", [False, True], ids=["sample", "awkward"])
-@pytest.mark.parametrize(("job", "table", "column", "read", "passages"), CASES, ids=[case[0].__name__ for case in CASES])
+@pytest.mark.parametrize(("job", "table", "column", "read", "passages"), CASES, ids=[job.__name__ for job, *_ in CASES])
 def test_entities_are_as_written(spark, data_dir, tables, awkward, job, table, column, read, passages):
     folder = tables.add_texts(table, column, AWKWARD, created_at="2025-01-01") if awkward else data_dir
     source, found = stored_rows(folder, table), by_key(job(spark, folder))

@@ -98,7 +98,13 @@ def awkward_dir(spark, tmp_path_factory) -> str:
         tables.add("prospect_companies", [dict(zip(columns, row)) for row in prospects])
     tables.add_texts("merchant_canonical", "canonical_name", [None, "Acme", "acme", "Café Öst", "--", "𠮷野家 本店"])
     tables.add_texts("resolution_playbooks", "steps", [None, "...", "refund fee", "fee refund", "roaming"])
-    batches = [(" lot-2024-17 ", "Zed"), ("LOT-2024-17", "Äb"), ("LOT-2024-17", "Zed"), ("LOT-2019-5", None), (None, "Ab")]
+    batches = [
+        (" lot-2024-17 ", "Zed"),
+        ("LOT-2024-17", "Äb"),
+        ("LOT-2024-17", "Zed"),
+        ("LOT-2019-5", None),
+        (None, "Ab"),
+    ]
     tables.add("components", [dict(component_id=str(n), batch_id=b, supplier=s) for n, (b, s) in enumerate(batches)])
     tables.add("chat_logs", [])
     return tables.add("icp_profiles", [])

@@ -14,17 +14,26 @@ from tests.support import BLANK_TEXTS, agreement, assert_same_rows, by_key, half
 SEVERE = ("harassment", "hate_speech", "threat")
 GRADES = {"safe": "safe", "offensive_language": "warning", **dict.fromkeys(SEVERE, "violation")}
 
+
+def as_grade(severity: str) -> str:
+    return severity.replace("ban_worthy", "violation")
+
+
+def as_category(label: str) -> str:
+    return label.split("_")[0].title()
+
+
 # (job, judged column, how to read it as a tag, table, tag column)
 JUDGEMENTS = [
     (labelling.moderate_chat, "moderation_label", GRADES.get, "chat_logs", "expected_label"),
-    (entities.enrich_flagged_chat, "severity", lambda grade: grade.replace("ban_worthy", "violation"), "chat_logs", "expected_label"),
+    (entities.enrich_flagged_chat, "severity", as_grade, "chat_logs", "expected_label"),
     (extraction.extract_report_details, "incident_category", str, "player_reports", "incident_type"),
     (extraction.extract_call_details, "issue_type", str, "customer_calls", "issue_type"),
     (extraction.extract_call_details, "customer_sentiment", str, "customer_calls", "sentiment"),
     (extraction.extract_call_details, "resolution_achieved", bool, "customer_calls", "resolved"),
     (extraction.extract_maintenance_causes, "failure_category", str, "maintenance_logs", "category"),
     (extraction.extract_maintenance_causes, "severity", str, "maintenance_logs", "severity"),
-    (labelling.label_maintenance_logs, "failure_category", lambda label: label.split("_")[0].title(), "maintenance_logs", "category"),
+    (labelling.label_maintenance_logs, "failure_category", as_category, "maintenance_logs", "category"),
     (labelling.label_maintenance_logs, "severity_label", str, "maintenance_logs", "severity"),
 ]
 
@@ -66,7 +75,8 @@ def test_labels_ignore_case_and_are_null_only_for_blank_text(spark, data_dir, ta
 
 def test_chat_reports_count_the_labels(spark, data_dir):
     labels = values(labelling.moderate_chat(spark, data_dir), "expected_label", "moderation_label")
-    assert_same_rows(labelling.chat_confusion_matrix(spark, data_dir), shares(pair for pair in labels if None not in pair))
+    matrix = shares(pair for pair in labels if None not in pair)
+    assert_same_rows(labelling.chat_confusion_matrix(spark, data_dir), matrix)
     overall = [row[1:] for row in shares(("all", label) for _, label in labels)]
     assert_same_rows(labelling.chat_label_shares(spark, data_dir), overall)
 
@@ -94,14 +104,16 @@ def test_call_labels_are_compared_across_vocabularies(spark, data_dir):
 
 
 def test_plain_lead_signals_are_respected(spark, tables):
-    texts = ["Budget approved.", "BUDGET APPROVED, but they asked not to be contacted", "Spending is frozen; budget approved"]
+    texts = ["Budget approved.", "BUDGET APPROVED, but asked not to be contacted", "Hiring is frozen; budget approved"]
     tables.add_texts("prospect_companies", "description", texts, created_at="2025-01-01")
-    assert values(labelling.label_lead_quality(spark, tables.dir), "lead_quality") == ["hot_lead", "not_qualified", "hot_lead"]
+    labelled = labelling.label_lead_quality(spark, tables.dir)
+    assert values(labelled, "lead_quality") == ["hot_lead", "not_qualified", "hot_lead"]
 
 
 def test_risk_rises_with_the_amount(spark, tables):
     amounts = [-0.005, 1.005, 300.0, 2000.0, 1e21, math.nan, None]
-    rows = [{"transaction_id": str(key), "amount": amount, "merchant_name_raw": "$5 Shop"} for key, amount in enumerate(amounts)]
+    shop = {"merchant_name_raw": "$5 Shop"}
+    rows = [{"transaction_id": str(key), "amount": amount, **shop} for key, amount in enumerate(amounts)]
     labelled = labelling.label_transaction_risk(spark, tables.add("merchant_transactions", rows * 2))
     written = ["-0.01", "1.01", "300.00", "2000.00", f"{10**21}.00"]
     assert values(labelled, "record_text") == [*(f"Transaction of ${each} at $5 Shop" for each in written), None, None]
@@ -115,7 +127,8 @@ def test_incident_counts_and_top_prospects_follow_the_extraction_tables(spark, d
     top = extraction.top_prospects_by_fit(spark, data_dir)
     scored = [row for row in values(extraction.extract_prospect_facts(spark, data_dir), *top.columns[1:]) if row[-1]]
     assert {row[-1] for row in scored} <= set(range(1, 11))
-    assert_same_rows(top, [(number, *row) for number, row in enumerate(sorted(scored, key=lambda row: -row[-1])[:20], 1)])
+    best = sorted(scored, key=lambda row: -row[-1])[:20]
+    assert_same_rows(top, [(number, *row) for number, row in enumerate(best, 1)])
 
 
 def test_resolution_rates_follow_the_extraction_table(spark, data_dir):
@@ -139,7 +152,8 @@ def test_downtime_follows_the_extraction_table(spark, data_dir):
 
 def test_the_review_queue_ranks_players_without_multiplying_rows(spark, data_dir):
     labels = values(labelling.moderate_chat(spark, data_dir), "player_id", "moderation_label")
-    messages, severe = Counter(player for player, _ in labels), Counter(player for player, label in labels if label in SEVERE)
+    messages = Counter(player for player, _ in labels)
+    severe = Counter(player for player, label in labels if label in SEVERE)
     reporters = defaultdict(list)
     for row in stored_rows(data_dir, "player_reports").values():
         if row["status"] == "pending_review" and row["reported_player_id"] is not None:

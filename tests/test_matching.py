@@ -50,7 +50,8 @@ def test_all_pairs_rank_missing_texts_last(spark, either_way):
 @pytest.mark.parametrize(("entries", "expected"), [({}, None), ({7: None}, 7)])
 def test_a_catalog_without_names_loses_no_record(spark, entries, expected):
     records, catalog = frames(spark, ["a", None], entries)
-    assert values(match_catalog(records, "text", catalog, "key", "name", keep_unmatched=True), "key") == [expected, None]
+    matched = match_catalog(records, "text", catalog, "key", "name", keep_unmatched=True)
+    assert values(matched, "key") == [expected, None]
 
 
 def test_a_small_catalog_costs_no_shuffle_and_one_python_step(spark):

@@ -86,7 +86,9 @@ def test_replies_are_held_to_their_fields(spark, target):
         '{"kind": 7, "n": 1}': ("wrong_type", None, 1, None),
         '{"kind": "b", "n": 1.5}': ("wrong_type", "b", None, None),
         '{"n": 99999999999999999999}': ("wrong_type", None, None, None),
-        **dict.fromkeys(['{"n": 1', '{"n": 1} thanks', "{}, {}", '[{"n": 1}]', "null", "", None], ("malformed", *[None] * 3)),
+        **dict.fromkeys(
+            ['{"n": 1', '{"n": 1} thanks', "{}, {}", '[{"n": 1}]', "null", "", None], ("malformed", *[None] * 3)
+        ),
     }
     store, replies = Store(spark, target), spark.createDataFrame(list(enumerate(cases)), "id INT, reply STRING")
     checked = store_replies(store, "replies", replies, "reply", fields).select("id", "reply_status", "reply_fields.*")
@@ -148,7 +150,8 @@ def test_a_plugged_in_embedder_matches_without_shared_spelling(spark, tables, ei
 def test_the_default_embedder_sees_through_abbreviations(spark, tables):
     tables.add_texts("merchant_transactions", "merchant_name_raw", ["BRGHTWTR 0412", "NORDSTRANDCAFE", "42"])
     tables.add_texts("merchant_canonical", "canonical_name", ["Brightwater", "Bright Bakery", "Nordstrånd Café"])
-    assert values(merchants.match_by_meaning(spark, tables.dir), "matched_merchant")[:2] == ["Brightwater", "Nordstrånd Café"]
+    matched = merchants.match_by_meaning(spark, tables.dir)
+    assert values(matched, "matched_merchant")[:2] == ["Brightwater", "Nordstrånd Café"]
 
 
 def test_free_text_answers_stay_with_their_calls(spark, tables):

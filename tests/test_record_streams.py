@@ -59,7 +59,12 @@ def test_product_rules_are_counted_per_run(spark, tables, target):
     terms = records.stream_product_terms(spark, tables.dir, target)
     assert values(terms, "outcome") == ["accepted", "quarantined", "accepted"]
     assert values(terms, "failed_rules") == ["", "valid_apr", "has_product_name"]
-    tallies = [(1, "has_product_name", 2, 0), (1, "valid_apr", 1, 1), (2, "has_product_name", 0, 1), (2, "valid_apr", 1, 0)]
+    tallies = [
+        (1, "has_product_name", 2, 0),
+        (1, "valid_apr", 1, 1),
+        (2, "has_product_name", 0, 1),
+        (2, "valid_apr", 1, 0),
+    ]
     assert_same_rows(Store(spark, target).read("product_rule_counts"), tallies)
 
 

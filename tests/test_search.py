@@ -52,7 +52,8 @@ def test_a_sync_embeds_only_changes_and_equals_a_fresh_build(spark, target, tmp_
     assert set(values(index.sync(after, "id", "text"), "sync_action")) == {"unchanged"} and store.version("notes") == 2
     embedded = sorted(call.read_text() for call in tmp_path.glob("*.call"))
     assert embedded == ["Old", "cleared", "filled", "gone", "new", "old", "same"]
-    assert by_key(index.entries()) == by_key(VectorIndex(store, "fresh").build(after, "id", "text", "counting").entries())
+    fresh = VectorIndex(store, "fresh").build(after, "id", "text", "counting")
+    assert by_key(index.entries()) == by_key(fresh.entries())
 
 
 def test_probing_every_cell_equals_a_full_search(spark, target):

@@ -42,7 +42,8 @@ def test_the_functions_nest_on_a_stream(spark, tables, target):
     tables.add("document_files", [upload("a.pdf", form("Mood: very calm", "Other")), upload("b.pdf", b"")])
     mood = "ai_extract(ai_query('first-line', ai_parse_document(content)), ARRAY('mood')).mood"
     nested = f"ai_similarity(ai_classify({mood}, ARRAY('angry', 'calm')), 'calm') AS score"
-    table = AppendTable(Store(spark, target), "moods", stream_table(spark, tables.dir, "document_files").selectExpr("path", nested))
+    scores = stream_table(spark, tables.dir, "document_files").selectExpr("path", nested)
+    table = AppendTable(Store(spark, target), "moods", scores)
     finish(table.start())
     assert values(table.read(), "score") == [1.0, None]
 

@@ -28,7 +28,8 @@ def test_similarity_equals_brute_force(spark, unit):
     pairs = [(place, a, b) for place, (a, b) in enumerate((a, b) for a in texts for b in texts)]
     scored = spark.createDataFrame(pairs, "id INT, a STRING, b STRING").withColumn("score", similarity("a", "b", unit))
     tokenise = getattr(support, unit)
-    assert support.values(scored, "score") == pytest.approx([support.cosine(tokenise(a), tokenise(b)) for _, a, b in pairs])
+    expected = [support.cosine(tokenise(a), tokenise(b)) for _, a, b in pairs]
+    assert support.values(scored, "score") == pytest.approx(expected)
     assert applied(spark, lambda text: similarity(text, F.lit("a"), unit), [None]) == [None]
 
 
