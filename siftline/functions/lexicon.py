@@ -112,8 +112,12 @@ class Lexicon:
         if not stems:
             return fallback
         pattern = _cue_pattern([cue for own in cues.values() for cue in own] + split_cues(self.ignore))
-        found = self.words.then(lambda text: F.regexp_extract_all(text, F.lit(pattern)))
-        winner = {"most": _most_cues, "first": _first_cue, "priority": _first_label}[self.pick]
+        if self.pick == "first" and not self.ignore:
+            # Nothing behind the first cue can change the label, so the search stops there.
+            found, winner = self.words.then(lambda text: F.regexp_extract(text, pattern, 1)), _label_of_cue
+        else:
+            found = self.words.then(lambda text: F.regexp_extract_all(text, F.lit(pattern)))
+            winner = {"most": _most_cues, "first": _first_cue, "priority": _first_label}[self.pick]
         return Rule(lambda hits, otherwise: F.coalesce(winner(hits, stems), otherwise), (found, fallback))
 
 
@@ -131,8 +135,12 @@ def _most_cues(hits: Column, cues: Mapping[str, list[str]]) -> Column:
 
 
 def _first_cue(hits: Column, cues: Mapping[str, list[str]]) -> Column:
-    label_of = {cue: label for label, own in reversed(cues.items()) for cue in own}
-    return translate_values(F.get(F.array_intersect(hits, string_array(label_of)), 0), label_of)
+    counting = string_array(cue for own in cues.values() for cue in own)
+    return _label_of_cue(F.get(F.array_intersect(hits, counting), 0), cues)
+
+
+def _label_of_cue(hit: Column, cues: Mapping[str, list[str]]) -> Column:
+    return translate_values(hit, {cue: label for label, own in reversed(cues.items()) for cue in own})
 
 
 def _first_label(hits: Column, cues: Mapping[str, list[str]]) -> Column:

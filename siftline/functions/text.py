@@ -38,6 +38,13 @@ def translate_values(value: Column | str, mapping: Mapping[str, str], default: s
     return found if default is None else F.coalesce(found, F.lit(default))
 
 
+def replace_each(text: Column | str, replacements: Mapping[str, str]) -> Column:
+    """Apply literal replacements in turn. For a few characters this is far quicker than ``translate``."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return column(text)
+
+
 def has_text(text: Column | str) -> Column:
     """Whether the text holds a letter or digit; false for null."""
     return F.coalesce(F.regexp_like(text, F.lit(r"[\p{L}\p{N}]")), F.lit(False))

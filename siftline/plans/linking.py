@@ -58,7 +58,7 @@ def supplier_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = findings.agg(F.count("*").alias("findings"), F.sum(downtime).alias("downtime"))
     supplied = _components(spark, data_dir).where(F.isnotnull("supplier")).groupBy("batch_id", "supplier").count()
     totals = (
-        supplied.join(findings, "batch_id", "left")
+        lookup_join(supplied, measured_copy(findings), "batch_id", "left")
         .groupBy("supplier")
         .agg(
             F.sum("count").alias("component_count"),

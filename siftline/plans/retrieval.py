@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siftline.functions.fields import Field
 from siftline.functions.spaces import Texts, Vectors
-from siftline.functions.text import has_text, normalise
+from siftline.functions.text import has_text, normalise, replace_each
 from siftline.models.embedders import TITLE_DIMENSIONS, get_embedder
 from siftline.operators.cells import cell_of, train_centres
 from siftline.operators.checkpoints import materialise, measure
@@ -113,7 +113,7 @@ def lookalike_prospects(spark: SparkSession, data_dir: str, k: int = 5, min_scor
 
 
 def _titled(name: str) -> Column:
-    title = F.translate(F.coalesce(name, F.lit("")), "\n", " ")
+    title = replace_each(F.coalesce(name, F.lit("")), {"\n": " "})
     return F.concat_ws("\n", title, "summary")
 
 
@@ -128,7 +128,7 @@ def retrieve_and_validate_prospects(
 
     readable = parsed_pdfs(spark, data_dir, ["dnb"]).where(F.isnull("error")).select("path", "raw_text")
     profiles = enrich(readable, "raw_text", [Field("profile_company", dnb.COMPANY_PROFILE.entities["company_name"])])
-    profiles = summarize(profiles.withColumn("prose", F.translate("raw_text", "\n", " ")), "prose")
+    profiles = summarize(profiles.withColumn("prose", replace_each("raw_text", {"\n": " "})), "prose")
     profiles = materialise(profiles.select("path", "profile_company", _titled("profile_company").alias("profile")))
 
     queries = profiles.where(has_text("profile")).select("path", get_embedder("titled-text")(F.col("profile")))

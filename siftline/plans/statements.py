@@ -21,12 +21,13 @@ SELECT path, CAST(ai_parse_document(if(startswith(content, binary('%PDF-')), con
 FROM {files}
 """
 
-# A small set of playbooks travels to the surveys as one array. shared² / size ranks as the cosine does.
+# A small set of playbooks travels to the surveys as one array. They are ranked by squared cosine.
 _WITH_CLOSEST_PLAYBOOK = f"""
 SELECT path, text, closest.playbook_id, closest.steps
 FROM (
     SELECT path, text, array_min(transform(playbooks, playbook -> struct(
-        -pow(array_size(array_intersect(words, playbook.words)), 2) / greatest(array_size(playbook.words), 1) AS rank,
+        -pow(array_size(array_intersect(words, playbook.words)), 2)
+            / greatest(double(array_size(words)) * array_size(playbook.words), 1) AS rank,
         playbook.playbook_id AS playbook_id,
         playbook.steps AS steps))) AS closest
     FROM (

@@ -18,7 +18,7 @@ from siftline.functions.rules import (
     earliest_of,
     form_field,
 )
-from siftline.functions.text import similarity, squash, translate_values
+from siftline.functions.text import replace_each, similarity, squash, translate_values
 from siftline.functions.values import whole_number
 from siftline.operators.quality import Expectation
 from siftline.operators.verdicts import SCORE
@@ -85,7 +85,7 @@ PROSPECT_ENTITIES = {
     "pain_point": capture(rf"\bchallenge:{REST_OF_SENTENCE}"),
 }
 
-_UNWRAPPED = TEXT.then(lambda text: F.translate(text, "\n", " "))
+_UNWRAPPED = TEXT.then(lambda text: replace_each(text, {"\n": " "}))
 _STAGE = earliest_of(*FUNDING_STAGES, source=_UNWRAPPED)
 _HEADCOUNT = PROSPECT_ENTITIES["company_size"].then(whole_number)
 _LEAD = LEAD_SIGNALS.choose()

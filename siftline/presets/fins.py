@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from siftline.functions.fields import Field
-from siftline.functions.lexicon import Lexicon, mentions, sentence_with
+from siftline.functions.lexicon import Lexicon, cue_as_written, mentions, sentence_with
 from siftline.functions.rules import (
     DOLLARS,
     NUMBER,
@@ -138,7 +138,8 @@ RISK_LABELS = ("low_risk", "medium_risk", "high_risk", "potential_fraud")
 
 # Each amount that is reached raises the risk by one step, and so does a merchant that deals in near-cash.
 _RISK_AMOUNTS = (250, 1_000, 10_000)
-_NEAR_CASH = mentions("casino, wager*, betting, lottery, wire, money transfer, crypto*, coin exchange, gift card*")
+_NEAR_CASH_CUES = "casino, wager*, betting, lottery, wire, money transfer, crypto*, coin exchange, gift card*"
+_NEAR_CASH = cue_as_written(_NEAR_CASH_CUES).then(F.isnotnull)
 
 # What terminals add to a name: processor tags in front; store numbers, order codes and legal forms behind.
 _LEADING_NOISE = r"(?:\p{L}{2,4} ?\*(?=\s*\p{L}{3})|(?:pos|debit|purchase|the)\s)"
@@ -155,7 +156,7 @@ def risk_field(labels: Sequence[str] = RISK_LABELS) -> Field:
     def risk(amount: Column, near_cash: Column) -> Column:
         amount = amount.try_cast("double")
         steps = sum(((amount >= limit).cast("int") for limit in _RISK_AMOUNTS), near_cash.cast("int"))
-        place = F.round(F.least(steps / len(_RISK_AMOUNTS), F.lit(1.0)) * (len(labels) - 1))
+        place = F.rint(F.least(steps / len(_RISK_AMOUNTS), F.lit(1.0)) * (len(labels) - 1))
         return F.get(string_array(labels), place.cast("int"))
 
     return Field("risk_label", risk, labels=labels)

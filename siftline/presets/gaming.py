@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from siftline.functions.fields import Field, label_field
 from siftline.functions.lexicon import Lexicon, cue_as_written, mentions, sentence_with
 from siftline.functions.rules import FIRST_SENTENCE, TEXT, WORDS, capture, derived, earliest_of, form_field
+from siftline.functions.text import replace_each
 from siftline.operators.quality import Expectation
 from siftline.operators.verdicts import SCORE
 from siftline.presets.common import FIRST_BULLET, DocumentKind, first_of, relabel, shared_terms
@@ -18,7 +19,8 @@ MODERATION_LABELS = ("safe", "offensive_language", "harassment", "hate_speech",
 SEVERE_LABELS = ("harassment", "hate_speech", "threat")
 
 # Players write digits for letters to slip past filters.
-_UNMASKED_WORDS = WORDS.then(lambda words: F.translate(words, "013457", "oieast"))
+_LETTER_OF_DIGIT = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
+_UNMASKED_WORDS = WORDS.then(lambda words: replace_each(words, _LETTER_OF_DIGIT))
 
 _THREATS = {
     "physical_harm": "hurt you, hurt me, kill you, beat you up, your door, track you, find you, in real life",

@@ -6,7 +6,7 @@ as native expressions. Only parsing and prompting cross into Python, in Arrow ba
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
 import pyarrow as pa
@@ -120,10 +120,13 @@ def _define(spark: SparkSession, *definitions: str) -> None:
 
 
 def _document_text(decoders: dict[str, Decoder]):
+    """An iterator function, unlike ``ai_query``: Spark inlines all that lies between two functions of one kind."""
+
     @F.arrow_udf("string")
-    def document_text(kinds: pa.Array, contents: pa.Array) -> pa.Array:
-        inputs = zip(kinds.to_pylist(), contents)
-        return pa.array([decode_file(decoders, kind, data.as_py()).text for kind, data in inputs], pa.string())
+    def document_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for kinds, contents in batches:
+            inputs = zip(kinds.to_pylist(), contents)
+            yield pa.array([decode_file(decoders, kind, data.as_py()).text for kind, data in inputs], pa.string())
 
     return document_text
 
