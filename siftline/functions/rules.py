@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftline.functions.text import fold, strip, usable
+from siftline.functions.text import column, fold, strip
 
 # Building blocks of the extraction patterns.
 NUMBER = r"(?<![0-9])[0-9]+(?:\.[0-9]+)?"
@@ -40,8 +40,8 @@ def derived(*inputs: Rule) -> Callable[[Callable[..., Column]], Rule]:
     return lambda build: Rule(build, inputs)
 
 
-# The text itself; null if it holds no letter or digit.
-TEXT = Rule(usable)
+# The text itself.
+TEXT = Rule(column)
 # Case-folded words, each with a space on both sides.
 WORDS = TEXT.then(lambda text: F.concat(F.lit(" "), fold(text), F.lit(" ")))
 # One sentence per line. Every line is a passage of the text.

@@ -97,7 +97,7 @@ def cosine(shared: Column, size: Column, other_size: Column) -> Column:
     return (
         F.when(product == 0, 0.0)
         .when(root == F.rint(root), shared / root)
-        .otherwise(F.sqrt(shared.cast("double") * shared / product))
+        .otherwise(F.sqrt(F.pow(shared, 2) / product))
     )
 
 
@@ -108,7 +108,9 @@ def set_similarity(left: Column | str, right: Column | str) -> Column:
 
 def similarity(left: Column | str, right: Column | str, unit: Unit = "trigrams") -> Column:
     """How alike two texts are, from 0 (nothing shared) to 1; null if either is null."""
-    return set_similarity(tokens(normalise(left), unit), tokens(normalise(right), unit))
+    # The score mentions each set several times. As the argument of a lambda, a set is still built only once.
+    pair = F.array(tokens(normalise(left), unit), tokens(normalise(right), unit))
+    return F.transform(F.array(pair), lambda sets: set_similarity(sets[0], sets[1]))[0]
 
 
 def match_band(score: Column | str) -> Column:

@@ -1,12 +1,13 @@
 """Embedders, chosen by name. Each turns a text column into unit vectors, null for blank text.
 
 The built-in ones hash tokens (Weinberger et al., 2009), so they capture spelling, not meaning.
-Register a trained model with :func:`register_embedder` and :func:`model_embedder` for the latter.
+Register a trained model with :func:`register_embedder` and :class:`ModelEmbedder` for the latter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -44,18 +45,28 @@ def _hashed(normalised: pa.Array, unit: Unit, width: int) -> np.ndarray:
     return unit_rows(np.bincount(cells, weights, len(normalised) * width).reshape(-1, width))
 
 
-def model_embedder(connect: Callable[[], Callable[[list[str]], Sequence[Sequence[float]]]]) -> Embedder:
-    """Wrap a model that embeds a list of texts. It is loaded once per task and sees no blank text."""
+@dataclass(frozen=True)
+class ModelEmbedder:
+    """A trained model. ``connect`` runs once per task and returns a function from a list of texts to vectors."""
 
-    @F.arrow_udf("array<float>")
-    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = connect()
-        for texts in batches:
-            distinct = texts.dictionary_encode()
-            vectors = model(distinct.dictionary.to_pylist()) if len(distinct.dictionary) else np.zeros((0, 1))
-            yield to_lists(unit_rows(np.asarray(vectors, np.float64)).astype(np.float32)).take(distinct.indices)
-
-    return lambda text: embed.asNondeterministic()(usable(text))
+    connect: Callable[[], Callable[[list[str]], Sequence[Sequence[float]]]]
+
+    def __call__(self, text: Column) -> Column:
+        return self.udf()(usable(text))
+
+    def udf(self):
+        """The model as a Spark function that embeds the equal texts of a batch once, and nulls never."""
+        connect = self.connect
+
+        @F.arrow_udf("array<float>")
+        def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            model = connect()
+            for texts in batches:
+                distinct = texts.dictionary_encode()
+                vectors = model(distinct.dictionary.to_pylist()) if len(distinct.dictionary) else np.zeros((0, 1))
+                yield to_lists(unit_rows(np.asarray(vectors, np.float64)).astype(np.float32)).take(distinct.indices)
+
+        return embed.asNondeterministic()
 
 
 def _words(text: Column) -> Column:

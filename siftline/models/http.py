@@ -11,7 +11,7 @@ import os
 import urllib.request
 from itertools import batched
 
-from siftline.models.embedders import Embedder, model_embedder
+from siftline.models.embedders import Embedder, ModelEmbedder
 from siftline.models.endpoints import Endpoint
 
 
@@ -31,7 +31,7 @@ def served_embedder(
     url: str, model: str, token_variable: str | None = None, timeout: float = 60, texts_per_call: int = 128
 ) -> Embedder:
     """An embedder for the embeddings address ``url``. A failed call fails its task, which Spark then retries."""
-    return model_embedder(lambda: embedding_client(url, model, token_variable, timeout, texts_per_call))
+    return ModelEmbedder(lambda: embedding_client(url, model, token_variable, timeout, texts_per_call))
 
 
 def embedding_client(url: str, model: str, token_variable: str | None, timeout: float, texts_per_call: int):

@@ -8,6 +8,7 @@ for bit on another cluster.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,13 @@ _MAX_STEPS = 200
 _FIXED_POINT = 2.0**40
 
 
+class _Step(NamedTuple):
+    """The means of the non-empty cells, and the share of vectors that changed cell since the step before."""
+
+    means: np.ndarray
+    moved: float
+
+
 def train_centres(rows: DataFrame, vector: str, cells: int, tolerance: float = 0.04) -> tuple[np.ndarray, np.ndarray]:
     """Centres that define the cells, and the mean of each cell's members, for unit-scaled vectors.
 
@@ -28,17 +36,19 @@ def train_centres(rows: DataFrame, vector: str, cells: int, tolerance: float = 0
     ``cells`` centres only if there are fewer distinct vectors.
     """
     vectors = rows.select(F.col(vector).alias("vector"))
+    # While ``previous`` is set, ``centres`` are the means of the cells around it.
     previous, centres = None, _first_centres(vectors, cells)
-    for _ in range(_MAX_STEPS if len(centres) else 0):
-        counts, moved, means = _cell_means(vectors, previous, centres)
-        if previous is not None and moved <= tolerance * counts.sum():
+    if not len(centres):
+        return centres, centres
+    for _ in range(_MAX_STEPS):
+        step = _assign(vectors, previous, centres)
+        if previous is not None and step.moved <= tolerance:
             return previous, centres
-        outlier = _farthest(vectors, means) if len(means) < cells else None
-        if outlier is not None:
-            previous, centres = None, np.vstack([means, outlier])
-        else:
-            previous, centres = centres if len(means) == len(centres) else None, means
-    return (centres, _cell_means(vectors, None, centres)[2]) if len(centres) else (centres, centres)
+        new_centre = _farthest(vectors, step.means) if len(step.means) < cells else None
+        same_cells = new_centre is None and len(step.means) == len(centres)
+        previous = centres if same_cells else None
+        centres = step.means if new_centre is None else np.vstack([step.means, new_centre])
+    return centres, _assign(vectors, None, centres).means
 
 
 def cell_of(vector: Column | str, centres: np.ndarray, means: np.ndarray | None = None) -> Column:
@@ -68,8 +78,8 @@ def _first_centres(vectors: DataFrame, cells: int) -> np.ndarray:
     return unit_rows(to_matrix(drawn.orderBy("slot").limit(cells).toArrow()["vector"].combine_chunks()))
 
 
-def _cell_means(vectors: DataFrame, previous: np.ndarray | None, centres: np.ndarray):
-    """Sizes of the non-empty cells, how many vectors changed cell since ``previous``, and the means."""
+def _assign(vectors: DataFrame, previous: np.ndarray | None, centres: np.ndarray) -> _Step:
+    """Per cell, sum (1, whether the vector moved, its coordinates) as whole numbers, so that order cannot matter."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,8 +94,8 @@ def _cell_means(vectors: DataFrame, previous: np.ndarray | None, centres: np.nda
     partial = vectors.mapInArrow(partial_sums, "cell BIGINT, sums ARRAY<BIGINT>").select("cell", F.posexplode("sums"))
     totals = partial.groupBy("cell", "pos").agg(F.expr("double(sum(CAST(col AS DECIMAL(28)))) AS total")).toArrow()
     ordered = totals.sort_by([("cell", "ascending"), ("pos", "ascending")])["total"].to_numpy()
-    sums = ordered.reshape(-1, 2 + centres.shape[1])
-    return sums[:, 0], sums[:, 1].sum(), sums[:, 2:] / _FIXED_POINT / sums[:, :1]
+    counts, moves, coordinates = np.hsplit(ordered.reshape(-1, 2 + centres.shape[1]), [1, 2])
+    return _Step(coordinates / _FIXED_POINT / counts, moves.sum() / counts.sum())
 
 
 def _farthest(vectors: DataFrame, centres: np.ndarray) -> np.ndarray | None:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, MapType, NumericType, StringType, StructType
 
 from siftline.session import broadcast_bytes
 from siftline.sources.folders import shared_folder
@@ -65,7 +65,7 @@ def _payload_size(name: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         return _struct_size(f"{name}.", kind)
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return f"8L * array_size({name})"
+        return f"{4 if isinstance(kind.elementType, FloatType) else 8}L * array_size({name})"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, StringType):
         return f"12L * array_size({name}) + octet_length(array_join({name}, ''))"
     if isinstance(kind, (ArrayType, MapType)):

@@ -21,10 +21,11 @@ from siftline.functions.fields import (
 )
 from siftline.functions.lexicon import Lexicon
 from siftline.functions.rules import TEXT, Rule, evaluate
-from siftline.functions.text import string_array, usable
+from siftline.functions.text import column, string_array, usable
 from siftline.operators.prompts import ask_once, check_replies
 
 INSTRUCTION = "Fill in the JSON fields from the text below. Use null for anything that it does not say."
+LABEL_INSTRUCTION = "For each JSON field, choose the label that best fits the text below."
 
 
 def enrich(
@@ -35,13 +36,16 @@ def enrich(
     into: str | None = None,
     model: str | None = None,
     instruction: str = INSTRUCTION,
+    skip_wordless: bool = True,
 ) -> DataFrame:
     """Add a column per field, or one struct named ``into``, from a single reading of each text.
 
-    Text without a letter or digit gives nulls and no model call. With a model, ``model_status``
-    tells a failed call or a faulty reply from a fact that is merely absent.
+    Null text gives nulls and no model call, and with ``skip_wordless`` so does text without a letter
+    or digit. With a model, ``model_status`` tells a failed call or a faulty reply from a fact that
+    is merely absent.
     """
     check_names([field.name for field in fields], "field names")
+    text = usable(text) if skip_wordless else column(text)
     if model is None:
         frame, values, present = _by_rules(rows, text, fields)
     else:
@@ -56,7 +60,7 @@ def enrich(
     return frame.select(*kept, *(value.alias(name) for name, value in added.items()))
 
 
-def _by_rules(rows: DataFrame, text: Column | str, fields: Sequence[Field]) -> tuple[DataFrame, dict, Column]:
+def _by_rules(rows: DataFrame, text: Column, fields: Sequence[Field]) -> tuple[DataFrame, dict, Column]:
     rules = [field.offline_rule() for field in fields]
     frame, results = evaluate(rows, text, rules)
     values = {}
@@ -69,9 +73,9 @@ def _by_rules(rows: DataFrame, text: Column | str, fields: Sequence[Field]) -> t
 
 
 def _by_model(
-    rows: DataFrame, text: Column | str, fields: Sequence[Field], model: str, instruction: str
+    rows: DataFrame, text: Column, fields: Sequence[Field], model: str, instruction: str
 ) -> tuple[DataFrame, dict, Column]:
-    prompt = F.concat(F.lit(f"{instruction}\n\n"), usable(text))
+    prompt = F.concat(F.lit(f"{instruction}\n\n"), text)
     frame = check_replies(ask_once(rows, prompt, model, response_format(fields)), "answer.reply", fields)
     return frame, {field.name: F.col("reply_fields")[field.name] for field in fields}, F.expr("answer.status = 'ok'")
 
@@ -86,7 +90,7 @@ def classify(
 ) -> DataFrame:
     """Add one column per named label list, each holding the best label of its own list."""
     fields = [label_field(name, labels, (lexicons or {}).get(name)) for name, labels in label_sets.items()]
-    return enrich(rows, text, fields, model=model, instruction="Choose the best label for each JSON field.")
+    return enrich(rows, text, fields, model=model, instruction=LABEL_INSTRUCTION)
 
 
 def extract_entities(

@@ -12,6 +12,9 @@ from siftline.functions.text import string_array
 from siftline.operators.checkpoints import materialise, measured_copy
 from siftline.operators.joins import lookup_join
 
+# A monotonically increasing id holds the position in its lowest bits, and the partition above them.
+_POSITION_BITS = 33
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key the row that is greatest in ``order``, chosen map-side before the shuffle."""
@@ -34,22 +37,26 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], counting: str |
     many rows so far had it set.
     """
     placed = materialise(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
-    partition, position = F.shiftright("_place", 33).cast("int"), F.col("_place") % (1 << 33)
-    counted = F.count_if(counting) if counting else F.count("*")
-    sizes = {row[0]: row for row in placed.groupBy(partition).agg(F.count("*"), counted).collect()}
-
-    def rows_before(measure: int) -> Column:
-        earlier = (sizes[at][measure] if at in sizes else 0 for at in range(max(sizes, default=0)))
-        totals = accumulate(earlier, initial=0)
-        return F.get(string_array(map(str, totals)).cast("array<bigint>"), partition)
+    partition = F.shiftright("_place", _POSITION_BITS).cast("int")
+    position = F.col("_place") % (1 << _POSITION_BITS)
+    marked = F.count_if(counting or F.lit(False))
+    sizes = placed.groupBy(partition).agg(F.count("*"), marked).collect()
 
-    columns = [(rows_before(1) + position + 1).alias("row_no"), *rows.columns]
+    rows_before = _total_before(partition, {number: size for number, size, _ in sizes})
+    columns = [(rows_before + position + 1).alias("row_no"), *rows.columns]
     if counting:
+        marked_before = _total_before(partition, {number: size for number, _, size in sizes})
         so_far = Window.partitionBy(partition).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-        columns.append((rows_before(2) + counted.over(so_far)).alias("running_count"))
+        columns.append((marked_before + marked.over(so_far)).alias("running_count"))
     return placed.select(*columns)
 
 
+def _total_before(partition: Column, sizes: dict[int, int]) -> Column:
+    """The sum of the sizes of all partitions with a lower number."""
+    totals = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return F.get(string_array(map(str, totals)).cast("array<bigint>"), partition)
+
+
 def number_rows_within(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
     """Append ``row_no``, restarting from 1 for each non-null ``group``, however large the group is."""
     numbered = number_rows(rows, [group, *order])

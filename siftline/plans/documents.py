@@ -25,12 +25,12 @@ from siftline.sources.tables import scan
 DOCUMENT_ENTITIES = {vertical: tuple(kind.entities) for vertical, kind in DOCUMENTS.items()}
 
 
-def list_documents(spark: SparkSession, folder: str, glob: str = "*.pdf") -> DataFrame:
+def list_documents(spark: SparkSession, data_dir: str, glob: str = "*.pdf") -> DataFrame:
     """The files in a tree of upload folders with their sizes, numbered newest first within each vertical.
 
-    Only the folder listing is used; no file is opened.
+    ``data_dir`` is the root of the tree. Only its listing is used; no file is opened.
     """
-    listing = read_folder(spark, folder, glob).select(
+    listing = read_folder(spark, data_dir, glob).select(
         "path",
         top_folder("path").alias("vertical"),
         file_name("path").alias("filename"),
@@ -80,7 +80,10 @@ def save_backlog(
     """Parse, classify and extract one vertical's PDFs into a table that also keeps the raw text."""
     kind = DOCUMENTS[vertical]
     texts = parsed_pdfs(spark, data_dir, [vertical]).select("path", "filename", "raw_text", "error")
-    enriched = enrich(materialise(texts) if model else texts, "raw_text", kind.backlog_fields, model=model)
+    if model:
+        # Asking a model reads its input twice, which must not mean parsing twice.
+        texts = materialise(texts)
+    enriched = enrich(texts, "raw_text", kind.backlog_fields, model=model, skip_wordless=False)
     saved = save_enriched(Store(spark, target), kind.backlog_table, enriched)
     return saved.select("path", "filename", *(field.name for field in kind.backlog_fields))
 
@@ -143,7 +146,7 @@ def with_layer_fields(texts: DataFrame, verticals: Sequence[str], model: str | N
     check_names([field.name for name in verticals for field in DOCUMENTS[name].layer_fields], "layer fields")
     statuses = [f"_status_{name}" for name in verticals]
     for name, status in zip(verticals, statuses):
-        texts = enrich(texts, _text_of(name), DOCUMENTS[name].layer_fields, model=model)
+        texts = enrich(texts, _text_of(name), DOCUMENTS[name].layer_fields, model=model, skip_wordless=False)
         if model:
             texts = texts.withColumn(status, F.when(F.col("vertical") == name, F.col("model_status")))
     if model:

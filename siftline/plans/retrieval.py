@@ -52,6 +52,13 @@ def sync_prospect_index(versions: DataFrame, store: Store, embedder: str = "word
     return report.selectExpr("record_id AS prospect_id", "sync_action", "text AS indexed_text")
 
 
+def refresh_prospect_index(
+    spark: SparkSession, data_dir: str, target: str | None = None, embedder: str = "words"
+) -> DataFrame:
+    """Sync the index of prospect descriptions in ``target`` with the table, and list what happened to each."""
+    return sync_prospect_index(read_table(spark, data_dir, "prospect_companies"), Store(spark, target), embedder)
+
+
 def _with_logs(hits: DataFrame, data_dir: str) -> DataFrame:
     shown = ("line_id", "component_id", "downtime_hours", "technician_notes")
     logs = read_table(hits.sparkSession, data_dir, "maintenance_logs").select("log_id", *shown)

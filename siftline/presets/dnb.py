@@ -36,10 +36,10 @@ _SUM = rf"\${NUMBER}(?:[KMB]\b)?"
 
 LEAD_SIGNALS = Lexicon(
     {
-        "not_qualified": "not to be contacted*, do not contact, unsubscribed",
-        "hot_lead": "budget approved*, a demo, tender, request for proposal, ready to buy",
-        "cold_lead": "is frozen, budget freeze, no budget, no reply, trial lapse*, not interested",
-        "warm_lead": "hiring data, webinar, newsletter, our stand, evaluating, downloaded",
+        "not_qualified": "not to be contacted*, do not contact, unsubscribed, opted out, out of business",
+        "hot_lead": "budget approved*, a demo, tender, request for proposal, ready to buy, rfp, proof of concept",
+        "cold_lead": "is frozen, budget freeze, no budget, no reply, trial lapse*, not interested, layoffs",
+        "warm_lead": "hiring data, webinar, newsletter, our stand, evaluating, downloaded, looking for",
     },
     default="cold_lead",
     pick="priority",

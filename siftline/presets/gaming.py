@@ -23,23 +23,25 @@ _LETTER_OF_DIGIT = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 _UNMASKED_WORDS = WORDS.then(lambda words: replace_each(words, _LETTER_OF_DIGIT))
 
 _THREATS = {
-    "physical_harm": "hurt you, hurt me, kill you, beat you up, your door, track you, find you, in real life",
-    "doxxing": "your address, my address, your school, real name, where you live, dox*",
-    "intimidation": "watch your back, regret this, threat*, you are dead",
+    "physical_harm": """hurt you, hurt me, kill you, beat you up, stab you, your door, track you, find you,
+        in real life, coming for you""",
+    "doxxing": "your address, my address, your school, real name, where you live, your ip, dox*, swat you",
+    "intimidation": "watch your back, regret this, threat*, you are dead, you re dead, you will pay, or else",
 }
 
 MODERATION = Lexicon(
     {
         "threat": ", ".join(_THREATS.values()),
         "hate_speech": """your kind, subhuman, vermin, filth, inferior, not belong, not welcome, be kicked out,
-            not be allowed, slur*, hateful, racist, should be removed""",
+            not be allowed, slur*, hateful, racist, should be removed, you people, back to your country""",
         "harassment": """nobody wants, wants you here, hates you, never come back, worthless, waste of, stalk*, hound*,
             every lobby, every account, until you quit, until you cry, delete the game, uninstall, harass*, bully*,
-            abusive, insult*, mocking, followed me, targeted""",
+            abusive, insult*, mocking, followed me, targeted, kill yourself, kys, go die, nobody likes you""",
         "offensive_language": """shut up, zip it, nobody asked, idiot*, moron*, stupid, dumb*, brainless, rotten, darn,
             damn, blast this, noob*, loser*, donkey, muppet, dunce, numbskull, dimwit, potato, blockhead, laziest,
             worst, useless, pathetic, you suck, is garbage, is trash, is hopeless, is awful, is a joke, you threw,
-            you lost us, the whole round, deaths already, are you asleep, have hands, the tutorial""",
+            you lost us, the whole round, deaths already, are you asleep, have hands, the tutorial,
+            stfu, wtf, fuck*, shit*, crap, bitch*, asshole*, bastard*, scrub*, you re trash, you are trash""",
     },
     default="safe",
     pick="priority",
@@ -66,13 +68,13 @@ FLAGGED_MESSAGE = (
 INCIDENTS = Lexicon(
     {
         "Harassment": "harass*, insult*, mock*, abusive, nasty, bully*, followed me, targeted, threat*",
-        "Cheating": "cheat*, hack*, aimbot*, wallhack*, script*, through walls, triple speed, snapped to",
+        "Cheating": "cheat*, hack*, aimbot*, wallhack*, script*, through walls, triple speed, snapped to, auto aim",
         "Griefing": "grief*, sabotag*, on purpose, wrecked, ruined the match, trapping, team kill*, feeding",
         "Hate Speech": "slur*, hateful, hate speech, racist, religion, origin, inferior, my accent",
-        "Idling": "afk, idle, idling, never moved, stood still, ran in circles, soaked up",
-        "Rank Selling": "boosting, bought account, sold account, wins for money, paid rank, rank carries",
+        "Idling": "afk, idle, idling, never moved, stood still, ran in circles, soaked up, away from keyboard",
+        "Rank Selling": "boosting, bought account, sold account, wins for money, paid rank, rank carries, account sharing",
         "Glitch Abuse": "glitch*, exploit*, bug, clipped through, duplicated items, under the floor",
-        "Fake Identity": "impersonat*, pretend*, posed as, posing as, phish*, passwords",
+        "Fake Identity": "impersonat*, pretend*, posed as, posing as, phish*, passwords, fake account",
     },
     default="Harassment",
     pick="first",

@@ -19,15 +19,15 @@ from siftline.presets.common import DocumentKind, relabel
 # A note opens with the symptom, so the earliest cue decides.
 FAILURE_MODES = Lexicon(
     {
-        "Bearing Failure": "bearing*, grinding noise, vibration",
-        "Belt Tear": "belt*, splice",
-        "Gear Wear": "gear*, backlash, chipped teeth",
-        "Sensor Drift": "sensor*, probe, calibration",
-        "Breaker Trip": "breaker*, fuse*, wiring, short circuit, overload",
+        "Bearing Failure": "bearing*, grinding noise, vibration, spalling",
+        "Belt Tear": "belt*, splice, frayed",
+        "Gear Wear": "gear*, backlash, chipped teeth, pinion",
+        "Sensor Drift": "sensor*, probe, calibration, thermocouple, encoder",
+        "Breaker Trip": "breaker*, fuse*, wiring, short circuit, overload, voltage, ground fault",
         "Coolant Leak": "coolant, hose, puddle, leak*",
-        "Valve Sticking": "valve*, oil pressure, oil foaming, ram is, cylinder",
+        "Valve Sticking": "valve*, oil pressure, oil foaming, ram is, cylinder, hydraulic*",
         "Controller Crash": "controller, firmware, watchdog, plc, software, program, rebooted",
-        "Surface Flaw": "blister*, scratch*, coating, out of tolerance, rejected, porosity",
+        "Surface Flaw": "blister*, scratch*, coating, out of tolerance, rejected, porosity, burrs, pitting",
         "Wrong Setup": "operator, trainee, keyed in, checklist, wrong fixture, changeover",
     },
     default="Unclassified",

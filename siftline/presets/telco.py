@@ -22,13 +22,13 @@ ISSUES = Lexicon(
         "billing": """bill, billing, invoice*, statement, refund*, discount, overcharg*, charge, charged, fee, payment*,
             you took, took money, already paid""",
         "technical": """router, modem, outage, keeps dropping, been down, is down, slow, cuts out, connection, wifi,
-            not load, line fault""",
-        "coverage": "coverage, signal, reception, mast, one bar, dead zone",
+            not load, line fault, no internet, buffering, disconnect*, not working""",
+        "coverage": "coverage, signal, reception, mast, one bar, dead zone, no service, dropped calls",
         "plan_change": "plan, package, bundle, upgrade, downgrade, add a line, more data",
         "device": "handset, tablet, new phone, my phone, sim, battery, screen, speaker, voicemail, not charge",
         "roaming": "roaming, abroad, overseas, travel*, international, ferry",
         "churn": """cancel*, want to end, want to close, terminate, transfer code, offered me, rival, competitor,
-            switch to, switching, leaving""",
+            switch to, switching, leaving, another provider, port my number, close my account""",
     },
     default="technical",
     pick="first",
@@ -47,11 +47,11 @@ CATEGORY_OF_ISSUE = {
 
 SENTIMENT = Lexicon(
     {
-        "very_negative": "furious, disgrace*, outrage*, unacceptable, worst service, sick of, lied to, fed up",
+        "very_negative": "furious, disgrace*, outrage*, unacceptable, worst service, sick of, lied to, fed up, ridiculous",
         "negative": """not happy, unhappy, annoy*, frustrat*, disappoint*, upset, expected far better, desk to desk,
             still not, pricing up""",
         "positive": """very kind, pleased, lovely, appreciate*, helpful, happy, excellent, delighted, friendly,
-            gone better, have told my""",
+            gone better, have told my, wonderful, fantastic, brilliant""",
     },
     default="neutral",
     pick="priority",

@@ -1,7 +1,7 @@
 """The text operations as SQL functions that nest freely, in batch queries and on streams.
 
 Classifying, extracting, comparing and searching are defined in SQL, so the optimiser inlines them
-as native expressions. Only parsing and prompting cross into Python, in Arrow batches.
+as native expressions. Only parsing and calls to models cross into Python, in Arrow batches.
 """
 
 from __future__ import annotations
@@ -17,59 +17,30 @@ from siftline.functions.fields import VALUE_PATTERNS
 from siftline.functions.lexicon import Lexicon, split_cues
 from siftline.functions.rules import form_field_pattern
 from siftline.functions.text import WORD_GAP
-from siftline.models.endpoints import known_endpoints
+from siftline.models.embedders import ModelEmbedder, get_embedder
+from siftline.models.endpoints import get_endpoint, known_endpoints
 from siftline.operators.documents import ALL_FORMATS, Decoder, decode_file, file_format_sql
+from siftline.operators.enrich import INSTRUCTION, LABEL_INSTRUCTION
 from siftline.operators.search import MAX_RESULTS, KeywordIndex
 
+# A query of up to this many words becomes an IN list, which Parquet uses to skip pages.
+_PUSHED_WORDS = 10
+
 _HELPERS = (
     f"""text_normalise(text STRING) RETURNS STRING
         RETURN trim(regexp_replace(lower(text), r'{WORD_GAP}', ' '))""",
-    r"""text_words(text STRING) RETURNS ARRAY<STRING>
+    """text_words(text STRING) RETURNS ARRAY<STRING>
         RETURN array_remove(array_distinct(split(text_normalise(text), ' ')), '')""",
-    r"""text_trigrams(text STRING) RETURNS ARRAY<STRING>
+    """text_trigrams(text STRING) RETURNS ARRAY<STRING>
         RETURN array_distinct(regexp_extract_all(concat(' ', text_normalise(text), ' '), '(?=(...)).'))""",
-    r"""overlap_cosine(shared DOUBLE, product DOUBLE) RETURNS DOUBLE
+    """overlap_cosine(shared DOUBLE, product DOUBLE) RETURNS DOUBLE
         RETURN CASE WHEN product = 0 THEN 0D
                     WHEN sqrt(product) = rint(sqrt(product)) THEN shared / sqrt(product)
                     ELSE sqrt(shared * shared / product) END""",
-    r"""set_cosine(a ARRAY<STRING>, b ARRAY<STRING>) RETURNS DOUBLE
+    """set_cosine(a ARRAY<STRING>, b ARRAY<STRING>) RETURNS DOUBLE
         RETURN overlap_cosine(array_size(array_intersect(a, b)), double(array_size(a)) * array_size(b))""",
-    r"""ai_similarity(a STRING, b STRING, unit STRING DEFAULT 'words') RETURNS DOUBLE
-        RETURN set_cosine(if(unit = 'trigrams', text_trigrams(a), text_words(a)),
-                          if(unit = 'trigrams', text_trigrams(b), text_words(b)))""",
 )
 
-_VOTE = """cue_vote(words STRING, labels ARRAY<STRING>) RETURNS STRING
-    RETURN if(words IS NULL, NULL, array_max(transform(labels, (label, place) -> struct(
-        array_size(filter(
-            coalesce(
-                try_element_at({cues}, label),
-                transform(regexp_extract_all(lower(label), r'([\\p{{L}}\\p{{N}}]+)'), word -> concat(' ', word, ' '))),
-            cue -> contains(words, cue))) AS votes,
-        -place AS precedence,
-        label AS label))).label)"""
-
-_CLASSIFY = """ai_classify(text STRING, labels ARRAY<STRING>) RETURNS STRING
-    RETURN cue_vote(concat(' ', nullif(text_normalise(trim(upper(text))), ''), ' '), labels)"""
-
-_EXTRACT = """ai_extract(text STRING, names ARRAY<STRING>) RETURNS MAP<STRING, STRING>
-    RETURN if(text IS NULL, NULL, map_from_arrays(names, transform(names, name -> get(array_remove(array(
-        trim(regexp_extract(
-            text, replace({stated}, '<label>', regexp_replace(name, r'[^\\p{{L}}\\p{{N}}]+', '[ _-]')))),
-        coalesce(regexp_extract(text, try_element_at({typical}, lower(substring_index(name, '_', -1))), 0), '')
-    ), ''), 0))))"""
-
-_SEARCH = """vector_search(index STRING, query STRING, num_results INT DEFAULT 10)
-    RETURNS TABLE (hit_no INT, record_id STRING, score DOUBLE)
-    RETURN SELECT hit_no, record_id, score FROM (
-        SELECT record_id, score, row_number() OVER (ORDER BY score DESC, record_id) AS hit_no FROM (
-            SELECT record_id, overlap_cosine(count(*), double(size) * first(asked)) AS score FROM (
-                SELECT record_id, size, array_size(text_words(query)) AS asked FROM {postings}
-                WHERE index_name = index AND array_contains(text_words(query), word))
-            GROUP BY record_id, size))
-    WHERE hit_no <= {limit}
-      AND hit_no <= if(num_results > {limit}, raise_error('num_results is at most {limit}'), num_results)"""
-
 
 def quoted(text: str) -> str:
     """A string as a SQL literal."""
@@ -77,31 +48,38 @@ def quoted(text: str) -> str:
 
 
 def register_functions(
-    spark: SparkSession, lexicons: Iterable[Lexicon] = (), decoders: Mapping[str, Decoder] = ALL_FORMATS
+    spark: SparkSession,
+    lexicons: Iterable[Lexicon] = (),
+    *,
+    decoders: Mapping[str, Decoder] = ALL_FORMATS,
+    model: str | None = None,
+    embedder: str | None = None,
 ) -> None:
     """Define these functions for the session. Each gives null for a null argument.
 
     - ``ai_parse_document(content)``: a file's text, null if it is unreadable
-    - ``ai_extract(text, names)``: a map of entities, read as ``result.name``
-    - ``ai_classify(text, labels)``: the label with most cues, from ``lexicons`` or its own words
-    - ``ai_similarity(a, b, unit => 'words' | 'trigrams')``: a score from 0 to 1
     - ``ai_query(endpoint, prompt, responseFormat => ...)``: the reply of an endpoint that is
       registered by now, null if every attempt failed
+    - ``ai_classify(text, labels)``: the label with most cues, from ``lexicons`` or its own words
+    - ``ai_extract(text, names)``: a map of entities, read as ``result.name``
+    - ``ai_similarity(a, b, unit => 'words' | 'trigrams')``: a score from 0 to 1
+
+    With ``model``, that endpoint classifies and extracts instead of the rules. With ``embedder``,
+    ``ai_similarity(a, b)`` compares that model's vectors.
     """
-    cues = {label: split_cues(own) for lexicon in lexicons for label, own in lexicon.cues.items()}
-    padded = {label: [f" {cue} ".removesuffix("* ") for cue in own] for label, own in cues.items()}
-    cue_map = ", ".join(f"{quoted(label)}, array({', '.join(map(quoted, own))})" for label, own in padded.items())
-    pattern_map = ", ".join(f"{quoted(word)}, {quoted(pattern)}" for word, pattern in VALUE_PATTERNS.items())
     spark.udf.register("document_text", _document_text(dict(decoders)))
     spark.udf.register("ai_query", _endpoint_reply())
-    _define(
-        spark,
-        *_HELPERS,
-        _VOTE.format(cues=f"CAST(map({cue_map}) AS MAP<STRING, ARRAY<STRING>>)"),
-        _CLASSIFY,
-        _EXTRACT.format(stated=quoted("(?idU)" + form_field_pattern("<label>")), typical=f"map({pattern_map})"),
-        f"ai_parse_document(content BINARY) RETURNS STRING RETURN document_text({file_format_sql()}, content)",
-    )
+    parse = f"ai_parse_document(content BINARY) RETURNS STRING RETURN document_text({file_format_sql()}, content)"
+    _define(spark, *_HELPERS, parse)
+    if model:
+        _define_by_model(spark, model)
+    else:
+        _define_classify_by_cues(spark, lexicons)
+        _define_extract_by_patterns(spark)
+    if embedder:
+        _define_similarity_by_model(spark, embedder)
+    else:
+        _define_similarity_by_tokens(spark)
 
 
 def register_search(spark: SparkSession, indexes: Iterable[KeywordIndex]) -> None:
@@ -111,7 +89,24 @@ def register_search(spark: SparkSession, indexes: Iterable[KeywordIndex]) -> Non
     """
     postings = [index.postings().withColumn("index_name", F.lit(index.name)) for index in indexes]
     reduce(DataFrame.unionByName, postings).createOrReplaceTempView("search_postings")
-    _define(spark, *_HELPERS, _SEARCH.format(postings="search_postings", limit=MAX_RESULTS))
+    asked = r"array_distinct(regexp_extract_all(lower(query), r'([\p{L}\p{N}]+)'))"
+    listed = ", ".join(f"get({asked}, {place})" for place in range(_PUSHED_WORDS))
+    too_many = f"raise_error('num_results is at most {MAX_RESULTS}')"
+    _define(
+        spark,
+        *_HELPERS,
+        f"""vector_search(index STRING, query STRING, num_results INT DEFAULT 10)
+        RETURNS TABLE (hit_no INT, record_id STRING, score DOUBLE)
+        RETURN SELECT hit_no, record_id, score FROM (
+            SELECT record_id, score, row_number() OVER (ORDER BY score DESC, record_id) AS hit_no FROM (
+                SELECT record_id, overlap_cosine(count(*), double(size) * first(query_size)) AS score FROM (
+                    SELECT record_id, size, array_size({asked}) AS query_size
+                    FROM search_postings
+                    WHERE index_name = index AND array_contains({asked}, word)
+                      AND (array_size({asked}) > {_PUSHED_WORDS} OR word IN ({listed})))
+                GROUP BY record_id, size))
+        WHERE hit_no <= {MAX_RESULTS} AND hit_no <= if(num_results > {MAX_RESULTS}, {too_many}, num_results)""",
+    )
 
 
 def _define(spark: SparkSession, *definitions: str) -> None:
@@ -119,6 +114,88 @@ def _define(spark: SparkSession, *definitions: str) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
+def _define_classify_by_cues(spark: SparkSession, lexicons: Iterable[Lexicon]) -> None:
+    cues = {label: split_cues(own) for lexicon in lexicons for label, own in lexicon.cues.items()}
+    padded = {label: [f" {cue} ".removesuffix("* ") for cue in own] for label, own in cues.items()}
+    cue_map = ", ".join(f"{quoted(label)}, array({', '.join(map(quoted, own))})" for label, own in padded.items())
+    cues_of_label = rf"""coalesce(
+        try_element_at(CAST(map({cue_map}) AS MAP<STRING, ARRAY<STRING>>), label),
+        transform(regexp_extract_all(lower(label), r'([\p{{L}}\p{{N}}]+)'), word -> concat(' ', word, ' ')))"""
+    _define(
+        spark,
+        f"""cue_vote(words STRING, labels ARRAY<STRING>) RETURNS STRING
+        RETURN if(words IS NULL, NULL, array_max(transform(labels, (label, place) -> struct(
+            array_size(filter({cues_of_label}, cue -> contains(words, cue))) AS votes,
+            -place AS precedence,
+            label AS label))).label)""",
+        """ai_classify(text STRING, labels ARRAY<STRING>) RETURNS STRING
+        RETURN cue_vote(concat(' ', nullif(text_normalise(trim(upper(text))), ''), ' '), labels)""",
+    )
+
+
+def _define_extract_by_patterns(spark: SparkSession) -> None:
+    label = r"regexp_replace(name, r'[^\p{L}\p{N}]+', '[ _-]')"
+    stated = f"replace({quoted('(?idU)' + form_field_pattern('<label>'))}, '<label>', {label})"
+    patterns = ", ".join(f"{quoted(word)}, {quoted(pattern)}" for word, pattern in VALUE_PATTERNS.items())
+    typical = f"try_element_at(map({patterns}), lower(substring_index(name, '_', -1)))"
+    found = f"array(trim(regexp_extract(text, {stated})), coalesce(regexp_extract(text, {typical}, 0), ''))"
+    _define(
+        spark,
+        f"""ai_extract(text STRING, names ARRAY<STRING>) RETURNS MAP<STRING, STRING>
+        RETURN if(text IS NULL, NULL,
+                  map_from_arrays(names, transform(names, name -> get(array_remove({found}, ''), 0))))""",
+    )
+
+
+def _define_by_model(spark: SparkSession, model: str) -> None:
+    """Both functions ask for a JSON object, and let nothing through that was not asked for."""
+    get_endpoint(model)
+    _define(
+        spark,
+        rf"""model_fields(instruction STRING, text STRING, properties STRING) RETURNS MAP<STRING, STRING>
+        RETURN from_json(ai_query(
+            {quoted(model)},
+            if(text RLIKE r'[\p{{L}}\p{{N}}]' AND properties IS NOT NULL, concat(instruction, '\n\n', text), NULL),
+            to_json(named_struct('type', 'json_schema', 'json_schema', named_struct(
+                'name', 'response', 'schema', named_struct('type', 'object', 'properties', parse_json(properties)))))
+        ), 'MAP<STRING, STRING>')""",
+        f"""ai_classify(text STRING, labels ARRAY<STRING>) RETURNS STRING
+        RETURN get(array_intersect(labels, array(model_fields(
+            {quoted(LABEL_INSTRUCTION)}, text,
+            to_json(named_struct('label', named_struct('type', 'string', 'enum', labels)))).label)), 0)""",
+        f"""ai_extract(text STRING, names ARRAY<STRING>) RETURNS MAP<STRING, STRING>
+        RETURN map_filter(model_fields(
+            {quoted(INSTRUCTION)}, text,
+            to_json(map_from_arrays(names, array_repeat(named_struct('type', 'string'), array_size(names))))
+        ), (name, value) -> array_contains(names, name))""",
+    )
+
+
+def _define_similarity_by_tokens(spark: SparkSession) -> None:
+    _define(
+        spark,
+        """ai_similarity(a STRING, b STRING, unit STRING DEFAULT 'words') RETURNS DOUBLE
+        RETURN set_cosine(if(unit = 'trigrams', text_trigrams(a), text_words(a)),
+                          if(unit = 'trigrams', text_trigrams(b), text_words(b)))""",
+    )
+
+
+def _define_similarity_by_model(spark: SparkSession, name: str) -> None:
+    embedder = get_embedder(name)
+    if not isinstance(embedder, ModelEmbedder):
+        raise ValueError(f"the embedder {name!r} is not a model; leave it out to compare by spelling")
+    spark.udf.register("model_vector", embedder.udf())
+    _define(
+        spark,
+        r"""text_embedding(text STRING) RETURNS ARRAY<FLOAT>
+        RETURN model_vector(if(text RLIKE r'[\p{L}\p{N}]', text, NULL))""",
+        """unit_cosine(a ARRAY<FLOAT>, b ARRAY<FLOAT>) RETURNS DOUBLE
+        RETURN aggregate(zip_with(a, b, (x, y) -> double(x) * y), 0D, (total, term) -> total + term,
+                         total -> least(1D, greatest(0D, total)))""",
+        "ai_similarity(a STRING, b STRING) RETURNS DOUBLE RETURN unit_cosine(text_embedding(a), text_embedding(b))",
+    )
+
+
 def _document_text(decoders: dict[str, Decoder]):
     """An iterator function, unlike ``ai_query``: Spark inlines all that lies between two functions of one kind."""
 

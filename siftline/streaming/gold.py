@@ -12,8 +12,10 @@ from siftline.functions.values import percent
 from siftline.operators.ordering import number_rows, top_rows
 from siftline.presets import telco
 from siftline.presets.verticals import ALL
+from siftline.sources.files import watch_folder
+from siftline.sources.store import Store
 from siftline.sources.tables import stream_table
-from siftline.streaming.layers import ENRICHED, DocumentLayers
+from siftline.streaming.layers import ENRICHED, DocumentLayers, ingest_documents
 
 
 def _to_gold(spark: SparkSession, data_dir: str, vertical: str, target: str | None, model: str | None) -> DataFrame:
@@ -22,12 +24,33 @@ def _to_gold(spark: SparkSession, data_dir: str, vertical: str, target: str | No
     return layers.gold(vertical)
 
 
+def _uploads(spark: SparkSession, data_dir: str, loose_files: bool) -> DataFrame:
+    return watch_folder(spark, data_dir, "*.pdf") if loose_files else stream_table(spark, data_dir, "document_files")
+
+
+def ingest_uploads(
+    spark: SparkSession, data_dir: str, target: str | None = None, loose_files: bool = False
+) -> DataFrame:
+    """Append the PDFs that have arrived since the last run to ``bronze_documents``, and list that table.
+
+    With ``loose_files``, ``data_dir`` is the tree of upload folders itself.
+    """
+    return ingest_documents(_uploads(spark, data_dir, loose_files), Store(spark, target))
+
+
 def refresh_layers(
-    spark: SparkSession, data_dir: str, vertical: str = ALL, target: str | None = None, model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    vertical: str = ALL,
+    target: str | None = None,
+    model: str | None = None,
+    loose_files: bool = False,
 ) -> DataFrame:
-    """Refresh a vertical's four document tables, and return rows, time and rule failures per layer and run."""
-    layers = DocumentLayers(vertical, stream_table(spark, data_dir, "document_files"), target, model)
-    return layers.refresh_and_report()
+    """Refresh a vertical's four document tables, and return rows, time and rule failures per layer and run.
+
+    With ``loose_files``, ``data_dir`` is the tree of upload folders itself.
+    """
+    return DocumentLayers(vertical, _uploads(spark, data_dir, loose_files), target, model).refresh_and_report()
 
 
 def product_sheets_to_gold(

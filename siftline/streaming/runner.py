@@ -4,25 +4,21 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from siftline.operators.quality import FAILURES, PASSES, Expectation, observe_rules
+from siftline.session import task_slots
 from siftline.sources.store import Store
 from siftline.sources.tables import file_stream_reader
 
-# Keys seen by a stream are kept on disk rather than on the heap, and only their changes are uploaded.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -75,16 +71,29 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None =
     """Resume from the checkpoint ``name``: until the input is used up, or at an interval such as "1 minute"."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", store.path("_checkpoints", name)).trigger(**trigger)
-    settings = store.spark.conf
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if settings.get(key, None) is None}
-    # A query copies the session's settings as it starts, so the session can be left as it was.
-    for key, value in unset.items():
-        settings.set(key, value)
-    try:
+    with _state_settings(store.spark):
         return writer.start()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open. A query copies them as it starts, so they are then undone."""
+    is_local = spark.sparkContext.master.startswith("local")
+    wanted = {
+        # State is kept on disk rather than on the heap, and only its changes are uploaded.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # The number of state partitions is fixed by the first run, and a cluster may grow after it.
+        "spark.sql.shuffle.partitions": str(task_slots(spark) if is_local else max(200, task_slots(spark))),
+    }
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
     finally:
         for key in unset:
-            settings.unset(key)
+            spark.conf.unset(key)
 
 
 def start_batches(

@@ -8,6 +8,7 @@ import pytest
 
 from siftline.plans.documents import parsed_documents_table
 from siftline.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
+from tests.awkward import add_awkward_rows
 from tests.support import Tables, by_key, open_tables
 
 
@@ -38,6 +39,17 @@ def large_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return add_awkward_rows(Tables(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"], ids=["sample", "awkward"])
+def any_dir(request) -> str:
+    """Runs a test on the sample tables, and again on the awkward rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sql(data_dir) -> duckdb.DuckDBPyConnection:
     return open_tables(data_dir)

@@ -126,9 +126,9 @@ def test_only_flagged_messages_are_enriched(spark, data_dir):
         assert row["target_player"] == first("(?a)@([a-z0-9]+)", text.upper()) and (row["offensive_term"] or "") in text
 
 
-def test_every_prospect_gets_three_different_personal_emails(spark, data_dir):
-    prospects = stored_rows(data_dir, "prospect_companies")
-    emails = {(row.prospect_id, row.touch_no): row for row in prompting.outreach_sequences(spark, data_dir).collect()}
+def test_every_prospect_gets_three_different_personal_emails(spark, any_dir):
+    prospects = stored_rows(any_dir, "prospect_companies")
+    emails = {(row.prospect_id, row.touch_no): row for row in prompting.outreach_sequences(spark, any_dir).collect()}
     addressed = {key: row for key, row in prospects.items() if words(row["company_name"]) and words(row["description"])}
     assert len(emails) == 3 * len(addressed)
     for key, row in addressed.items():

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import pytest
 
 from siftline.plans import (
@@ -26,7 +24,7 @@ from siftline.plans import (
     statements,
 )
 from siftline.streaming import records, records_sql
-from tests.support import BLANK_TEXTS, Tables, assert_matches_sql, open_tables
+from tests.support import assert_matches_sql, open_tables
 
 CASES = [
     (merchants.merchant_best_match, merchants_sql.MERCHANT_BEST_MATCH),
@@ -51,65 +49,6 @@ CASES = [
 each_case = pytest.mark.parametrize(("job", "statement"), CASES, ids=[job.__name__ for job, _ in CASES])
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory) -> str:
-    """Rows made up for the test: blanks, ties, huge and non-finite numbers, other scripts, every feed row twice."""
-    tables = Tables(tmp_path_factory.mktemp("awkward"))
-    names = ["Café Öst", "CAFÉ OST", "café öst #12", "Acme", "ACME!", "zzz", "星野屋", "𠮷野家", "a", *BLANK_TEXTS]
-    amounts = [1.005, -2.5, None, math.nan, math.inf, 1e20, 0.0]
-    dates = ["2025-02-30", "03/04/2025", "2025-3-4", None, "2025-03-04", "13/01/2025"]
-    transactions = [
-        {
-            "transaction_id": f"T{place:03}",
-            "merchant_name_raw": names[place % len(names)],
-            "amount": amounts[place // 3 % len(amounts)],
-            "transaction_date": dates[place % len(dates)],
-            "currency": ["usd", "USD", None][place % 3],
-            "customer_id": [None, "C1"][place // 5 % 2],
-        }
-        for place in range(60)
-    ]
-    offers = [
-        "APR 8.5% to 9%. Minimum income $12,500. Max $99999999999999999999999.",
-        "apr 8.5% TO 9%; minimum income $12,500 max $99999999999999999999999",
-        "Fee 2%. APR: 0%–4%",
-        "APRIL offer at 3%. Maximal $5. Incomes vary.",
-        "APR 9% - 3%\nincome of at least $7",
-        *BLANK_TEXTS,
-    ]
-    notes = ["lot 2024 17, then LOT-2024-18. Root cause: a cracked hose", "PILOT-2024-17", "#LOT-2019-5", *BLANK_TEXTS]
-    calls = ["Customer: roaming fee", "customer: ROAMING FEE", "x" * 9000, "refund " * 3, *BLANK_TEXTS]
-    prospects = [
-        ("P1", "2025-01-01", "Old Name", None, "1,200 employees. Series b. Stack: X."),
-        ("P1", "2025-02-01", "Northwind Trading Group", " HTTP://WWW.north.example/a ", None),
-        ("P2", "2025-01-01", "Northwind Trading Groups", "", "A public firm with 7 staff; challenge: cost"),
-        ("P3", "2025-01-01", "???", "north.example", "Seeds and republics. Challenge: ."),
-        ("P4", "2025-01-01", "???", "https://", ""),
-        ("P5", "2025-01-01", None, "", "It runs on Y"),
-    ]
-    columns = ("prospect_id", "created_at", "company_name", "website", "description")
-    for _ in range(2):
-        tables.add("merchant_transactions", transactions)
-        tables.add_texts("product_documents", "document_text", offers)
-        tables.add_texts("maintenance_logs", "technician_notes", notes, downtime_hours=1.5)
-        tables.add("maintenance_logs", [{"log_id": "9", "technician_notes": "LOT-2024-17", "downtime_hours": math.inf}])
-        tables.add_texts("customer_calls", "transcript", calls)
-        tables.add_texts("player_reports", "description", ["aim", "AIM", "no match", *BLANK_TEXTS])
-        tables.add("prospect_companies", [dict(zip(columns, row)) for row in prospects])
-    tables.add_texts("merchant_canonical", "canonical_name", [None, "Acme", "acme", "Café Öst", "--", "𠮷野家 本店"])
-    tables.add_texts("resolution_playbooks", "steps", [None, "...", "refund fee", "fee refund", "roaming"])
-    batches = [
-        (" lot-2024-17 ", "Zed"),
-        ("LOT-2024-17", "Äb"),
-        ("LOT-2024-17", "Zed"),
-        ("LOT-2019-5", None),
-        (None, "Ab"),
-    ]
-    tables.add("components", [dict(component_id=str(n), batch_id=b, supplier=s) for n, (b, s) in enumerate(batches)])
-    tables.add("chat_logs", [])
-    return tables.add("icp_profiles", [])
-
-
 @each_case
 def test_on_the_sample_tables(spark, data_dir, sql, job, statement):
     assert_matches_sql(job(spark, data_dir), sql, statement)

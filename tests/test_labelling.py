@@ -81,12 +81,12 @@ def test_chat_reports_count_the_labels(spark, data_dir):
     assert_same_rows(labelling.chat_label_shares(spark, data_dir), overall)
 
 
-def test_severity_and_lead_reports_count_the_labels(spark, data_dir):
-    severities = values(labelling.label_maintenance_logs(spark, data_dir), "severity_original", "severity_label")
+def test_severity_and_lead_reports_count_the_labels(spark, any_dir):
+    severities = values(labelling.label_maintenance_logs(spark, any_dir), "severity_original", "severity_label")
     matrix = shares(pair for pair in severities if None not in pair)
-    assert_same_rows(labelling.severity_confusion_matrix(spark, data_dir), [row[:4] for row in matrix])
-    leads = shares(values(labelling.label_lead_quality(spark, data_dir), "funding_stage", "lead_quality"))
-    assert_same_rows(labelling.lead_quality_by_funding_stage(spark, data_dir), [row[:4] for row in leads])
+    assert_same_rows(labelling.severity_confusion_matrix(spark, any_dir), [row[:4] for row in matrix])
+    leads = shares(values(labelling.label_lead_quality(spark, any_dir), "funding_stage", "lead_quality"))
+    assert_same_rows(labelling.lead_quality_by_funding_stage(spark, any_dir), [row[:4] for row in leads])
 
 
 def test_call_labels_are_compared_across_vocabularies(spark, data_dir):
@@ -120,34 +120,34 @@ def test_risk_rises_with_the_amount(spark, tables):
     assert values(labelled, "risk_label")[1:] == ["low_risk", "medium_risk", "high_risk", "potential_fraud", None, None]
 
 
-def test_incident_counts_and_top_prospects_follow_the_extraction_tables(spark, data_dir):
-    counts = extraction.incident_counts(spark, data_dir)
-    groups = Counter(values(extraction.extract_report_details(spark, data_dir), *counts.columns[:3]))
+def test_incident_counts_and_top_prospects_follow_the_extraction_tables(spark, any_dir):
+    counts = extraction.incident_counts(spark, any_dir)
+    groups = Counter(values(extraction.extract_report_details(spark, any_dir), *counts.columns[:3]))
     assert_same_rows(counts, [(*group, count) for group, count in groups.items()])
-    top = extraction.top_prospects_by_fit(spark, data_dir)
-    scored = [row for row in values(extraction.extract_prospect_facts(spark, data_dir), *top.columns[1:]) if row[-1]]
+    top = extraction.top_prospects_by_fit(spark, any_dir)
+    scored = [row for row in values(extraction.extract_prospect_facts(spark, any_dir), *top.columns[1:]) if row[-1]]
     assert {row[-1] for row in scored} <= set(range(1, 11))
     best = sorted(scored, key=lambda row: -row[-1])[:20]
     assert_same_rows(top, [(number, *row) for number, row in enumerate(best, 1)])
 
 
-def test_resolution_rates_follow_the_extraction_table(spark, data_dir):
+def test_resolution_rates_follow_the_extraction_table(spark, any_dir):
     outcomes = defaultdict(list)
-    for row in extraction.extract_call_details(spark, data_dir).collect():
+    for row in extraction.extract_call_details(spark, any_dir).collect():
         outcomes[row.issue_type, row.churn_risk].append(bool(row.resolution_achieved))
     expected = [(*group, len(own), half_up(100 * sum(own) / len(own), 1)) for group, own in outcomes.items()]
-    assert_same_rows(extraction.call_resolution_rates(spark, data_dir), expected)
+    assert_same_rows(extraction.call_resolution_rates(spark, any_dir), expected)
 
 
-def test_downtime_follows_the_extraction_table(spark, data_dir):
-    logs, groups, expected = stored_rows(data_dir, "maintenance_logs"), defaultdict(list), []
-    for row in extraction.extract_maintenance_causes(spark, data_dir).collect():
+def test_downtime_follows_the_extraction_table(spark, any_dir):
+    logs, groups, expected = stored_rows(any_dir, "maintenance_logs"), defaultdict(list), []
+    for row in extraction.extract_maintenance_causes(spark, any_dir).collect():
         groups[row.failure_category, row.severity].append((logs[row.log_id]["downtime_hours"], row.supplier_involved))
     for group, own in groups.items():
         hours = [value for value, _ in own if value is not None and math.isfinite(value)]
         mean = half_up(math.fsum(hours) / len(hours), 2) if hours else None
         expected.append((*group, len(own), mean, sum(bool(involved) for _, involved in own)))
-    assert_same_rows(extraction.downtime_by_failure_category(spark, data_dir), expected)
+    assert_same_rows(extraction.downtime_by_failure_category(spark, any_dir), expected)
 
 
 def test_the_review_queue_ranks_players_without_multiplying_rows(spark, data_dir):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siftline.functions.fields import Field
-from siftline.models.embedders import model_embedder, register_embedder
+from siftline.models.embedders import ModelEmbedder, register_embedder
 from siftline.models.endpoints import Endpoint, register_endpoint
 from siftline.operators.enrich import classify
 from siftline.operators.prompts import ask, store_replies
@@ -140,7 +140,7 @@ def test_a_backfill_fills_only_what_is_missing(spark, target, fake_model):
 
 def test_a_plugged_in_embedder_matches_without_shared_spelling(spark, tables, either_way):
     meanings = {"Big Blue": [9, 1], "Computer Corp": [1, 0], "Corner Cafe": [0, 1], "espresso bar": [1, 5]}
-    register_embedder("meanings", model_embedder(lambda: lambda texts: [meanings[text] for text in texts]))
+    register_embedder("meanings", ModelEmbedder(lambda: lambda texts: [meanings[text] for text in texts]))
     tables.add_texts("merchant_transactions", "merchant_name_raw", ["Big Blue", "espresso bar", None, "**"])
     tables.add_texts("merchant_canonical", "canonical_name", ["Corner Cafe", None, "Computer Corp"])
     matched = merchants.match_by_meaning(spark, tables.dir, "meanings")

@@ -1,15 +1,19 @@
-"""Each call of a streaming job is a restart. The chat lines and offers here are made up for the test."""
+"""Each call of an incremental job is a restart. The chat lines and offers here are made up for the test."""
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from siftline.plans.labelling import moderate_chat
+from siftline.plans.prompting import summarise_new_calls
+from siftline.plans.retrieval import refresh_prospect_index
 from siftline.sources.store import Store
 from siftline.streaming import records
+from siftline.streaming.gold import ingest_uploads
 from tests.support import assert_same_rows, values
 
 
@@ -77,3 +81,28 @@ def test_prospect_versions_may_arrive_in_any_order(spark, tables, target):
         tables.add("prospect_companies", [dict(zip(("prospect_id", "created_at", "description"), row)) for row in wave])
         current = records.stream_prospect_upserts(spark, tables.dir, target)
     assert values(current, "employee_count", "funding_stage") == [(10, None), (None, None), (5, None), (None, "Public")]
+
+
+def test_only_new_calls_are_summarised(spark, tables, target):
+    earlier = ["Customer: My bill is wrong.", None]
+    for texts in (earlier, [*earlier, "Customer: No signal."]):
+        tables.add_texts("customer_calls", "transcript", texts)
+        summarised = summarise_new_calls(spark, tables.dir, target)
+    assert values(summarised, "filled_in_run") == [1, None, 2]
+    assert values(summarised, "semantic_summary") == ["My bill is wrong.", None, "No signal."]
+
+
+def test_the_prospect_index_follows_its_table(spark, tables, target):
+    for day, texts in (("2025-01-01", ["same", "old", "gone"]), ("2025-02-01", ["same", "new", "", "added"])):
+        tables.add_texts("prospect_companies", "description", texts, created_at=day)
+        changes = refresh_prospect_index(spark, tables.dir, target)
+    assert values(changes, "sync_action") == ["unchanged", "updated", "deleted", "inserted"]
+    assert values(changes, "indexed_text") == ["same", "new", None, "added"]
+
+
+def test_loose_files_are_ingested_once(spark, tmp_path, target):
+    (tmp_path / "inbox").mkdir()
+    for name in ("a.pdf", "b.pdf", "c.txt"):
+        (tmp_path / "inbox" / name).write_bytes(b"same bytes")
+        bronze = ingest_uploads(spark, str(tmp_path / "inbox"), target, loose_files=True)
+    assert values(bronze, "content_sha256") == [hashlib.sha256(b"same bytes").hexdigest()] * 2

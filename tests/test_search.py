@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from siftline.models.embedders import model_embedder, register_embedder
+from siftline.models.embedders import ModelEmbedder, register_embedder
 from siftline.operators.search import KeywordIndex, VectorIndex
 from siftline.plans import retrieval
 from siftline.sources.store import Store
@@ -42,7 +42,7 @@ def test_a_sync_embeds_only_changes_and_equals_a_fresh_build(spark, target, tmp_
             Path(folder, f"{uuid.uuid4().hex}.call").write_text(text)
         return [[len(text), 1] for text in texts]
 
-    register_embedder("counting", model_embedder(lambda: counting_model))
+    register_embedder("counting", ModelEmbedder(lambda: counting_model))
     store = Store(spark, target)
     before = records(spark, {"1": "same", "2": "old", "3": "cleared", "4": "gone", "5": None})
     after = records(spark, {"1": "same", "2": "Old", "3": "...", "5": "filled", "6": "new"})

@@ -1,15 +1,31 @@
 from __future__ import annotations
 
+import json
+import re
+
 import pytest
 from pyspark.errors import PythonException
 
-from siftline.plans import statements
+from siftline.models.embedders import ModelEmbedder, register_embedder
+from siftline.models.endpoints import Endpoint, register_endpoint
+from siftline.operators.search import KeywordIndex
+from siftline.plans import documents, statements
 from siftline.sources.store import Store
 from siftline.sources.tables import stream_table
-from siftline.sql import register_functions
+from siftline.sql import register_functions, register_search
 from siftline.streaming.runner import AppendTable, finish
 from tests.plain_documents import facts, form_value
-from tests.support import assert_same_rows, by_key, form, ranked_matches, stored_rows, upload, values, words
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    form,
+    physical_plan,
+    ranked_matches,
+    stored_rows,
+    upload,
+    values,
+    words,
+)
 
 
 @pytest.fixture
@@ -49,16 +65,17 @@ def test_the_functions_nest_on_a_stream(spark, tables, target):
 
 
 @pytest.mark.parametrize("large_catalog", [False, True], ids=["small catalog", "large catalog"])
-def test_forms_are_triaged_in_sql(spark, data_dir, parsed_files, request, large_catalog):
+def test_forms_are_triaged_in_sql(spark, any_dir, request, large_catalog):
+    parsed_files = by_key(documents.parsed_documents_table(spark, any_dir))
     if large_catalog:
         request.getfixturevalue("no_broadcast")
-    playbooks = stored_rows(data_dir, "resolution_playbooks")
+    playbooks = stored_rows(any_dir, "resolution_playbooks")
     steps, expected = {key: row["steps"] for key, row in playbooks.items() if row["steps"] is not None}, []
     for path in (path for path in parsed_files if path.startswith("telco/")):
         text = parsed_files[path]["raw_text"]
         match = ranked_matches(text, steps, words)[0] if text else (None, None)
         expected.append((path, form_value(text, "Customer ID"), text and text.split("\n")[0], *match))
-    assert_same_rows(statements.sql_text_functions(spark, data_dir).drop("nps_label"), expected)
+    assert_same_rows(statements.sql_text_functions(spark, any_dir).drop("nps_label"), expected)
 
 
 def test_a_schema_by_example_gives_typed_columns_in_sql(spark, data_dir, parsed_files):
@@ -67,3 +84,31 @@ def test_a_schema_by_example_gives_typed_columns_in_sql(spark, data_dir, parsed_
     for path, row in rows.items():
         stated = facts("mfg", parsed_files[path]["raw_text"])
         assert all(row[name] == stated[name] for name in ("report_id", "failure_mode", "downtime_hours"))
+
+
+def test_models_can_stand_behind_the_same_functions(spark):
+    def reply(prompt: str, response_format: str) -> str:
+        fields = json.loads(response_format)["json_schema"]["schema"]["properties"]
+        return json.dumps({"unasked": "x", **dict.fromkeys(fields, prompt.split()[-1])})
+
+    vectors = {"car": [3, 0], "automobile": [1, 0], "bicycle": [-1, 1]}
+    register_endpoint("last-word", Endpoint(lambda: reply))
+    register_embedder("vehicles", ModelEmbedder(lambda: lambda texts: [vectors[text] for text in texts]))
+    register_functions(spark, model="last-word", embedder="vehicles")
+    answers = spark.sql(
+        """SELECT id, ai_classify(text, ARRAY('car', 'bus')) AS label, ai_extract(text, ARRAY('thing')) AS found,
+                  ai_similarity(text, 'automobile') AS score
+           FROM VALUES (1, 'car'), (2, 'bicycle'), (3, '?'), (4, NULL) AS texts(id, text)"""
+    )
+    blank = [(key, None, None, None) for key in (3, 4)]
+    assert_same_rows(answers, [(1, "car", {"thing": "car"}, 1.0), (2, None, {"thing": "bicycle"}, 0.0), *blank])
+
+
+def test_a_search_in_sql_skips_other_words_and_takes_queries_of_any_length(spark, target):
+    records = spark.createDataFrame([("a", "w0"), ("b", "w20 other")], "id STRING, text STRING")
+    register_search(spark, [KeywordIndex(Store(spark, target), "notes").build(records, "id", "text")])
+    search = "SELECT * FROM vector_search(index => 'notes', query => :query)"
+    short = spark.sql(search, {"query": "w0"})
+    assert values(short, "record_id") == ["a"] and re.search(r"PushedFilters: \[[^]]*w0", physical_plan(short))
+    assert values(spark.sql(search, {"query": " ".join(f"w{n}" for n in range(21))}), "record_id") == ["a", "b"]
+    assert spark.sql(search, {"query": "?"}).count() == 0
