@@ -80,7 +80,7 @@ def _fill_buckets(members: DataFrame, threshold: float, bucket_size: int) -> tup
         small.append(marked.where("members IS NULL").select("bucket", "id", "anchor", *_SKETCH))
 
         in_crowds = materialise(marked.where("anchors > 0").select(*members.columns))
-        leaders = _leaders(in_crowds, threshold, bucket_size if depth < _MAX_DEPTH else None)
+        leaders = _leaders(in_crowds, threshold, bucket_size, depth)
         marked = lookup_join(in_crowds, leaders, "bucket", "left")
         if leaders.count:
             led.append(marked.where("leader IS NOT NULL").select("bucket", "id", "leader", *_SKETCH))
@@ -127,22 +127,22 @@ def _pairs_in_small_buckets(members: DataFrame, threshold: float) -> DataFrame:
     return _ordered(meeting.where(F.expr("other_size <= size") & _could_match(threshold) & F.expr("other != id")))
 
 
-def _leaders(members: DataFrame, threshold: float, most_outsiders: int | None) -> Measured:
-    """(bucket, leader) for the buckets with at most ``most_outsiders`` members unlike their typical one.
+def _leaders(members: DataFrame, threshold: float, bucket_size: int, depth: int) -> Measured:
+    """(bucket, leader) for the buckets that splitting would not shrink, and at the last depth for all.
 
     A member drawn by hash most likely belongs to the bucket's largest group of near copies, and
     counts as typical. The leader is the smallest id very close to it.
     """
-    drawn = [F.min_by(name, F.xxhash64("id")).alias(f"other_{name}") for name in _SKETCH]
-    compared = lookup_join(members, measured_copy(members.groupBy("bucket").agg(*drawn)), "bucket")
-    very_close = F.when(_could_match((1 + 2 * threshold) / 3), F.col("id"))
+    typical = [F.min_by(name, F.xxhash64("id", F.lit(depth))).alias(f"other_{name}") for name in _SKETCH]
+    compared = lookup_join(members, measured_copy(members.groupBy("bucket").agg(*typical)), "bucket")
+    very_close, similar, related = (_could_match(threshold**power) for power in (1 / 3, 1, 2))
+    near_copies = F.count_if(~similar) <= bucket_size
+    edited_copies = (F.count_if(~related) <= bucket_size) & (F.count_if(similar) >= F.count("*") / 10)
     buckets = compared.groupBy("bucket").agg(
-        F.coalesce(F.min(very_close), F.min("id")).alias("leader"),
-        F.count_if(~_could_match(threshold)).alias("outsiders"),
+        F.coalesce(F.min(F.when(very_close, F.col("id"))), F.min("id")).alias("leader"),
+        (near_copies | edited_copies | F.lit(depth == _MAX_DEPTH)).alias("led"),
     )
-    if most_outsiders is not None:
-        buckets = buckets.where(F.col("outsiders") <= most_outsiders)
-    return measured_copy(buckets.drop("outsiders"))
+    return measured_copy(buckets.where("led").drop("led"))
 
 
 def _follow_leaders(members: DataFrame, sets: Measured, threshold: float) -> tuple[DataFrame, DataFrame]:
