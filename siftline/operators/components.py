@@ -10,29 +10,33 @@ from siftline.operators.joins import lookup_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for a table of two node columns; a component is named by its smallest node.
+    """(node, component) for a table of two node columns; a component is named by its smallest node."""
+    roots = component_roots(edges).rows
+    smallest = measured_copy(roots.groupBy("root").agg(F.min("node").alias("component")))
+    return lookup_join(roots, smallest, "root").select("node", "component")
+
+
+def component_roots(edges: DataFrame) -> Measured:
+    """(node, root), where connected nodes share a root. Nodes that link only to themselves are left out.
 
     In each step every node moves to its lowest-hashing neighbour, which shrinks even a long chain by
     a constant factor. Steps therefore grow with the logarithm of the size, and each is cheaper than
-    the last. Nodes that link only to themselves are left out.
+    the last. The moves are then chained from the last step back to the first.
     """
-    edges = edges.toDF("node", "other")
-    remaining, moves = _simple_graph(edges), []
+    remaining, moves = _simple_graph(edges.toDF("node", "other")), []
     while remaining.count:
         move = _moves(remaining.rows, seed=len(moves))
         moves.append(move)
         half_moved = lookup_join(remaining.rows, move, "node").selectExpr("other AS node", "target AS other")
         remaining = _simple_graph(lookup_join(half_moved, move, "node").selectExpr("target AS node", "other"))
     if not moves:
-        return remaining.rows.withColumnRenamed("other", "component")
+        return remaining.select("node", F.col("other").alias("root"))
 
-    roots = moves.pop()
+    roots = moves.pop().select("node", F.col("target").alias("root"))
     for move in reversed(moves):
-        later = roots.select(F.col("node").alias("target"), F.col("target").alias("root"))
-        composed = lookup_join(move.rows, later, "target", "left")
-        roots = measured_copy(composed.selectExpr("node", "coalesce(root, target) AS target"))
-    smallest = measured_copy(roots.rows.groupBy("target").agg(F.min("node").alias("component")))
-    return lookup_join(roots.rows, smallest, "target").select("node", "component")
+        chained = lookup_join(move.rows, roots.select(F.col("node").alias("target"), "root"), "target", "left")
+        roots = measured_copy(chained.selectExpr("node", "coalesce(root, target) AS root"))
+    return roots
 
 
 def _simple_graph(edges: DataFrame) -> Measured:

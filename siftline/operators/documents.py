@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,14 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftline.sources.office import DOCUMENT_PART, PRESENTATION_PART, read_docx, read_pptx
-from siftline.sources.pdf import read_pdf
-
-# Takes a file's bytes, and returns the text of each page or raises.
-Decoder = Callable[[bytes], list[str]]
-
-PDF_ONLY: Mapping[str, Decoder] = {"pdf": read_pdf}
-ALL_FORMATS: Mapping[str, Decoder] = {"pdf": read_pdf, "docx": read_docx, "pptx": read_pptx}
+from siftline.sources.decoders import Decoder, known_decoders
+from siftline.sources.office import DOCUMENT_PART, PRESENTATION_PART
 
 NO_TEXT = "the file shows no text"
 
@@ -62,12 +56,13 @@ def decode_file(decoders: Mapping[str, Decoder], kind: str, data: bytes | None)
     return Parsed(text, len(pages)) if text.strip() else Parsed(error=NO_TEXT)
 
 
-def parse_documents(files: DataFrame, decoders: Mapping[str, Decoder] = ALL_FORMATS) -> DataFrame:
+def parse_documents(files: DataFrame, decoders: Mapping[str, Decoder] | None = None) -> DataFrame:
     """Replace ``content`` with ``file_format``, ``text``, ``page_count`` and ``error``.
 
     Each file is decoded once, where it was scanned, and its bytes go no further. Works on streams.
+    Without ``decoders``, the registered ones apply.
     """
-    decoders = dict(decoders)
+    decoders = known_decoders() if decoders is None else dict(decoders)
     sniffed = files.withColumn("file_format", file_format())
     added = StructType.fromDDL("text STRING, page_count INT, error STRING")
 
@@ -81,13 +76,19 @@ def parse_documents(files: DataFrame, decoders: Mapping[str, Decoder] = ALL_FORM
     return sniffed.mapInArrow(parse, StructType([*sniffed.drop("content").schema, *added]))
 
 
+def parse_pdfs(files: DataFrame) -> DataFrame:
+    """Like :func:`parse_documents`, where anything but a PDF counts as unreadable."""
+    return parse_documents(files, known_decoders(["pdf"]))
+
+
 def without_text_layer(files: DataFrame) -> DataFrame:
     """The files that need text recognition: pictures, and intact PDFs whose pages show no text."""
+    pdf_only = known_decoders(["pdf"])
 
     @F.arrow_udf("boolean")
     def is_scan(kinds: pa.Array, contents: pa.Array) -> pa.Array:
         inputs = zip(kinds.to_pylist(), contents)
-        found = [kind == "image" or decode_file(PDF_ONLY, kind, data.as_py()).error == NO_TEXT for kind, data in inputs]
+        found = [kind == "image" or decode_file(pdf_only, kind, data.as_py()).error == NO_TEXT for kind, data in inputs]
         return pa.array(found, pa.bool_())
 
     # As a nondeterministic call it stays where it is, instead of being pushed below a repartition.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siftline.functions.text import Unit, digest, normalise, tokens
 from siftline.operators.checkpoints import Measured, materialise, measured_copy
-from siftline.operators.components import connected_components
+from siftline.operators.components import component_roots
 from siftline.operators.joins import lookup_join
 from siftline.operators.self_join import BUCKET_SIZE, similar_links
 
@@ -57,13 +57,15 @@ def cluster_similar(
     hubs = valued.groupBy("_value").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
     by_value = lookup_join(valued, measured_copy(hubs.where("nodes > 1")), "_value").select("node", "hub")
     by_text = similar_links(sets.select("id", "tokens"), threshold, bucket_size).select("id", "other")
-    components = measured_copy(connected_components(by_value.union(by_text)))
+    rooted = lookup_join(nodes, component_roots(by_value.union(by_text)), "node", "left")
+    rooted = rooted.selectExpr("_member", "coalesce(root, node) AS root")
 
-    cluster_id = F.coalesce("component", "node").alias("cluster_id")
-    clustered = lookup_join(nodes, components, "node", "left").select(F.col("_member").alias(key), cluster_id)
-    sizes = measured_copy(clustered.groupBy("cluster_id").count().where("count > 1"))
-    cluster_size = F.coalesce("count", F.lit(1)).alias("cluster_size")
-    return lookup_join(clustered, sizes, "cluster_id", "left").select(key, "cluster_id", cluster_size)
+    clusters = rooted.groupBy("root").agg(F.min("_member").alias("smallest"), F.count("*").alias("size"))
+    return lookup_join(rooted, measured_copy(clusters.where("size > 1")), "root", "left").select(
+        F.col("_member").alias(key),
+        F.coalesce("smallest", "_member").alias("cluster_id"),
+        F.coalesce("size", F.lit(1)).alias("cluster_size"),
+    )
 
 
 def _distinct_sets(rows: DataFrame, key: str, text: str, unit: Unit, *carried: Column) -> tuple[DataFrame, Measured]:

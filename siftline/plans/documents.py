@@ -11,13 +11,14 @@ from siftline.functions.fields import check_names
 from siftline.functions.text import translate_values
 from siftline.functions.values import file_name, top_folder
 from siftline.operators.checkpoints import materialise
-from siftline.operators.documents import NO_TEXT, Decoder, parse_documents, without_text_layer
+from siftline.operators.documents import NO_TEXT, parse_documents, without_text_layer
 from siftline.operators.enrich import enrich, extract_entities
 from siftline.operators.ordering import number_rows_within
 from siftline.operators.quality import expectation_counts
 from siftline.plans.inputs import parsed_pdfs
 from siftline.presets.verticals import DOCUMENTS, document_rules
 from siftline.session import task_slots
+from siftline.sources.decoders import Decoder, known_decoders
 from siftline.sources.files import read_folder
 from siftline.sources.store import Store, save_enriched
 from siftline.sources.tables import scan
@@ -58,9 +59,11 @@ def parse_mixed_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_scanned_documents(spark: SparkSession, data_dir: str, recogniser: Decoder | None = None) -> DataFrame:
     """Find the pictures and the PDFs without a text layer, and pass only those to a text recogniser.
 
-    No recogniser ships with this library. Without one, the result is the queue of files that wait
-    for recognition. ``status`` is recognised, illegible, failed or waiting.
+    The default recogniser is the decoder registered for "image", and none ships with this library.
+    Without one, the result is the queue of files that wait for recognition. ``status`` is
+    recognised, illegible, failed or waiting.
     """
+    recogniser = recogniser or known_decoders().get("image")
     files = scan(spark, data_dir, "document_files").select("path", "content")
     scans = without_text_layer(files)
     parsed = parse_documents(scans, {"pdf": recogniser, "image": recogniser} if recogniser else {})

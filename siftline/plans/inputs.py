@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from siftline.functions.values import file_name, top_folder
-from siftline.operators.documents import PDF_ONLY, parse_documents
+from siftline.operators.documents import parse_pdfs
 from siftline.operators.ordering import latest_per_key
 from siftline.sources.files import only_pdfs
 from siftline.sources.tables import read_table, scan, spread
@@ -30,6 +30,6 @@ def distinct_transactions(spark: SparkSession, data_dir: str, *columns: str) ->
 def parsed_pdfs(spark: SparkSession, data_dir: str, verticals: Iterable[str] | None = None) -> DataFrame:
     """(path, vertical, filename, raw_text, page_count, error) for the uploaded PDFs."""
     files = only_pdfs(scan(spark, data_dir, "document_files"), verticals).select("path", "content")
-    parsed = parse_documents(files, PDF_ONLY).withColumnRenamed("text", "raw_text")
+    parsed = parse_pdfs(files).withColumnRenamed("text", "raw_text")
     names = top_folder("path").alias("vertical"), file_name("path").alias("filename")
     return parsed.select("path", *names, "raw_text", "page_count", "error")

@@ -17,7 +17,8 @@ from siftline.functions.text import has_text
 from siftline.functions.values import iso_date
 from siftline.operators.checkpoints import materialise
 from siftline.operators.enrich import enrich
-from siftline.operators.learning import OutcomeModel, TextTagger, area_under_roc, tag_agreement, with_text_features
+from siftline.operators.outcomes import OutcomeModel, area_under_roc
+from siftline.operators.tagging import TextTagger, tag_agreement, with_terms
 from siftline.plans.inputs import current_prospects
 from siftline.presets import telco
 from siftline.sources.store import Store
@@ -41,10 +42,10 @@ def _held_out(key: str) -> Column:
 
 def learn_tags(records: DataFrame, key: str, text: str, tags: Sequence[str], store: Store, name: str) -> DataFrame:
     """Train and save the model ``name``, predict the tags of every record with text, and report the agreement."""
-    featured = with_text_features(records.where(has_text(text)), text)
-    rows = materialise(featured.select(key, _held_out(key), *tags, "features"))
+    readable = with_terms(records.where(has_text(text)), text)
+    rows = materialise(readable.select(key, _held_out(key), *tags, "terms"))
     tagger = TextTagger(store, name).train(rows.where("NOT held_out"), tags)
-    predictions = store.replace(f"{name}_predictions", tagger.predict(rows).drop("features"))
+    predictions = store.replace(f"{name}_predictions", tagger.predict(rows).drop("terms"))
     report = [row.asDict() for row in tag_agreement(predictions.where("held_out"), tags).collect()]
     store.describe(f"{name}_held_out", {"agreement": report})
     log.info("%s on held-out rows: %s", name, report)

@@ -1,7 +1,7 @@
 """The text layer of a PDF with single-byte fonts, following ISO 32000-1.
 
 This is the default per-file decoder of :func:`siftline.operators.documents.parse_documents`. It is
-deliberately small: pass a full PDF library as a decoder for anything that it refuses.
+deliberately small: register a full PDF library as the decoder for anything that it refuses.
 """
 
 from __future__ import annotations

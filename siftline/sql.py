@@ -6,7 +6,7 @@ as native expressions. Only parsing and calls to models cross into Python, in Ar
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -19,9 +19,10 @@ from siftline.functions.rules import form_field_pattern
 from siftline.functions.text import WORD_GAP
 from siftline.models.embedders import ModelEmbedder, get_embedder
 from siftline.models.endpoints import get_endpoint, known_endpoints
-from siftline.operators.documents import ALL_FORMATS, Decoder, decode_file, file_format_sql
+from siftline.operators.documents import decode_file, file_format_sql
 from siftline.operators.enrich import INSTRUCTION, LABEL_INSTRUCTION
 from siftline.operators.search import MAX_RESULTS, KeywordIndex
+from siftline.sources.decoders import known_decoders
 
 # A query of up to this many words becomes an IN list, which Parquet uses to skip pages.
 _PUSHED_WORDS = 10
@@ -48,12 +49,7 @@ def quoted(text: str) -> str:
 
 
 def register_functions(
-    spark: SparkSession,
-    lexicons: Iterable[Lexicon] = (),
-    *,
-    decoders: Mapping[str, Decoder] = ALL_FORMATS,
-    model: str | None = None,
-    embedder: str | None = None,
+    spark: SparkSession, lexicons: Iterable[Lexicon] = (), *, model: str | None = None, embedder: str | None = None
 ) -> None:
     """Define these functions for the session. Each gives null for a null argument.
 
@@ -67,7 +63,7 @@ def register_functions(
     With ``model``, that endpoint classifies and extracts instead of the rules. With ``embedder``,
     ``ai_similarity(a, b)`` compares that model's vectors.
     """
-    spark.udf.register("document_text", _document_text(dict(decoders)))
+    spark.udf.register("document_text", _document_text())
     spark.udf.register("ai_query", _endpoint_reply())
     parse = f"ai_parse_document(content BINARY) RETURNS STRING RETURN document_text({file_format_sql()}, content)"
     _define(spark, *_HELPERS, parse)
@@ -196,8 +192,9 @@ def _define_similarity_by_model(spark: SparkSession, name: str) -> None:
     )
 
 
-def _document_text(decoders: dict[str, Decoder]):
+def _document_text():
     """An iterator function, unlike ``ai_query``: Spark inlines all that lies between two functions of one kind."""
+    decoders = known_decoders()
 
     @F.arrow_udf("string")
     def document_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

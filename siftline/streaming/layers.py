@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siftline.functions.values import file_name, top_folder
-from siftline.operators.documents import PDF_ONLY, parse_documents
+from siftline.operators.documents import parse_pdfs
 from siftline.operators.quality import ACCEPTED, QUARANTINED, apply_expectations
 from siftline.operators.upsert import upsert_latest
 from siftline.plans.documents import with_layer_fields
@@ -72,7 +72,7 @@ class DocumentLayers:
 
     @cached_property
     def parsed(self) -> AppendTable:
-        texts = parse_documents(self.bronze.stream(), PDF_ONLY).withColumnRenamed("text", "parsed_text")
+        texts = parse_pdfs(self.bronze.stream()).withColumnRenamed("text", "parsed_text")
         return AppendTable(self.store, PARSED, texts.withColumn("parsed_at", F.current_timestamp()))
 
     @cached_property

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import sys
 import zlib
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from siftline.operators.documents import ALL_FORMATS, NO_TEXT, decode_file
+from siftline.operators.documents import NO_TEXT, decode_file
+from siftline.sources.decoders import command_decoder, known_decoders
 from siftline.sources.office import read_docx, read_pptx
 from siftline.sources.pdf import read_pdf
 from tests.support import form, package, page, pdf
@@ -59,14 +61,14 @@ def test_pdf_objects_can_be_packed_in_a_stream():
     ids=["empty", "cut off", "encrypted", "picture", "loop", "no root"],
 )
 def test_an_unreadable_pdf_gives_a_reason(data, reason):
-    text, page_count, error = decode_file(ALL_FORMATS, "pdf", data)
+    text, page_count, error = decode_file(known_decoders(), "pdf", data)
     assert text is None and page_count is None and reason in error
 
 
 @given(st.integers(0, 400), st.binary(max_size=20))
 def test_damage_anywhere_gives_text_or_a_reason(place, noise):
     whole = pdf(page("some", ("table", "cells")), filters=("Flate",))
-    parsed = decode_file(ALL_FORMATS, "pdf", whole[:place] + noise + whole[place + 5 :])
+    parsed = decode_file(known_decoders(), "pdf", whole[:place] + noise + whole[place + 5 :])
     assert (parsed.text is None) != (parsed.error is None)
 
 
@@ -86,3 +88,11 @@ def test_slides_come_in_the_order_of_the_deck():
         "ppt/slides/slide2.xml": "<sld><p><t>opening</t></p></sld>",
     }
     assert read_pptx(package(deck)) == ["opening", "closing"]
+
+
+def test_a_program_can_be_the_decoder():
+    program = "import sys; text = sys.stdin.read(); print(text.upper(), end='') if text else sys.exit('no input')"
+    decode = command_decoder([sys.executable, "-c", program])
+    assert decode(b"one\n\ftwo\n\f") == ["ONE", "TWO"]
+    with pytest.raises(ValueError, match="no input"):
+        decode(b"")

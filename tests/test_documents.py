@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from siftline.plans import documents
+from siftline.sources import decoders
 from siftline.sources.store import Store
 from tests.plain_documents import bullets, facts, form_value, rule_results
 from tests.support import (
@@ -76,6 +77,15 @@ def test_only_scans_reach_the_recogniser(spark, mixed_uploads):
     assert values(read, "status", "recognised_text") == [("illegible", None), ("recognised", "seen")]
 
 
+def test_registered_decoders_serve_the_jobs(spark, mixed_uploads, monkeypatch):
+    monkeypatch.setattr(decoders, "_DECODERS", decoders.known_decoders())
+    decoders.register_decoder("image", lambda data: ["a picture"])
+    assert values(documents.read_scanned_documents(spark, mixed_uploads), "recognised_text") == ["a picture"] * 2
+    decoders.register_decoder("pdf", lambda data: ["Severity: Critical"])
+    severities = values(documents.parsed_inspection_reports(spark, mixed_uploads), "severity")
+    assert severities == [None, "critical", None, "critical"]
+
+
 @pytest.mark.parametrize(
     ("vertical", "job"),
     [

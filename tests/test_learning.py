@@ -17,9 +17,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("size", ["data_dir", "large_data_dir"])
 @pytest.mark.parametrize(("job", "table", "text"), CASES, ids=[table for _, table, _ in CASES])
-def test_learned_tags_hold_on_unseen_rows(spark, large_data_dir, job, table, text):
-    source, predictions = stored_rows(large_data_dir, table), job(spark, large_data_dir)
+def test_learned_tags_hold_on_unseen_rows(spark, request, size, job, table, text):
+    folder = request.getfixturevalue(size)
+    source, predictions = stored_rows(folder, table), job(spark, folder)
     rows = by_key(predictions)
     assert set(rows) == {key for key, row in source.items() if words(row[text])}
     assert all(row["held_out"] == (key[-1] in "05") and None not in row.values() for key, row in rows.items())
