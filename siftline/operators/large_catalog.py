@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siftline.functions.text import Unit, digest, set_similarity, tokens
 from siftline.operators.checkpoints import Measured, materialise, measured_copy
 from siftline.operators.joins import lookup_join, salted_join
-from siftline.operators.rarity import rarest_first, token_counts, unshared_limit
+from siftline.operators.rarity import SLACK, rarest_first, token_counts, unshared_limit
 from siftline.session import rows_per_task
 
 # Close matches are cheap to find and are sought first; only texts still short of matches go on.
@@ -25,18 +25,20 @@ def joined_matches(texts: DataFrame, entries: Measured, unit: Unit, top: int | N
     entry_sets = entries.rows.select(F.col("_entry").alias("id"), tokens("_normalised", unit).alias("tokens"))
     entry_sets = measured_copy(entry_sets)
     counts = token_counts(entry_sets.rows)
-    pending = materialise(rarest_first(text_sets.rows, counts))
+    pending = materialise(rarest_first(text_sets.rows, counts)).withColumn("to_beat", F.lit(0.0))
     ranked_entries = materialise(rarest_first(entry_sets.rows, counts))
     entry_tokens = entry_sets.select(F.col("id").alias("_entry"), F.col("tokens").alias("entry_tokens"))
 
     found = []
     for floor in (*(each for each in _SEARCH_FLOORS if each > min_score and top < entries.count), min_score):
-        pairs = lookup_join(_candidates(pending, ranked_entries, floor), text_sets, "id")
+        pairs = lookup_join(_candidates(pending, ranked_entries, max(floor, 0.0)), text_sets, "id")
         score = set_similarity("tokens", "entry_tokens").alias("score")
-        scored = lookup_join(pairs, entry_tokens, "_entry").select("id", "_entry", score)
-        found.append(materialise(_best(scored, top).where(F.col("score") >= floor)))
-        pending = pending.join(found[-1].where(F.col("match_no") == top), "id", "left_anti")
-    scores = [each.drop("match_no") for each in found]
+        found.append(materialise(_best(lookup_join(pairs, entry_tokens, "_entry").select("id", "_entry", score), top)))
+        # A text is done once its last wanted match reaches the floor. Until then, that match is the score to beat.
+        last_wanted = found[-1].where(F.col("match_no") == top).select("id", "score")
+        pending = pending.join(last_wanted, "id", "left").withColumn("to_beat", F.greatest("to_beat", "score"))
+        pending = pending.where(F.col("to_beat") < floor).drop("score")
+    scores = [each.where(F.col("score") >= min_score).drop("match_no") for each in found]
     if min_score <= 0 and top:
         first_entries = F.explode(F.sequence(F.lit(1), F.lit(top)))
         scores.append(text_sets.rows.select("id", first_entries.alias("_entry"), F.lit(0.0).alias("score")))
@@ -46,12 +48,17 @@ def joined_matches(texts: DataFrame, entries: Measured, unit: Unit, top: int | N
 
 
 def _candidates(texts: DataFrame, entries: DataFrame, floor: float) -> DataFrame:
-    """Every (id, _entry) that shares a token and could score ``floor``."""
-    rare = F.explode(F.slice("ranks", 1, unshared_limit(max(floor, 0.0) ** 2) + 1)).alias("rank")
-    postings = entries.select(F.col("id").alias("_entry"), rare)
+    """Every (id, _entry) that shares a token and could score both ``floor`` and the text's ``to_beat``.
+
+    From their first shared token on, two sets can share no more tokens than either has left.
+    """
+    rare = F.posexplode(F.slice("ranks", 1, unshared_limit(floor**2) + 1)).alias("place", "rank")
+    probes = texts.select("id", "size", "to_beat", rare).where(f"size - place >= pow(to_beat, 2) * size - {SLACK!r}D")
+    postings = entries.select("id", "size", rare).toDF("_entry", "entry_size", "entry_place", "rank")
     task_rows = max(1, rows_per_task(texts.sparkSession) // 100)
-    pairs = salted_join(texts.select("id", rare), postings, ["rank"], task_rows=task_rows)
-    return pairs.select("id", "_entry").distinct()
+    pairs = salted_join(materialise(probes), postings, ["rank"], task_rows=task_rows)
+    needed = f"greatest(to_beat, {floor!r}D) * sqrt(double(size) * entry_size) - {SLACK!r}D"
+    return pairs.where(f"least(size - place, entry_size - entry_place) >= {needed}").select("id", "_entry").distinct()
 
 
 def _best(scored: DataFrame, top: int) -> DataFrame:

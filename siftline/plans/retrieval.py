@@ -66,11 +66,20 @@ def _with_logs(hits: DataFrame, data_dir: str) -> DataFrame:
 
 
 def search_maintenance_notes(
-    spark: SparkSession, data_dir: str, query: str = NOTES_QUERY, num_results: int = 5, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    query: str = NOTES_QUERY,
+    num_results: int = 5,
+    target: str | None = None,
+    rebuild: bool = False,
 ) -> DataFrame:
-    """The maintenance notes that share the most words with a query, with their source rows."""
+    """The maintenance notes that share the most words with a query, with their source rows.
+
+    An index that is already in ``target`` is searched as it is, unless ``rebuild`` is set.
+    """
     index = KeywordIndex(Store(spark, target), "maintenance_note_words")
-    index.build(read_table(spark, data_dir, "maintenance_logs"), "log_id", "technician_notes")
+    if rebuild or not index.store.exists(index.name):
+        index.build(read_table(spark, data_dir, "maintenance_logs"), "log_id", "technician_notes")
     return _with_logs(index.search(query, num_results), data_dir)
 
 
@@ -83,10 +92,15 @@ def search_notes_by_embedding(
     embedder: str = "words",
     cells: int = 16,
     probes: int = 4,
+    rebuild: bool = False,
 ) -> DataFrame:
-    """The maintenance notes nearest to a query by embedding, reading only the index cells near the query."""
+    """The maintenance notes nearest to a query by embedding, reading only the index cells near the query.
+
+    An index that is already in ``target`` is searched as it is, unless ``rebuild`` is set.
+    """
     index = VectorIndex(Store(spark, target), "maintenance_note_cells")
-    index.build(read_table(spark, data_dir, "maintenance_logs"), "log_id", "technician_notes", embedder, cells)
+    if rebuild or not index.store.exists(index.name):
+        index.build(read_table(spark, data_dir, "maintenance_logs"), "log_id", "technician_notes", embedder, cells)
     return _with_logs(index.search(query, num_results, probes), data_dir)
 
 

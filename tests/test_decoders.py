@@ -38,6 +38,10 @@ def test_pdf_text_is_read_as_the_page_shows_it(content, text):
     assert read_pdf(pdf(content)) == [text]
 
 
+def test_ascii85_abbreviates_runs_of_zero_bytes():
+    assert read_pdf(pdf(b"%" + b"\0" * 12 + b"\n" + page("text"), filters=("ASCII85",))) == ["text"]
+
+
 def test_pdf_objects_can_be_packed_in_a_stream():
     catalog, tree = b"<< /Pages 2 0 R >>", b"<< /Kids [3 0 R] >>"
     index = b"1 0 2 %d " % len(catalog)

@@ -1,11 +1,16 @@
+"""Learned models. The short calls and chat lines here are made up for the test."""
+
 from __future__ import annotations
 
 from statistics import mean
 
 import pytest
 
+from siftline.operators.tagging import TextTagger, with_terms
 from siftline.plans import learning
 from siftline.sources.store import Store
+from siftline.sources.tables import stream_table
+from siftline.streaming.runner import AppendTable, finish
 from tests.support import BLANK_TEXTS, Tables, agreement, by_key, iso_day, stored_rows, values, words
 
 CASES = [
@@ -74,3 +79,13 @@ def test_later_calls_of_held_out_customers_change_no_probability(spark, data_dir
 def test_one_outcome_alone_still_gives_a_probability(spark, tables):
     tables.add_texts("customer_calls", "transcript", [None], customer_id="C1", call_date="2025-01-01")
     assert 0 < learning.predict_customer_churn(spark, tables.dir).first().churn_probability < 0.5
+
+
+def test_a_saved_tagger_labels_a_stream(spark, tables, target):
+    for key, (text, label) in enumerate([("well played", "safe"), ("shut up", "warning"), ("SHUT UP!", None)], 1):
+        tables.add("chat_logs", [{"message_id": str(key), "message_text": text, "expected_label": label}])
+    learning.learn_chat_moderation(spark, tables.dir, target)
+    store, messages = Store(spark, target), with_terms(stream_table(spark, tables.dir, "chat_logs"), "message_text")
+    labelled = AppendTable(store, "labelled", TextTagger(store, "chat_moderation").predict(messages))
+    finish(labelled.start())
+    assert values(labelled.read(), "predicted_expected_label") == ["safe", "warning", "warning"]

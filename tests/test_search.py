@@ -90,3 +90,11 @@ def test_uploaded_profiles_are_tied_to_their_namesakes(spark, data_dir):
     assert len(known) >= 40 and sum(found) >= 0.97 * len(known)
     assert all(row["reason"] and 0 <= row["score"] <= 1 for row in tied)
     assert not any(row["match_confirmed"] for row in tied if row["profile_company"] is None)
+
+
+def test_a_stored_index_is_reused_until_it_is_rebuilt(spark, tables, target):
+    found = []
+    for notes, rebuild in ((["hose"], False), (["hose", "cracked hose"], False), ([], True)):
+        tables.add_texts("maintenance_logs", "technician_notes", notes)
+        found.append(retrieval.search_maintenance_notes(spark, tables.dir, target=target, rebuild=rebuild).count())
+    assert found == [1, 1, 2]
