@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftline.functions.text import Unit, digest, normalise
-from siftline.operators.checkpoints import measure, measured_copy
+from siftline.functions.text import Unit, digest, has_text, normalise, usable
+from siftline.models.embedders import get_embedder
+from siftline.operators.checkpoints import Measured, measure, measured_copy
 from siftline.operators.joins import lookup_join
 from siftline.operators.large_catalog import joined_matches
+from siftline.operators.neighbours import nearest_vectors
 from siftline.operators.ordering import number_rows
 from siftline.operators.small_catalog import broadcast_matcher, is_small
+from siftline.sources.tables import spread
 
 
 def match_catalog(
@@ -29,12 +32,21 @@ def match_catalog(
     top: int | None = 1,
     min_score: float = 0.0,
     keep_unmatched: bool = False,
+    embedder: str | None = None,
 ) -> DataFrame:
     """Add each record's ``top`` catalog rows (all if None) that score at least ``min_score``.
 
     The catalog's columns come with ``score`` and ``match_no``, the rank from 1; equal scores go to
     the smaller ``key``. Blank text matches nothing; ``keep_unmatched`` keeps such records with nulls.
+    With ``embedder``, its vectors are compared instead of tokens, and a large catalog is searched approximately.
     """
+    if embedder:
+        how = "left" if keep_unmatched else "inner"
+        entries = measure(catalog.where(has_text(catalog_text)))
+        matches = _embedded_matches(records.select(usable(text)), entries.select(key, catalog_text), embedder, top)
+        matches = measured_copy(matches.toDF("_text", "match_no", key, "score").where(F.col("score") >= min_score))
+        matched = lookup_join(records.withColumn("_text", digest(text)), matches, "_text", how)
+        return lookup_join(matched, entries, key, how).select(*records.columns, *catalog.columns, "score", "match_no")
     wanted = F.nullif(normalise(text), F.lit(""))
     return _rank(records, wanted, catalog, [F.col(key)], catalog_text, unit, top, min_score, keep_unmatched)
 
@@ -89,3 +101,12 @@ def _rank(
         how = "left" if keep_unmatched else "inner"
         matched = lookup_join(records.withColumn("_text", digest(wanted)), matches, "_text", how)
     return matched.select(*records.columns, *catalog.columns, "score", "match_no")
+
+
+def _embedded_matches(texts: DataFrame, entries: Measured, embedder: str, top: int | None) -> DataFrame:
+    """The nearest (key, text) entries of each distinct text, keyed by its digest. Every text is embedded once."""
+    vector = get_embedder(embedder)(F.col("text"))
+    queries = spread(texts.toDF("text").dropna().distinct(), "text").select(digest("text"), vector)
+    targets = entries.rows.toDF("key", "text").select("key", vector)
+    nearest = nearest_vectors(queries, targets, max(entries.count, 1) if top is None else top)
+    return nearest.withColumn("score", F.expr("least(1D, greatest(0D, score))"))

@@ -31,6 +31,7 @@ _ROWS_PER_STEP = 512
 
 def is_valid_vector(vector: str, dimensions: int) -> Column:
     """Whether the vector has ``dimensions`` finite elements that are not all zero."""
+    # Nulls sort first and NaN last, so the two ends tell about all elements.
     ordered = F.sort_array(vector)
     extent = F.abs(F.get(ordered, 0).cast("double")) + F.abs(F.get(ordered, dimensions - 1).cast("double"))
     return (F.array_size(vector) == dimensions) & (extent > 0) & (extent < math.inf)
@@ -45,8 +46,7 @@ def knn_self_join(points: DataFrame, space: Space, k: int, min_score: float = -m
     saved = measured_copy(points.toDF("id", "value"))
     blocks, passes = _block_plan(saved.count, space, k)
     ranked = number_rows(_sort_keys(saved.rows, space, passes), ["pass", "key", "tie", "id"])
-    block = F.expr(f"CAST(row_no - 1 AS DECIMAL(19)) * {blocks} div {max(saved.count, 1)}").alias("block")
-    placed = lookup_join(ranked.select("id", block), saved, "id")
+    placed = lookup_join(ranked.select("id", _block_of("row_no - 1", blocks, saved.count)), saved, "id")
     members = placed.selectExpr("block", "0L AS chunk", "id AS query_id", "id AS entry_id", "value")
     return _best_of_blocks(members, space, k, min_score, blocks * passes)
 
@@ -59,24 +59,32 @@ def knn_join(queries: DataFrame, catalog: DataFrame, space: Space, k: int, block
     """
     asked, entries = measured_copy(queries.toDF("id", "value")), measured_copy(catalog.toDF("id", "value"))
     blocks, passes = _block_plan(entries.count, space, k, block_size)
-    keys = [
-        _sort_keys(side.rows, space, passes).withColumnRenamed("id", name)
-        for side, name in ((asked, "query_id"), (entries, "entry_id"))
-    ]
-    merged = keys[0].unionByName(keys[1], allowMissingColumns=True).withColumn("is_entry", F.isnotnull("entry_id"))
-    ranked = number_rows(merged, ["pass", "key", "tie", "query_id", "entry_id"], counting="is_entry")
-    last_entry = f"greatest(running_count - 1, pass * {entries.count}L)"
-    block = f"CAST({last_entry} AS DECIMAL(19)) * {blocks} div {max(entries.count, 1)} AS block"
-    chunk = f"(row_no - running_count) div {MAX_BLOCK} AS chunk"
-    placed = materialise(ranked.selectExpr("query_id", "entry_id", block, chunk))
+    placed = materialise(_place_together(asked, entries, space, blocks, passes))
     placed_queries = placed.where("query_id IS NOT NULL")
-    chunks = placed_queries.select("block", "chunk").distinct()
-    placed_entries = lookup_join(chunks, measured_copy(placed.where("entry_id IS NOT NULL").drop("chunk")), "block")
+    block_entries = measured_copy(placed.where("entry_id IS NOT NULL").drop("chunk"))
+    chunk_entries = lookup_join(placed_queries.select("block", "chunk").distinct(), block_entries, "block")
     members = _with_values(placed_queries, asked, "query_id")
-    members = members.unionByName(_with_values(placed_entries, entries, "entry_id"))
+    members = members.unionByName(_with_values(chunk_entries, entries, "entry_id"))
     return _best_of_blocks(members, space, k, -math.inf, passes * (blocks + asked.count // MAX_BLOCK))
 
 
+def _place_together(asked: Measured, entries: Measured, space: Space, blocks: int, passes: int) -> DataFrame:
+    """Sort queries among the entries, pass by pass. A query joins the block of the last entry before it."""
+    query_keys = _sort_keys(asked.rows, space, passes).withColumnRenamed("id", "query_id")
+    entry_keys = _sort_keys(entries.rows, space, passes).withColumnRenamed("id", "entry_id")
+    merged = query_keys.unionByName(entry_keys, allowMissingColumns=True)
+    merged = merged.withColumn("is_entry", F.isnotnull("entry_id"))
+    ranked = number_rows(merged, ["pass", "key", "tie", "query_id", "entry_id"], counting="is_entry")
+    last_entry = f"greatest(running_count - 1, pass * {entries.count}L)"
+    chunk = F.expr(f"(row_no - running_count) div {MAX_BLOCK} AS chunk")
+    return ranked.select("query_id", "entry_id", _block_of(last_entry, blocks, entries.count), chunk)
+
+
+def _block_of(position: str, blocks: int, entries: int) -> Column:
+    """Cut every pass, which takes up ``entries`` positions, into ``blocks`` parts of equal size."""
+    return F.expr(f"CAST({position} AS DECIMAL(19)) * {blocks} div {max(entries, 1)} AS block")
+
+
 def _with_values(placed: DataFrame, points: Measured, key: str) -> DataFrame:
     return lookup_join(placed, points.select(F.col("id").alias(key), "value"), key)
 
@@ -110,6 +118,7 @@ def _best_of_blocks(members: DataFrame, space: Space, k: int, min_score: float,
         found = []
         for some in np.array_split(queries, 1 + len(queries) // _ROWS_PER_STEP):
             merit = scorer.merit(some)
+            # In a self-join a point is query and entry in one row, and must not find itself.
             is_entry = some < entries
             merit[is_entry, some[is_entry]] = -np.inf
             rows, others = top_columns(merit, k)

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from siftline.functions.fields import Field
 from siftline.functions.text import column, digest, string_array
 from siftline.models.endpoints import Answer, get_endpoint
-from siftline.operators.checkpoints import measured_copy
+from siftline.operators.checkpoints import Measured, measured_copy
 from siftline.operators.joins import lookup_join
 from siftline.session import task_slots
 from siftline.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 # A lost task asks its prompts again, so tasks are kept short however few bytes they hold.
 PROMPTS_PER_TASK = 10_000
 
@@ -52,17 +55,29 @@ def ask_once(rows: DataFrame, prompt: Column, model: str, response_format: str |
 
     A stream has no whole table, so there a prompt is sent once per Arrow batch.
     """
+    get_endpoint(model)
     if rows.isStreaming:
         return rows.withColumn("answer", ask(prompt, model, response_format))
     distinct = measured_copy(rows.select(prompt.alias("prompt")).dropna().distinct())
     tasks = max(task_slots(rows.sparkSession), distinct.count // PROMPTS_PER_TASK)
     prompts = distinct.rows.repartition(tasks, "prompt")
     answers = prompts.select(digest("prompt").alias("_asked"), ask("prompt", model, response_format).alias("answer"))
-    answered = lookup_join(rows.withColumn("_asked", digest(prompt)), measured_copy(answers), "_asked", "left")
+    answered = lookup_join(rows.withColumn("_asked", digest(prompt)), _make_calls(answers, model), "_asked", "left")
     skipped = F.expr("struct('skipped' AS status, string(NULL) AS reply, string(NULL) AS error)")
     return answered.select(*rows.columns, F.coalesce("answer", skipped).alias("answer"))
 
 
+def _make_calls(answers: DataFrame, model: str) -> Measured:
+    """Store the answers, and warn of failed calls, which would otherwise show only as nulls."""
+    calls = Observation()
+    metrics = F.count("answer.error").alias("failed"), F.min("answer.error").alias("example")
+    stored = measured_copy(answers.observe(calls, *metrics))
+    seen = calls.get
+    if seen["failed"]:
+        log.warning("%s failed on %d of %d prompts, such as: %s", model, seen["failed"], stored.count, seen["example"])
+    return stored
+
+
 def check_replies(rows: DataFrame, reply: Column | str, fields: Sequence[Field]) -> DataFrame:
     """Add ``reply_fields``, a typed struct, and ``reply_status``, the first fault or "ok".
 

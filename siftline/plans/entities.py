@@ -65,7 +65,7 @@ def prospect_entities(
     """Size, funding, revenue, growth, tools and pain point of each prospect, with its lead quality."""
     fields = [*entity_fields(names, dnb.PROSPECT_ENTITIES), dnb.LEAD_WARMTH]
     prospects = current_prospects(spark, data_dir, "description")
-    return enrich(prospects, "description", fields, model=model).drop("description")
+    return enrich(prospects, "description", fields, model=model).drop("description", "model_status")
 
 
 def call_entities(

@@ -44,7 +44,7 @@ def label_transaction_risk(
     transactions = distinct_transactions(spark, data_dir, "amount")
     sentence = F.concat(F.lit("Transaction of $"), two_decimals("amount"), F.lit(" at "), "merchant_name_raw")
     described = transactions.select("transaction_id", sentence.alias("record_text"))
-    return enrich(described, "record_text", [fins.risk_field(labels)], model=model)
+    return enrich(described, "record_text", [fins.risk_field(labels)], model=model).drop("model_status")
 
 
 def label_lead_quality(
@@ -53,7 +53,8 @@ def label_lead_quality(
     """Every prospect as a hot, warm, cold or unqualified lead, from its latest description."""
     prospects = current_prospects(spark, data_dir, "company_name", "funding_stage", "description")
     lexicons = {"lead_quality": dnb.LEAD_SIGNALS}
-    return classify(prospects, "description", {"lead_quality": labels}, lexicons, model=model).drop("description")
+    labelled = classify(prospects, "description", {"lead_quality": labels}, lexicons, model=model)
+    return labelled.select("prospect_id", "company_name", "funding_stage", "lead_quality")
 
 
 def label_calls(

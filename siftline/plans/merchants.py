@@ -10,11 +10,8 @@ from pyspark.sql import functions as F
 
 from siftline.functions.text import MATCH_BANDS, has_text, match_band
 from siftline.functions.values import calendar_month, finite, percent
-from siftline.models.embedders import get_embedder
-from siftline.operators.checkpoints import measure
-from siftline.operators.joins import lookup_join, once_per_value
+from siftline.operators.joins import once_per_value
 from siftline.operators.matching import match_catalog
-from siftline.operators.neighbours import nearest_vectors
 from siftline.operators.ordering import top_rows
 from siftline.operators.verdicts import validate_matches
 from siftline.plans.inputs import distinct_transactions
@@ -112,18 +109,14 @@ def match_by_meaning(spark: SparkSession, data_dir: str, embedder: str = "abbrev
     The default embedder recognises dropped vowels, joined words and accents; register a trained
     model to catch paraphrases too.
     """
-    embed, registry = get_embedder(embedder), _registry(spark, data_dir).where(has_text("canonical_name"))
-    merchants = measure(registry.selectExpr("merchant_id", "canonical_name AS matched_merchant", "category"))
-
-    def nearest(names: DataFrame) -> DataFrame:
-        found = nearest_vectors(
-            names.where(has_text(RAW_NAME)).select(RAW_NAME, embed(F.col(RAW_NAME))),
-            registry.select("merchant_id", embed(F.col("canonical_name"))),
-        )
-        found = found.selectExpr(f"id AS {RAW_NAME}", "neighbour_id AS merchant_id", "round(score, 3) AS similarity")
-        return lookup_join(found, merchants, "merchant_id").select(RAW_NAME, *merchants.rows.columns, "similarity")
-
-    return once_per_value(distinct_transactions(spark, data_dir), RAW_NAME, nearest)
+    transactions, registry = distinct_transactions(spark, data_dir), _registry(spark, data_dir)
+    return _match_names(transactions, registry, embedder=embedder, keep_unmatched=True).select(
+        *transactions.columns,
+        "merchant_id",
+        F.col("canonical_name").alias("matched_merchant"),
+        "category",
+        F.round("score", 3).alias("similarity"),
+    )
 
 
 def customer_spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

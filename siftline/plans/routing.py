@@ -1,4 +1,7 @@
-"""Routing records to the closest playbook, profile, policy or failure definition, checked by a judge."""
+"""Routing records to the closest playbook, profile, policy or failure definition, checked by a judge.
+
+Closest means by shared words, or by meaning if a job is given an ``embedder``. ``model`` names the judge.
+"""
 
 from __future__ import annotations
 
@@ -27,13 +30,15 @@ def call_playbook_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def route_calls_to_playbooks(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def route_calls_to_playbooks(
+    spark: SparkSession, data_dir: str, model: str | None = None, embedder: str | None = None
+) -> DataFrame:
     """The closest playbook for each call, and whether a judge finds it relevant."""
     calls = scan(spark, data_dir, "customer_calls").selectExpr("call_id", "issue_type AS actual_issue", "transcript")
     playbooks = read_table(spark, data_dir, "resolution_playbooks")
     playbooks = playbooks.selectExpr("playbook_id", "title AS playbook_title", "steps")
     playbooks = enrich(playbooks, "steps", [telco.PLAYBOOK_TOPIC])
-    matched = match_catalog(calls, "transcript", playbooks, "playbook_id", "steps", unit="words")
+    matched = match_catalog(calls, "transcript", playbooks, "playbook_id", "steps", unit="words", embedder=embedder)
     question = "Do the playbook's steps deal with the caller's problem? If not, suggest what would."
     judged = validate_matches(matched, "transcript", "steps", telco.PLAYBOOK_VERDICT, question=question, model=model)
     return judged.select(
@@ -46,12 +51,16 @@ def route_calls_to_playbooks(spark: SparkSession, data_dir: str, model: str | No
     ).distinct()
 
 
-def match_prospects_to_profiles(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def match_prospects_to_profiles(
+    spark: SparkSession, data_dir: str, model: str | None = None, embedder: str | None = None
+) -> DataFrame:
     """The closest ideal customer profile for each prospect, with a judge's verdict and an email angle."""
     prospects = current_prospects(spark, data_dir, "company_name", "funding_stage", "description")
     profiles = read_table(spark, data_dir, "icp_profiles")
     profiles = profiles.selectExpr("icp_id", "name AS icp_name", "description AS icp_description")
-    matched = match_catalog(prospects, "description", profiles, "icp_id", "icp_description", unit="words")
+    matched = match_catalog(
+        prospects, "description", profiles, "icp_id", "icp_description", unit="words", embedder=embedder
+    )
     question = "Does the company fit the customer profile? Say why, and suggest an angle for a first email."
     judged = validate_matches(
         matched, "description", "icp_description", dnb.PROFILE_VERDICT, question=question, model=model
@@ -68,12 +77,18 @@ def match_prospects_to_profiles(spark: SparkSession, data_dir: str, model: str |
 
 
 def match_reports_to_policies(
-    spark: SparkSession, data_dir: str, policies: Definitions = gaming.POLICIES, model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policies: Definitions = gaming.POLICIES,
+    model: str | None = None,
+    embedder: str | None = None,
 ) -> DataFrame:
     """The closest of the (policy_id, text) pairs for each conduct report, and whether it was violated."""
     reports = scan(spark, data_dir, "player_reports").select("report_id", "incident_type", "description")
     catalog = inline_table(spark, policies, "policy_id STRING, policy_text STRING")
-    matched = match_catalog(reports, "description", catalog, "policy_id", "policy_text", unit="words")
+    matched = match_catalog(
+        reports, "description", catalog, "policy_id", "policy_text", unit="words", embedder=embedder
+    )
     question = "Does the reported conduct break the policy? Recommend what to do."
     judged = validate_matches(
         matched, "description", "policy_text", gaming.POLICY_VERDICT, question=question, model=model
@@ -88,13 +103,19 @@ def match_reports_to_policies(
 
 
 def match_notes_to_failure_modes(
-    spark: SparkSession, data_dir: str, definitions: Definitions = mfg.FAILURE_DEFINITIONS, model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    definitions: Definitions = mfg.FAILURE_DEFINITIONS,
+    model: str | None = None,
+    embedder: str | None = None,
 ) -> DataFrame:
     """The closest of the (mode, text) definitions for each technician note, and whether it is right."""
     logs = scan(spark, data_dir, "maintenance_logs")
     logs = logs.selectExpr("log_id", "failure_mode AS reported_mode", "technician_notes")
     catalog = inline_table(spark, definitions, "matched_mode STRING, definition STRING")
-    matched = match_catalog(logs, "technician_notes", catalog, "matched_mode", "definition", unit="words")
+    matched = match_catalog(
+        logs, "technician_notes", catalog, "matched_mode", "definition", unit="words", embedder=embedder
+    )
     verdict = mfg.failure_verdict(definitions)
     question = "Does the note describe the defined failure? Name the failure mode that it does describe."
     judged = validate_matches(matched, "technician_notes", "definition", verdict, question=question, model=model)

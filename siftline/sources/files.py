@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.sources import folders
-from siftline.sources.tables import file_stream_reader
+from siftline.sources.tables import file_stream_reader, tasks_per_batch
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -27,7 +27,9 @@ def read_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
 def watch_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Like :func:`read_folder`, as a stream of the files that arrive."""
     reader = file_stream_reader(spark).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_listing(reader.options(recursiveFileLookup="true", pathGlobFilter=glob).load(folder), folder)
+    arrivals = _as_listing(reader.options(recursiveFileLookup="true", pathGlobFilter=glob).load(folder), folder)
+    # Spark plans a task per few dozen files however small they are, and each task would write a tiny file of its own.
+    return arrivals.coalesce(tasks_per_batch(spark))
 
 
 def only_pdfs(files: DataFrame, verticals: Iterable[str] | None = None) -> DataFrame:

@@ -6,8 +6,9 @@ import tempfile
 import uuid
 from functools import cache
 from pathlib import Path
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,9 +36,14 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def file_size(spark: SparkSession, location: str) -> int:
-    system, path = _resolve(spark, location)
-    return system.getFileStatus(path).getLen()
+def input_sizes(rows: DataFrame, at_most: int) -> list[int]:
+    """The sizes of the files behind a table, or none if there are more than ``at_most``."""
+    # DataFrame.inputFiles would fetch the names one call at a time, which takes minutes for a large table.
+    files = rows._jdf.inputFiles()
+    if len(files) > at_most:
+        return []
+    resolved = (_resolve(rows.sparkSession, unquote(file)) for file in files)
+    return [system.getFileStatus(path).getLen() for system, path in resolved]
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +50,7 @@ SCHEMAS = {
 }
 
 _ROW_POSITION = "_metadata.row_index"
+_FEW_FILES = 16
 _SPLIT_BYTES = 128 << 20
 _LEAST_TASK_BYTES = 64 << 10
 
@@ -88,10 +88,14 @@ def spread(rows: DataFrame, unique: str) -> DataFrame:
     return rows.repartition(tasks, F.xxhash64(unique)) if tasks else rows
 
 
+def tasks_per_batch(spark: SparkSession) -> int:
+    """A full micro-batch is eight waves of tasks, so that a restart in a large backlog repeats little."""
+    return 8 * task_slots(spark)
+
+
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes files however old, in batches of about eight waves of tasks."""
-    batch_bytes = 8 * task_slots(spark) * _SPLIT_BYTES
-    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=str(batch_bytes))
+    """A reader that takes files however old, in batches of bounded size."""
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=str(tasks_per_batch(spark) * _SPLIT_BYTES))
 
 
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -103,10 +107,7 @@ def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 def _tasks_wanted(rows: DataFrame) -> int:
     """How many tasks a small table should be cut into; 0 if the scan is parallel enough by itself."""
-    spark = rows.sparkSession
-    files, slots = rows.inputFiles(), task_slots(spark)
-    if len(files) >= slots:
-        return 0
-    size = sum(folders.file_size(spark, unquote(file)) for file in files)
-    tasks = min(slots, math.ceil(size / _LEAST_TASK_BYTES))
-    return tasks if tasks > len(files) and size < slots * _SPLIT_BYTES else 0
+    slots = task_slots(rows.sparkSession)
+    sizes = folders.input_sizes(rows, at_most=min(slots - 1, _FEW_FILES))
+    tasks = min(slots, math.ceil(sum(sizes) / _LEAST_TASK_BYTES))
+    return tasks if tasks > len(sizes) and sum(sizes) < slots * _SPLIT_BYTES else 0

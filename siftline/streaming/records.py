@@ -97,4 +97,4 @@ def stream_prospect_upserts(
         upsert_latest(store, table, batch, ["prospect_id"], ["created_at"])
 
     finish(start_batches(enriched, merge, store, table))
-    return store.read_or_empty(table, enriched.schema).drop(BUCKET)
+    return store.read_or_empty(table, enriched.schema).drop(BUCKET, "model_status")

@@ -14,7 +14,7 @@ from siftline.models.embedders import ModelEmbedder, register_embedder
 from siftline.models.endpoints import Endpoint, register_endpoint
 from siftline.operators.enrich import classify
 from siftline.operators.prompts import ask, store_replies
-from siftline.plans import extraction, merchants, prompting
+from siftline.plans import extraction, merchants, prompting, routing
 from siftline.sources.store import Store
 from tests.support import by_key, values
 
@@ -160,3 +160,20 @@ def test_free_text_answers_stay_with_their_calls(spark, tables):
     answers = by_key(prompting.free_text_answers(spark, tables.add_texts("customer_calls", "transcript", [call, None])))
     assert answers["000"]["answer"] == "Customer: The router keeps restarting. Agent: That is fixed today."
     assert answers["001"]["status"] == "skipped"
+
+
+def test_failed_calls_are_reported_in_the_log(spark, tables, caplog):
+    prompting.batch_prompts(spark, tables.add_texts("customer_calls", "transcript", ["short", "long " * 2000]))
+    assert "failed on 1 of 2 prompts" in caplog.text and "context window" in caplog.text
+
+
+@pytest.mark.parametrize("large_catalog", [False, True], ids=["small catalog", "large catalog"])
+def test_records_can_be_routed_by_meaning(spark, tables, request, large_catalog):
+    if large_catalog:
+        request.getfixturevalue("no_broadcast")
+    meanings = {"unfair play": [1, 0], "used an aimbot": [4, 3], "rude words": [0, 1], "swore at me": [0, 2]}
+    register_embedder("conduct", ModelEmbedder(lambda: lambda texts: [meanings[text] for text in texts]))
+    tables.add_texts("player_reports", "description", ["used an aimbot", "swore at me", "swore at me", "?", None])
+    policies = [("cheating", "unfair play"), ("abuse", "rude words"), ("blank", "")]
+    routed = routing.match_reports_to_policies(spark, tables.dir, policies, embedder="conduct")
+    assert values(routed, "policy_id", "match_confidence") == [("cheating", 0.8), ("abuse", 1.0), ("abuse", 1.0)]
