@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(work / "shared"),
     }
     with chdir(work):
-        session = build_session("local[*]", settings)
+        session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

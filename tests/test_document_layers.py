@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark import TaskContext
 
 from siftline.plans import labelling, linking, routing
+from siftline.sources import decoders
 from siftline.sources.files import watch_folder
+from siftline.sources.pdf import read_pdf
 from siftline.sources.tables import stream_table
 from siftline.streaming import gold
 from siftline.streaming.layers import BRONZE, ENRICHED, GOLD, PARSED, DocumentLayers
@@ -188,3 +192,15 @@ def test_a_watched_folder_flows_to_gold_while_the_layers_run(spark, tmp_path, ta
         for query in queries:
             query.stop()
     assert values(layers.gold("mfg"), "filename", "downtime_hours") == [("report 1.pdf", 1.0), ("report 2.pdf", 2.0)]
+
+
+def test_a_lost_task_neither_loses_nor_repeats_a_file(spark, tables, target, monkeypatch):
+    def die_on_the_first_attempt(data: bytes) -> list[str]:
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return read_pdf(data)
+
+    monkeypatch.setattr(decoders, "_DECODERS", {"pdf": die_on_the_first_attempt})
+    tables.add("document_files", [inspection(f"mfg/1/{hours}.pdf", str(hours), day=1) for hours in range(3)])
+    assert values(gold.inspection_reports_to_gold(spark, tables.dir, target), "downtime_hours") == [0.0, 1.0, 2.0]
+    assert layers_of(spark, tables, target).parsed.read().count() == 3
