@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftline.functions.text import set_similarity
 from siftline.operators.checkpoints import Measured, materialise, measured_copy
 from siftline.operators.joins import lookup_join, salted_join
+from siftline.operators.ordering import latest_per_key
 from siftline.operators.rarity import FIRST_SHARED_RANK, SLACK, rarest_first, token_counts, unshared_limit
 from siftline.session import rows_per_task
 
@@ -28,6 +29,7 @@ BUCKET_SIZE = 256
 
 # A bucket is keyed by at most this many tokens. What is still crowded then is spread over tasks.
 _MAX_DEPTH = 4
+_NOMINEES = 16
 _BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 _SKETCH = ("size", *_BITMAP)
 _END_OF_SET = 2**63 - 1
@@ -130,19 +132,30 @@ def _pairs_in_small_buckets(members: DataFrame, threshold: float) -> DataFrame:
 def _leaders(members: DataFrame, threshold: float, bucket_size: int, depth: int) -> Measured:
     """(bucket, leader) for the buckets that splitting would not shrink, and at the last depth for all.
 
-    A member drawn by hash most likely belongs to the bucket's largest group of near copies, and
-    counts as typical. The leader is the smallest id very close to it.
+    Of a bucket's nominees, the leader is the one that the most later members are similar to.
     """
-    typical = [F.min_by(name, F.xxhash64("id", F.lit(depth))).alias(f"other_{name}") for name in _SKETCH]
-    compared = lookup_join(members, measured_copy(members.groupBy("bucket").agg(*typical)), "bucket")
-    very_close, similar, related = (_could_match(threshold**power) for power in (1 / 3, 1, 2))
-    near_copies = F.count_if(~similar) <= bucket_size
-    edited_copies = (F.count_if(~related) <= bucket_size) & (F.count_if(similar) >= F.count("*") / 10)
-    buckets = compared.groupBy("bucket").agg(
-        F.coalesce(F.min(F.when(very_close, F.col("id"))), F.min("id")).alias("leader"),
-        (near_copies | edited_copies | F.lit(depth == _MAX_DEPTH)).alias("led"),
+    nominees = measured_copy(_as_others(_nominees(members, threshold, depth)))
+    support = lookup_join(members, nominees, "bucket").groupBy("bucket", F.col("other").alias("leader"))
+    support = support.agg(
+        F.count("*").alias("members"),
+        F.count_if(_could_match(threshold) & F.expr("other <= id")).alias("followers"),
+        F.count_if(~_could_match(threshold**2)).alias("strangers"),
     )
-    return measured_copy(buckets.where("led").drop("led"))
+    best = latest_per_key(support, ["bucket"], ["followers", "leader"])
+    near_copies = f"members - followers <= {bucket_size}"
+    edited_copies = f"strangers <= {bucket_size} AND followers >= members / 10"
+    led = best if depth == _MAX_DEPTH else best.where(f"({near_copies}) OR ({edited_copies})")
+    return measured_copy(led.select("bucket", "leader"))
+
+
+def _nominees(members: DataFrame, threshold: float, depth: int) -> DataFrame:
+    """The first few members of each bucket's largest group of related sets, to which a random one likely belongs."""
+    draw = F.xxhash64("id", F.lit(depth))
+    drawn = [F.min(draw).alias("lowest_draw"), *(F.min_by(name, draw).alias(f"other_{name}") for name in _SKETCH)]
+    compared = lookup_join(members, measured_copy(members.groupBy("bucket").agg(*drawn)), "bucket")
+    related = compared.where(_could_match(threshold**2) | (draw == F.col("lowest_draw")))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
+    return related.withColumn("place", place).where(F.col("place") <= _NOMINEES)
 
 
 def _follow_leaders(members: DataFrame, sets: Measured, threshold: float) -> tuple[DataFrame, DataFrame]:

@@ -32,6 +32,8 @@ LEAD_LABELS = ("hot_lead", "warm_lead", "cold_lead", "not_qualified")
 
 # Lower bounds of the headcount bands, largest first.
 _HEADCOUNT_BANDS = {5001: "5001+", 1001: "1001-5000", 201: "201-1000", 51: "51-200", 11: "11-50", 0: "0-10"}
+# A count never starts at a thousands group, or a long run of groups would be read again from each of them.
+_COUNT = r"\b(?<![0-9],(?=[0-9]{3}\b))[0-9]++(?:,[0-9]{3})*+"
 _SUM = rf"\${NUMBER}(?:[KMB]\b)?"
 
 LEAD_SIGNALS = Lexicon(
@@ -77,7 +79,7 @@ _ANGLE = Lexicon(
 ).choose()
 
 PROSPECT_ENTITIES = {
-    "company_size": capture(r"\b([0-9]+(?:,[0-9]{3})*)\s+(?:employees|staff)\b"),
+    "company_size": capture(rf"({_COUNT})\s+(?:employees|staff)\b"),
     "funding_amount": capture(rf"\braised\s+({_SUM})"),
     "annual_revenue": after_first("revenue", _SUM),
     "growth_rate": capture(f"({PERCENT})"),
@@ -178,7 +180,7 @@ COMPANY_PROFILE = DocumentKind(
     backlog_fields=(
         _COMPANY_NAME,
         _SECTOR,
-        Field("employee_count", capture(r"\b([0-9]+(?:,[0-9]{3})*)\s+employees\b").then(whole_number), "bigint"),
+        Field("employee_count", capture(rf"({_COUNT})\s+employees\b").then(whole_number), "bigint"),
         FUNDING_STAGE,
         _FIT_SCORE,
         LEAD_WARMTH,

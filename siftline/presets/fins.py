@@ -164,7 +164,7 @@ def risk_field(labels: Sequence[str] = RISK_LABELS) -> Field:
 
 def _merchant_name(raw: Column) -> Column:
     """The longest start of the raw text that is free of terminal noise."""
-    name = rf"(?isU)\A\s*{_LEADING_NOISE}{{0,3}}[^\p{{L}}\p{{N}}]*(\P{{L}}*\p{{L}}.*?)(?:{_TRAILING_NOISE}|\z)"
+    name = rf"(?isU)\A\s*+{_LEADING_NOISE}{{0,3}}[^\p{{L}}\p{{N}}]*+(\P{{L}}*+\p{{L}}.*?)(?:{_TRAILING_NOISE}|\z)"
     return strip(first_match(raw, name))
 
 

@@ -28,7 +28,7 @@ _LITERAL = rb"\((?:%b|\((?:%b|\((?:%b)*+\))*+\))*+\)" % (_PLAIN, _PLAIN, _PLAIN)
 _STRING = re.compile(_LITERAL + rb"|<[0-9A-Fa-f\s]*>", re.S)
 # The frequent operators Tf and ET change nothing here, so they are skipped along with the operands.
 _OPERAND = rb"[^A-Za-z'\"(</%]++|Tf|ET|/[^\s/\[\]()<>]*+|<<|%[^\r\n]*+|" + _STRING.pattern
-_INSTRUCTION = re.compile(rb"((?:%b)*+)(BI\s.*?\sEI\b|[A-Za-z]+\*?|.|\Z)" % _OPERAND, re.S)
+_INSTRUCTION = re.compile(rb"((?:%b)*+)(BI\s.*?(?:\sEI\b|\Z)|[A-Za-z]+\*?|.|\Z)" % _OPERAND, re.S)
 _OBJECT = re.compile(rb"\b(\d+)\s+\d+\s+obj\b(.*?)(?:(stream\r?\n)|endobj)", re.S)
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(\r\n|.))", re.S)
 
@@ -80,7 +80,7 @@ def _linked(head: bytes, key: bytes) -> list[int]:
 
 
 def _object_numbers(links: bytes) -> list[int]:
-    return [int(number) for number in re.findall(rb"(\d+)\s+\d+\s+R", links)]
+    return [int(number) for number in re.findall(rb"\b(\d+)\s+\d+\s+R", links)]
 
 
 def _page_contents(objects: Objects, roots: list[int]) -> Iterator[bytes]:

@@ -67,6 +67,14 @@ def test_a_crowd_of_near_copies_gives_linearly_many_links(spark):
     assert_same_rows(links.select("id", "other"), [(number, 1) for number in range(2, 3001)])
 
 
+def test_a_crowd_of_edited_copies_gives_linearly_many_links(spark):
+    chance, original = random.Random(3), [f"w{number}" for number in range(50)]
+    edits = {number: [f"e{number}x{place}" for place in range(chance.randint(1, 4))] for number in range(2000)}
+    crowd = [(number, chance.sample(original, 50 - len(own)) + own) for number, own in edits.items()]
+    links = similar_links(measured_copy(spark.createDataFrame(crowd, "id INT, tokens ARRAY<STRING>")), 0.9)
+    assert len(crowd) - 1 <= links.count() < 10 * len(crowd)
+
+
 def test_components_of_a_long_chain_a_star_and_loops(spark):
     chain = [(node, node + 1) for node in range(1000, 1400)]
     star = [(node, 900) for node in range(500, 800)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 
@@ -135,3 +136,16 @@ def test_every_prospect_gets_three_different_personal_emails(spark, any_dir):
         bodies, angle = [emails[key, touch].body for touch in (1, 2, 3)], prospect(row["description"])["pain_point"]
         assert len(set(bodies)) == 3 and all(row["company_name"] in body for body in bodies)
         assert emails[key, 1].angle == angle and (angle or "") in bodies[0]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [*(case[:3] for case in CASES[:5]), (entities.transaction_entities, "merchant_transactions", "merchant_name_raw")],
+)
+def test_long_monotonous_texts_do_not_stall_a_task(spark, tables, job, table, column):
+    units = [" ", "1", ",000", "1.", "a", "a ", "\n", "|", ".", "$1", "near ", "APR "]
+    tables.add_texts("merchant_canonical", "canonical_name", ["Acme"])
+    tables.add_texts(table, column, [unit * 200_000 + "7" for unit in units], created_at="2025-01-01")
+    started = time.monotonic()
+    assert len(job(spark, tables.dir).collect()) == len(units)
+    assert time.monotonic() - started < 120
