@@ -101,6 +101,7 @@ def register_embedder(name: str, embedder: Embedder) -> None:
 
 
 def get_embedder(name: str) -> Embedder:
+    """The embedder of that name. An unknown name is an error."""
     if name not in _EMBEDDERS:
         raise ValueError(f"unknown embedder {name!r}; registered: {', '.join(sorted(_EMBEDDERS))}")
     return _EMBEDDERS[name]

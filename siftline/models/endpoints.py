@@ -17,6 +17,8 @@ Request = tuple["str | None", "str | None"]
 
 
 class Answer(NamedTuple):
+    """What came of one prompt: "ok" with a reply, "failed" with an error, or "skipped"."""
+
     status: str
     reply: str | None = None
     error: str | None = None
@@ -77,10 +79,12 @@ def register_endpoint(name: str, endpoint: Endpoint) -> None:
 
 
 def known_endpoints() -> dict[str, Endpoint]:
+    """A copy of the endpoints that are registered by now."""
     return dict(_ENDPOINTS)
 
 
 def get_endpoint(name: str) -> Endpoint:
+    """The endpoint of that name. An unknown name is an error."""
     if name not in _ENDPOINTS:
         raise ValueError(f"unknown endpoint {name!r}; registered: {', '.join(sorted(_ENDPOINTS))}")
     return _ENDPOINTS[name]

@@ -32,6 +32,7 @@ class Rehearsal:
 
 
 def first_line(prompt: str, response_format: str | None) -> str:
+    """Answer with the prompt's first line."""
     return prompt.partition("\n")[0]
 
 

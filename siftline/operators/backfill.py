@@ -24,17 +24,16 @@ def with_missing_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFra
 def backfill(store: Store, table: str, column: str, text: str, fill: Enrichment) -> bool:
     """Run ``fill`` on the rows that have ``text`` but no ``column`` yet; say whether there were any.
 
-    The string column is added if it is missing. Other rows pass through untouched and unshuffled,
-    and a table with nothing to fill is not rewritten.
+    The string column is added if it is missing. Only the parts of the table that hold such rows are
+    rewritten, without a shuffle, so after an append the cost follows the new rows.
     """
-    stored = store.read(table)
-    rows = with_missing_columns(stored, {column: "string"})
+    store.add_column(table, column, "string")
     is_due = F.isnull(column) & has_text(text)
-    any_due = not rows.where(is_due).isEmpty()
-    if any_due or column not in stored.columns:
-        updated = rows.where(~is_due).unionByName(fill(rows.where(is_due)), allowMissingColumns=True)
-        store.replace(table, updated, properties=store.properties(table))
-    return any_due
+    parts = store.parts_where(table, is_due)
+    if parts:
+        rows = store.read(table, parts)
+        store.rewrite(table, parts, rows.where(~is_due).unionByName(fill(rows.where(is_due)), allowMissingColumns=True))
+    return bool(parts)
 
 
 def enrich_within_budget(

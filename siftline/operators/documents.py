@@ -21,6 +21,8 @@ _PARSED = pa.struct([("text", pa.string()), ("page_count", pa.int32()), ("error"
 
 
 class Parsed(NamedTuple):
+    """A file's text and page count, or else the reason why it has none."""
+
     text: str | None = None
     page_count: int | None = None
     error: str | None = None
@@ -39,6 +41,7 @@ def file_format_sql(content: str = "content") -> str:
 
 
 def file_format(content: str = "content") -> Column:
+    """The column form of :func:`file_format_sql`."""
     return F.expr(file_format_sql(content))
 
 

@@ -41,10 +41,10 @@ def match_catalog(
     With ``embedder``, its vectors are compared instead of tokens, and a large catalog is searched approximately.
     """
     if embedder:
-        how = "left" if keep_unmatched else "inner"
         entries = measure(catalog.where(has_text(catalog_text)))
-        matches = _embedded_matches(records.select(usable(text)), entries.select(key, catalog_text), embedder, top)
-        matches = measured_copy(matches.toDF("_text", "match_no", key, "score").where(F.col("score") >= min_score))
+        nearest = _embedded_matches(records.select(usable(text)), entries.select(key, catalog_text), embedder, top)
+        matches = measured_copy(nearest.toDF("_text", "match_no", key, "score").where(F.col("score") >= min_score))
+        how = "left" if keep_unmatched else "inner"
         matched = lookup_join(records.withColumn("_text", digest(text)), matches, "_text", how)
         return lookup_join(matched, entries, key, how).select(*records.columns, *catalog.columns, "score", "match_no")
     wanted = F.nullif(normalise(text), F.lit(""))

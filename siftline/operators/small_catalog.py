@@ -23,6 +23,7 @@ _CELLS_PER_STEP = 1 << 18
 
 
 def is_small(catalog: Measured) -> bool:
+    """Whether the catalog may be collected and sent to every executor."""
     return catalog.fits_broadcast and catalog.count <= MAX_ENTRIES
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ class Store:
         """The settings stored with the table's current version."""
         return self._current(table)["properties"]
 
-    def read(self, table: str, parts: Iterable[int] | None = None) -> DataFrame:
+    def read(self, table: str, parts: Iterable[int | str] | None = None) -> DataFrame:
         """The table's current rows. With ``parts``, no file of another part is listed or opened."""
         current = self._current(table)
         wanted = current["parts"] if parts is None else {str(part) for part in parts}
@@ -63,6 +63,15 @@ class Store:
         schema = StructType.fromJson(current["schema"])
         return self.spark.read.schema(schema).parquet(*paths) if paths else _no_rows(self.spark, schema)
 
+    def parts_where(self, table: str, condition: Column) -> list[str]:
+        """The parts that hold at least one row that meets the condition."""
+        parts = self._current(table)["parts"]
+        if not parts:
+            return []
+        folder = F.regexp_extract("_metadata.file_path", rf"/(data-\w+(?:/{_PART}=[^/]+)?)/[^/]+$", 1)
+        found = {row[0] for row in self.read(table).where(condition).select(folder).distinct().collect()}
+        return [part for part, own in parts.items() if own in found]
+
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
         """The table, or no rows of ``schema`` if nothing has been written to it yet."""
         return self.read(table) if self.exists(table) else _no_rows(self.spark, schema)
@@ -82,6 +91,19 @@ class Store:
         """Add rows as a numbered part. Repeating a number replaces that part, so a retry adds nothing."""
         self._extend(table, rows, {str(part): self._write(table, rows, None)["all"]}, properties)
 
+    def rewrite(self, table: str, parts: Collection[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of some parts. A column that only they have is null in the other parts."""
+        current, folder = self._current(table), self._write(table, rows, None)["all"]
+        kept = {part: own for part, own in current["parts"].items() if part not in parts}
+        self._publish(table, rows.schema, {**kept, folder: folder}, current["properties"])
+
+    def add_column(self, table: str, name: str, kind: str) -> None:
+        """Add a column of nulls unless it is there already. No data file is touched."""
+        current = self._current(table)
+        schema = StructType.fromJson(current["schema"])
+        if name not in schema.names:
+            self._publish(table, schema.add(name, kind), current["parts"], current["properties"])
+
     def describe(self, name: str, properties: dict) -> None:
         """Store settings that have no rows, such as the weights of a small model."""
         self._publish(name, StructType(), {}, properties)

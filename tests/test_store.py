@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from siftline.operators.backfill import backfill
 from siftline.operators.upsert import upsert_latest
 from siftline.plans.namespaces import load_vertical_tables
 from siftline.sources.folders import shared_folder
@@ -74,3 +75,19 @@ def test_loading_a_vertical_replaces_its_tables_and_spares_the_others(spark, tab
     assert spark.table("trial_mfg.components").count() == 2
     with pytest.raises(ValueError, match="unknown vertical"):
         load_vertical_tables(spark, tables.dir, "trial", "retail")
+
+
+def test_a_backfill_rewrites_only_the_parts_with_rows_to_fill(spark, target):
+    def shout(rows):
+        return rows.withColumn("loud", F.upper("text"))
+
+    store = Store(spark, target)
+    texts = spark.createDataFrame([(0, None, 0), (1, "old", 1)], "id BIGINT, text STRING, batch INT")
+    store.replace("notes", texts, part_by="batch")
+    blank_files = set(store.read("notes", parts=[0]).inputFiles())
+    assert backfill(store, "notes", "loud", "text", shout)
+    filled_files = set(store.read("notes").inputFiles())
+    store.append("notes", spark.createDataFrame([(2, "new", 2, None)], store.read("notes").schema), part=2)
+    assert backfill(store, "notes", "loud", "text", shout)
+    assert values(store.read("notes"), "loud") == [None, "OLD", "NEW"]
+    assert blank_files < filled_files < set(store.read("notes").inputFiles())
