@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, MapType, NumericType, StringType, StructType
 
-from siftline.session import broadcast_bytes
+from siftline.session import broadcast_bytes, setting
 from siftline.sources.folders import shared_folder
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -30,11 +32,15 @@ class Measured:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage, with a reliable checkpoint in the shared folder."""
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute the rows now and cut their lineage, with a reliable checkpoint in the shared folder.
+
+    Nothing reads the shuffles that led to a checkpoint again, so Spark is told to free them at once.
+    """
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    with setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        return rows.select("*").checkpoint()
 
 
 def measure(rows: DataFrame) -> Measured:
