@@ -1,7 +1,8 @@
 """Judging a text by the cue words it holds, without training data.
 
 Cues are written as one comma-separated string of lower-case words and phrases. A trailing "*"
-allows any ending. Where cues overlap the longest wins, so "not happy" hides "happy".
+allows any ending. Where cues overlap the longest wins, so "happy hour" can hide "happy". A cue
+right after a negation does not count: "not critical" and "no real hazard" cue nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from siftline.functions.rules import SENTENCES, WORDS, Rule, capture
 from siftline.functions.text import string_array, translate_values
 
+# Words that negate a cue, and words that may stand between the two. "t" is what is left of "n't".
+_NEGATIONS = "no not never nor without hardly t".split()
+_FILLERS = "a an any very so too that really real particularly longer".split()
+
 
 def split_cues(cues: str) -> list[str]:
     """The cues of a comma-separated string, normalised like the texts that they are sought in."""
@@ -39,13 +44,16 @@ def _alternatives(cues: Iterable[str], word_end: str) -> str:
     return "|".join(branches) or "(?!)"
 
 
-def _cue_pattern(cues: Iterable[str]) -> str:
-    return f" ({_alternatives(cues, '(?= )')})"
+def _cue_pattern(cues: Iterable[str], negatable: bool) -> str:
+    """A pattern for normalised words whose group 1 is a cue. It looks back only where a cue follows."""
+    cue = _alternatives(cues, "(?= )")
+    negation = f" (?:{'|'.join(_NEGATIONS)})(?: (?:{'|'.join(_FILLERS)}))? "
+    return f" (?={cue})(?<!{negation})({cue})" if negatable else f" ({cue})"
 
 
-def mentions(cues: str, words: Rule = WORDS) -> Rule:
+def mentions(cues: str, words: Rule = WORDS, negatable: bool = True) -> Rule:
     """Whether the text holds any of the cues."""
-    pattern = _cue_pattern(split_cues(cues))
+    pattern = _cue_pattern(split_cues(cues), negatable)
     return words.then(lambda text: F.regexp_like(text, F.lit(pattern)))
 
 
@@ -71,7 +79,8 @@ class Lexicon:
     ``pick`` is "most" (most distinct cues, ties to the earlier label), "first" (the cue that comes
     first in the text) or "priority" (the first label of ``cues`` with any cue). A text without cues
     gets ``default``: a label, the choice of a second lexicon, or else the first label. ``ignore``
-    holds phrases that only hide other cues.
+    holds phrases that only hide other cues. Cues of a topic are not ``negatable``: "no signal" is
+    still about the signal.
     """
 
     cues: Mapping[str, str] = field(default_factory=dict)
@@ -79,6 +88,7 @@ class Lexicon:
     pick: Literal["most", "first", "priority"] = "most"
     ignore: str = ""
     words: Rule = WORDS
+    negatable: bool = True
 
     def labels(self) -> list[str]:
         defaults = self.default.labels() if isinstance(self.default, Lexicon) else [self.default]
@@ -94,31 +104,39 @@ class Lexicon:
             merged[name] = f"{merged.get(name, '')}, {self.cues[label]}"
         return replace(self, cues=merged, default=default)
 
+    def chain(self) -> list[Lexicon]:
+        """This lexicon and those that it falls back on, in order."""
+        return [self, *(self.default.chain() if isinstance(self.default, Lexicon) else ())]
+
+    def pattern(self) -> str:
+        """Finds every cue and every ignored phrase in normalised words."""
+        return _cue_pattern(split_cues(f"{self.all_cues()}, {self.ignore}"), self.negatable)
+
+    def stems(self) -> dict[str, list[str]]:
+        """Each label's cues as :meth:`pattern` finds them."""
+        return {label: [cue.rstrip("*") for cue in split_cues(own)] for label, own in self.cues.items()}
+
     def choose(self, labels: Sequence[str] | None = None) -> Rule:
-        """A rule that gives one of ``labels``. A label unknown here is cued by the words of its name."""
-        known = self.labels()
+        """A rule that gives one of ``labels``. Where no cue decides, the words of an unknown label's name cue it."""
+        known, chain = self.labels(), self.chain()
         labels = list(known if labels is None else labels)
-        if isinstance(self.default, Lexicon):
-            fallback = self.default.choose([label for label in labels if label in self.default.labels()] or labels[:1])
-        else:
-            fallback = Rule(lambda: F.lit(self.default if self.default in labels else labels[0]))
-        order = dict.fromkeys([*known, *labels]) if self.pick == "priority" else labels
-        cues = {
-            label: split_cues(self.cues.get(label, "")) if label in known else _words_of(label)
-            for label in order
-            if label in labels
-        }
-        stems = {label: [cue.rstrip("*") for cue in own] for label, own in cues.items() if own}
-        if not stems:
-            return fallback
-        pattern = _cue_pattern([cue for own in cues.values() for cue in own] + split_cues(self.ignore))
-        if self.pick == "first" and not self.ignore:
+        named = Lexicon({label: ", ".join(_words_of(label)) for label in labels if label not in known}, negatable=False)
+        votes = [each._vote(labels) for each in (*chain, named) if set(each.cues) & set(labels)]
+        default = chain[-1].default if chain[-1].default in labels else labels[0]
+        return Rule(lambda *choices: F.coalesce(*choices, F.lit(default)), tuple(votes))
+
+    def _vote(self, labels: Sequence[str]) -> Rule:
+        """The one of ``labels`` that this lexicon's own cues pick, or null."""
+        pattern, every = self.pattern(), self.stems()
+        order = labels if self.pick == "most" else every
+        stems = {label: every[label] for label in order if label in every and label in labels}
+        if self.pick == "first" and not self.ignore and stems == every:
             # Nothing behind the first cue can change the label, so the search stops there.
             found, winner = self.words.then(lambda text: F.regexp_extract(text, pattern, 1)), _label_of_cue
         else:
             found = self.words.then(lambda text: F.regexp_extract_all(text, F.lit(pattern)))
             winner = {"most": _most_cues, "first": _first_cue, "priority": _first_label}[self.pick]
-        return Rule(lambda hits, otherwise: F.coalesce(winner(hits, stems), otherwise), (found, fallback))
+        return found.then(lambda hits: winner(hits, stems))
 
 
 def _most_cues(hits: Column, cues: Mapping[str, list[str]]) -> Column:

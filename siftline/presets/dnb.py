@@ -36,16 +36,23 @@ _HEADCOUNT_BANDS = {5001: "5001+", 1001: "1001-5000", 201: "201-1000", 51: "51-2
 _COUNT = r"\b(?<![0-9],(?=[0-9]{3}\b))[0-9]++(?:,[0-9]{3})*+"
 _SUM = rf"\${NUMBER}(?:[KMB]\b)?"
 
-LEAD_SIGNALS = Lexicon(
+_WEAKER_SIGNALS = Lexicon(
     {
-        "not_qualified": "not to be contacted*, do not contact, unsubscribed, opted out, out of business",
-        "hot_lead": "budget approved*, a demo, tender, request for proposal, ready to buy, rfp, proof of concept",
+        "not_qualified": "do not contact, unsubscribed, opted out, out of business",
+        "hot_lead": "a demo, tender, request for proposal, ready to buy, rfp, proof of concept",
         "cold_lead": "is frozen, budget freeze, no budget, no reply, trial lapse*, not interested, layoffs",
         "warm_lead": "hiring data, webinar, newsletter, our stand, evaluating, downloaded, looking for",
     },
     default="cold_lead",
     pick="priority",
 )
+# Two plain statements decide wherever they occur.
+LEAD_SIGNALS = Lexicon(
+    {"not_qualified": "not to be contacted*", "hot_lead": "budget approved*"},
+    default=_WEAKER_SIGNALS,
+    pick="priority",
+    negatable=False,
+)
 
 _BUSINESS = Lexicon(
     {
@@ -60,6 +67,7 @@ _BUSINESS = Lexicon(
     },
     default="other",
     pick="first",
+    negatable=False,
 ).choose()
 
 # What to offer, by the trouble that a company describes.
@@ -76,6 +84,7 @@ _ANGLE = Lexicon(
     },
     default="A short review of how the team uses its data",
     pick="first",
+    negatable=False,
 ).choose()
 
 PROSPECT_ENTITIES = {

@@ -15,6 +15,7 @@ from siftline.functions.rules import (
     PERCENT,
     RANGE_JOINER,
     TEXT,
+    Rule,
     after_first,
     capture,
     derived,
@@ -49,7 +50,12 @@ _CARD_TIER = Lexicon(
 _IS_CARD = mentions("credit card")
 
 
-@derived(mentions("line of credit"), _IS_CARD, _LOAN_SECURITY)
+def _states(phrase: str) -> Rule:
+    """Whether these very words occur, in any case but with nothing else between them."""
+    return capture(rf"\b({phrase})\b").then(F.isnotnull)
+
+
+@derived(_states("line of credit"), _states("credit card"), _LOAN_SECURITY)
 def _product_type(is_line: Column, is_card: Column, loan: Column) -> Column:
     return F.when(is_line, "line_of_credit").when(is_card, "credit_card").otherwise(loan)
 

@@ -45,7 +45,7 @@ MODERATION = Lexicon(
     },
     default="safe",
     pick="priority",
-    ignore="my aim is, my build is, my timing is, my ping is",
+    ignore="my aim is, my build is, my timing is, my ping is, find you a, find you an, find you some, find you the",
     words=_UNMASKED_WORDS,
 )
 
@@ -85,13 +85,16 @@ _REPEATED = mentions(
     "again, not the first time, same thing happened, them before, happened before, second time, every day"
 )
 _THREATENED = mentions("threat*, hurt me, kill me, my address, where i live")
+# The category always has a value, but a report that names no misconduct earns no sanction.
+_UNFOUNDED = derived(mentions(INCIDENTS.all_cues()), _THREATENED)(lambda named, threatened: ~(named | threatened))
 
 
-@derived(_INCIDENT.rule, _REPEATED, _THREATENED)
-def _severity(incident: Column, repeated: Column, threatened: Column) -> Column:
+@derived(_INCIDENT.rule, _REPEATED, _THREATENED, _UNFOUNDED)
+def _severity(incident: Column, repeated: Column, threatened: Column, unfounded: Column) -> Column:
     grave = incident.isin("Hate Speech", "Cheating", "Fake Identity")
     return (
-        F.when(threatened | (grave & repeated), "critical")
+        F.when(unfounded, "low")
+        .when(threatened | (grave & repeated), "critical")
         .when(grave | repeated, "high")
         .when(incident.isin("Idling", "Glitch Abuse"), "low")
         .otherwise("medium")
@@ -99,14 +102,16 @@ def _severity(incident: Column, repeated: Column, threatened: Column) -> Column:
 
 
 _SANCTIONS = {"critical": "permanent_ban", "high": "temporary_ban", "medium": "restrict_account", "low": "warning"}
-_SANCTION = relabel(_severity, _SANCTIONS)
+_REVIEW = "manual_review"
+_PROVEN_SEVERITY = derived(_severity, _UNFOUNDED)(lambda severity, unfounded: F.when(~unfounded, severity))
+_SANCTION = relabel(_PROVEN_SEVERITY, _SANCTIONS, _REVIEW)
 
 REPORT_DETAILS = (
     _INCIDENT,
     Field("severity_level", _severity, labels=tuple(_SANCTIONS)),
     Field("repeated_offense", _REPEATED, "boolean"),
     Field("involves_personal_threat", _THREATENED, "boolean"),
-    Field("recommended_action", _SANCTION, labels=tuple(_SANCTIONS.values())),
+    Field("recommended_action", _SANCTION, labels=(*_SANCTIONS.values(), _REVIEW)),
 )
 
 REPORT_ENTITIES = {
@@ -132,7 +137,7 @@ POLICY_VERDICT = (
     Field("confidence", _POLICY_TERMS.then(lambda terms: F.when(terms == 1, "medium").otherwise("high"))),
     Field(
         "recommended_action",
-        derived(_VIOLATED, _SANCTION)(lambda violated, sanction: F.when(violated, sanction).otherwise("manual_review")),
+        derived(_VIOLATED, _SANCTION)(lambda violated, sanction: F.when(violated, sanction).otherwise(_REVIEW)),
     ),
 )
 

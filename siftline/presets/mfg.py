@@ -25,13 +25,14 @@ FAILURE_MODES = Lexicon(
         "Sensor Drift": "sensor*, probe, calibration, thermocouple, encoder",
         "Breaker Trip": "breaker*, fuse*, wiring, short circuit, overload, voltage, ground fault",
         "Coolant Leak": "coolant, hose, puddle, leak*",
-        "Valve Sticking": "valve*, oil pressure, oil foaming, ram is, cylinder, hydraulic*",
+        "Valve Sticking": "valve*, oil pressure, oil foaming, ram, cylinder, hydraulic*",
         "Controller Crash": "controller, firmware, watchdog, plc, software, program, rebooted",
         "Surface Flaw": "blister*, scratch*, coating, out of tolerance, rejected, porosity, burrs, pitting",
         "Wrong Setup": "operator, trainee, keyed in, checklist, wrong fixture, changeover",
     },
     default="Unclassified",
     pick="first",
+    negatable=False,
 )
 
 _CATEGORY_OF_MODE = {
@@ -104,7 +105,7 @@ def _standard_batch(written: Column) -> Column:
 
 
 BATCH_ID = NOTE_ENTITIES["component_batch_id"].then(_standard_batch)
-_SUPPLIER_INVOLVED = mentions("supplier, vendor")
+_SUPPLIER_INVOLVED = mentions("supplier, vendor", negatable=False)
 _MODE = FAILURE_MODES.choose()
 
 ROOT_CAUSE = (
@@ -140,7 +141,7 @@ FAILURE_DEFINITIONS = (
 def failure_verdict(definitions: Sequence[tuple[str, str]]) -> tuple[Field, ...]:
     """A judge that accepts a definition if the note's own symptom points to the same mode."""
     supplied = {mode: ", ".join(text.split()) for mode, text in definitions if mode not in FAILURE_MODES.cues}
-    symptom = Lexicon({**supplied, **FAILURE_MODES.cues}, FAILURE_MODES.default, "first").choose()
+    symptom = Lexicon({**supplied, **FAILURE_MODES.cues}, FAILURE_MODES.default, "first", negatable=False).choose()
 
     @derived(symptom, SCORE)
     def correct(mode: Column, score: Column) -> Column:
@@ -176,7 +177,7 @@ _ACTIONS = {
 }
 _CAUSE_CATEGORIES = Lexicon(
     {
-        "supplier_quality_issue": "off grade, contaminated, soft gear steel, substandard, defective batch",
+        "supplier_quality_issue": "off grade, contaminated, substandard, defective batch",
         "operator_error": "training, handover, work sheet, overtightened, human error",
         "design_defect": "design, bad patch, corrupt recipe, shock loading, poor tracking, undersized, chafed",
         "maintenance_gap": "missed, overdue, aged, perished, clogged, lubricant, loose, seized",

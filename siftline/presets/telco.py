@@ -32,6 +32,7 @@ ISSUES = Lexicon(
     },
     default="technical",
     pick="first",
+    negatable=False,
 )
 
 # How the agents' issue tags translate into call categories.
@@ -48,10 +49,10 @@ CATEGORY_OF_ISSUE = {
 SENTIMENT = Lexicon(
     {
         "very_negative": "furious, disgrace*, outrage*, unacceptable, worst service, sick of, lied to, fed up",
-        "negative": """not happy, unhappy, annoy*, frustrat*, disappoint*, upset, expected far better, desk to desk,
-            still not, pricing up""",
+        "negative": """not happy, unhappy, annoy*, frustrat*, disappoint*, upset, not pleased, not helpful,
+            not impressed, dissatisfied, let down, still not""",
         "positive": """very kind, pleased, lovely, appreciate*, helpful, happy, excellent, delighted, friendly,
-            gone better, have told my, wonderful, fantastic, brilliant""",
+            wonderful, fantastic, brilliant""",
     },
     default="neutral",
     pick="priority",
@@ -167,20 +168,22 @@ _SURVEY_ENTITIES = {
 }
 _NPS = capture("^([-+]?[0-9]+)", _SURVEY_ENTITIES["nps_score"]).then(whole_number)
 
-# For classifying by cues alone: the score as the form prints it.
-NPS_CUES = Lexicon(
-    {
-        "promoter": "nps score 9, nps score 10",
-        "passive": "nps score 7, nps score 8",
-        "detractor": ", ".join(f"nps score {score}" for score in range(DETRACTOR_MAX_SCORE + 1)),
-    }
-)
-
 
 def _nps_label(score: Column) -> Column:
     return F.when(score >= 9, "promoter").when(score >= 7, "passive").when(score.isNotNull(), "detractor")
 
 
+_NPS_LABEL = _NPS.then(_nps_label)
+_NPS_OF_SENTIMENT = {"very_negative": "detractor", "negative": "detractor", "positive": "promoter"}
+
+# For classifying any text: by the score that it states, or else by its tone.
+NPS_CUES = Lexicon(
+    {label: label for label in ("promoter", "passive", "detractor")},
+    default=SENTIMENT.renamed(_NPS_OF_SENTIMENT, default="passive"),
+    words=_NPS_LABEL.then(lambda label: F.concat(F.lit(" "), label, F.lit(" "))),
+)
+
+
 def _yes_or_no(answer: Column) -> Column:
     return F.when(answer.ilike("yes%"), True).when(answer.ilike("no%"), False)
 
@@ -189,18 +192,19 @@ _CUSTOMER_ID = Field("customer_id", _SURVEY_ENTITIES["customer_id"])
 _SURVEY_ISSUE = Field("issue_type", _SURVEY_ENTITIES["issue_type"])
 _NPS_FIELDS = (
     Field("nps_score", _NPS, "bigint"),
-    Field("nps_label", _NPS.then(_nps_label), labels=tuple(NPS_CUES.cues)),
+    Field("nps_label", _NPS_LABEL, labels=tuple(NPS_CUES.cues)),
 )
 _FOLLOW_UP = Field("follow_up_required", form_field("Follow-up Required").then(_yes_or_no), "boolean")
 _SURVEY_TOPICS = Lexicon(
     {
         "billing_issue": "bill*, invoice*, charge*, refund*, roaming",
         "technical_problem": "technical, fault, repair, outage, handset, signal, coverage",
-        "service_quality": "waiting time, on hold, rude, desk to desk",
+        "service_quality": "waiting time, on hold, rude, transferred",
         "plan_related": "plan, package, upgrade",
     },
     default="other",
     pick="first",
+    negatable=False,
 )
 
 SATISFACTION_SURVEY = DocumentKind(
@@ -221,12 +225,12 @@ SATISFACTION_SURVEY = DocumentKind(
             "key_verbatim_theme",
             Lexicon(
                 {
-                    "Considering another provider": "pricing up, switching, leaving",
+                    "Considering another provider": "other provider*, another provider, switching, leaving",
                     "Problem still open": "still not, unresolved, not fixed",
-                    "Passed between teams": "desk to desk, transferred",
+                    "Passed between teams": "passed, transferred",
                     "Long wait": "waited, on hold",
-                    "Would recommend": "have told my, recommend*",
-                    "Quick and friendly": "quick, friendly, first time, gone better",
+                    "Would recommend": "recommend*",
+                    "Quick and friendly": "quick, friendly, first time",
                 },
                 default="General feedback",
                 pick="priority",
