@@ -6,8 +6,7 @@ import io
 import posixpath
 import zipfile
 from xml.etree import ElementTree
-
-MAX_PART_BYTES = 256 << 20
+from xml.parsers import expat
 
 DOCUMENT_PART = "word/document.xml"
 PRESENTATION_PART = "ppt/presentation.xml"
@@ -25,22 +24,27 @@ def read_docx(data: bytes) -> list[str]:
 def read_pptx(data: bytes) -> list[str]:
     """One page per slide, in the order in which the deck shows them."""
     with zipfile.ZipFile(io.BytesIO(data)) as package:
-        links = ElementTree.parse(_open(package, "ppt/_rels/presentation.xml.rels")).getroot()
+        links = ElementTree.parse(package.open("ppt/_rels/presentation.xml.rels")).getroot()
         parts = {link.get("Id"): posixpath.normpath(posixpath.join("/ppt", link.get("Target"))) for link in links}
-        slides = ElementTree.parse(_open(package, PRESENTATION_PART)).findall("{*}sldIdLst/{*}sldId")
+        slides = ElementTree.parse(package.open(PRESENTATION_PART)).findall("{*}sldIdLst/{*}sldId")
         shown = [value for slide in slides for name, value in slide.items() if name.endswith("}id")]
         return [_part_text(package, parts[link].lstrip("/")) for link in shown]
 
 
-def _open(package: zipfile.ZipFile, part: str) -> io.BytesIO:
-    if package.getinfo(part).file_size > MAX_PART_BYTES:
-        raise ValueError(f"{part} is too large")
-    return io.BytesIO(package.read(part))
+def _part_text(package: zipfile.ZipFile, part: str) -> str:
+    """The part is inflated and parsed piece by piece, so only its text is ever held whole."""
+    pieces, parser = [], expat.ParserCreate(namespace_separator="}")
+
+    def opened(name: str, _: dict) -> None:
+        parser.CharacterDataHandler = pieces.append if name.rpartition("}")[2] == "t" else None
 
+    def closed(name: str) -> None:
+        parser.CharacterDataHandler = None
+        pieces.extend(_BREAKS.get(name.rpartition("}")[2], ""))
 
-def _part_text(package: zipfile.ZipFile, part: str) -> str:
-    pieces = []
-    for _, element in ElementTree.iterparse(_open(package, part)):
-        tag = element.tag.rpartition("}")[2]
-        pieces.append((element.text or "") if tag == "t" else _BREAKS.get(tag, ""))
+    parser.StartElementHandler, parser.EndElementHandler = opened, closed
+    with package.open(part) as source:
+        while piece := source.read(1 << 20):
+            parser.Parse(piece)
+    parser.Parse(b"", True)
     return "\n".join(line.strip() for line in "".join(pieces).split("\n") if line.strip())

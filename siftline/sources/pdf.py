@@ -9,14 +9,19 @@ from __future__ import annotations
 import codecs
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 
 Objects = dict[int, tuple[bytes, bytes]]
 Matrix = tuple[float, ...]
+Instructions = Iterator[tuple[bytes, bytes]]
 
-MAX_STREAM_BYTES = 256 << 20
+# Streams are inflated in pieces. Instructions this near to the end of a piece wait for the next one.
+_PIECE_BYTES, _MARGIN_BYTES = 16 << 20, 1 << 20
+_DEEPEST_FORM = 8
 
 _IDENTITY = (1.0, 0.0, 0.0, 1.0, 0.0, 0.0)
 # WinAnsiEncoding is code page 1252 with every unused code shown as a bullet.
@@ -26,8 +31,8 @@ _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\
 _PLAIN = rb"[^\\()]++|\\."
 _LITERAL = rb"\((?:%b|\((?:%b|\((?:%b)*+\))*+\))*+\)" % (_PLAIN, _PLAIN, _PLAIN)
 _STRING = re.compile(_LITERAL + rb"|<[0-9A-Fa-f\s]*>", re.S)
-# The frequent operators Tf and ET change nothing here, so they are skipped along with the operands.
-_OPERAND = rb"[^A-Za-z'\"(</%]++|Tf|ET|/[^\s/\[\]()<>]*+|<<|%[^\r\n]*+|" + _STRING.pattern
+# The frequent operator ET changes nothing here, so it is skipped along with the operands.
+_OPERAND = rb"[^A-Za-z'\"(</%]++|ET|/[^\s/\[\]()<>]*+|<<|%[^\r\n]*+|" + _STRING.pattern
 _INSTRUCTION = re.compile(rb"((?:%b)*+)(BI\s.*?(?:\sEI\b|\Z)|[A-Za-z]+\*?|.|\Z)" % _OPERAND, re.S)
 _OBJECT = re.compile(rb"\b(\d+)\s+\d+\s+obj\b(.*?)(?:(stream\r?\n)|endobj)", re.S)
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(\r\n|.))", re.S)
@@ -40,10 +45,8 @@ def read_pdf(data: bytes) -> list[str]:
     objects, trailers = _split_objects(data)
     if b"/Encrypt" in trailers:
         raise ValueError("the file is encrypted")
-    if any(b"/Type0" in head for head, _ in objects.values()):
-        raise ValueError("composite fonts are not supported")
     catalog, _ = objects[_linked(trailers, b"Root")[-1]]
-    return [_page_text(content) for content in _page_contents(objects, _linked(catalog, b"Pages"))]
+    return [_page_text(instructions) for instructions in _pages(objects, _linked(catalog, b"Pages"))]
 
 
 def _split_objects(data: bytes) -> tuple[Objects, bytes]:
@@ -63,7 +66,7 @@ def _split_objects(data: bytes) -> tuple[Objects, bytes]:
     trailer = b" ".join([*trailers, data[position:]])
     if b"/Encrypt" not in trailer:
         for head, stream in [each for each in objects.values() if b"/ObjStm" in each[0]]:
-            objects.update(_packed_objects(head, _decode(head, stream)))
+            objects.update(_packed_objects(head, b"".join(_decode(head, stream))))
     return objects, trailer
 
 
@@ -83,35 +86,84 @@ def _object_numbers(links: bytes) -> list[int]:
     return [int(number) for number in re.findall(rb"\b(\d+)\s+\d+\s+R", links)]
 
 
-def _page_contents(objects: Objects, roots: list[int]) -> Iterator[bytes]:
-    pending, seen = roots[::-1], set()
+def _pages(objects: Objects, roots: list[int]) -> Iterator[Instructions]:
+    pending, seen = [(root, b"") for root in reversed(roots)], set()
     while pending:
-        number = pending.pop()
+        number, inherited = pending.pop()
         head, _ = objects[number]
+        resources = _resources(objects, head) + inherited
         if b"/Kids" in head:
             if number in seen:
                 raise ValueError("the page tree has a loop")
             seen.add(number)
-            pending.extend(reversed(_linked(head, b"Kids")))
+            pending.extend((kid, resources) for kid in reversed(_linked(head, b"Kids")))
             continue
         parts = _linked(head, b"Contents")
         if len(parts) == 1 and objects[parts[0]][0].lstrip().startswith(b"["):
             parts = _object_numbers(objects[parts[0]][0])
-        yield b"\n".join(_decode(*objects[part]) for part in parts)
+        yield _drawn(objects, parts, resources)
 
 
-def _decode(head: bytes, stream: bytes) -> bytes:
+def _resources(objects: Objects, head: bytes) -> bytes:
+    """A dictionary together with those that name its fonts and forms."""
+    for key in (b"Resources", b"(?:Font|XObject)"):
+        head += b"".join(objects[number][0] for number in _linked(head, key))
+    return head
+
+
+def _drawn(objects: Objects, parts: list[int], resources: bytes, depth: int = 0) -> Instructions:
+    """The instructions of some content streams, with those of each form that they draw in its place."""
+
+    @cache
+    def named(name: bytes) -> tuple[int | None, bytes]:
+        number = next(iter(_linked(resources, re.escape(name) + rb"\b")), None)
+        return number, objects.get(number, (b"", b""))[0]
+
+    pieces = (piece for part in parts for piece in chain(_decode(*objects[part]), [b"\n"]))
+    for operands, operator in _instructions(pieces):
+        yield operands, operator
+        if operator not in (b"Tf", b"Do"):
+            continue
+        number, head = named(operands.rpartition(b"/")[2].split()[0])
+        if operator == b"Tf" and b"/Type0" in head:
+            raise ValueError("composite fonts are not supported")
+        if operator == b"Do" and re.search(rb"/Subtype\s*/Form", head):
+            if depth == _DEEPEST_FORM:
+                raise ValueError("the forms have a loop")
+            yield from [(b"", b"q"), *((matrix, b"cm") for matrix in re.findall(rb"/Matrix\s*\[([^]]*)", head))]
+            yield from _drawn(objects, [number], _resources(objects, head) + resources, depth + 1)
+            yield b"", b"Q"
+
+
+def _instructions(pieces: Iterable[bytes]) -> Instructions:
+    rest = b""
+    for piece in pieces:
+        rest = rest.lstrip() + piece
+        if len(rest) >= _PIECE_BYTES:
+            for found in _INSTRUCTION.finditer(rest):
+                if found.end() > len(rest) - _MARGIN_BYTES:
+                    break
+                yield found.groups()
+            rest = rest[found.start() :]
+    yield from _INSTRUCTION.findall(rest)
+
+
+def _decode(head: bytes, stream: bytes) -> Iterable[bytes]:
+    pieces = [stream]
     for name in re.findall(rb"/(\w+)Decode\b", head):
-        if name == b"ASCII85":
-            stream = _from_ascii85(stream)
-        elif name == b"Flate":
-            inflater = zlib.decompressobj()
-            stream = inflater.decompress(stream, MAX_STREAM_BYTES)
-            if not inflater.eof:
-                raise ValueError("a compressed stream is incomplete or too large")
-        else:
+        if name not in (b"ASCII85", b"Flate"):
             raise ValueError(f"the {name.decode()} filter is not supported")
-    return stream
+        pieces = _inflate(b"".join(pieces)) if name == b"Flate" else [_from_ascii85(b"".join(pieces))]
+    return pieces
+
+
+def _inflate(stream: bytes) -> Iterator[bytes]:
+    inflater = zlib.decompressobj()
+    while not inflater.eof:
+        piece, stream = inflater.decompress(stream, _PIECE_BYTES), inflater.unconsumed_tail
+        if not piece and not inflater.eof:
+            raise ValueError("a compressed stream is incomplete")
+        yield piece
 
 
 def _from_ascii85(stream: bytes) -> bytes:
@@ -122,11 +174,11 @@ def _from_ascii85(stream: bytes) -> bytes:
     return (groups @ 85 ** np.arange(4, -1, -1)).astype(">u4").tobytes()[: -padding or None]
 
 
-def _page_text(content: bytes) -> str:
+def _page_text(instructions: Instructions) -> str:
     """Place every shown string on the page, then read top to bottom and left to right."""
     lines: list[list] = []
-    page, saved, line, leading, current, moved = _IDENTITY, [], _IDENTITY, 0.0, None, False
-    for operands, operator in _INSTRUCTION.findall(content):
+    page, saved, line, leading, size, current, moved = _IDENTITY, [], _IDENTITY, 0.0, 10.0, None, False
+    for operands, operator in instructions:
         if operator == b"BT":
             line, current = _IDENTITY, None
         elif operator in (b"Td", b"TD"):
@@ -137,14 +189,17 @@ def _page_text(content: bytes) -> str:
             if operator not in (b"Tj", b"TJ"):
                 line, moved = _shifted(line, 0.0, -leading), True
             text = "".join(map(_string_text, _STRING.findall(operands)))
-            left, top = (line if page is _IDENTITY else _shifted(page, line[4], line[5]))[4:]
-            if current and current[0] == -round(top):
+            scale, *_, left, top = line if page is _IDENTITY else _composed(line, page)
+            # A string that starts well beyond the likely end of the one before it is another table cell.
+            if current and current[0] == -round(top) and left - current[1] <= _width(current[2], size * scale):
                 current[2] += " " + text if moved and current[2] else text
             else:
                 lines.append(current := [-round(top), left, text])
             moved = False
         elif operator == b"Tm":
             line, moved = _numbers(operands, 6), True
+        elif operator == b"Tf":
+            (size,) = _numbers(operands, 1)
         elif operator == b"TL":
             (leading,) = _numbers(operands, 1)
         elif operator == b"cm":
@@ -157,6 +212,11 @@ def _page_text(content: bytes) -> str:
     return "\n".join(text for _, _, text in lines if text.strip())
 
 
+def _width(text: str, size: float) -> float:
+    """A generous guess at the width of a string and the space after it."""
+    return (0.65 * len(text) + 1) * abs(size)
+
+
 def _numbers(operands: bytes, count: int) -> Matrix:
     return tuple(map(float, operands.split()[-count:]))
 

@@ -32,12 +32,52 @@ def test_pdf_text_survives_a_round_trip(pages, filters):
         (b"BT 300 700 Td (right) Tj ET BT 72 600 Td (below) Tj ET BT 72 700 Td (left) Tj ET", "left\nright\nbelow"),
         (b"BT 14 TL 1 0 0 1 72 700 Tm (one) Tj T* (two) Tj (three) ' ET", "one\ntwo\nthree"),
         (b"BT 0 9 Td (second) Tj ET q 1 0 0 1 0 500 cm BT 0 0 Td (first) Tj ET Q", "first\nsecond"),
+        (b"BT /F1 10 Tf 72 700 Td (Severity) Tj 150 0 Td (Critical) Tj ET", "Severity\nCritical"),
+        (b"BT /F1 10 Tf 72 700 Td (Two) Tj 22 0 Td (words) Tj ET", "Two words"),
     ],
 )
 def test_pdf_text_is_read_as_the_page_shows_it(content, text):
     assert read_pdf(pdf(content)) == [text]
 
 
+def with_resources(content: bytes, names: bytes, *objects: bytes) -> bytes:
+    """A PDF whose page inherits resources that name further objects, numbered from 20."""
+    more = b"".join(b"%d 0 obj\n%b\nendobj\n" % each for each in enumerate(objects, 20))
+    return pdf(content).replace(b"/Kids", b"/Resources << %b >> /Kids" % names).replace(b"trailer", more + b"trailer")
+
+
+def test_text_in_a_form_is_read_where_the_page_draws_it():
+    drawing = b"<< /Subtype /Form /Matrix [1 0 0 1 0 -100] >>\nstream\n%b\nendstream"
+    names = b"/XObject << /Fm1 20 0 R /Fm10 21 0 R >>"
+    whole = with_resources(b"/Fm1 Do " + page("heading"), names, drawing % page("inside"), drawing % b"/Fm10 Do")
+    assert read_pdf(whole) == ["heading\ninside"]
+    with pytest.raises(ValueError, match="loop"):
+        read_pdf(whole.replace(b"/Fm1 Do ", b"/Fm10 Do "))
+
+
+def test_a_composite_font_matters_only_where_it_is_used():
+    whole = with_resources(page("plain"), b"/Font << /F1 20 0 R /F2 21 0 R >>", b"<< >>", b"<< /Subtype /Type0 >>")
+    assert read_pdf(whole) == ["plain"]
+    with pytest.raises(ValueError, match="composite"):
+        read_pdf(whole.replace(b"/F1 10 Tf", b"/F2 10 Tf"))
+
+
+def test_no_file_is_unreadable_for_its_size():
+    gap = " " * (260 << 20)
+    content = page("first") + gap.encode() + page("", "last")
+    assert read_pdf(pdf(content, filters=("Flate",))) == ["first\nlast"]
+    body = f"<document><p><t>first</t></p>{gap}<p><t>last</t></p></document>"
+    assert read_docx(package({"word/document.xml": body})) == ["first\nlast"]
+
+
+def test_instructions_may_be_cut_anywhere_between_two_pieces(monkeypatch):
+    shown = [f"line (number) {number}" for number in range(200)]
+    monkeypatch.setattr("siftline.sources.pdf._MARGIN_BYTES", 60)
+    for size in range(100, 160):
+        monkeypatch.setattr("siftline.sources.pdf._PIECE_BYTES", size)
+        assert read_pdf(pdf(page(*shown), filters=("Flate",))) == ["\n".join(shown)]
+
+
 def test_ascii85_abbreviates_runs_of_zero_bytes():
     assert read_pdf(pdf(b"%" + b"\0" * 12 + b"\n" + page("text"), filters=("ASCII85",))) == ["text"]
 
