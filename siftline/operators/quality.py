@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from siftline.functions.fields import check_names
@@ -14,7 +14,6 @@ from siftline.functions.text import string_array
 from siftline.functions.values import percent
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
-PASSES, FAILURES = "passes", "failures"
 
 
 @dataclass(frozen=True)
@@ -41,10 +40,7 @@ class Expectation:
 
 
 def apply_expectations(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
-    """Add ``failed_rules``, sorted by name, and ``outcome``: accepted or quarantined.
-
-    Write the result once, partitioned by ``outcome``, and no retry can put a row on both sides.
-    """
+    """Add ``failed_rules``, sorted by name, and ``outcome``: accepted or quarantined."""
     check_names([rule.name for rule in rules], "rule names")
     ordered = sorted(rules, key=lambda rule: rule.name)
     failed = F.array_remove(F.array(*(F.when(rule.failed(), rule.name).otherwise("") for rule in ordered)), "")
@@ -53,11 +49,12 @@ def apply_expectations(rows: DataFrame, rules: Sequence[Expectation]) -> DataFra
     return rows.withColumn("failed_rules", failed).withColumn("outcome", outcome)
 
 
-def observe_rules(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
-    """Count each rule's passes and failures as observed metrics, while the rows go on their way."""
-    passes = [F.count_if(rule.passed()).alias(rule.name) for rule in rules]
-    failures = [F.count_if(rule.failed()).alias(rule.name) for rule in rules]
-    return rows.observe(PASSES, *passes).observe(FAILURES, *failures)
+def observe_rules(
+    rows: DataFrame, rules: Sequence[Expectation], passes: Observation, failures: Observation
+) -> DataFrame:
+    """Count each rule's passes and failures while the rows go on their way."""
+    counted = rows.observe(passes, *(F.count_if(rule.passed()).alias(rule.name) for rule in rules))
+    return counted.observe(failures, *(F.count_if(rule.failed()).alias(rule.name) for rule in rules))
 
 
 def expectation_counts(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:

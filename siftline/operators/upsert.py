@@ -17,20 +17,28 @@ BUCKET = "key_bucket"
 
 
 def upsert_latest(
-    store: Store, table: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: int | None = None
+    store: Store,
+    table: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    buckets: int | None = None,
+    properties: dict | None = None,
 ) -> None:
     """Insert new keys, and replace stored rows by changes that are greater in ``order``. Keys are never null.
 
     The table is stored in hash buckets of its key, by default one per task slot when it is created.
     Only the buckets that the changes touch are rewritten, and while the changes are few enough to
     broadcast, the other rows of those buckets are not shuffled. An older version never overwrites a
-    newer one, so changes may come in any order and more than once.
+    newer one, so changes may come in any order and more than once. Hashed keys soon touch every
+    bucket, so gather the changes of a run and merge them in one call.
     """
     exists = store.exists(table)
     buckets = store.properties(table)["buckets"] if exists else buckets or task_slots(store.spark)
     latest = latest_per_key(changes, keys, order).withColumn(BUCKET, F.pmod(F.xxhash64(*keys), buckets))
+    properties = {**(properties or {}), "buckets": buckets}
     if not exists:
-        store.replace_parts(table, _few_files(latest), BUCKET, {"buckets": buckets})
+        store.replace_parts(table, _few_files(latest), BUCKET, properties)
         return
 
     arrived = measured_copy(latest)
@@ -41,7 +49,8 @@ def upsert_latest(
     marked = lookup_join(stored, arrived.select(*keys, F.col(BUCKET).alias("_changed")), keys, "left")
     rivals = marked.where("_changed IS NOT NULL").drop("_changed").unionByName(arrived.rows)
     unchanged = marked.where("_changed IS NULL").select(*stored.columns)
-    store.replace_parts(table, unchanged.unionByName(_few_files(latest_per_key(rivals, keys, order))), BUCKET)
+    merged = unchanged.unionByName(_few_files(latest_per_key(rivals, keys, order)))
+    store.replace_parts(table, merged, BUCKET, properties)
 
 
 def _few_files(rows: DataFrame) -> DataFrame:

@@ -145,7 +145,7 @@ def document_entities(
 
 
 def with_layer_fields(texts: DataFrame, verticals: Sequence[str], model: str | None = None) -> DataFrame:
-    """Replace ``raw_text`` with the typed fields of the verticals. Each row fills those of its own ``vertical``."""
+    """Add the verticals' typed fields, read from ``raw_text``. Each row fills those of its own ``vertical``."""
     check_names([field.name for name in verticals for field in DOCUMENTS[name].layer_fields], "layer fields")
     statuses = [f"_status_{name}" for name in verticals]
     for name, status in zip(verticals, statuses):
@@ -154,7 +154,7 @@ def with_layer_fields(texts: DataFrame, verticals: Sequence[str], model: str | N
             texts = texts.withColumn(status, F.when(F.col("vertical") == name, F.col("model_status")))
     if model:
         texts = texts.withColumn("model_status", F.coalesce(*statuses)).drop(*statuses)
-    return texts.drop("raw_text")
+    return texts
 
 
 def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:

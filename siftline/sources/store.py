@@ -63,6 +63,10 @@ class Store:
         schema = StructType.fromJson(current["schema"])
         return self.spark.read.schema(schema).parquet(*paths) if paths else _no_rows(self.spark, schema)
 
+    def parts(self, table: str) -> list[str]:
+        """The names of the table's parts; none if it does not exist."""
+        return list(self._current(table)["parts"]) if self.exists(table) else []
+
     def parts_where(self, table: str, condition: Column) -> list[str]:
         """The parts that hold at least one row that meets the condition."""
         parts = self._current(table)["parts"]
@@ -87,15 +91,19 @@ class Store:
         """Replace the parts that occur in ``rows`` and keep all others."""
         self._extend(table, rows, self._write(table, rows, part_by), properties)
 
-    def append(self, table: str, rows: DataFrame, part: int, properties: dict | None = None) -> None:
-        """Add rows as a numbered part. Repeating a number replaces that part, so a retry adds nothing."""
-        self._extend(table, rows, {str(part): self._write(table, rows, None)["all"]}, properties)
+    def append(
+        self, table: str, rows: DataFrame, part: int | str, properties: dict | None = None, dropping: Collection = ()
+    ) -> None:
+        """Add rows as a named part, ``dropping`` others. A repeated name replaces its part: a retry adds nothing."""
+        self._extend(table, rows, {str(part): self._write(table, rows, None)["all"]}, properties, dropping)
+
+    def drop_parts(self, table: str, parts: Collection[str]) -> None:
+        """Take some parts out of the table. Their files stay where they are."""
+        self._extend(table, self.read(table, ()), {}, dropping=parts)
 
     def rewrite(self, table: str, parts: Collection[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of some parts. A column that only they have is null in the other parts."""
-        current, folder = self._current(table), self._write(table, rows, None)["all"]
-        kept = {part: own for part, own in current["parts"].items() if part not in parts}
-        self._publish(table, rows.schema, {**kept, folder: folder}, current["properties"])
+        self.append(table, rows, uuid.uuid4().hex, dropping=parts)
 
     def add_column(self, table: str, name: str, kind: str) -> None:
         """Add a column of nulls unless it is there already. No data file is touched."""
@@ -108,9 +116,12 @@ class Store:
         """Store settings that have no rows, such as the weights of a small model."""
         self._publish(name, StructType(), {}, properties)
 
-    def _extend(self, table: str, rows: DataFrame, parts: dict[str, str], properties: dict | None = None) -> None:
+    def _extend(
+        self, table: str, rows: DataFrame, parts: dict, properties: dict | None = None, dropping: Collection = ()
+    ) -> None:
         current = self._current(table) if self.exists(table) else {"parts": {}, "properties": {}}
-        self._publish(table, rows.schema, {**current["parts"], **parts}, properties or current["properties"])
+        kept = {part: folder for part, folder in current["parts"].items() if part not in dropping}
+        self._publish(table, rows.schema, kept | parts, properties or current["properties"])
 
     def _write(self, table: str, rows: DataFrame, part_by: str | None) -> dict[str, str]:
         folder = f"data-{uuid.uuid4().hex}"

@@ -2,35 +2,35 @@
 
     bronze_documents  the bytes and file metadata
     silver_parsed     the text, or the reason why there is none
-    silver_enriched   typed fields and labels, partitioned into accepted and quarantined rows
+    silver_enriched   typed fields and labels of the files that pass; the others are quarantined
     gold_insights     the latest accepted file of each name
 
-Every layer is a stream over the one before it with a checkpoint of its own, so a run that stops
-anywhere goes on from there. Verticals that are refreshed together share the four tables, so the
-uploads are scanned only once; each fills its own columns.
+The first three are streams with a checkpoint each, so a run that stops anywhere goes on from there.
+Gold is replaced from silver once per refresh, however many micro-batches that took. Verticals that
+are refreshed together share the four tables, so the uploads are scanned only once.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+import time
 from dataclasses import asdict
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siftline.functions.values import file_name, top_folder
 from siftline.operators.documents import parse_pdfs
-from siftline.operators.quality import ACCEPTED, QUARANTINED, apply_expectations
-from siftline.operators.upsert import upsert_latest
+from siftline.operators.ordering import latest_per_key
 from siftline.plans.documents import with_layer_fields
 from siftline.presets.verticals import ALL, DOCUMENTS, document_rules, resolve_verticals
 from siftline.sources.files import only_pdfs
 from siftline.sources.store import Store
 from siftline.sources.tables import inline_table
-from siftline.streaming.runner import AppendTable, Progress, finish, start_batches
+from siftline.streaming.enriched import EnrichedTable
+from siftline.streaming.runner import AppendTable, Progress, finish
 
 log = logging.getLogger(__name__)
 
@@ -76,20 +76,19 @@ class DocumentLayers:
         return AppendTable(self.store, PARSED, texts.withColumn("parsed_at", F.current_timestamp()))
 
     @cached_property
-    def enriched(self) -> AppendTable:
+    def enriched(self) -> EnrichedTable:
         carried = ("path", "vertical", "filename", "file_modified_at", "parsed_at", "error")
         texts = self.parsed.stream().select(*carried, F.col("parsed_text").alias("raw_text"))
-        rules = document_rules(self.verticals)
-        gated = apply_expectations(with_layer_fields(texts, self.verticals, self.model), rules)
-        return AppendTable(self.store, ENRICHED, gated, ["outcome"], rules)
+        read_fields = partial(with_layer_fields, verticals=self.verticals, model=self.model)
+        return EnrichedTable(self.store, ENRICHED, texts, read_fields, document_rules(self.verticals), ["raw_text"])
 
     def accepted(self) -> DataFrame:
         """The files that passed their vertical's rules."""
-        return self.enriched.read().where(F.col("outcome") == ACCEPTED)
+        return self.enriched.read()
 
     def quarantined(self) -> DataFrame:
         """The rejected files, with their fields and ``failed_rules``."""
-        return self.enriched.read().where(F.col("outcome") == QUARANTINED)
+        return self.enriched.quarantined()
 
     def gold(self, vertical: str) -> DataFrame:
         """A vertical's stored gold rows: filename, its fields and the file's time."""
@@ -98,9 +97,16 @@ class DocumentLayers:
 
     def refresh(self, last_layer: str = GOLD) -> dict[str, Progress]:
         """Bring the layers up to date in order. What each one did is returned, logged and kept as ``last_run``."""
+        # A layer is defined only when its turn comes, because the table that it reads must exist by then.
+        steps = {
+            BRONZE: lambda: finish(self.bronze.start()),
+            PARSED: lambda: finish(self.parsed.start()),
+            ENRICHED: lambda: self.enriched.refresh(),
+            GOLD: self._refresh_gold,
+        }
         progress = {}
-        for layer, start in self._starters().items():
-            progress[layer] = finish(start(None))
+        for layer, step in steps.items():
+            progress[layer] = step()
             log.info("%s: %s", self.store.path(layer), progress[layer])
             if layer == last_layer:
                 break
@@ -124,28 +130,23 @@ class DocumentLayers:
         return runs.select("vertical", "run_no", "layer", "rows_added", "rows_total", "seconds", "rule_failures")
 
     def keep_running(self, every: str) -> list[StreamingQuery]:
-        """Start all layers, looking for new files at an interval such as "1 minute" until they are stopped."""
-        return [start(every) for start in self._starters().values()]
-
-    def _starters(self) -> dict[str, Callable[[str | None], StreamingQuery]]:
-        """A layer is defined only when its turn comes, because the table that it reads must exist by then."""
-        return {
-            BRONZE: self.bronze.start,
-            PARSED: lambda every: self.parsed.start(every),
-            ENRICHED: lambda every: self.enriched.start(every),
-            GOLD: self._start_gold,
-        }
-
-    def _start_gold(self, every: str | None) -> StreamingQuery:
-        accepted = self.enriched.stream().where(F.col("outcome") == ACCEPTED).drop("error", "failed_rules", "outcome")
-
-        def merge(batch: DataFrame, _: int) -> None:
-            upsert_latest(self.store, GOLD, batch, ["vertical", "filename"], ["file_modified_at", "path"])
-
-        return start_batches(accepted, merge, self.store, GOLD, every)
+        """Work off the backlog, then look for new files at an interval such as "1 minute" until stopped."""
+        self.refresh()
+        raw_layers = [self.bronze.start(every), self.parsed.start(every)]
+        return [*raw_layers, self.enriched.keep_running(every, after_batch=self._refresh_gold)]
+
+    def _refresh_gold(self) -> Progress:
+        """Replace gold from silver, unless silver is as it was the last time."""
+        started, source = time.perf_counter(), {"silver_version": self.store.version(ENRICHED)}
+        if not source["silver_version"] or (self.store.exists(GOLD) and self.store.properties(GOLD) == source):
+            return Progress(0, 0.0)
+        written, accepted = Observation(), self.accepted().drop("error", "failed_rules", "outcome")
+        latest = latest_per_key(accepted, ["vertical", "filename"], ["file_modified_at", "path"])
+        self.store.replace(GOLD, latest.observe(written, F.count("*").alias("rows")), properties=source)
+        return Progress(written.get["rows"], time.perf_counter() - started)
 
     def _gold_rows(self) -> DataFrame:
-        return self.store.read_or_empty(GOLD, self.enriched.schema)
+        return self.store.read(GOLD) if self.store.exists(GOLD) else self.accepted().limit(0)
 
     def _sizes(self) -> DataFrame:
         stored = {

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +12,16 @@ from pyspark.sql import functions as F
 from siftline.functions.fields import pick_fields
 from siftline.functions.values import iso_date
 from siftline.operators.enrich import enrich
-from siftline.operators.quality import apply_expectations
+from siftline.operators.joins import once_per_value
+from siftline.operators.matching import catalog_matcher
 from siftline.operators.upsert import BUCKET, upsert_latest
 from siftline.plans.labelling import with_moderation_label
-from siftline.plans.merchants import RAW_NAME, with_best_merchant
+from siftline.plans.merchants import RAW_NAME
 from siftline.presets import dnb, fins
 from siftline.sources.store import Store
 from siftline.sources.tables import inline_table, read_table, stream_table
-from siftline.streaming.runner import AppendTable, finish, first_arrivals, start, start_batches
+from siftline.streaming.enriched import EnrichedTable
+from siftline.streaming.runner import finish, first_arrivals, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -28,33 +32,32 @@ def stream_chat_moderation(
     """Store each new chat message with its label, and keep daily counts current, late messages included."""
     store = Store(spark, target)
     new_messages = first_arrivals(stream_table(spark, data_dir, "chat_logs"), "message_id")
-    labelled = with_moderation_label(new_messages, "message_text", model=model)
-    messages = AppendTable(store, "moderated_messages", labelled)
-    finish(messages.start())
+    label = partial(with_moderation_label, text="message_text", model=model)
+    messages = EnrichedTable(store, "moderated_messages", new_messages, label)
+    messages.refresh()
 
-    days = messages.stream().groupBy(iso_date(F.substring("sent_at", 1, 10)).alias("sent_on"))
-    counts = days.agg(
-        F.count("*").alias("message_count"),
-        F.count("moderation_label").alias("labelled_count"),
-        F.expr("count_if(moderation_label != 'safe') AS flagged_count"),
-        F.expr("count_if(moderation_label = 'threat') AS threat_count"),
-    )
+    def add_to_days(table: str, labelled: DataFrame, merged: dict) -> None:
+        counts = labelled.groupBy(iso_date(F.substring("sent_at", 1, 10)).alias("sent_on")).agg(
+            F.count("*").alias("message_count"),
+            F.count("moderation_label").alias("labelled_count"),
+            F.expr("count_if(moderation_label != 'safe') AS flagged_count"),
+            F.expr("count_if(moderation_label = 'threat') AS threat_count"),
+        )
+        days = counts.union(store.read_or_empty(table, counts.schema)).groupBy("sent_on")
+        store.replace(table, days.agg(*(F.sum(name).alias(name) for name in counts.columns[1:])), properties=merged)
 
-    def publish(all_days: DataFrame, _: int) -> None:
-        store.replace("daily_moderation", all_days)
-
-    finish(start(counts.writeStream.outputMode("complete").foreachBatch(publish), store, "daily_moderation"))
-    return store.read_or_empty("daily_moderation", counts.schema)
+    return _merge_new_parts(messages, "daily_moderation", add_to_days)
 
 
 def stream_merchant_matching(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append each arriving card transaction to ``matched_transactions`` with its closest registered merchant."""
     store, table = Store(spark, target), "matched_transactions"
+    registry = read_table(spark, data_dir, "merchant_canonical").select("merchant_id", "canonical_name")
+    closest = catalog_matcher(registry, "merchant_id", "canonical_name")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        registry = read_table(batch.sparkSession, data_dir, "merchant_canonical")
-        matched = with_best_merchant(batch, registry)
-        store.append(table, matched.select("transaction_id", "merchant_id", "confidence"), batch_id)
+        matched = once_per_value(batch, RAW_NAME, lambda names: closest(names, RAW_NAME))
+        store.append(table, matched.selectExpr("transaction_id", "merchant_id", "round(score, 3) confidence"), batch_id)
 
     arrivals = stream_table(spark, data_dir, "merchant_transactions").select("transaction_id", RAW_NAME)
     finish(start_batches(arrivals, match, store, table))
@@ -66,14 +69,14 @@ def stream_product_terms(
 ) -> DataFrame:
     """Extract the terms of each new product, accepting valid rates and quarantining the rest.
 
-    ``product_terms`` is partitioned by outcome. ``product_rule_counts`` has each rule's tally per run.
+    The two go to ``product_terms`` and its quarantine. ``product_rule_counts`` has each rule's tally per run.
     """
     store, rules = Store(spark, target), (fins.HAS_PRODUCT_NAME, fins.VALID_APR)
     fields = pick_fields(fins.PRODUCT_TERMS, "apr_low", "apr_high", "min_income_usd")
     new_products = first_arrivals(stream_table(spark, data_dir, "product_documents"), "product_id")
-    extracted = enrich(new_products, "document_text", fields, model=model).drop("document_text")
-    terms = AppendTable(store, "product_terms", apply_expectations(extracted, rules), ["outcome"], rules)
-    done = finish(terms.start())
+    extract = partial(enrich, text="document_text", fields=fields, model=model)
+    terms = EnrichedTable(store, "product_terms", new_products, extract, rules, inputs=["document_text"])
+    done = terms.refresh()
 
     run_no = store.version("product_rule_counts") + 1
     tallies = [(run_no, rule.name, done.passes.get(rule.name, 0), done.failures.get(rule.name, 0)) for rule in rules]
@@ -81,20 +84,38 @@ def stream_product_terms(
     counts = inline_table(spark, tallies, "run_no INT, rule_name STRING, passed BIGINT, failed BIGINT")
     store.append("product_rule_counts", counts, run_no)
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
-    return terms.read().select("product_id", *(field.name for field in fields), "outcome", failed_rules)
+    judged = terms.read().union(terms.quarantined())
+    return judged.select("product_id", *(field.name for field in fields), "outcome", failed_rules)
 
 
 def stream_prospect_upserts(
     spark: SparkSession, data_dir: str, target: str | None = None, model: str | None = None
 ) -> DataFrame:
-    """Keep ``enriched_prospects`` at each prospect's latest version, in whatever order versions arrive."""
-    store, table = Store(spark, target), "enriched_prospects"
-    versions = stream_table(spark, data_dir, "prospect_companies")
-    versions = versions.select("prospect_id", "created_at", "company_name", "description")
-    enriched = enrich(versions, "description", [dnb.EMPLOYEE_COUNT, dnb.FUNDING_STAGE], model=model).drop("description")
+    """Keep ``enriched_prospects`` at each prospect's latest version, in whatever order versions arrive.
+
+    New versions are appended to ``prospect_versions`` batch by batch, and merged in once per call.
+    """
+    store, fields = Store(spark, target), [dnb.EMPLOYEE_COUNT, dnb.FUNDING_STAGE]
+    arrivals = stream_table(spark, data_dir, "prospect_companies")
+    arrivals = arrivals.select("prospect_id", "created_at", "company_name", "description")
+    extract = partial(enrich, text="description", fields=fields, model=model)
+    versions = EnrichedTable(store, "prospect_versions", arrivals, extract, inputs=["description"])
+    versions.refresh()
+
+    def upsert(table: str, changes: DataFrame, merged: dict) -> None:
+        upsert_latest(store, table, changes.drop("model_status"), ["prospect_id"], ["created_at"], properties=merged)
 
-    def merge(batch: DataFrame, _: int) -> None:
-        upsert_latest(store, table, batch, ["prospect_id"], ["created_at"])
+    return _merge_new_parts(versions, "enriched_prospects", upsert).drop(BUCKET)
 
-    finish(start_batches(enriched, merge, store, table))
-    return store.read_or_empty(table, enriched.schema).drop(BUCKET, "model_status")
+
+def _merge_new_parts(source: EnrichedTable, table: str, merge: Callable[[str, DataFrame, dict], None]) -> DataFrame:
+    """Merge into ``table`` the parts of ``source`` that it lacks, and return it.
+
+    ``merge`` must store the properties that it is given along with the rows, so that no part counts twice.
+    """
+    store, parts = source.store, source.store.parts(source.name)
+    if not store.exists(table):
+        merge(table, source.read(), {"merged": parts})
+    elif new := set(parts).difference(store.properties(table)["merged"]):
+        merge(table, store.read(source.name, new), {"merged": parts})
+    return store.read(table)

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from siftline.operators.quality import FAILURES, PASSES, Expectation, observe_rules
 from siftline.session import task_slots
 from siftline.sources.store import Store
 from siftline.sources.tables import file_stream_reader
@@ -23,34 +20,22 @@ _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStorePro
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A Parquet table fed by one stream. The sink's commit log makes each row appear exactly once.
-
-    ``rules`` are expectations that were applied to the rows. Their results are counted on the way.
-    """
+    """A Parquet table fed by one stream. The sink's commit log makes each row appear exactly once."""
 
     store: Store
     name: str
     rows: DataFrame
-    partition_by: Sequence[str] = ()
-    rules: Sequence[Expectation] = ()
-
-    @property
-    def schema(self) -> StructType:
-        """The columns as they are read back, with the partition columns last."""
-        stored = [column for column in self.rows.schema if column.name not in self.partition_by]
-        return StructType([*stored, *(self.rows.schema[name] for name in self.partition_by)])
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        rows = observe_rules(self.rows, self.rules) if self.rules else self.rows
-        writer = rows.writeStream.format("parquet").partitionBy(*self.partition_by)
-        return start(writer.option("path", self.store.path(self.name)), self.store, self.name, every)
+        writer = self.rows.writeStream.format("parquet").option("path", self.store.path(self.name))
+        return start(writer, self.store, self.name, every)
 
     def read(self) -> DataFrame:
-        return self.store.spark.read.schema(self.schema).parquet(self.store.path(self.name))
+        return self.store.spark.read.schema(self.rows.schema).parquet(self.store.path(self.name))
 
     def stream(self) -> DataFrame:
         """The committed rows as a stream. The table must have been started once."""
-        return file_stream_reader(self.store.spark).schema(self.schema).parquet(self.store.path(self.name))
+        return file_stream_reader(self.store.spark).schema(self.rows.schema).parquet(self.store.path(self.name))
 
 
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
@@ -109,8 +94,8 @@ class Progress:
 
     rows: int
     seconds: float
-    passes: dict[str, int]
-    failures: dict[str, int]
+    passes: dict[str, int] = field(default_factory=dict)
+    failures: dict[str, int] = field(default_factory=dict)
 
 
 def finish(query: StreamingQuery) -> Progress:
@@ -119,13 +104,5 @@ def finish(query: StreamingQuery) -> Progress:
     while not ended:
         ended = query.awaitTermination(5)
         batches.update({(batch.batchId, batch.timestamp): batch for batch in query.recentProgress})
-    sums = defaultdict(Counter)
-    for batch in batches.values():
-        for name, observed in batch.observedMetrics.items():
-            sums[name].update(observed.asDict())
-    return Progress(
-        rows=sum(batch.numInputRows for batch in batches.values()),
-        seconds=sum(batch.batchDuration for batch in batches.values()) / 1000,
-        passes=dict(sums[PASSES]),
-        failures=dict(sums[FAILURES]),
-    )
+    rows = sum(batch.numInputRows for batch in batches.values())
+    return Progress(rows, seconds=sum(batch.batchDuration for batch in batches.values()) / 1000)
