@@ -17,23 +17,30 @@ from pyspark.sql import functions as F
 from siftline.functions.arrays import to_lists, token_sets, unit_rows
 from siftline.functions.text import Unit, fold, squash, usable
 
-Embedder = Callable[[Column], Column]
-
 # The "titled-text" embedder gives the title the first TITLE_DIMENSIONS places of its vector.
 TITLE_DIMENSIONS = 192
 
 
-def hashed_embedding(*parts: tuple[Column, Unit, int, float]) -> Column:
-    """Concatenate hashed token sets. Each part is (normalised text, unit, dimensions, weight)."""
-    layout = [part[1:] for part in parts]
+@dataclass(frozen=True)
+class HashedEmbedder:
+    """Hashed token sets side by side: one for each normalised text from ``inputs``, as (unit, dimensions, weight)."""
 
-    @F.arrow_udf("array<float>")
-    def embed(*texts: pa.Array) -> pa.Array:
-        blocks = [weight * _hashed(text, unit, width) for text, (unit, width, weight) in zip(texts, layout)]
-        vectors = unit_rows(np.hstack(blocks)).astype(np.float32)
-        return to_lists(vectors, missing=pa.array(~vectors.any(axis=1)))
+    inputs: Callable[[Column], list[Column]]
+    layout: Sequence[tuple[Unit, int, float]]
 
-    return embed(*(part[0] for part in parts))
+    def __call__(self, text: Column) -> Column:
+        return self.udf()(*self.inputs(text))
+
+    def udf(self):
+        layout = self.layout
+
+        @F.arrow_udf("array<float>")
+        def embed(*texts: pa.Array) -> pa.Array:
+            blocks = [weight * _hashed(text, unit, width) for text, (unit, width, weight) in zip(texts, layout)]
+            vectors = unit_rows(np.hstack(blocks)).astype(np.float32)
+            return to_lists(vectors, missing=pa.array(~vectors.any(axis=1)))
+
+        return embed
 
 
 def _hashed(normalised: pa.Array, unit: Unit, width: int) -> np.ndarray:
@@ -52,7 +59,10 @@ class ModelEmbedder:
     connect: Callable[[], Callable[[list[str]], Sequence[Sequence[float]]]]
 
     def __call__(self, text: Column) -> Column:
-        return self.udf()(usable(text))
+        return self.udf()(*self.inputs(text))
+
+    def inputs(self, text: Column) -> list[Column]:
+        return [usable(text)]
 
     def udf(self):
         """The model as a Spark function that embeds the equal texts of a batch once, and nulls never."""
@@ -69,30 +79,30 @@ class ModelEmbedder:
         return embed.asNondeterministic()
 
 
-def _words(text: Column) -> Column:
-    return hashed_embedding((fold(text), "words", 256, 1.0))
+Embedder = HashedEmbedder | ModelEmbedder
 
 
-def _abbreviations(text: Column) -> Column:
+def _abbreviations(text: Column) -> list[Column]:
     """For names: accents, digits and spacing are ignored, and "LMNVL" lies close to "Lumnovel"."""
     unmarked = fold(F.regexp_replace(text, r"\p{M}", ""))
     plain = F.translate(unmarked, "àáâãäåçèéêëìíîïñòóôõöùúûü", "aaaaaaceeeeiiiinooooouuuu")
     letters = F.regexp_replace(plain, " |(?<!^)[0-9]", "")
     consonants = F.regexp_replace(letters, "(?<!^)[aeiou]", "")
-    return hashed_embedding(
-        (letters, "trigrams", 192, 0.7),
-        (consonants, "trigrams", 192, 0.6),
-        (F.left(consonants, F.lit(4)), "trigrams", 128, 0.6),
-    )
+    return [letters, consonants, F.left(consonants, F.lit(4))]
 
 
-def _titled_text(text: Column) -> Column:
+def _titled_text(text: Column) -> list[Column]:
     """For "title, line break, description": the title's spelling decides, the rest breaks near ties."""
-    title, description = F.substring_index(text, "\n", 1), F.regexp_extract(text, r"(?s)\n(.*)", 1)
-    return hashed_embedding((squash(title), "trigrams", TITLE_DIMENSIONS, 0.96), (fold(description), "words", 64, 0.28))
+    return [squash(F.substring_index(text, "\n", 1)), fold(F.regexp_extract(text, r"(?s)\n(.*)", 1))]
 
 
-_EMBEDDERS: dict[str, Embedder] = {"words": _words, "abbreviations": _abbreviations, "titled-text": _titled_text}
+_EMBEDDERS: dict[str, Embedder] = {
+    "words": HashedEmbedder(lambda text: [fold(text)], [("words", 256, 1.0)]),
+    "abbreviations": HashedEmbedder(
+        _abbreviations, [("trigrams", 192, 0.7), ("trigrams", 192, 0.6), ("trigrams", 128, 0.6)]
+    ),
+    "titled-text": HashedEmbedder(_titled_text, [("trigrams", TITLE_DIMENSIONS, 0.96), ("words", 64, 0.28)]),
+}
 
 
 def register_embedder(name: str, embedder: Embedder) -> None:

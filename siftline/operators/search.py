@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.functions.arrays import to_matrix
 from siftline.functions.text import column, cosine, digest, has_text, normalise, tokens
-from siftline.models.embedders import get_embedder
+from siftline.models.embedders import Embedder, get_embedder
 from siftline.operators.cells import cell_of, train_centres
-from siftline.operators.checkpoints import materialise, measure
+from siftline.operators.checkpoints import materialise, measure, measured_copy
 from siftline.operators.joins import lookup_join
 from siftline.operators.ordering import top_rows
 from siftline.sources.store import Store
 from siftline.sources.tables import spread
 
-MAX_RESULTS = 1000
-
 
 def _indexable(records: DataFrame, key: str, text: Column | str) -> DataFrame:
     """(record_id, text), once for each record that has a letter or digit."""
@@ -29,38 +30,100 @@ def _indexable(records: DataFrame, key: str, text: Column | str) -> DataFrame:
 
 
 def _top_hits(scored: DataFrame, count: int) -> DataFrame:
-    if not 1 <= count <= MAX_RESULTS:
-        raise ValueError(f"the number of results must be between 1 and {MAX_RESULTS}")
+    if count < 1:
+        raise ValueError("the number of results must be at least 1")
     hits = top_rows(scored, [F.desc("score"), "record_id"], count, "hit_no")
     return hits.withColumn("hit_no", F.col("hit_no").cast("int"))
 
 
 def fetch_hits(hits: DataFrame, records: DataFrame, key: str) -> DataFrame:
     """Join hits back to their records by key, so that records with equal texts never multiply."""
-    bounded = F.broadcast(hits.limit(MAX_RESULTS).withColumnRenamed("record_id", key))
-    return records.join(bounded, key).distinct()
+    return lookup_join(records, measured_copy(hits.withColumnRenamed("record_id", key)), key).distinct()
+
+
+def dot_product():
+    """A Spark function of a vector and a target vector, which is null if the target is."""
+
+    @F.arrow_udf("double")
+    def closeness(vectors: pa.Array, targets: pa.Array) -> pa.Array:
+        present = targets.is_valid()
+        products = (to_matrix(vectors.filter(present)) * to_matrix(targets.drop_null())).sum(axis=1)
+        return pc.replace_with_mask(pa.nulls(len(vectors), pa.float64()), present, pa.array(products))
+
+    return closeness
 
 
 @dataclass(frozen=True)
-class KeywordIndex:
-    """An inverted index of (word, record_id, size) that scores by word-set cosine.
+class _Index(ABC):
+    """An index that follows its source without being rewritten.
 
-    Each file is sorted by word, so a search skips to the pages of its words. Sorting within files
-    rather than across them needs no shuffle by word, and so cannot be skewed by common words.
+    A sync appends the new and changed entries under its number. It also notes, in a second table,
+    which records' earlier entries it retires. Both take effect when the entries are published, so a
+    sync that stops midway leaves the index as it was. Building the index again sheds what is retired.
     """
 
     store: Store
     name: str
 
+    def sync(self, records: DataFrame, key: str, text: Column | str) -> DataFrame:
+        """Follow the records' current state, indexing only new and changed texts.
+
+        Returns (record_id, sync_action): inserted, updated, deleted or unchanged. Changes are found
+        by comparing digests, and without any nothing is written.
+        """
+        settings, wanted = self.store.properties(self.name), materialise(_indexable(records, key, text))
+        after = wanted.select("record_id", digest("text").alias("after"))
+        compared = self._digests().toDF("record_id", "before").join(after, "record_id", "full")
+        action = """CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'deleted'
+                         WHEN before != after THEN 'updated' ELSE 'unchanged' END AS sync_action"""
+        actions = materialise(compared.selectExpr("record_id", action))
+        changes = measure(actions.where("sync_action != 'unchanged'"))
+        if changes.count:
+            sync_no = self.store.version(self.name)
+            part, stamp = f"sync-{sync_no}", {"sync_no": F.lit(sync_no)}
+            retired = changes.rows.where("sync_action != 'inserted'").select("record_id")
+            self.store.append(f"{self.name}_retired", retired.withColumns(stamp), part)
+            fresh = self._indexed(lookup_join(wanted, changes.select("record_id"), "record_id"), settings)
+            self.store.append(self.name, fresh.withColumns(stamp), part, settings | {"syncs": [*self._syncs(), part]})
+        return actions
+
+    @abstractmethod
+    def _indexed(self, texts: DataFrame, settings: dict) -> DataFrame:
+        """The rows that stand for some (record_id, text) in the index."""
+
+    @abstractmethod
+    def _digests(self) -> DataFrame:
+        """Each indexed record with the digest of its text."""
+
+    def _syncs(self) -> list[str]:
+        return self.store.properties(self.name).get("syncs", [])
+
+    def _replace(self, rows: DataFrame, settings: dict, part_by: str | None = None) -> None:
+        self.store.replace(self.name, rows.withColumn("sync_no", F.lit(0)), part_by, settings)
+
+    def _current_rows(self, parts: Collection[int] | None = None) -> DataFrame:
+        syncs = self._syncs()
+        rows = self.store.read(self.name, None if parts is None else [*parts, *syncs])
+        if not syncs:
+            return rows.drop("sync_no")
+        retired = self.store.read(f"{self.name}_retired", syncs).groupBy("record_id")
+        marked = lookup_join(rows, measure(retired.agg(F.max("sync_no").alias("retired"))), "record_id", "left")
+        return marked.where("retired IS NULL OR sync_no >= retired").select(*rows.columns).drop("sync_no")
+
+
+class KeywordIndex(_Index):
+    """An inverted index of (word, record_id, size) that scores by word-set cosine.
+
+    Each file is sorted by word, so a search skips to the pages of its words. Sorting within files
+    rather than across them needs no shuffle by word, and so cannot be skewed by common words.
+    """
+
     def build(self, records: DataFrame, key: str, text: Column | str) -> KeywordIndex:
-        words = _indexable(records, key, text).select("record_id", tokens(normalise("text"), "words").alias("words"))
-        sized = words.withColumn("size", F.array_size("words"))
-        postings = sized.select(F.explode_outer("words").alias("word"), "record_id", "size")
-        self.store.replace(self.name, postings.sortWithinPartitions("word"))
+        self._replace(self._indexed(_indexable(records, key, text), {}), {})
         return self
 
     def postings(self) -> DataFrame:
-        return self.store.read(self.name)
+        return self._current_rows().drop("digest")
 
     def search(self, query: str, num_results: int = 5) -> DataFrame:
         """(hit_no, record_id, score) of the best records that share a word with the query."""
@@ -69,70 +132,60 @@ class KeywordIndex:
         score = cosine(F.col("count"), F.col("size"), F.lit(len(words)))
         return _top_hits(shared.select("record_id", score.alias("score")), num_results)
 
+    def _indexed(self, texts: DataFrame, settings: dict) -> DataFrame:
+        """A record's first posting carries the digest of its text."""
+        words = texts.withColumns({"words": tokens(normalise("text"), "words"), "digest": digest("text")})
+        postings = words.selectExpr("*", "array_size(words) AS size", "posexplode_outer(words) AS (place, word)")
+        stored = postings.selectExpr("word", "record_id", "size", "if(place = 0, digest, NULL) AS digest")
+        return stored.sortWithinPartitions("word")
 
-@dataclass(frozen=True)
-class VectorIndex:
-    """A table of (record_id, text, embedding) that remembers its embedder and follows its source."""
+    def _digests(self) -> DataFrame:
+        return self._current_rows().select("record_id", "digest").where("digest IS NOT NULL")
 
-    store: Store
-    name: str
+
+class VectorIndex(_Index):
+    """A table of (record_id, text, embedding) that remembers its embedder."""
 
     def build(
         self, records: DataFrame, key: str, text: Column | str, embedder: str = "words", cells: int | None = None
     ) -> VectorIndex:
-        """Embed every record. With ``cells``, the index is divided so that a search can skip most of it."""
-        entries = _embedded(_indexable(records, key, text), embedder)
+        """Embed every record. With ``cells``, the index is divided so that a search can skip part of it."""
         settings = {"embedder": embedder, "centres": []}
+        entries = self._indexed(_indexable(records, key, text), settings)
         if cells:
             entries = materialise(entries)
             settings["centres"] = train_centres(entries, "embedding", cells)[0].tolist()
-        self._write(entries, settings)
+        self._replace(_with_cells(entries, settings), settings, "cell_no" if settings["centres"] else None)
         return self
 
     def entries(self) -> DataFrame:
-        return self.store.read(self.name)
-
-    def sync(self, records: DataFrame, key: str, text: Column | str) -> DataFrame:
-        """Follow the records' current state, embedding only new and changed texts.
+        return self._current_rows()
 
-        Returns (record_id, sync_action): inserted, updated, deleted or unchanged. Changes are found
-        by comparing digests, and an index without any is not rewritten.
-        """
-        settings, stored, wanted = self.store.properties(self.name), self.entries(), _indexable(records, key, text)
-        before = stored.select("record_id", digest("text").alias("before"))
-        compared = before.join(wanted.select("record_id", digest("text").alias("after")), "record_id", "full")
-        action = """CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'deleted'
-                         WHEN before != after THEN 'updated' ELSE 'unchanged' END AS sync_action"""
-        actions = materialise(compared.selectExpr("record_id", action))
-        changes = measure(actions.where("sync_action != 'unchanged'"))
-        if changes.count:
-            kept = lookup_join(stored, changes, "record_id", "left").where("sync_action IS NULL")
-            fresh = _embedded(lookup_join(wanted, changes, "record_id").drop("sync_action"), settings["embedder"])
-            self._write(kept.select(*fresh.columns).union(fresh), settings)
-        return actions
+    def embedder(self) -> Embedder:
+        return get_embedder(self.store.properties(self.name)["embedder"])
 
     def search(self, query: str, num_results: int = 5, probes: int | None = None) -> DataFrame:
-        """(hit_no, record_id, score) by cosine. With ``probes``, only that many nearest cells are read."""
-        settings = self.store.properties(self.name)
-        embedding = self.store.spark.sql("SELECT 1").select(get_embedder(settings["embedder"])(F.lit(query))).first()[0]
-        if embedding is None:
-            return _top_hits(self.entries().limit(0).select("record_id", F.lit(0.0).alias("score")), num_results)
-        target, parts = np.array(embedding), None
-        if probes and settings["centres"]:
-            parts = np.argsort(np.linalg.norm(np.array(settings["centres"]) - target, axis=1))[:probes].tolist()
+        """(hit_no, record_id, score) by cosine, exactly.
 
-        @F.arrow_udf("double")
-        def closeness(vectors: pa.Array) -> pa.Array:
-            return pa.array((to_matrix(vectors) * target).sum(axis=1))
+        With ``probes``, the search is approximate: it reads only that many nearest cells, and whatever
+        syncs have added.
+        """
+        centres = self.store.properties(self.name)["centres"]
+        target = self.store.spark.sql("SELECT 1").select(self.embedder()(F.lit(query))).first()[0]
+        if target is None:
+            return _top_hits(self.entries().limit(0).select("record_id", F.lit(0.0).alias("score")), num_results)
+        cells = np.argsort(-(np.array(centres) @ target))[:probes].tolist() if probes and centres else None
+        score = dot_product()("embedding", F.from_json(F.lit(str(target)), "array<float>"))
+        return _top_hits(self._current_rows(cells).select("record_id", score.alias("score")), num_results)
 
-        scored = self.store.read(self.name, parts).select("record_id", closeness("embedding").alias("score"))
-        return _top_hits(scored, num_results)
+    def _indexed(self, texts: DataFrame, settings: dict) -> DataFrame:
+        return _with_cells(texts.withColumn("embedding", get_embedder(settings["embedder"])(F.col("text"))), settings)
 
-    def _write(self, entries: DataFrame, settings: dict) -> None:
-        if settings["centres"]:
-            entries = entries.withColumn("cell_no", cell_of("embedding", np.array(settings["centres"]))["cell_no"])
-        self.store.replace(self.name, entries, "cell_no" if settings["centres"] else None, settings)
+    def _digests(self) -> DataFrame:
+        return self.entries().select("record_id", digest("text"))
 
 
-def _embedded(records: DataFrame, embedder: str) -> DataFrame:
-    return records.withColumn("embedding", get_embedder(embedder)(F.col("text")))
+def _with_cells(entries: DataFrame, settings: dict) -> DataFrame:
+    if not settings["centres"]:
+        return entries
+    return entries.withColumn("cell_no", cell_of("embedding", np.array(settings["centres"]))["cell_no"])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from siftline.models.embedders import ModelEmbedder, register_embedder
-from siftline.operators.search import KeywordIndex, VectorIndex
+from siftline.operators.search import KeywordIndex, VectorIndex, fetch_hits
 from siftline.plans import retrieval
 from siftline.sources.store import Store
 from tests.support import BLANK_TEXTS, by_key, physical_plan, squashed, stored_rows, values
@@ -56,6 +56,45 @@ def test_a_sync_embeds_only_changes_and_equals_a_fresh_build(spark, target, tmp_
     assert by_key(index.entries()) == by_key(fresh.entries())
 
 
+@pytest.mark.parametrize(("kind", "options"), [(KeywordIndex, {}), (VectorIndex, {}), (VectorIndex, {"cells": 2})])
+def test_a_sync_writes_only_its_changes_and_a_stopped_one_changes_nothing(spark, target, monkeypatch, kind, options):
+    states = [{"1": "pump oil", "2": "fan", "3": "pump"}, {"1": "pump oil", "2": "pump fan"}, {"2": "a", "3": "pump"}]
+    store, append = Store(spark, target), Store.append
+    index = kind(store, "notes").build(records(spark, states[0]), "id", "text", **options)
+    built, before = set(store.read("notes").inputFiles()), by_key(index.search("pump"))
+
+    def stop_before_the_entries(self, table, *arguments):
+        if table == "notes":
+            raise OSError("the application is lost")
+        append(self, table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Store, "append", stop_before_the_entries)
+        index.sync(records(spark, {"9": "other"}), "id", "text")
+    assert by_key(index.search("pump")) == before
+    for state in states[1:]:
+        index.sync(records(spark, state), "id", "text")
+        fresh = kind(store, "fresh").build(records(spark, state), "id", "text", **options)
+        assert by_key(index.search("pump")) == by_key(fresh.search("pump"))
+    assert built < set(store.read("notes").inputFiles()) and store.read("notes").where("record_id = '1'").count() <= 2
+
+
+def test_any_number_of_hits_comes_back_with_its_records(spark, target, either_way):
+    rows = spark.range(1600).selectExpr("string(id) AS id", "'pump' AS text")
+    hits = KeywordIndex(Store(spark, target), "notes").build(rows, "id", "text").search("pump", 1500)
+    assert fetch_hits(hits, rows, "id").count() == 1500
+
+
+def test_the_default_probes_find_nine_in_ten_of_the_exact_hits(spark, large_data_dir, target):
+    queries = [retrieval.NOTES_QUERY, "grinding noise from the bearing", "conveyor belt is frayed", "breaker tripped"]
+    queries += ["controller rebooted after an update", "sensor readings drift", "valve sticks", "scratches on parts"]
+    index, found = VectorIndex(Store(spark, target), "maintenance_note_cells"), 0
+    for query in queries:
+        probed = values(retrieval.search_notes_by_embedding(spark, large_data_dir, query, 10, target), "log_id")
+        found += len(set(probed) & set(values(index.search(query, 10), "record_id")))
+    assert found >= 0.9 * 10 * len(queries)
+
+
 def test_probing_every_cell_equals_a_full_search(spark, target):
     texts = {f"{number:03}": f"pump{number % 9} valve{number % 5} line{number}" for number in range(120)}
     store, rows = Store(spark, target), records(spark, texts)
