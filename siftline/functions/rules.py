@@ -34,6 +34,10 @@ class Rule:
         """A rule that post-processes this one's value."""
         return Rule(step, (self,))
 
+    def inlined(self, text: Column) -> Column:
+        """The rule as one expression over a text, sharing nothing with other rules."""
+        return text if self is TEXT else self.build(*(each.inlined(text) for each in self.inputs))
+
 
 def derived(*inputs: Rule) -> Callable[[Callable[..., Column]], Rule]:
     """Decorator: make a rule from a function that takes the values of ``inputs``."""

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from siftline.functions.fields import fields_from_example, response_format, struct_ddl
-from siftline.operators.checkpoints import materialise, measure
-from siftline.operators.matching import score_pairs
 from siftline.operators.search import KeywordIndex
-from siftline.presets import telco
 from siftline.presets.verticals import resolve_verticals
 from siftline.session import side_by_side
 from siftline.sources.files import only_pdfs
@@ -16,34 +13,51 @@ from siftline.sources.store import Store
 from siftline.sources.tables import read_table, scan
 from siftline.sql import register_functions, register_search
 
-_PARSE_SURVEYS = """
-SELECT path, CAST(ai_parse_document(if(startswith(content, binary('%PDF-')), content, NULL)) AS STRING) AS text
-FROM {files}
-"""
-
-# A small set of playbooks travels to the surveys as one array. They are ranked by squared cosine.
-_WITH_CLOSEST_PLAYBOOK = f"""
-SELECT path, text, closest.playbook_id, closest.steps
-FROM (
-    SELECT path, text, array_min(transform(playbooks, playbook -> struct(
-        -pow(array_size(array_intersect(words, playbook.words)), 2)
-            / greatest(double(array_size(words)) * array_size(playbook.words), 1) AS rank,
-        playbook.playbook_id AS playbook_id,
-        playbook.steps AS steps))) AS closest
-    FROM (
-        SELECT path, text, text_words(text) AS words, (
-            SELECT collect_list(struct(*)) FROM (SELECT *, text_words(steps) AS words FROM {{playbooks}})
-        ) AS playbooks
-        FROM ({_PARSE_SURVEYS})))
-"""
-
-_TRIAGE = """
+# Surveys meet playbooks on their words, so the catalog may be of any size. One more row of each survey,
+# without a word, carries its text through, and each file is parsed once.
+_TRIAGE_SURVEYS = """
+WITH surveys AS (
+    SELECT path, text, text_words(text) AS words
+    FROM (SELECT path, ai_parse_document(if(startswith(content, binary('%PDF-')), content, NULL)) AS text FROM {files})
+), survey_words AS (
+    SELECT path, word, if(word IS NULL, text, NULL) AS text
+    FROM surveys LATERAL VIEW OUTER explode(array_append(words, NULL)) AS word
+), playbook_words AS (
+    SELECT playbook_id, array_size(words) AS size, explode(words) AS word
+    FROM (SELECT playbook_id, text_words(steps) AS words FROM {playbooks})
+), shared_words AS (
+    SELECT path, playbook_id, -pow(count(*), 2) / size AS rank, max(text) AS text
+    FROM survey_words LEFT JOIN playbook_words USING (word)
+    GROUP BY path, playbook_id, size
+), closest AS (
+    SELECT path, max(text) AS text, min(struct(rank, playbook_id)) FILTER (WHERE rank IS NOT NULL) AS best
+    FROM shared_words
+    GROUP BY path
+), routed AS (
+    SELECT path, text,
+           if(text IS NULL, NULL, coalesce(best.playbook_id, (SELECT min(playbook_id) FROM {playbooks}))) AS playbook_id
+    FROM closest
+)
 SELECT path,
        ai_extract(text, ARRAY('customer_id')).customer_id AS customer_id,
        ai_classify(text, ARRAY('passive', 'promoter', 'detractor')) AS nps_label,
        ai_query('first-line', text) AS reply,
-       if(text IS NULL, NULL, playbook_id) AS playbook_id,
+       playbook_id,
        ai_similarity(text, steps) AS score
+FROM routed LEFT JOIN {playbooks} USING (playbook_id)
+"""
+
+_READ_NOTES = """
+SELECT DISTINCT log_id, failure_category, severity_label,
+       found.component_batch_id, found.supplier_name, found.measurement_value, found.corrective_action_taken
+FROM (
+    SELECT log_id,
+           ai_classify(technician_notes, ARRAY('mechanical_failure', 'electrical_fault', 'hydraulic_issue',
+               'software_error', 'quality_defect', 'operator_error')) AS failure_category,
+           ai_classify(technician_notes, ARRAY('critical', 'major', 'minor', 'informational')) AS severity_label,
+           ai_extract(technician_notes, ARRAY('component_batch_id', 'supplier_name', 'measurement_value',
+               'corrective_action_taken')) AS found
+    FROM {logs})
 """
 
 _EXTRACT_BY_SCHEMA = """
@@ -61,11 +75,11 @@ FROM (
 INSPECTION_EXAMPLE = '{"report_id": "", "failure_mode": "", "severity": "", "supplier": "", "downtime_hours": 0.0}'
 
 _SEARCH_CALLS_AND_REPORTS = """
-SELECT /*+ BROADCAST(hit) */ 'calls' AS index_name, hit.*, source.transcript AS record_text
+SELECT 'calls' AS index_name, hit.*, source.transcript AS record_text
 FROM vector_search(index => 'calls', query => :call_query, num_results => :num_results) AS hit
 JOIN {calls} AS source ON source.call_id = hit.record_id
 UNION
-SELECT /*+ BROADCAST(hit) */ 'reports', hit.*, source.description
+SELECT 'reports', hit.*, source.description
 FROM vector_search(index => 'reports', query => :report_query, num_results => :num_results) AS hit
 JOIN {reports} AS source ON source.report_id = hit.record_id
 """
@@ -73,14 +87,16 @@ JOIN {reports} AS source ON source.report_id = hit.record_id
 
 def sql_text_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse, extract, classify, prompt and match every satisfaction survey in one SQL statement."""
-    register_functions(spark, [telco.NPS_CUES])
+    register_functions(spark)
     files = only_pdfs(scan(spark, data_dir, "document_files"), ["telco"])
     playbooks = read_table(spark, data_dir, "resolution_playbooks").select("playbook_id", "steps").dropna()
-    if measure(playbooks.selectExpr("*", "text_words(steps) AS words")).fits_broadcast:
-        return spark.sql(f"{_TRIAGE} FROM ({_WITH_CLOSEST_PLAYBOOK})", files=files, playbooks=playbooks)
-    parsed = materialise(spark.sql(_PARSE_SURVEYS, files=files))
-    matched = score_pairs(parsed, "text", playbooks, "playbook_id", "steps", unit="words", top=1)
-    return spark.sql(_TRIAGE + "FROM {matched}", matched=matched)
+    return spark.sql(_TRIAGE_SURVEYS, files=files, playbooks=playbooks)
+
+
+def sql_maintenance_findings(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Label every technician note and read its batch, supplier, reading and action, in one SQL statement."""
+    register_functions(spark, model=model)
+    return spark.sql(_READ_NOTES, logs=scan(spark, data_dir, "maintenance_logs"))
 
 
 def sql_structured_extraction(

@@ -24,6 +24,27 @@ DOCUMENTS = {
     "mfg": mfg.INSPECTION_REPORT,
 }
 
+# What the SQL functions know without being told: the label sets, and the entities of prose and then of forms.
+LEXICONS = (
+    gaming.MODERATION,
+    gaming.INCIDENTS,
+    dnb.LEAD_SIGNALS,
+    *telco.CALL_LEXICONS.values(),
+    telco.ISSUES,
+    telco.SENTIMENT,
+    telco.NPS_CUES,
+    *mfg.LOG_LEXICONS.values(),
+    mfg.FAILURE_MODES,
+)
+ENTITIES = (
+    fins.PRODUCT_ENTITIES,
+    gaming.REPORT_ENTITIES,
+    dnb.PROSPECT_ENTITIES,
+    telco.CALL_ENTITIES,
+    mfg.NOTE_ENTITIES,
+    *(kind.entities for kind in DOCUMENTS.values()),
+)
+
 ALL = "all"
 
 

@@ -6,22 +6,23 @@ as native expressions. Only parsing and calls to models cross into Python, in Ar
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from siftline.functions.fields import VALUE_PATTERNS
-from siftline.functions.lexicon import Lexicon, split_cues
-from siftline.functions.rules import form_field_pattern
+from siftline.functions.lexicon import Lexicon
+from siftline.functions.rules import Rule
+from siftline.functions.sql_rules import as_sql, classify_definitions, extract_definitions, quoted
 from siftline.functions.text import WORD_GAP
 from siftline.models.embedders import ModelEmbedder, get_embedder
 from siftline.models.endpoints import get_endpoint, known_endpoints
 from siftline.operators.documents import decode_file, file_format_sql
 from siftline.operators.enrich import INSTRUCTION, LABEL_INSTRUCTION
-from siftline.operators.search import MAX_RESULTS, KeywordIndex
+from siftline.operators.search import KeywordIndex, VectorIndex, dot_product
+from siftline.presets.verticals import ENTITIES, LEXICONS
+from siftline.session import task_slots
 from siftline.sources.decoders import known_decoders
 
 # A query of up to this many words becomes an IN list, which Parquet uses to skip pages.
@@ -43,23 +44,27 @@ _HELPERS = (
 )
 
 
-def quoted(text: str) -> str:
-    """A string as a SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def register_functions(
-    spark: SparkSession, lexicons: Iterable[Lexicon] = (), *, model: str | None = None, embedder: str | None = None
+    spark: SparkSession,
+    lexicons: Iterable[Lexicon] = (),
+    entities: Iterable[Mapping[str, Rule]] = (),
+    *,
+    model: str | None = None,
+    embedder: str | None = None,
 ) -> None:
     """Define these functions for the session. Each gives null for a null argument.
 
     - ``ai_parse_document(content)``: a file's text, null if it is unreadable
     - ``ai_query(endpoint, prompt, responseFormat => ...)``: the reply of an endpoint that is
       registered by now, null if every attempt failed
-    - ``ai_classify(text, labels)``: the label with most cues, from ``lexicons`` or its own words
+    - ``ai_classify(text, labels)``: one of the labels, by the lexicon that knows most of them
     - ``ai_extract(text, names)``: a map of entities, read as ``result.name``
     - ``ai_similarity(a, b, unit => 'words' | 'trigrams')``: a score from 0 to 1
 
+    The given ``lexicons`` and sets of ``entities`` come before those of the five verticals, which are
+    always known, so the functions answer as the operators do. To sort by a result, name it first:
+    Spark does not allow a SQL function directly in ``ORDER BY``.
+
     With ``model``, that endpoint classifies and extracts instead of the rules. With ``embedder``,
     ``ai_similarity(a, b)`` compares that model's vectors.
     """
@@ -70,77 +75,64 @@ def register_functions(
     if model:
         _define_by_model(spark, model)
     else:
-        _define_classify_by_cues(spark, lexicons)
-        _define_extract_by_patterns(spark)
+        _define(spark, *classify_definitions(spark, [*lexicons, *LEXICONS]))
+        _define(spark, *extract_definitions(spark, [*entities, *ENTITIES]))
     if embedder:
         _define_similarity_by_model(spark, embedder)
     else:
         _define_similarity_by_tokens(spark)
 
 
-def register_search(spark: SparkSession, indexes: Iterable[KeywordIndex]) -> None:
+def register_search(spark: SparkSession, indexes: Iterable[KeywordIndex | VectorIndex]) -> None:
     """Define the table function ``vector_search(index => name, query => text, num_results => k)``.
 
-    It returns (hit_no, record_id, score) from the named index as it is now.
+    It returns (hit_no, record_id, score) from the named index as it is now, and is exact for both kinds.
     """
-    postings = [index.postings().withColumn("index_name", F.lit(index.name)) for index in indexes]
-    reduce(DataFrame.unionByName, postings).createOrReplaceTempView("search_postings")
-    asked = r"array_distinct(regexp_extract_all(lower(query), r'([\p{L}\p{N}]+)'))"
-    listed = ", ".join(f"get({asked}, {place})" for place in range(_PUSHED_WORDS))
-    too_many = f"raise_error('num_results is at most {MAX_RESULTS}')"
+    branches = []
+    for number, index in enumerate(indexes):
+        scores = _keyword_scores if isinstance(index, KeywordIndex) else _vector_scores
+        branches.append(f"SELECT * FROM ({scores(index, f'search_index_{number}')}) WHERE index = {quoted(index.name)}")
+    # Records first compete in heats, so that one task never ranks them all, however many hits are wanted.
+    heat = f"pmod(hash(record_id), {task_slots(spark)})"
     _define(
         spark,
         *_HELPERS,
         f"""vector_search(index STRING, query STRING, num_results INT DEFAULT 10)
         RETURNS TABLE (hit_no INT, record_id STRING, score DOUBLE)
         RETURN SELECT hit_no, record_id, score FROM (
-            SELECT record_id, score, row_number() OVER (ORDER BY score DESC, record_id) AS hit_no FROM (
-                SELECT record_id, overlap_cosine(count(*), double(size) * first(query_size)) AS score FROM (
-                    SELECT record_id, size, array_size({asked}) AS query_size
-                    FROM search_postings
-                    WHERE index_name = index AND array_contains({asked}, word)
-                      AND (array_size({asked}) > {_PUSHED_WORDS} OR word IN ({listed})))
-                GROUP BY record_id, size))
-        WHERE hit_no <= {MAX_RESULTS} AND hit_no <= if(num_results > {MAX_RESULTS}, {too_many}, num_results)""",
+            SELECT record_id, score, row_number() OVER (ORDER BY score DESC, record_id) AS hit_no
+            FROM (SELECT *, row_number() OVER (PARTITION BY {heat} ORDER BY score DESC, record_id) AS place
+                  FROM ({" UNION ALL ".join(branches)}))
+            WHERE place <= num_results)
+        WHERE hit_no <= num_results AND score IS NOT NULL""",
     )
 
 
-def _define(spark: SparkSession, *definitions: str) -> None:
-    for definition in definitions:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+def _keyword_scores(index: KeywordIndex, view: str) -> str:
+    index.postings().createOrReplaceTempView(view)
+    asked = r"array_distinct(regexp_extract_all(lower(query), r'([\p{L}\p{N}]+)'))"
+    listed = ", ".join(f"get({asked}, {place})" for place in range(_PUSHED_WORDS))
+    return f"""
+        SELECT string(record_id) AS record_id, overlap_cosine(count(*), double(size) * first(query_size)) AS score
+        FROM (SELECT record_id, size, array_size({asked}) AS query_size FROM {view}
+              WHERE array_contains({asked}, word) AND (array_size({asked}) > {_PUSHED_WORDS} OR word IN ({listed})))
+        GROUP BY record_id, size"""
 
 
-def _define_classify_by_cues(spark: SparkSession, lexicons: Iterable[Lexicon]) -> None:
-    cues = {label: split_cues(own) for lexicon in lexicons for label, own in lexicon.cues.items()}
-    padded = {label: [f" {cue} ".removesuffix("* ") for cue in own] for label, own in cues.items()}
-    cue_map = ", ".join(f"{quoted(label)}, array({', '.join(map(quoted, own))})" for label, own in padded.items())
-    cues_of_label = rf"""coalesce(
-        try_element_at(CAST(map({cue_map}) AS MAP<STRING, ARRAY<STRING>>), label),
-        transform(regexp_extract_all(lower(label), r'([\p{{L}}\p{{N}}]+)'), word -> concat(' ', word, ' ')))"""
-    _define(
-        spark,
-        f"""cue_vote(words STRING, labels ARRAY<STRING>) RETURNS STRING
-        RETURN if(words IS NULL, NULL, array_max(transform(labels, (label, place) -> struct(
-            array_size(filter({cues_of_label}, cue -> contains(words, cue))) AS votes,
-            -place AS precedence,
-            label AS label))).label)""",
-        """ai_classify(text STRING, labels ARRAY<STRING>) RETURNS STRING
-        RETURN cue_vote(concat(' ', nullif(text_normalise(trim(upper(text))), ''), ' '), labels)""",
-    )
+def _vector_scores(index: VectorIndex, view: str) -> str:
+    spark, embedder = index.store.spark, index.embedder()
+    index.entries().createOrReplaceTempView(view)
+    spark.udf.register(f"{view}_vector", embedder.udf())
+    spark.udf.register("dot_product", dot_product())
+    inputs = ", ".join(as_sql(spark, embedder.inputs(F.col("text"))))
+    return f"""
+        SELECT string(record_id) AS record_id, dot_product(embedding, target) AS score
+        FROM {view} JOIN (SELECT {view}_vector({inputs}) AS target FROM (SELECT query AS text))"""
 
 
-def _define_extract_by_patterns(spark: SparkSession) -> None:
-    label = r"regexp_replace(name, r'[^\p{L}\p{N}]+', '[ _-]')"
-    stated = f"replace({quoted('(?idU)' + form_field_pattern('<label>'))}, '<label>', {label})"
-    patterns = ", ".join(f"{quoted(word)}, {quoted(pattern)}" for word, pattern in VALUE_PATTERNS.items())
-    typical = f"try_element_at(map({patterns}), lower(substring_index(name, '_', -1)))"
-    found = f"array(trim(regexp_extract(text, {stated})), coalesce(regexp_extract(text, {typical}, 0), ''))"
-    _define(
-        spark,
-        f"""ai_extract(text STRING, names ARRAY<STRING>) RETURNS MAP<STRING, STRING>
-        RETURN if(text IS NULL, NULL,
-                  map_from_arrays(names, transform(names, name -> get(array_remove({found}, ''), 0))))""",
-    )
+def _define(spark: SparkSession, *definitions: str) -> None:
+    for definition in definitions:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
 def _define_by_model(spark: SparkSession, model: str) -> None:

@@ -6,12 +6,16 @@ import re
 import pytest
 from pyspark.errors import PythonException
 
+from siftline.functions.lexicon import Lexicon
+from siftline.functions.rules import capture
 from siftline.models.embedders import ModelEmbedder, register_embedder
 from siftline.models.endpoints import Endpoint, register_endpoint
-from siftline.operators.search import KeywordIndex
-from siftline.plans import documents, statements
+from siftline.operators.enrich import classify
+from siftline.operators.search import KeywordIndex, VectorIndex
+from siftline.plans import documents, entities, labelling, retrieval, statements
+from siftline.presets import dnb, gaming, mfg, telco
 from siftline.sources.store import Store
-from siftline.sources.tables import stream_table
+from siftline.sources.tables import read_table, stream_table
 from siftline.sql import register_functions, register_search
 from siftline.streaming.runner import AppendTable, finish
 from tests.plain_documents import facts, form_value
@@ -34,6 +38,13 @@ def select(spark):
     return lambda expressions: tuple(spark.sql(f"SELECT {expressions}").first())
 
 
+def in_sql(spark, folder: str, table: str, text: str, *calls: str):
+    """The results of some calls for each record of a table, after a plain registration."""
+    register_functions(spark)
+    texts = [(key, row[text]) for key, row in stored_rows(folder, table).items()]
+    return spark.createDataFrame(texts, "id STRING, text STRING").selectExpr("id", *calls)
+
+
 def test_each_function_answers(select):
     assert select("ai_classify('My BILLING is wrong', ARRAY('outage', 'billing_issue'))") == ("billing_issue",)
     entities = "ai_extract('Order ID: 7 | paid $5.20', ARRAY('order_id', 'total_amount', 'name'))"
@@ -66,7 +77,8 @@ def test_the_functions_nest_on_a_stream(spark, tables, target):
 
 @pytest.mark.parametrize("large_catalog", [False, True], ids=["small catalog", "large catalog"])
 def test_forms_are_triaged_in_sql(spark, any_dir, request, large_catalog):
-    parsed_files = by_key(documents.parsed_documents_table(spark, any_dir))
+    parsed_files = by_key(parsed := documents.parsed_documents_table(spark, any_dir))
+    by_tone = by_key(classify(parsed, "raw_text", {"label": telco.NPS_CUES.labels()}, {"label": telco.NPS_CUES}))
     if large_catalog:
         request.getfixturevalue("no_broadcast")
     playbooks = stored_rows(any_dir, "resolution_playbooks")
@@ -74,8 +86,73 @@ def test_forms_are_triaged_in_sql(spark, any_dir, request, large_catalog):
     for path in (path for path in parsed_files if path.startswith("telco/")):
         text = parsed_files[path]["raw_text"]
         match = ranked_matches(text, steps, words)[0] if text else (None, None)
-        expected.append((path, form_value(text, "Customer ID"), text and text.split("\n")[0], *match))
-    assert_same_rows(statements.sql_text_functions(spark, any_dir).drop("nps_label"), expected)
+        label = facts("telco", text)["nps_label"] or by_tone[path]["label"]
+        expected.append((path, form_value(text, "Customer ID"), label, text and text.split("\n")[0], *match))
+    assert_same_rows(statements.sql_text_functions(spark, any_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "text", "label_sets"),
+    [
+        (labelling.moderate_chat, "chat_logs", "message_text", {"moderation_label": gaming.MODERATION_LABELS}),
+        (labelling.label_calls, "customer_calls", "transcript", telco.CALL_LABELS),
+        (labelling.label_lead_quality, "prospect_companies", "description", {"lead_quality": dnb.LEAD_LABELS}),
+        (labelling.label_maintenance_logs, "maintenance_logs", "technician_notes", mfg.LOG_LABELS),
+    ],
+    ids=["chat", "calls", "leads", "notes"],
+)
+def test_classifying_in_sql_equals_the_jobs(spark, any_dir, job, table, text, label_sets):
+    calls = (f"ai_classify(text, ARRAY{tuple(labels)}) AS {name}" for name, labels in label_sets.items())
+    assert values(in_sql(spark, any_dir, table, text, *calls), *label_sets) == values(job(spark, any_dir), *label_sets)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "text", "names"),
+    [
+        (entities.maintenance_entities, "maintenance_logs", "technician_notes", tuple(mfg.NOTE_ENTITIES)),
+        (entities.call_entities, "customer_calls", "transcript", tuple(telco.CALL_ENTITIES)),
+        (entities.report_entities, "player_reports", "description", ("reported_player_action", "location_in_game")),
+        (entities.prospect_entities, "prospect_companies", "description", tuple(dnb.PROSPECT_ENTITIES)),
+    ],
+    ids=["notes", "calls", "reports", "prospects"],
+)
+def test_extracting_in_sql_equals_the_jobs(spark, any_dir, job, table, text, names):
+    found = in_sql(spark, any_dir, table, text, f"ai_extract(text, ARRAY{names}) AS found")
+    found = found.selectExpr("id", *(f"found.{name}" for name in names))
+    assert values(found, *names) == values(job(spark, any_dir), *names)
+
+
+def test_own_lexicons_and_entities_work_in_sql_as_in_the_operators(spark):
+    listed = ["bee ant ant cat cows", "not a bee", "bee line, ant", "dog", "big fox", "nothing", "?", "Order 7"]
+    rows = spark.createDataFrame(list(enumerate(listed)), "id INT, text STRING")
+    for pick in ("most", "first", "priority"):
+        lexicon = Lexicon({"a": "ant", "b": "bee", "c": "cat, cow*"}, Lexicon({"d": "dog"}, "none"), pick, "bee line")
+        register_functions(spark, [lexicon], [{"order_no": capture(r"order (\d+)")}])
+        for labels in (("c", "b", "a", "d", "none"), ("d", "c", "big_fox", "a")):
+            expected = values(classify(rows, "text", {"label": labels}, {"label": lexicon}), "label")
+            assert values(rows.selectExpr("id", f"ai_classify(text, ARRAY{labels}) AS label"), "label") == expected
+    assert values(rows.selectExpr("id", "ai_extract(text, ARRAY('order_no')).order_no AS no"), "no")[-2:] == [None, "7"]
+
+
+def test_notes_are_read_in_sql_without_python(spark, data_dir):
+    found = statements.sql_maintenance_findings(spark, data_dir)
+    labels = labelling.label_maintenance_logs(spark, data_dir).select(found.columns[:3])
+    both = labels.join(entities.maintenance_entities(spark, data_dir).select("log_id", *found.columns[3:]), "log_id")
+    assert_same_rows(found, both.collect())
+    assert "Python" not in physical_plan(found) and "subhuman" not in physical_plan(found)
+
+
+def test_a_search_in_sql_equals_the_one_in_python_for_both_kinds_of_index(spark, data_dir, target):
+    retrieval.build_search_index(spark, data_dir, target)
+    store, logs = Store(spark, target), read_table(spark, data_dir, "maintenance_logs")
+    words_index = KeywordIndex(store, "words").build(logs, "log_id", "technician_notes")
+    register_search(spark, indexes := [VectorIndex(store, "maintenance_notes"), words_index])
+    search = "SELECT * FROM vector_search(index => :index, query => :query, num_results => :count)"
+    for index in indexes:
+        for query, count in (("cracked coolant hose", 7), ("the on at a cause action", 1100), ("?", 3)):
+            found = spark.sql(search, {"index": index.name, "query": query, "count": count})
+            assert_same_rows(found, index.search(query, count).collect())
+            assert count != 7 or "TakeOrderedAndProject" in physical_plan(found)
 
 
 def test_a_schema_by_example_gives_typed_columns_in_sql(spark, data_dir, parsed_files):
