@@ -15,6 +15,7 @@ from siftline.functions.text import Unit
 _SIGN_BITS = 32
 _MINHASHES, _MINHASH_BITS = 7, 9
 _TOKENS_PER_STEP = 2048
+_GRID = 2.0**26
 
 
 class Scorer(NamedTuple):
@@ -32,7 +33,7 @@ class Vectors:
     """
 
     key_dimensions: int | None = None
-    extra_passes: int = 2
+    passes: int = 5
 
     def sort_keys(self, values: pa.Array, passes: int) -> np.ndarray:
         """One key per point and pass."""
@@ -49,12 +50,32 @@ class Vectors:
         )
 
 
+class RoundedVectors(Vectors):
+    """Cosine to six decimals, which comes out the same however the vectors are cut into blocks."""
+
+    def scorer(self, values: pa.Array, entries: int) -> Scorer:
+        points = on_grid(values)
+        return Scorer(
+            merit=lambda rows: grid_cosines(points[rows] @ points[:entries].T),
+            score=lambda rows, others: grid_cosines((points[rows] * points[others]).sum(axis=1)),
+        )
+
+
+def on_grid(vectors: pa.Array) -> np.ndarray:
+    """Vectors scaled to one length and rounded to whole numbers, whose products add up exactly in any order."""
+    return np.rint(unit_rows(to_matrix(vectors)) * _GRID)
+
+
+def grid_cosines(products: np.ndarray) -> np.ndarray:
+    return (products / _GRID**2).round(6)
+
+
 @dataclass(frozen=True)
 class Texts:
     """Cosine of the token sets of normalised texts, sorted by a sequence of MinHashes (Broder, 1997)."""
 
     unit: Unit = "words"
-    extra_passes: int = 4
+    passes: int = 6
 
     def sort_keys(self, values: pa.Array, passes: int) -> np.ndarray:
         """One key per text and pass."""

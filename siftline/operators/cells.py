@@ -48,7 +48,7 @@ def train_centres(rows: DataFrame, vector: str, cells: int, tolerance: float = 0
         same_cells = new_centre is None and len(step.means) == len(centres)
         previous = centres if same_cells else None
         centres = step.means if new_centre is None else np.vstack([step.means, new_centre])
-    return centres, _assign(vectors, None, centres).means
+    raise RuntimeError(f"the cells did not settle in {_MAX_STEPS} steps; ask for fewer or raise the tolerance")
 
 
 def cell_of(vector: Column | str, centres: np.ndarray, means: np.ndarray | None = None) -> Column:

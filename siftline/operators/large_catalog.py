@@ -14,7 +14,7 @@ from siftline.operators.rarity import SLACK, rarest_first, token_counts, unshare
 from siftline.session import rows_per_task
 
 # Close matches are cheap to find and are sought first; only texts still short of matches go on.
-_SEARCH_FLOORS = (0.8, 0.5)
+_SEARCH_FLOORS = (0.8, 0.6, 0.4)
 
 
 def joined_matches(texts: DataFrame, entries: Measured, unit: Unit, top: int | None, min_score: float) -> Measured:

@@ -2,20 +2,23 @@
 
 A catalog whose measured size allows it is broadcast as an inverted index, and records are scored
 where they lie: no shuffle, so no skew. A larger one is joined on rare shared tokens instead. Both
-ways give the same rows.
+ways give the same rows. Streams are matched batch by batch, with one :func:`catalog_matcher`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftline.functions.spaces import RoundedVectors
 from siftline.functions.text import Unit, digest, has_text, normalise, usable
 from siftline.models.embedders import get_embedder
 from siftline.operators.checkpoints import Measured, measure, measured_copy
 from siftline.operators.joins import lookup_join
 from siftline.operators.large_catalog import joined_matches
-from siftline.operators.neighbours import nearest_vectors
+from siftline.operators.neighbours import knn_join, nearest_vectors
 from siftline.operators.ordering import number_rows
 from siftline.operators.small_catalog import broadcast_matcher, is_small
 from siftline.sources.tables import spread
@@ -33,22 +36,40 @@ def match_catalog(
     min_score: float = 0.0,
     keep_unmatched: bool = False,
     embedder: str | None = None,
+    approximate: bool = False,
 ) -> DataFrame:
     """Add each record's ``top`` catalog rows (all if None) that score at least ``min_score``.
 
     The catalog's columns come with ``score`` and ``match_no``, the rank from 1; equal scores go to
     the smaller ``key``. Blank text matches nothing; ``keep_unmatched`` keeps such records with nulls.
-    With ``embedder``, its vectors are compared instead of tokens, and a large catalog is searched approximately.
+    With ``embedder``, its vectors are compared instead of tokens: each record with every entry, or
+    with only those that lie near it if the search may be ``approximate``.
     """
+    if records.isStreaming:
+        raise ValueError("match a stream in foreachBatch, with one catalog_matcher for all its batches")
     if embedder:
         entries = measure(catalog.where(has_text(catalog_text)))
-        nearest = _embedded_matches(records.select(usable(text)), entries.select(key, catalog_text), embedder, top)
+        texts = records.select(usable(text))
+        nearest = _embedded_matches(texts, entries.select(key, catalog_text), embedder, top, approximate)
         matches = measured_copy(nearest.toDF("_text", "match_no", key, "score").where(F.col("score") >= min_score))
         how = "left" if keep_unmatched else "inner"
         matched = lookup_join(records.withColumn("_text", digest(text)), matches, "_text", how)
         return lookup_join(matched, entries, key, how).select(*records.columns, *catalog.columns, "score", "match_no")
-    wanted = F.nullif(normalise(text), F.lit(""))
-    return _rank(records, wanted, catalog, [F.col(key)], catalog_text, unit, top, min_score, keep_unmatched)
+    return catalog_matcher(catalog, key, catalog_text, unit, top, min_score, keep_unmatched)(records, text)
+
+
+def catalog_matcher(
+    catalog: DataFrame,
+    key: str,
+    catalog_text: str,
+    unit: Unit = "trigrams",
+    top: int | None = 1,
+    min_score: float = 0.0,
+    keep_unmatched: bool = False,
+) -> Callable[[DataFrame, Column | str], DataFrame]:
+    """:func:`match_catalog` as a function of (records, text) that prepares the catalog only once."""
+    rank = _ranker(catalog, [F.col(key)], catalog_text, unit, top, min_score, keep_unmatched)
+    return lambda records, text: rank(records, F.nullif(normalise(text), F.lit("")))
 
 
 def score_pairs(
@@ -67,7 +88,8 @@ def score_pairs(
     """
     numbered = number_rows(catalog, [key]).withColumnRenamed("row_no", "_by_key")
     tie_order = [F.isnull(catalog_text), F.col(key)]
-    ranked = _rank(records, F.coalesce(normalise(text), F.lit("")), numbered, tie_order, catalog_text, unit, top, 0.0)
+    rank = _ranker(numbered, tie_order, catalog_text, unit, top, 0.0)
+    ranked = rank(records, F.coalesce(normalise(text), F.lit("")))
     return ranked.withColumns(
         {
             "score": F.when(F.isnotnull(text) & F.isnotnull(catalog_text), F.col("score")),
@@ -76,9 +98,7 @@ def score_pairs(
     ).drop("_by_key")
 
 
-def _rank(
-    records: DataFrame,
-    wanted: Column,
+def _ranker(
     catalog: DataFrame,
     tie_order: list[Column],
     catalog_text: str,
@@ -86,27 +106,34 @@ def _rank(
     top: int | None,
     min_score: float,
     keep_unmatched: bool = False,
-) -> DataFrame:
+) -> Callable[[DataFrame, Column], DataFrame]:
     if top is not None and top < 1:
         raise ValueError("top must be at least 1")
     entries = measure(catalog.withColumn("_normalised", normalise(catalog_text)))
     if is_small(entries):
-        matches = broadcast_matcher(entries.rows, tie_order, unit, top, min_score)(wanted)
-        matched = records.select("*", (F.inline_outer if keep_unmatched else F.inline)(matches))
-    elif records.isStreaming:
-        raise ValueError("the catalog is too large to broadcast; match each micro-batch in foreachBatch")
+        matches_of = broadcast_matcher(entries.rows, tie_order, unit, top, min_score)
+
+        def match(records: DataFrame, wanted: Column) -> DataFrame:
+            return records.select("*", (F.inline_outer if keep_unmatched else F.inline)(matches_of(wanted)))
     else:
         numbered = measured_copy(number_rows(entries.rows, tie_order).withColumnRenamed("row_no", "_entry"))
-        matches = joined_matches(records.select(wanted.alias("text")), numbered, unit, top, min_score)
-        how = "left" if keep_unmatched else "inner"
-        matched = lookup_join(records.withColumn("_text", digest(wanted)), matches, "_text", how)
-    return matched.select(*records.columns, *catalog.columns, "score", "match_no")
 
+        def match(records: DataFrame, wanted: Column) -> DataFrame:
+            matches = joined_matches(records.select(wanted.alias("text")), numbered, unit, top, min_score)
+            how = "left" if keep_unmatched else "inner"
+            return lookup_join(records.withColumn("_text", digest(wanted)), matches, "_text", how)
+
+    added = [*catalog.columns, "score", "match_no"]
+    return lambda records, wanted: match(records, wanted).select(*records.columns, *added)
 
-def _embedded_matches(texts: DataFrame, entries: Measured, embedder: str, top: int | None) -> DataFrame:
+
+def _embedded_matches(
+    texts: DataFrame, entries: Measured, embedder: str, top: int | None, approximate: bool
+) -> DataFrame:
     """The nearest (key, text) entries of each distinct text, keyed by its digest. Every text is embedded once."""
     vector = get_embedder(embedder)(F.col("text"))
     queries = spread(texts.toDF("text").dropna().distinct(), "text").select(digest("text"), vector)
     targets = entries.rows.toDF("key", "text").select("key", vector)
-    nearest = nearest_vectors(queries, targets, max(entries.count, 1) if top is None else top)
+    k = max(entries.count, 1) if top is None else top
+    nearest = knn_join(queries, targets, RoundedVectors(), k) if approximate else nearest_vectors(queries, targets, k)
     return nearest.withColumn("score", F.expr("least(1D, greatest(0D, score))"))

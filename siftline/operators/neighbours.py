@@ -3,7 +3,8 @@
 Points are sorted by a locality-sensitive key, as in an LSH forest (Bawa et al., 2005), and the order
 is cut into blocks of equal size. Each block is scored within itself and passes on only its best
 matches; a few passes with different keys make up for the cuts. Since blocks are cut by rank, every
-task does the same amount of work even if a third of the points are copies of one.
+task does the same amount of work even if a third of the points are copies of one. Blocks grow with
+the root of the catalog, which keeps the quality steady while each point is shuffled only a few times.
 """
 
 from __future__ import annotations
@@ -16,17 +17,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftline.functions.arrays import to_lists, to_matrix, top_columns, unit_rows
-from siftline.functions.spaces import Space, Vectors
+from siftline.functions.arrays import to_lists, top_columns
+from siftline.functions.spaces import RoundedVectors, Space, grid_cosines, on_grid
 from siftline.operators.checkpoints import Measured, materialise, measured_copy
 from siftline.operators.joins import lookup_join
 from siftline.operators.ordering import number_rows
 from siftline.operators.small_catalog import is_small, match_list_type, match_lists
 from siftline.session import task_slots
 
-MIN_BLOCK, MAX_BLOCK = 256, 4096
+MIN_BLOCK = 256
 
-_ROWS_PER_STEP = 512
+# A task scores so many queries against so many entries at once.
+_ROWS_PER_STEP, _ENTRIES_PER_STEP = 1024, 4096
 
 
 def is_valid_vector(vector: str, dimensions: int) -> Column:
@@ -44,7 +46,7 @@ def knn_self_join(points: DataFrame, space: Space, k: int, min_score: float = -m
     are exact and every run gives the same rows; only the choice of neighbours is approximate.
     """
     saved = measured_copy(points.toDF("id", "value"))
-    blocks, passes = _block_plan(saved.count, space, k)
+    blocks, passes = block_plan(saved.count, space, k)
     ranked = number_rows(_sort_keys(saved.rows, space, passes), ["pass", "key", "tie", "id"])
     placed = lookup_join(ranked.select("id", _block_of("row_no - 1", blocks, saved.count)), saved, "id")
     members = placed.selectExpr("block", "0L AS chunk", "id AS query_id", "id AS entry_id", "value")
@@ -58,17 +60,20 @@ def knn_join(queries: DataFrame, catalog: DataFrame, space: Space, k: int, block
     that attracts many queries is scored in several chunks.
     """
     asked, entries = measured_copy(queries.toDF("id", "value")), measured_copy(catalog.toDF("id", "value"))
-    blocks, passes = _block_plan(entries.count, space, k, block_size)
-    placed = materialise(_place_together(asked, entries, space, blocks, passes))
+    blocks, passes = block_plan(entries.count, space, k, block_size)
+    chunk_size = max(_ENTRIES_PER_STEP, entries.count // blocks)
+    placed = materialise(_place_together(asked, entries, space, blocks, passes, chunk_size))
     placed_queries = placed.where("query_id IS NOT NULL")
     block_entries = measured_copy(placed.where("entry_id IS NOT NULL").drop("chunk"))
     chunk_entries = lookup_join(placed_queries.select("block", "chunk").distinct(), block_entries, "block")
     members = _with_values(placed_queries, asked, "query_id")
     members = members.unionByName(_with_values(chunk_entries, entries, "entry_id"))
-    return _best_of_blocks(members, space, k, -math.inf, passes * (blocks + asked.count // MAX_BLOCK))
+    return _best_of_blocks(members, space, k, -math.inf, passes * (blocks + asked.count // chunk_size))
 
 
-def _place_together(asked: Measured, entries: Measured, space: Space, blocks: int, passes: int) -> DataFrame:
+def _place_together(
+    asked: Measured, entries: Measured, space: Space, blocks: int, passes: int, chunk_size: int
+) -> DataFrame:
     """Sort queries among the entries, pass by pass. A query joins the block of the last entry before it."""
     query_keys = _sort_keys(asked.rows, space, passes).withColumnRenamed("id", "query_id")
     entry_keys = _sort_keys(entries.rows, space, passes).withColumnRenamed("id", "entry_id")
@@ -76,7 +81,7 @@ def _place_together(asked: Measured, entries: Measured, space: Space, blocks: in
     merged = merged.withColumn("is_entry", F.isnotnull("entry_id"))
     ranked = number_rows(merged, ["pass", "key", "tie", "query_id", "entry_id"], counting="is_entry")
     last_entry = f"greatest(running_count - 1, pass * {entries.count}L)"
-    chunk = F.expr(f"(row_no - running_count) div {MAX_BLOCK} AS chunk")
+    chunk = F.expr(f"(row_no - running_count) div {chunk_size} AS chunk")
     return ranked.select("query_id", "entry_id", _block_of(last_entry, blocks, entries.count), chunk)
 
 
@@ -89,13 +94,13 @@ def _with_values(placed: DataFrame, points: Measured, key: str) -> DataFrame:
     return lookup_join(placed, points.select(F.col("id").alias(key), "value"), key)
 
 
-def _block_plan(entries: int, space: Space, k: int, block_size: int | None = None) -> tuple[int, int]:
-    """Blocks per pass and passes. Both the size of a block and the passes grow slowly with the catalog."""
+def block_plan(entries: int, space: Space, k: int, block_size: int | None = None) -> tuple[int, int]:
+    """Blocks per pass, and passes. Their ratio is the share of all pairs that is scored."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    size = block_size or min(MAX_BLOCK, max(MIN_BLOCK, 6 * math.isqrt(entries)))
+    size = block_size or max(MIN_BLOCK, 6 * math.isqrt(entries))
     blocks = max(1, math.ceil(entries / max(size, 2 * k + 2)))
-    return blocks, 1 if blocks == 1 else space.extra_passes + math.ceil(math.log2(blocks))
+    return blocks, 1 if blocks == 1 else space.passes
 
 
 def _sort_keys(points: DataFrame, space: Space, passes: int) -> DataFrame:
@@ -114,15 +119,8 @@ def _best_of_blocks(members: DataFrame, space: Space, k: int, min_score: float,
     def best_in_block(block: pa.Table) -> pa.Table:
         block = block.sort_by([("entry_id", "ascending"), ("query_id", "ascending")])
         queries, entries = np.flatnonzero(block["query_id"].is_valid()), len(block) - block["entry_id"].null_count
-        scorer = space.scorer(block["value"].combine_chunks(), entries)
-        found = []
-        for some in np.array_split(queries, 1 + len(queries) // _ROWS_PER_STEP):
-            merit = scorer.merit(some)
-            # In a self-join a point is query and entry in one row, and must not find itself.
-            is_entry = some < entries
-            merit[is_entry, some[is_entry]] = -np.inf
-            rows, others = top_columns(merit, k)
-            found.append((some[rows], others, scorer.score(some[rows], others)))
+        values, steps = block["value"].combine_chunks(), np.array_split(queries, 1 + len(queries) // _ROWS_PER_STEP)
+        found = (_best_entries(space, values, some, entries, k) for some in steps)
         rows, others, scores = map(np.concatenate, zip(*found))
         pairs = {"id": block["query_id"].take(rows), "neighbour_id": block["entry_id"].take(others), "score": scores}
         return pa.table(pairs).filter(scores >= min_score)
@@ -136,24 +134,56 @@ def _best_of_blocks(members: DataFrame, space: Space, k: int, min_score: float,
     return distinct.select("id", place.alias("neighbour_no"), "neighbour_id", "score").where(F.col("neighbour_no") <= k)
 
 
+def _best_entries(space: Space, values: pa.Array, queries: np.ndarray, entries: int, k: int) -> list[np.ndarray]:
+    """(query, entry, score) of each query's ``k`` best among the first ``entries`` values."""
+    found = []
+    for part in np.array_split(np.arange(entries), 1 + entries // _ENTRIES_PER_STEP):
+        scorer = space.scorer(values.take(np.concatenate([part, queries])), len(part))
+        merit = scorer.merit(len(part) + np.arange(len(queries)))
+        # In a self-join a point is query and entry in one row, and must not find itself.
+        merit[queries[:, None] == part] = -np.inf
+        rows, others = top_columns(merit, k)
+        found.append((queries[rows], part[others], scorer.score(len(part) + rows, others)))
+    rows, others, scores = map(np.concatenate, zip(*found))
+    order = np.lexsort((others, -scores, rows))
+    best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
+    return [rows[best], others[best], scores[best]]
+
+
 def nearest_vectors(queries: DataFrame, catalog: DataFrame, k: int = 1) -> DataFrame:
-    """Like :func:`knn_join` on vectors, but exact and shuffle-free if the catalog is small enough to broadcast."""
-    entries = measured_copy(catalog.toDF("neighbour_id", "value"))
+    """Like :func:`knn_join` on vectors, but exact, with cosines to six decimals and ties to the smaller id.
+
+    A catalog of small measured size is broadcast. Otherwise every chunk of queries meets every block
+    of the catalog in a shuffle. Both ways give the same rows.
+    """
+    asked, entries = queries.toDF("id", "value"), measured_copy(catalog.toDF("neighbour_id", "value"))
     if not entries.count or not is_small(entries):
-        return knn_join(queries, entries.rows, Vectors(), k)
+        return _nearest_in_tiles(measured_copy(asked), entries, k)
     table = entries.rows.toArrow().sort_by("neighbour_id")
-    targets = unit_rows(to_matrix(table["value"].combine_chunks())).T
+    targets = on_grid(table["value"].combine_chunks()).T
     shipped = queries.sparkSession.sparkContext.broadcast((targets, table.select(["neighbour_id"])))
 
     @F.arrow_udf(match_list_type(entries.rows.select("neighbour_id")))
     def closest(vectors: pa.Array) -> pa.Array:
         targets, names = shipped.value
         lists = []
-        for points in np.array_split(unit_rows(to_matrix(vectors)), 1 + len(vectors) * len(names) // (1 << 21)):
-            scores = points @ targets
-            rows, others = top_columns(scores.round(12), k)
+        for points in np.array_split(on_grid(vectors), 1 + len(vectors) * len(names) // (1 << 21)):
+            scores = grid_cosines(points @ targets)
+            rows, others = top_columns(scores.copy(), k)
             lists.append(match_lists(names, rows, others, scores[rows, others], len(points)))
         return pa.concat_arrays(lists)
 
-    matched = queries.toDF("id", "value").select("id", F.inline(closest("value")))
+    matched = asked.select("id", F.inline(closest("value")))
     return matched.selectExpr("id", "match_no AS neighbour_no", "neighbour_id", "score")
+
+
+def _nearest_in_tiles(asked: Measured, entries: Measured, k: int) -> DataFrame:
+    chunks, blocks = (1 + each.count // _ENTRIES_PER_STEP for each in (asked, entries))
+    queries = asked.rows.toDF("query_id", "value").selectExpr(
+        "*", f"pmod(xxhash64(query_id), {chunks}) AS chunk", f"explode(sequence(0L, {blocks - 1})) AS block"
+    )
+    targets = entries.rows.toDF("entry_id", "value").selectExpr(
+        "*", f"pmod(xxhash64(entry_id), {blocks}) AS block", f"explode(sequence(0L, {chunks - 1})) AS chunk"
+    )
+    members = queries.unionByName(targets, allowMissingColumns=True)
+    return _best_of_blocks(members, RoundedVectors(), k, -math.inf, chunks * blocks)

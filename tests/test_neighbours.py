@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from siftline.functions.spaces import Vectors
-from siftline.operators.neighbours import knn_join
+from siftline.operators.neighbours import block_plan, knn_join
 from siftline.plans import retrieval
 from siftline.sources.store import Store
 from tests.support import by_key, cosine, stored_rows, words
@@ -47,6 +47,20 @@ def test_vector_neighbours_come_close_to_the_exact_ones(spark, tables, copies):
     assert found == neighbour_lists(retrieval.vector_knn_join(spark, tables.dir))
 
 
+def test_a_tenth_of_all_pairs_gives_nine_tenths_of_the_exact_sum(spark, tables):
+    vectors = np.random.default_rng(4).normal(size=(100_000, 64))
+    blocks, passes = block_plan(len(vectors), Vectors(), 5)
+    found = retrieval.vector_knn_join(spark, add_vectors(tables, vectors.tolist())).where("vec_id < 300")
+    exact = np.sort(unit(vectors[:300]) @ unit(vectors).T)[:, -6:-1].sum()
+    assert passes <= 5 and passes / blocks < 0.1 and sum(row.cosine for row in found.collect()) >= 0.92 * exact
+
+
+def test_cells_that_do_not_settle_are_an_error(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("siftline.operators.cells._MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        retrieval.train_index_cells(spark, data_dir)
+
+
 def test_with_few_vectors_all_others_are_neighbours(spark, tables):
     add_vectors(tables, [[1.0] * 64, [-1.0] * 64, [2.0] * 64])
     found = neighbour_lists(retrieval.vector_knn_join(spark, tables.dir))
