@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.functions.fields import Field
 from siftline.functions.rules import Rule
-from siftline.functions.text import MATCH_BANDS, match_band
+from siftline.functions.text import MATCH_BANDS, match_band, usable
 from siftline.operators.enrich import enrich
 
+UNSTATED = "Not stated by the judge."
+
 SCORE = Rule(lambda: F.col("score"))
 CONFIDENCE = SCORE.then(match_band)
 DEFAULT_VERDICT = (
@@ -29,13 +31,29 @@ def validate_matches(
     *,
     question: str = "Do the record and the catalog entry stand for the same thing?",
     model: str | None = None,
+    doubtful: str = "score > 0",
 ) -> DataFrame:
     """Add a judge's verdict to each match. Rejected matches stay.
 
-    Offline, the verdict's rules read the record's text and may use the match's other columns. A
-    model is asked the question once per distinct pair of texts.
+    The verdict's rules read the record's text and may use the match's other columns. A model is asked
+    only about the matches that meet the SQL condition ``doubtful``, once per distinct pair of texts,
+    and never for the band of the score. Where it fails or gives no yes or no, the rules decide.
     """
+    judged = enrich(matches, text, verdict)
     if model is None:
-        return enrich(matches, text, verdict)
+        return judged
+    asked = [field for field in verdict if field.rule is not CONFIDENCE]
     pair = F.concat(F.lit("Record: "), text, F.lit("\nCatalog entry: "), F.coalesce(catalog_text, F.lit("")))
-    return enrich(matches, pair, verdict, model=model, instruction=question)
+    pair = F.when(F.expr(doubtful), pair)
+    answered = enrich(judged, pair, asked, into="_opinion", model=model, instruction=question)
+    decision = next(field.name for field in asked if field.type == "boolean")
+
+    def final(field: Field) -> Column:
+        opinion, by_rule = F.col("_opinion"), F.col(field.name)
+        stated = opinion[field.name]
+        if field.type == "string":
+            # A rule's wording fits only the rule's own decision.
+            stated = F.coalesce(usable(stated), F.when(opinion[decision] == F.col(decision), by_rule), F.lit(UNSTATED))
+        return F.when(opinion[decision].isNull(), by_rule).otherwise(F.coalesce(stated, by_rule))
+
+    return answered.withColumns({field.name: final(field) for field in asked}).drop("_opinion")

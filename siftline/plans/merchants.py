@@ -5,10 +5,10 @@ Raw names repeat heavily, so every job scores each distinct name once and joins
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siftline.functions.text import MATCH_BANDS, has_text, match_band
+from siftline.functions.text import MATCH_BANDS, has_text, match_band, usable
 from siftline.functions.values import calendar_month, finite, percent
 from siftline.operators.joins import once_per_value
 from siftline.operators.matching import match_catalog
@@ -31,9 +31,9 @@ def with_best_merchant(transactions: DataFrame, registry: DataFrame, min_score:
     return once_per_value(transactions, RAW_NAME, best)
 
 
-def _match_names(names: DataFrame, registry: DataFrame, **options) -> DataFrame:
+def _match_names(names: DataFrame, registry: DataFrame, name: Column | str = RAW_NAME, **options) -> DataFrame:
     catalog = registry.select("merchant_id", "canonical_name", "category")
-    return match_catalog(names, RAW_NAME, catalog, "merchant_id", "canonical_name", unit="trigrams", **options)
+    return match_catalog(names, name, catalog, "merchant_id", "canonical_name", unit="trigrams", **options)
 
 
 def _counted_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,27 +90,35 @@ def unmatched_merchant_names(spark: SparkSession, data_dir: str, count: int = 50
 
 
 def validate_merchant_matches(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
-    """Each transaction's best merchant with a judge's verdict, confidence and reason."""
+    """Each transaction's best merchant with a verdict, confidence and reason. A model judges only doubtful ones."""
+    doubtful = f"score >= {MATCH_BANDS['review']}D AND score < {MATCH_BANDS['strong']}D"
     question = "Is the text from a card terminal a name of the registered merchant? Give the reason in one sentence."
 
     def judge(names: DataFrame) -> DataFrame:
         matched = _match_names(names, _registry(spark, data_dir))
         judged = validate_matches(
-            matched, RAW_NAME, "canonical_name", fins.MERCHANT_VERDICT, question=question, model=model
+            matched, RAW_NAME, "canonical_name", fins.MERCHANT_VERDICT, question=question, model=model, doubtful=doubtful
         )
         return judged.select(RAW_NAME, "merchant_id", "canonical_name", "confidence", "match_confirmed", "reason")
 
     return once_per_value(distinct_transactions(spark, data_dir), RAW_NAME, judge, "inner").drop(RAW_NAME)
 
 
-def match_by_meaning(spark: SparkSession, data_dir: str, embedder: str = "abbreviations") -> DataFrame:
-    """Every transaction with the merchant nearest to its raw text in an embedder's space.
+def match_by_meaning(
+    spark: SparkSession, data_dir: str, embedder: str = "abbreviations", approximate: bool = False
+) -> DataFrame:
+    """Every transaction with the merchant nearest to its raw text, less terminal noise, in an embedder's space.
 
     The default embedder recognises dropped vowels, joined words and accents; register a trained
-    model to catch paraphrases too.
+    model to catch paraphrases too. The match is exact unless ``approximate`` is set.
     """
     transactions, registry = distinct_transactions(spark, data_dir), _registry(spark, data_dir)
-    return _match_names(transactions, registry, embedder=embedder, keep_unmatched=True).select(
+
+    def nearest(names: DataFrame) -> DataFrame:
+        name = F.coalesce(usable(fins.MERCHANT_NAME.inlined(F.col(RAW_NAME))), RAW_NAME)
+        return _match_names(names, registry, name, embedder=embedder, approximate=approximate)
+
+    return once_per_value(transactions, RAW_NAME, nearest).select(
         *transactions.columns,
         "merchant_id",
         F.col("canonical_name").alias("matched_merchant"),

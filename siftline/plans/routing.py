@@ -119,7 +119,10 @@ def match_notes_to_failure_modes(
     verdict = mfg.failure_verdict(definitions)
     question = "Does the note describe the defined failure? Name the failure mode that it does describe."
     judged = validate_matches(matched, "technician_notes", "definition", verdict, question=question, model=model)
-    return judged.select(
+    # A model may contradict itself. Its yes or no prevails.
+    another = F.coalesce(F.nullif("actual_failure_mode", "matched_mode"), F.lit(mfg.FAILURE_MODES.default))
+    actual = F.when(F.col("match_correct"), F.col("matched_mode")).otherwise(another)
+    return judged.withColumn("actual_failure_mode", actual).select(
         "log_id",
         "reported_mode",
         "matched_mode",

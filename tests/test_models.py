@@ -104,13 +104,32 @@ def test_jobs_give_the_same_columns_with_a_model(spark, tables, fake_model):
     assert values(terms, "apr_low", "product_type") == [(4.0, None), (None, None)]
 
 
-def test_a_judge_sees_only_each_distinct_best_match(spark, tables, fake_model):
-    calls = fake_model({"match_confirmed": False, "reason": "Different shops."})
-    tables.add_texts("merchant_transactions", "merchant_name_raw", ["ACME 12", "ACME 12", None])
+@pytest.mark.parametrize("opinion", [True, False, None], ids=["always yes", "always no", "no answer"])
+def test_a_judge_decides_only_each_distinct_doubtful_match(spark, tables, fake_model, opinion):
+    calls = fake_model({"match_confirmed": opinion, "confidence": "dissimilar"})
+    tables.add_texts("merchant_transactions", "merchant_name_raw", ["ACME 12", *["ACME 123456"] * 2, "Other", None])
     tables.add_texts("merchant_canonical", "canonical_name", ["Zenith", "Acme"])
     judged = merchants.validate_merchant_matches(spark, tables.dir, model="fake")
-    assert values(judged, "canonical_name", "match_confirmed") == [("Acme", False)] * 2
-    assert calls() == ["Record: ACME 12\nCatalog entry: Acme"]
+    doubtful = [("review", opinion is not False)] * 2
+    assert values(judged, "confidence", "match_confirmed") == [("strong", True), *doubtful, ("dissimilar", False)]
+    assert all(values(judged, "reason")) and calls() == ["Record: ACME 123456\nCatalog entry: Acme"]
+
+
+def test_a_judge_that_fails_or_contradicts_itself_leaves_a_whole_verdict(spark, tables, fake_model):
+    fake_model({"match_correct": True, "actual_failure_mode": "Gremlins"})
+    tables.add_texts("maintenance_logs", "technician_notes", ["nothing shared", "gear shaft", "belt ripped, refuse"])
+    judged = routing.match_notes_to_failure_modes(spark, tables.dir, model="fake")
+    expected = [(False, "Unclassified"), (True, "Bearing Failure"), (True, "Belt Tear")]
+    assert values(judged, "match_correct", "actual_failure_mode") == expected and all(values(judged, "confidence"))
+
+
+def test_matching_by_meaning_is_the_same_without_broadcasts(spark, data_dir, request, monkeypatch):
+    broadcast = by_key(merchants.match_by_meaning(spark, data_dir))
+    approximate = by_key(merchants.match_by_meaning(spark, data_dir, approximate=True))
+    assert sum(approximate[key] == row for key, row in broadcast.items()) > 0.9 * len(broadcast)
+    request.getfixturevalue("no_broadcast")
+    monkeypatch.setattr("siftline.operators.neighbours._ENTRIES_PER_STEP", 500)
+    assert by_key(merchants.match_by_meaning(spark, data_dir)) == broadcast
 
 
 def test_a_budget_caps_calls_and_later_runs_go_on(spark, tables, target, fake_model):
@@ -148,10 +167,11 @@ def test_a_plugged_in_embedder_matches_without_shared_spelling(spark, tables, ei
 
 
 def test_the_default_embedder_sees_through_abbreviations(spark, tables):
-    tables.add_texts("merchant_transactions", "merchant_name_raw", ["BRGHTWTR 0412", "NORDSTRANDCAFE", "42"])
+    raw_names = ["BRGHTWTR 0412", "NORDSTRANDCAFE", "SQ *BRGHTWTR", "42"]
+    tables.add_texts("merchant_transactions", "merchant_name_raw", raw_names)
     tables.add_texts("merchant_canonical", "canonical_name", ["Brightwater", "Bright Bakery", "Nordstrånd Café"])
     matched = merchants.match_by_meaning(spark, tables.dir)
-    assert values(matched, "matched_merchant")[:2] == ["Brightwater", "Nordstrånd Café"]
+    assert values(matched, "matched_merchant")[:3] == ["Brightwater", "Nordstrånd Café", "Brightwater"]
 
 
 def test_free_text_answers_stay_with_their_calls(spark, tables):
