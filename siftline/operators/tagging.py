@@ -1,29 +1,35 @@
 """Learning hand-set tags from a text, by naive Bayes on the terms that are significantly tied to a tag.
 
 Training is one aggregation, however many tags there are: how many texts of each tag value hold each
-hashed term. That table of whole numbers is the stored model, so it is the same on every run, and it
-has at most ``TERM_BUCKETS`` × ``MAX_CLASSES`` rows however large the input is.
+hashed term. The stored model has a weight only where that count is not 0, so it grows with the
+training texts and not with terms times tag values. Weights are whole numbers, whose sums are the
+same on every run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftline.functions.arrays import to_lists
-from siftline.functions.text import fold, string_array
+from siftline.functions.text import fold
 from siftline.functions.values import percent
+from siftline.operators.checkpoints import materialise, measure, measured_copy
+from siftline.operators.joins import lookup_join, once_per_value, salted_join
 from siftline.sources.store import Store
 
 TERM_BUCKETS = 1 << 16
-MAX_CLASSES = 200
 
+# A term that every text is taken to hold. Its count is the size of a class, and its weight the prior.
+_ANY_TEXT = TERM_BUCKETS
+_WEIGHT_UNIT = 1e-6
+_CELLS_PER_STEP = 1 << 20
 _SMOOTHING = 0.3
 # A term counts if its G statistic lies this many standard deviations above what chance would give.
 _SIGNIFICANCE = 3
@@ -48,46 +54,28 @@ class TextTagger:
 
     def train(self, rows: DataFrame, tags: Sequence[str]) -> TextTagger:
         """Learn each tag from the rows that have it."""
-        classes = _class_sizes(rows, tags)
-        numbers = [
-            F.nullifzero(F.array_position(string_array(sizes), F.col(tag).cast("string"))) + (span.start - 1)
-            for tag, sizes, span in _spans(classes)
-        ]
-        examples = rows.select(F.explode(F.array(*numbers)).alias("class_no"), "terms").dropna()
-        counts = examples.select("class_no", F.explode("terms").alias("term")).groupBy("class_no", "term").count()
+        pairs = F.array(*(F.struct(F.lit(tag).alias("tag"), F.col(tag).cast("string").alias("value")) for tag in tags))
+        examples = rows.select(F.inline(pairs), F.array_append("terms", _ANY_TEXT).alias("terms")).dropna()
+        counts = examples.withColumn("term", F.explode("terms")).groupBy("tag", "value", "term").count()
         types = {tag: rows.schema[tag].dataType.simpleString() for tag in tags}
-        self.store.replace(self.name, counts, properties={"classes": classes, "types": types})
+        self.store.replace(self.name, _weights(materialise(counts)), properties={"types": types})
         return self
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_<tag>`` for every tag; null only for a tag that no training row had. Works on streams."""
-        saved = self.store.properties(self.name)
-        learned = [(tag, sizes, span) for tag, sizes, span in _spans(saved["classes"]) if sizes]
-        predictions = dict.fromkeys(saved["classes"], F.lit(None))
-        if learned:
-            rows = rows.withColumn("_best", self._best_classes(learned)("terms"))
-        for place, (tag, sizes, _) in enumerate(learned):
-            predictions[tag] = F.get(string_array(sizes), F.get("_best", place))
-        typed = {f"predicted_{tag}": value.cast(saved["types"][tag]) for tag, value in predictions.items()}
-        return rows.withColumns(typed).drop("_best")
-
-    def _best_classes(self, learned: list[tuple[str, dict[str, int], slice]]):
-        """A function from terms to the place of the likeliest value of each learned tag."""
-        stored, spans = self.store.read(self.name).toArrow(), [span for _, _, span in learned]
-        counts = np.zeros((spans[-1].stop, TERM_BUCKETS))
-        counts[stored["class_no"].to_numpy(), stored["term"].to_numpy()] = stored["count"].to_numpy()
-        sizes = np.array([size for _, own, _ in learned for size in own.values()])
-        weights = np.vstack([_term_weights(counts[span], sizes[span]) for span in spans]).astype(np.float32)
-        shipped = self.store.spark.sparkContext.broadcast((weights, np.log(sizes)))
-
-        @F.arrow_udf("array<int>")
-        def best_classes(term_lists: pa.Array) -> pa.Array:
-            weights, priors = shipped.value
-            terms, texts = term_lists.flatten().to_numpy(), pc.list_parent_indices(term_lists).to_numpy()
-            scores = np.array([np.bincount(texts, own[terms], len(term_lists)) for own in weights]) + priors[:, None]
-            return to_lists(np.column_stack([scores[span].argmax(axis=0) for span in spans]).astype(np.int32))
-
-        return best_classes
+        """Add ``predicted_<tag>`` for every tag; null only for a null text, or a tag that no training row had.
+
+        Ties go to the value that sorts first. The model is broadcast if its measured size allows it,
+        and joined otherwise, with the same result.
+        """
+        types, weights = self.store.properties(self.name)["types"], measure(self.store.read(self.name))
+        rows = rows.withColumn("_terms", F.array_append("terms", _ANY_TEXT))
+        if weights.count and weights.fits_broadcast:
+            rows = rows.withColumn("_best", _broadcast_model(weights.rows)("_terms"))
+        else:
+            rows = once_per_value(rows, "_terms", lambda texts: _joined_with_model(texts, weights.rows))
+        best = F.when(F.isnotnull("terms"), F.map_from_entries("_best"))
+        typed = {f"predicted_{tag}": F.try_element_at(best, F.lit(tag)).cast(kind) for tag, kind in types.items()}
+        return rows.withColumns(typed).drop("_best", "_terms")
 
 
 def tag_agreement(rows: DataFrame, tags: Sequence[str]) -> DataFrame:
@@ -104,30 +92,65 @@ def tag_agreement(rows: DataFrame, tags: Sequence[str]) -> DataFrame:
     return report.withColumn("agreement_pct", percent("agreeing", "tagged_rows"))
 
 
-def _class_sizes(rows: DataFrame, tags: Sequence[str]) -> dict[str, dict[str, int]]:
-    """For each tag, its values in order, with the number of rows that have each."""
-    pairs = F.array(*(F.struct(F.lit(tag).alias("tag"), F.col(tag).cast("string").alias("value")) for tag in tags))
-    seen = rows.select(F.inline(pairs)).dropna().groupBy("tag", "value").count().limit(MAX_CLASSES + 1).collect()
-    if len(seen) > MAX_CLASSES:
-        raise ValueError(f"the tags have more than {MAX_CLASSES} values in all")
-    return {tag: {value: size for own, value, size in sorted(seen) if own == tag} for tag in tags}
+def _weights(counts: DataFrame) -> DataFrame:
+    """(tag, value, term, weight): how much likelier a term makes a value than one that never had the term.
 
-
-def _spans(classes: dict[str, dict[str, int]]) -> Iterator[tuple[str, dict[str, int], slice]]:
-    """Each tag with its values and their class numbers, which run on from tag to tag."""
-    first = 0
-    for tag, sizes in classes.items():
-        yield tag, sizes, slice(first, first + len(sizes))
-        first += len(sizes)
-
-
-def _term_weights(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The log of observed over expected count per class and term, damped where a G-test puts it down to chance.
-
-    Without the test, the many names and numbers that occur in a text or two would outvote the few telling terms.
+    A term is damped where a G-test puts its counts down to chance. Without the test, the many names and
+    numbers that occur in a text or two would outvote the few telling terms.
     """
-    shares, freedom = (sizes / sizes.sum())[:, None], len(sizes) - 1
-    expected, prior = shares * counts.sum(axis=0), _SMOOTHING * len(sizes) * shares
-    ratios = np.divide(counts, expected, out=np.ones_like(counts), where=counts > 0)
-    telling = 2 * (counts * np.log(ratios)).sum(axis=0) > freedom + _SIGNIFICANCE * np.sqrt(2 * freedom)
-    return np.log((counts + prior) / (expected + prior)) * np.where(telling, 1, _CHANCE_WEIGHT)
+    sizes = counts.where(F.col("term") == _ANY_TEXT)
+    totals = measured_copy(sizes.groupBy("tag").agg(F.sum("count").alias("texts"), F.count("*").alias("classes")))
+    shares = lookup_join(sizes, totals, "tag").selectExpr("tag", "value", "classes", "count / texts AS share")
+    of_term = Window.partitionBy("tag", "term")
+    expected = lookup_join(counts, measured_copy(shares), ["tag", "value"])
+    expected = expected.withColumn("expected", F.col("share") * F.sum("count").over(of_term))
+    statistic = F.sum(F.expr("2 * count * ln(count / expected)")).over(of_term)
+    is_telling = statistic > F.expr(f"classes - 1 + {_SIGNIFICANCE} * sqrt(2 * (classes - 1))")
+    damping = F.when(is_telling, 1).otherwise(_CHANCE_WEIGHT)
+    evidence = F.expr(f"ln(1 + count / ({_SMOOTHING}D * classes * share))") * damping
+    weight = F.when(F.col("term") == _ANY_TEXT, F.ln("count")).otherwise(evidence)
+    return expected.select("tag", "value", "term", F.rint(weight / _WEIGHT_UNIT).cast("bigint").alias("weight"))
+
+
+def _joined_with_model(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add ``_best``, the likeliest (tag, value) of every tag, to distinct ``_terms``."""
+    named = texts.withColumn("text", F.sha2(F.col("_terms").cast("string"), 256))
+    terms = named.select("text", F.explode("_terms").alias("term"))
+    scores = salted_join(terms, weights, ["term"]).groupBy("text", "tag", "value").agg(F.expr("-sum(weight) AS rank"))
+    best = scores.groupBy("text", "tag").agg(F.expr("min(struct(rank, value)).value AS value"))
+    best = best.groupBy("text").agg(F.expr("collect_list(struct(tag, value)) AS _best"))
+    return named.join(best, "text").drop("text")
+
+
+def _broadcast_model(weights: DataFrame):
+    """A function from terms to the likeliest (tag, value) of every tag."""
+    table = weights.toArrow().sort_by([("tag", "ascending"), ("value", "ascending"), ("term", "descending")])
+    terms = table["term"].to_numpy()
+    classes = table.select(["tag", "value"]).filter(terms == _ANY_TEXT).to_struct_array().combine_chunks()
+    bounds = [0, *pc.run_end_encode(classes.field("tag")).run_ends.to_pylist()]
+    by_term = np.argsort(terms, kind="stable")
+    postings = np.cumsum(terms == _ANY_TEXT)[by_term] - 1, table["weight"].to_numpy()[by_term], np.bincount(terms)
+    shipped = weights.sparkSession.sparkContext.broadcast((classes, postings))
+
+    @F.arrow_udf("array<struct<tag: string, value: string>>")
+    def best_classes(term_lists: pa.Array) -> pa.Array:
+        classes, postings = shipped.value
+        step, best = max(1, _CELLS_PER_STEP // (64 * len(classes))), []
+        for first in range(0, len(term_lists), step):
+            scores = _class_scores(term_lists[first : first + step], len(classes), *postings)
+            best.append(np.column_stack([low + scores[:, low:high].argmax(axis=1) for low, high in pairwise(bounds)]))
+        offsets = np.arange(len(term_lists) + 1, dtype=np.int32) * (len(bounds) - 1)
+        return pa.ListArray.from_arrays(offsets, classes.take(np.vstack(best).ravel()))
+
+    return best_classes
+
+
+def _class_scores(
+    term_lists: pa.Array, width: int, class_numbers: np.ndarray, weights: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """A row of summed weights per text, from postings that are ordered by term, ``lengths`` for each."""
+    terms, texts = term_lists.flatten().to_numpy(), pc.list_parent_indices(term_lists).to_numpy()
+    own = lengths[terms]
+    places = np.arange(own.sum()) + np.repeat(np.cumsum(lengths)[terms] - np.cumsum(own), own)
+    cells = np.repeat(texts * width, own) + class_numbers[places]
+    return np.bincount(cells, weights[places], len(term_lists) * width).reshape(-1, width)

@@ -89,3 +89,16 @@ def test_a_saved_tagger_labels_a_stream(spark, tables, target):
     labelled = AppendTable(store, "labelled", TextTagger(store, "chat_moderation").predict(messages))
     finish(labelled.start())
     assert values(labelled.read(), "predicted_expected_label") == ["safe", "warning", "warning"]
+
+
+def test_hundreds_of_tag_values_can_be_learned(spark, target, either_way):
+    text = "concat('put it on shelf ', translate(id % 300, '0123456789', 'abcdefghij')) AS text"
+    rows = with_terms(spark.range(900).selectExpr("id", "id % 300 AS shelf", text), "text")
+    predicted = TextTagger(Store(spark, target), "shelves").train(rows, ["shelf"]).predict(rows)
+    assert values(predicted, "predicted_shelf") == values(rows, "shelf")
+
+
+def test_a_model_too_large_to_broadcast_predicts_the_same(spark, data_dir, request):
+    broadcast = by_key(learning.learn_call_tags(spark, data_dir))
+    request.getfixturevalue("no_broadcast")
+    assert by_key(learning.learn_call_tags(spark, data_dir)) == broadcast
