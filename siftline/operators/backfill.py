@@ -51,6 +51,6 @@ def enrich_within_budget(
     if run_no > 1:
         due = due.join(store.read(table), key, "left_anti")
     chosen = measured_copy(due.orderBy(key).limit(cap))
-    batch = lookup_join(readable, chosen, key).distinct()
+    batch = lookup_join(readable.distinct(), chosen, key)
     store.append(table, fill(batch).withColumn("run_no", F.lit(run_no)), part=run_no)
     return chosen.count

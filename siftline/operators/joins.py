@@ -52,7 +52,9 @@ def salted_join(
         .limit(MAX_HOT_KEYS)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    row_hash = F.hash(*(field.name for field in large.schema if isinstance(field.dataType, AtomicType)))
+    # The source partition parts even equal rows. Unlike a random salt, it is the same when a task is repeated.
+    plain = (f"`{field.name.replace('`', '``')}`" for field in large.schema if isinstance(field.dataType, AtomicType))
+    row_hash = F.hash(F.spark_partition_id(), *plain)
     left = large.withColumns(hashed).join(hot, "_key", "left").withColumn("_salt", F.pmod(row_hash, salts))
     right = lookup.withColumns(hashed).join(hot, "_key", "left")
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

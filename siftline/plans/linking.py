@@ -19,7 +19,7 @@ from siftline.operators.matching import match_catalog
 from siftline.operators.ordering import latest_per_key, number_rows
 from siftline.plans.labelling import with_moderation_label
 from siftline.presets import gaming, mfg, telco
-from siftline.sources.tables import read_table, scan
+from siftline.sources.tables import read_table, scan, scan_distinct
 from siftline.streaming.gold import ban_appeals_to_gold, inspection_reports_to_gold, surveys_to_gold
 
 
@@ -110,10 +110,11 @@ def appeal_case_files(
 def _with_chat_record(players: DataFrame, data_dir: str, model: str | None) -> DataFrame:
     """Add each player's ``message_count`` and ``severe_messages``. Other players' chat is not labelled."""
     listed = measured_copy(players)
-    chat = lookup_join(scan(players.sparkSession, data_dir, "chat_logs"), listed.select("player_id"), "player_id")
+    chat = scan_distinct(players.sparkSession, data_dir, "chat_logs", "player_id", "message_text")
+    chat = lookup_join(chat, listed.select("player_id"), "player_id")
     severe = F.col("moderation_label").isin(*gaming.SEVERE_LABELS).alias("severe")
-    messages = with_moderation_label(chat, "message_text", model=model).select("message_id", "player_id", severe)
-    record = messages.distinct().groupBy("player_id")
+    messages = with_moderation_label(chat, "message_text", model=model).select("player_id", severe)
+    record = messages.groupBy("player_id")
     record = record.agg(F.count("*").alias("message_count"), F.count_if("severe").alias("severe_messages"))
     return listed.rows.join(record, "player_id", "left").fillna(0, ["message_count", "severe_messages"])
 
@@ -140,9 +141,9 @@ def churn_watchlist(spark: SparkSession, data_dir: str, target: str | None = Non
     watched = materialise(detractors.join(history, "customer_id", "left").fillna(0, ["call_count", "unresolved_calls"]))
 
     # Only the transcripts of the watched customers' last calls are fetched and matched.
-    transcripts = calls.selectExpr("call_id AS last_call_id", "transcript")
+    transcripts = calls.selectExpr("call_id AS last_call_id", "transcript").distinct()
     wanted = measure(watched.select("customer_id", "last_call_id").dropna())
     last_calls = lookup_join(transcripts, wanted, "last_call_id")
     playbooks = read_table(spark, data_dir, "resolution_playbooks").select("playbook_id", "steps")
     routed = match_catalog(last_calls, "transcript", playbooks, "playbook_id", "steps", unit="words")
-    return watched.join(routed.select("customer_id", "playbook_id").distinct(), "customer_id", "left")
+    return watched.join(routed.select("customer_id", "playbook_id"), "customer_id", "left")
