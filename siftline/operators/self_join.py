@@ -4,7 +4,8 @@ Two similar sets share one of their rarest tokens (see :mod:`siftline.operators.
 enters one bucket per rare token. What happens there depends on the bucket's counted size:
 
 - small: its members are compared by a 256-bit sketch (Sandes et al., 2020)
-- crowded with near copies: each member is compared with one leader
+- crowded with near copies: each member is compared with one leader, and if many are not similar
+  to it, they meet by their edits (see :mod:`siftline.operators.edited_copies`)
 - crowded otherwise: it is split by its members' next rarest token, and the parts are judged anew
 
 Only the few pairs that a sketch cannot rule out are scored, on their whole sets. Nothing is capped.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from siftline.functions.text import set_similarity
 from siftline.operators.checkpoints import Measured, materialise, measured_copy
+from siftline.operators.edited_copies import edits_from_core, pairs_by_edits
 from siftline.operators.joins import lookup_join, salted_join
 from siftline.operators.ordering import latest_per_key
 from siftline.operators.rarity import FIRST_SHARED_RANK, SLACK, rarest_first, token_counts, unshared_limit
@@ -38,8 +40,8 @@ _END_OF_SET = 2**63 - 1
 def similar_links(sets: Measured, threshold: float, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Links (id, other, score) with other < id between (id, tokens) rows at least ``threshold`` similar.
 
-    A similar pair is left out only if both its ends are linked to a smaller id. So the links hold
-    each set's smallest similar predecessor, and connect exactly what all similar pairs would.
+    Not every similar pair is listed, but the links hold each set's smallest similar predecessor, and
+    connect exactly what all similar pairs would.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -47,7 +49,8 @@ def similar_links(sets: Measured, threshold: float, bucket_size: int = BUCKET_SI
     candidates = _pairs_in_small_buckets(reduce(DataFrame.union, small), threshold)
     if not led:
         return _verified(candidates, sets, threshold)
-    leader_links, open_pairs = _follow_leaders(materialise(reduce(DataFrame.union, led)), sets, threshold)
+    leader_links, members = _follow_leaders(materialise(reduce(DataFrame.union, led)), sets, threshold)
+    open_pairs = _pairs_of_the_unlinked(members, sets, threshold, bucket_size)
     return leader_links.union(_verified(candidates.union(open_pairs), sets, threshold))
 
 
@@ -159,13 +162,28 @@ def _nominees(members: DataFrame, threshold: float, depth: int) -> DataFrame:
 
 
 def _follow_leaders(members: DataFrame, sets: Measured, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Links from members to their leaders, and the candidate pairs in which a member has no such link."""
+    """Links from members to their leaders, and the members with whether each is ``linked`` like that."""
     links = measured_copy(_verified(members.where("leader < id").selectExpr("id", "leader AS other"), sets, threshold))
-    linked = links.select("id", F.col("other").alias("leader"), "score")
-    unlinked = lookup_join(members.where("leader != id"), linked, ["id", "leader"], "left").where("score IS NULL")
+    marked = lookup_join(members, links.select("id", F.col("other").alias("leader"), "score"), ["id", "leader"], "left")
+    return links.rows, marked.selectExpr(*members.columns, "score IS NOT NULL OR id = leader AS linked")
+
+
+def _pairs_of_the_unlinked(members: DataFrame, sets: Measured, threshold: float, bucket_size: int) -> DataFrame:
+    """The candidate pairs in which a member has no link to its leader. A few such members meet the whole bucket."""
     task_rows = max(1, rows_per_task(members.sparkSession) // BUCKET_SIZE)
-    meeting = salted_join(members.drop("leader"), _as_others(unlinked), ["bucket"], task_rows=task_rows)
-    return links.rows, _ordered(meeting.where(_could_match(threshold) & F.expr("other != id")))
+
+    def meeting(many: DataFrame, few: DataFrame) -> DataFrame:
+        pairs = salted_join(many.select("bucket", "id", *_SKETCH), _as_others(few), ["bucket"], task_rows=task_rows)
+        return _ordered(pairs.where(_could_match(threshold) & F.expr("other != id")))
+
+    unruly = measured_copy(members.where("NOT linked").groupBy("bucket").count().where(F.col("count") > bucket_size))
+    if not unruly.count:
+        return meeting(members, members.where("NOT linked"))
+    edits = edits_from_core(lookup_join(members, unruly, "bucket").select("leader", "id").distinct(), sets)
+    members = materialise(lookup_join(members, edits.select("leader", "id", "lacking"), ["leader", "id"], "left"))
+    near, far = members.where("lacking IS NOT NULL"), members.where("lacking IS NULL")
+    with_far = meeting(members, far.where("NOT linked")).union(meeting(near.where("NOT linked"), far.where("linked")))
+    return _ordered(pairs_by_edits(edits, threshold)).union(with_far)
 
 
 def _verified(pairs: DataFrame, sets: Measured, threshold: float) -> DataFrame:

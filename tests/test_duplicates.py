@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from siftline.operators import joins
 from siftline.operators.checkpoints import measured_copy
 from siftline.operators.components import connected_components
 from siftline.operators.duplicates import cluster_similar, dedupe_similar
@@ -75,6 +76,38 @@ def test_a_crowd_of_edited_copies_gives_linearly_many_links(spark):
     assert len(crowd) - 1 <= links.count() < 10 * len(crowd)
 
 
+def crowd_with_edits(count: int) -> list[str]:
+    """Copies of a text of 40 words with up to five of them replaced, and a few with many more changes."""
+    chance, original = random.Random(count), [f"w{number}" for number in range(40)]
+    edits = [chance.randint(1, 5) for _ in range(count - 5)] + [9] * 5
+    others = [f"e{number}" for number in range(count // 2)]
+    return [" ".join(chance.sample(original, 40 - number) + chance.sample(others, number)) for number in edits]
+
+
+def test_a_crowd_that_no_leader_unites_equals_brute_force(spark):
+    texts = crowd_with_edits(700)
+    pairs, rows = similar_pairs(texts, 0.9), spark.createDataFrame(list(enumerate(texts)), "id INT, text STRING")
+    sets = measured_copy(rows.selectExpr("id", "split(text, ' ') AS tokens"))
+    links = sorted(similar_links(sets, 0.9, bucket_size=20).collect())
+    assert {a: b for a, b, _ in reversed(links)} == {a: b for a, b, _ in reversed(pairs)}
+    assert components_of(range(700), links) == components_of(range(700), pairs)
+
+
+def test_the_pairs_compared_in_an_edited_crowd_grow_in_step_with_it(spark, monkeypatch):
+    def counting_join(*arguments, **options):
+        compared[-1] += (joined := joins.salted_join(*arguments, **options)).count()
+        return joined
+
+    for module in ("self_join", "edited_copies"):
+        monkeypatch.setattr(f"siftline.operators.{module}.salted_join", counting_join)
+    compared = []
+    for count in (1500, 6000):
+        compared.append(0)
+        rows = spark.createDataFrame(list(enumerate(crowd_with_edits(count))), "id INT, text STRING")
+        similar_links(measured_copy(rows.selectExpr("id", "split(text, ' ') AS tokens")), 0.9, bucket_size=20)
+    assert 0 < compared[1] < 6 * compared[0]
+
+
 def test_components_of_a_long_chain_a_star_and_loops(spark):
     chain = [(node, node + 1) for node in range(1000, 1400)]
     star = [(node, 900) for node in range(500, 800)]
