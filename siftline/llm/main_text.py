@@ -16,16 +16,22 @@ _FURNITURE = (_HEADERS | _OTHER_WRITING).union(
     complementary widget ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent
     notice alert dialog modal popup form search login newsletter subscribe signup share sharing social hidden""".split()
 )
+# Words that make a header the article's own, as in "post-header".
+_ARTICLE_WORDS = frozenset("article post entry story content".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TABLE_FRAMES = frozenset("table tbody tr".split())
 _CONTAINERS = _TABLE_FRAMES.union("article center div form main section td".split())
 
-_PAGES_FOR_A_CONSTANT = 3
+# A text is template once this many pages have it in one place, or a quarter of a smaller site's.
+_PAGES_FOR_A_CONSTANT = 20
 _MENU_LINK_SHARE = 0.7
 _DOMINANT_SHARE = 2 / 3
 # Text in a list of uniform records, such as comments, counts this much when the article is sought.
 _RECORD_WEIGHT = 0.1
 
+# A block with the tag around it.
+Tagged = tuple[Block, str]
+
 
 class Reading(NamedTuple):
     """What the wrapper says of a block: whether it is fixed, a menu or known to vary, and its worth as prose."""
@@ -43,7 +49,9 @@ def main_text(page: Element, wrapper: Part | None) -> str:
     Within it, the wrapper's constants and its slots of links are template, not article.
     """
     expression = expression_of(page)
-    readings = dict(_read(expression, wrapper or expression, in_record=False))
+    wrapper = wrapper or expression
+    constants = set(_constants(wrapper, max(2, min(_PAGES_FOR_A_CONSTANT, wrapper.pages // 4))))
+    readings = dict(_read(expression, wrapper, constants, in_record=False))
     page = _without_furniture(page, readings, sum(len(block.text) for block in readings), in_article=False)
     weights = {block: readings[block].weight for block, _ in _blocks(page)}
     if not any(weights.values()):
@@ -51,7 +59,7 @@ def main_text(page: Element, wrapper: Part | None) -> str:
     article = _article(page, weights)
     blocks = list(_blocks(article))
     if article.tag != "article":
-        blocks = _from_title(list(_blocks(page)), blocks)
+        blocks = _from_title(list(_blocks(page)), blocks, weights)
 
     # Pages that are mostly the same are copies of one article, which makes no template of it.
     copied = 2 * sum(len(block.text) for block, _ in blocks if readings[block].constant) > _chars(blocks)
@@ -64,20 +72,26 @@ def main_text(page: Element, wrapper: Part | None) -> str:
     return "\n\n".join(block.text for block, tag in blocks if belongs(block, tag))
 
 
-def _read(found: Part, slot: Part, in_record: bool) -> Iterator[tuple[Block, Reading]]:
+def _constants(part: Part, least_pages: int) -> Iterator[int]:
+    if part.pages >= least_pages:
+        yield from part.constants
+        for each in part.parts:
+            yield from _constants(each, least_pages)
+
+
+def _read(found: Part, slot: Part, constants: set[int], in_record: bool) -> Iterator[tuple[Block, Reading]]:
     """Match a part of the page with its counterpart in the wrapper. A part without one stands for itself."""
     if found.label == TEXT:
         menu = slot.link_chars >= _MENU_LINK_SHARE * slot.chars
         weight = slot.chars / slot.pages / len(found.blocks) * (_RECORD_WEIGHT if in_record else 1)
         for block in found.blocks:
-            same = bool(slot.constants) and checksum(block) in slot.constants
-            constant = same and slot.pages >= _PAGES_FOR_A_CONSTANT
-            yield block, Reading(constant, menu, not same, 0 if menu or (same and slot.pages > 1) else weight)
+            constant = (own := checksum(block)) in constants
+            yield block, Reading(constant, menu, own not in slot.constants, 0 if menu or constant else weight)
         return
     in_record = in_record or _is_record(slot)
     for part, counterpart in align(found.parts, slot.parts):
         if part:
-            yield from _read(part, counterpart or part, in_record)
+            yield from _read(part, counterpart or part, constants, in_record)
 
 
 def _is_record(part: Part) -> bool:
@@ -85,8 +99,7 @@ def _is_record(part: Part) -> bool:
     return part.repeated and len(part.parts) > 1 and not part.parts[0].label.startswith(("h1", "h2", "h3"))
 
 
-def _blocks(element: Element) -> Iterator[tuple[Block, str]]:
-    """Each block in page order, with the tag around it."""
+def _blocks(element: Element) -> Iterator[Tagged]:
     for child in element.children:
         if isinstance(child, Block):
             yield child, element.tag
@@ -104,7 +117,7 @@ def _elements(element: Element) -> Iterator[Element]:
         yield from _elements(child)
 
 
-def _chars(blocks: Iterable[tuple[Block, str]]) -> int:
+def _chars(blocks: Iterable[Tagged]) -> int:
     return sum(len(block.text) for block, _ in blocks)
 
 
@@ -123,7 +136,7 @@ def _is_furniture(element: Element, readings: dict[Block, Reading], page_chars:
     cues = element.cues & _FURNITURE
     if not cues:
         return False
-    blocks = list(_blocks(element))
+    blocks, in_article = list(_blocks(element)), in_article or bool(element.cues & _ARTICLE_WORDS)
     titles = (tag in _HEADINGS if in_article else tag == "h1" and readings[block].varies for block, tag in blocks)
     if cues <= _HEADERS and any(titles):
         return False
@@ -160,10 +173,10 @@ def _article(page: Element, weights: dict[Block, float]) -> Element:
     return chosen
 
 
-def _from_title(page: list[tuple[Block, str]], body: list[tuple[Block, str]]) -> list[tuple[Block, str]]:
-    """Extend the body of an article back to the last main heading before it, unless it has its own."""
+def _from_title(page: list[Tagged], body: list[Tagged], weights: dict[Block, float]) -> list[Tagged]:
+    """Extend the body of an article back to the last main heading before it that is no template."""
     if not body or any(tag == "h1" for _, tag in body):
         return body
     before = page[: page.index(body[0])]
-    titles = [place for place, (_, tag) in enumerate(before) if tag == "h1"]
+    titles = [place for place, (block, tag) in enumerate(before) if tag == "h1" and weights[block]]
     return before[titles[-1] :] + body if titles else body
