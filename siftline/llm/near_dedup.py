@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftline.llm.batches import owners, pieces, runs
+from siftline.llm.batches import pieces, runs
 from siftline.llm.buckets import as_tiles, pairs_in_tiles, visit_tiles
 from siftline.llm.documents import IDENTITY, annotate, identified_texts, identity, keep_documents
 from siftline.llm.minhash import MinHash, join_roots
@@ -25,7 +25,11 @@ from siftline.operators.components import component_roots
 from siftline.operators.joins import lookup_join, salted_join
 
 _BLOCK_SHINGLES = 500_000
+# In blocks: how long a list must be to get a leader.
 _CROWDED_LOAD = 0.25
+_LISTS_RECALLED = 3
+# One byte of each coordinate is enough to count collisions. It errs only towards too many.
+_LOW_BYTES = "transform(signature, value -> tinyint(value % 256 - 128)) AS low_bytes"
 
 
 def find_near_duplicates(
@@ -78,55 +82,60 @@ def _components(docs: DataFrame, key: str, text: str, minhash: MinHash, block_ro
 
 def _links(sets: DataFrame, texts: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
     """(node, root): few enough confirmed links to connect all the sets that are similar."""
-    load = f"greatest(1 / {block_rows}, n_shingles / {_BLOCK_SHINGLES}) AS load"
     prefixed = sets.join(_prefixes(sets, minhash.matches_needed), "node")
-    prefixed = materialise(prefixed.selectExpr("node", "first.*", "signature", "prefix", "collisions", load))
-    members = prefixed.selectExpr("node", "signature", "prefix", "collisions", "load", "explode(prefix) AS coordinate")
-    members = members.selectExpr("*", _list_key("signature[coordinate]"), "false AS settled")
-    fetched = materialise(prefixed.join(texts, IDENTITY).select("node", "text").distinct())
+    prefixed = materialise(prefixed.selectExpr("node", "first.*", "n_shingles", "prefix", "collisions", _LOW_BYTES))
+    load = f"greatest(1 / {block_rows}, n_shingles / {_BLOCK_SHINGLES}) AS load"
+    postings = prefixed.selectExpr("node", "n_shingles", "collisions", load, "posexplode(prefix) AS (place, bucket)")
+    lists = postings.groupBy("bucket").agg(
+        F.expr("count(*) AS members"),
+        F.expr(f"if(sum(load) > {_CROWDED_LOAD}, max(struct(collisions, node)).node, NULL) AS root"),
+    )
+    members = materialise(postings.drop("collisions").join(materialise(lists.where("members > 1")), "bucket"))
+
+    def with_texts(rows: DataFrame) -> DataFrame:
+        located = rows.join(prefixed.select("node", *IDENTITY), "node")
+        return located.join(texts, IDENTITY).select(*rows.columns, "text").distinct()
 
     def confirm(clusters: DataFrame) -> DataFrame:
         visit = partial(_confirmed_links, minhash=minhash)
-        return materialise(visit_tiles(clusters.join(fetched, "node"), visit, "node BIGINT, root BIGINT"))
+        return materialise(visit_tiles(with_texts(clusters), visit, "node BIGINT, root BIGINT"))
 
     def merge_lists(members: DataFrame) -> DataFrame:
-        tiles = as_tiles(members).select("tile", "side", "node", "coordinate", "signature", "prefix")
+        tiles = as_tiles(members).select("tile", "side", "node", "place").join(prefixed, "node")
+        before = ", ".join(f"coalesce(get(prefix, place - {back}), ~node)" for back in range(1, _LISTS_RECALLED + 1))
+        tiles = tiles.selectExpr("tile", "side", "node", "low_bytes", f"array({before}) AS lists_before")
         visit = partial(_colliding_clusters, needed=minhash.matches_needed)
         return confirm(materialise(visit_tiles(tiles, visit, "tile BIGINT, side INT, node BIGINT")))
 
-    # In a crowded list, the members that connect to its most typical one need not meet each other.
-    lists = members.groupBy("bucket").agg(F.expr("max(struct(collisions, node)).node AS root"), F.expr("sum(load) AS n"))
-    leaders = measured_copy(lists.where(F.col("n") > _CROWDED_LOAD).select("bucket", "root"))
-    if not leaders.count:
-        return merge_lists(members)
-    members = lookup_join(members, leaders, "bucket", "left")
-    followers = confirm(_around_leaders(members.where("node != root").select("node", "root", "load").distinct()))
+    # A crowded list has its most typical member as ``root``. Those who connect to it need not meet each other.
+    crowded = measured_copy(members.where("node != root").select("node", "root", "load").distinct())
+    if not crowded.count:
+        return merge_lists(members.withColumn("settled", F.lit(False)))
+    followers = confirm(_around_leaders(crowded.rows))
     members = members.join(followers.groupBy("node").agg(F.collect_set("root").alias("roots")), "node", "left")
-    settled = F.expr("coalesce(node = root OR array_contains(roots, root), false)")
-    return followers.union(merge_lists(materialise(members.withColumn("settled", settled))))
-
-
-def _list_key(value: str) -> str:
-    return f"shiftleft(bigint(coordinate), 32) + {value} AS bucket"
+    settled = "coalesce(node = root OR array_contains(roots, root), false) AS settled"
+    members = materialise(members.selectExpr("bucket", "node", "n_shingles", "load", "place", settled))
+    return followers.union(merge_lists(members))
 
 
 def _prefixes(sets: DataFrame, needed: int) -> DataFrame:
-    """For each set that could reach ``needed`` collisions, the coordinates of its shortest shared lists.
+    """For each set that could reach ``needed`` collisions, its shortest shared lists in order.
 
     All but ``needed - 1`` of its lists make up the ``prefix``. ``collisions`` is the length of them all.
     """
     postings = sets.selectExpr("node", "posexplode(signature) AS (coordinate, value)")
-    postings = postings.selectExpr("node", _list_key("value"))
+    postings = postings.selectExpr("node", "shiftleft(bigint(coordinate), 32) + value AS bucket")
     lengths = materialise(postings.groupBy("bucket").agg(F.expr("count(*) AS length")).where("length > 1"))
-    lists = F.expr("sort_array(collect_list(struct(length, bucket))) AS lists")
-    shared = postings.join(lengths, "bucket").groupBy("node").agg(lists, F.sum("length").alias("collisions"))
-    prefix = f"transform(slice(lists, 1, size(lists) - {needed - 1}), list -> int(shiftright(list.bucket, 32)))"
-    return shared.where(F.size("lists") >= needed).selectExpr("node", f"{prefix} AS prefix", "collisions")
+    shared = postings.join(lengths, "bucket").repartition("node").groupBy("node")
+    shared = shared.agg(
+        F.expr("sort_array(collect_list(struct(length, bucket))).bucket AS lists"), F.sum("length").alias("collisions")
+    )
+    prefix = f"slice(lists, 1, size(lists) - {needed - 1}) AS prefix"
+    return shared.where(F.size("lists") >= needed).selectExpr("node", prefix, "collisions")
 
 
 def _around_leaders(members: DataFrame) -> DataFrame:
     """Deal each leader's members into blocks, and put the leader first in every one."""
-    members = materialise(members)
     blocks = measured_copy(members.groupBy("root").agg(F.expr("ceil(sum(load)) AS blocks")))
     dealt = lookup_join(members, blocks, "root").selectExpr("root", "node", "pmod(xxhash64(node), blocks) AS block")
     leaders = blocks.rows.selectExpr("root", "root AS node", "explode(sequence(0, blocks - 1)) AS block")
@@ -136,19 +145,19 @@ def _around_leaders(members: DataFrame) -> DataFrame:
 def _colliding_clusters(members: pa.RecordBatch, needed: int) -> pa.RecordBatch:
     """Cut each tile down to smaller ones, of members that are chained by ``needed`` collisions or more.
 
-    A pair is counted only in the first list that both have in their prefix.
+    A pair that recalls an earlier list in common is left to that list.
     """
-    signatures = members["signature"].flatten().to_numpy().reshape(len(members), -1)
-    in_prefix = np.zeros(signatures.shape, bool)
-    in_prefix[owners(members["prefix"].value_lengths().to_numpy()), members["prefix"].flatten().to_numpy()] = True
-    comes_before = in_prefix & (np.arange(signatures.shape[1]) < members["coordinate"].to_numpy()[:, None])
+    signatures, before = (
+        members[name].flatten().to_numpy().reshape(len(members), -1) for name in ("low_bytes", "lists_before")
+    )
     roots = np.arange(len(members))
     for left, right in pairs_in_tiles(members):
         apart = roots[left] != roots[right]
         left, right = left[apart], right[apart]
-        collide = signatures[left] == signatures[right]
-        retained = (collide.sum(axis=1) >= needed) & ~(collide & comes_before[left] & comes_before[right]).any(axis=1)
-        roots = join_roots(roots, left[retained], right[retained])
+        enough = (signatures[left] == signatures[right]).sum(axis=1) >= needed
+        left, right = left[enough], right[enough]
+        is_new = (before[left, :, None] != before[right, None, :]).all(axis=(1, 2))
+        roots = join_roots(roots, left[is_new], right[is_new])
     tiles, nodes = members["tile"].to_numpy(), members["node"].to_numpy()
     clusters = pa.record_batch({"tile": tiles ^ nodes[roots], "side": np.zeros(len(nodes), np.int32), "node": nodes})
     return clusters.filter(pa.array(np.bincount(roots)[roots] > 1))
