@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from siftline.functions.arrays import to_lists
-from siftline.llm.batches import offsets_of, owners
+from siftline.llm.batches import as_lists, offsets_of, owners
 from siftline.llm.words import SequenceNames, Words, mix
 
 _MATRIX_CELLS = 1 << 22
@@ -57,6 +57,11 @@ class MinHash:
         new[1:] = (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])
         return np.split(shingles[new], offsets_of(new)[bounds[1:-1]])
 
+    def shingle_lists(self, texts: pa.Array) -> list:
+        """The sets as one column of lists."""
+        sets = self.shingle_sets(texts)
+        return [as_lists([len(each) for each in sets], np.concatenate(sets).view(np.int64))]
+
     def sketch(self, texts: pa.Array) -> list:
         """For each text, the size of its set, a digest of the whole set and a signature of 31-bit values."""
         sets = self.shingle_sets(texts)

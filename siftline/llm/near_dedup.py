@@ -9,6 +9,7 @@ enough collisions are then compared in full.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -25,8 +26,8 @@ from siftline.operators.components import component_roots
 from siftline.operators.joins import lookup_join, salted_join
 
 _BLOCK_SHINGLES = 500_000
-# In blocks: how long a list must be to get a leader.
-_CROWDED_LOAD = 0.25
+# In blocks: how long a list must be to get a leader, and how many may miss the leader before it is thinned.
+_CROWDED_LOAD, _UNRULY_LOAD = 0.25, 4
 _LISTS_RECALLED = 3
 # One byte of each coordinate is enough to count collisions. It errs only towards too many.
 _LOW_BYTES = "transform(signature, value -> tinyint(value % 256 - 128)) AS low_bytes"
@@ -115,7 +116,7 @@ def _links(sets: DataFrame, texts: DataFrame, minhash: MinHash, block_rows: int)
     members = members.join(followers.groupBy("node").agg(F.collect_set("root").alias("roots")), "node", "left")
     settled = "coalesce(node = root OR array_contains(roots, root), false) AS settled"
     members = materialise(members.selectExpr("bucket", "node", "n_shingles", "load", "place", settled))
-    return followers.union(merge_lists(members))
+    return followers.union(merge_lists(_settle_loners(members, with_texts, minhash)))
 
 
 def _prefixes(sets: DataFrame, needed: int) -> DataFrame:
@@ -134,6 +135,31 @@ def _prefixes(sets: DataFrame, needed: int) -> DataFrame:
     return shared.where(F.size("lists") >= needed).selectExpr("node", prefix, "collisions")
 
 
+def _settle_loners(members: DataFrame, with_texts: Callable[[DataFrame], DataFrame], minhash: MinHash) -> DataFrame:
+    """Thin the lists that no leader unites, such as those of a passage that fills most of many documents.
+
+    A shingle that no other member has counts against every pair. A set with more of them than a similar
+    pair can have leaves the list. Two loners, which each have more than half that many, need not meet:
+    where they outnumber the leader's followers, they are the settled ones instead.
+    """
+    open_loads = members.where("NOT settled").groupBy("bucket").agg(F.sum("load").alias("load"))
+    unruly = measured_copy(open_loads.where(F.col("load") > _UNRULY_LOAD).select("bucket"))
+    if not unruly.count:
+        return members
+    texts = with_texts(lookup_join(members, unruly, "bucket").select("node").distinct())
+    shingled = annotate(texts, minhash.shingle_lists, "shingles ARRAY<BIGINT>", F.col("text"))
+    holders = shingled.selectExpr("node", "explode(shingles) AS shingle").groupBy("shingle")
+    alone = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+    own = alone.groupBy("node").agg(F.count("*").alias("own"))
+    allowed = f"ceil((n_shingles - own) * {1 / minhash.similarity - 1}D)"
+    counted = members.join(own, "node", "left").fillna({"own": 0}).selectExpr("*", f"2 * own > {allowed} AS is_loner")
+    counted = materialise(counted)
+    kinds = lookup_join(counted, unruly, "bucket").groupBy("bucket")
+    kinds = measured_copy(kinds.agg(F.expr(f"count_if(is_loner AND own <= {allowed}) > count_if(settled) AS of_loners")))
+    hopeful = lookup_join(counted, kinds, "bucket", "left").where(f"of_loners IS NULL OR own <= {allowed}")
+    return hopeful.withColumn("settled", F.expr("if(of_loners, is_loner, settled)"))
+
+
 def _around_leaders(members: DataFrame) -> DataFrame:
     """Deal each leader's members into blocks, and put the leader first in every one."""
     blocks = measured_copy(members.groupBy("root").agg(F.expr("ceil(sum(load)) AS blocks")))

@@ -81,6 +81,20 @@ def test_crowds_around_the_threshold_lose_no_link(spark, either_way):
     assert_same_rows(found, plain_components(texts, 2))
 
 
+def test_documents_that_are_mostly_one_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    def counting_tiles(members):
+        sizes.append((tiles := as_tiles(members)).count())
+        return tiles
+
+    monkeypatch.setattr("siftline.llm.near_dedup.as_tiles", counting_tiles)
+    chance, sizes = random.Random(9), []
+    passage = prose(chance, 200)
+    texts = [f"{passage} {prose(chance, 30)}" for _ in range(1500)]
+    found = find_near_duplicates(documents(spark, [*texts, f"{texts[7]} again"]), block_rows=64)
+    assert [(row.doc_id, row.component_id) for row in found.where("NOT kept").collect()] == [(1500, 7)]
+    assert sizes[0] < 1500 * MinHash().coordinates / 2
+
+
 def test_the_threshold_itself_links_and_less_does_not(spark):
     texts = ["a b c d", "A B C D E", "k l m n o p q", "k l m n o p q r s"]
     found = find_near_duplicates(documents(spark, texts), minhash=MinHash(1))
