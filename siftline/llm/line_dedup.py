@@ -18,6 +18,7 @@ from siftline.llm.batches import offsets_of, portions
 from siftline.llm.buckets import as_tiles, pairs_in_tiles, visit_tiles
 from siftline.llm.documents import IDENTITY, identified_texts, unused_name, with_findings
 from siftline.llm.edit_distance import within_edits
+from siftline.llm.segments import KEY, Segments, crowded_buckets
 from siftline.llm.words import mix
 from siftline.operators.checkpoints import Measured, materialise, measured_copy
 from siftline.operators.joins import lookup_join
@@ -48,66 +49,29 @@ def remove_repeated_lines(
     """
     if not 0 <= 2 * max_edits < min_chars:
         raise ValueError("min_chars must be more than twice max_edits, which must not be negative")
-    texts = identified_texts(docs, key, text)
+    texts, segments = identified_texts(docs, key, text), Segments(max_edits)
     lines = texts.selectExpr(*IDENTITY, r"posexplode(split(text, '\n')) AS (line_no, line)")
     lines = lines.where(r"line RLIKE r'\S'").selectExpr("*", "xxhash64(line) AS low", "xxhash64(1, line) AS high")
     distinct = materialise(
-        _with_probes(lines, max_edits, min_chars)
+        segments.probed(lines, "line", KEY)
+        .withColumn("probes", F.when(F.col("chars") >= min_chars, F.col("probes")))
         .groupBy("low", "high")
         .agg(F.min(F.struct(*_PLACE)).alias("first"), F.expr("count(*) AS copies"), F.expr("first(probes) AS probes"))
     )
-    edited = _edited_lines(_candidates(distinct, texts, max_edits, block_rows), max_edits, block_rows)
+    members = segments.split_crowds(_candidates(distinct, texts, segments, block_rows))
+    edited = _edited_lines(members, max_edits, block_rows)
     repeated = distinct.where("copies > 1").select("low", "high", "first")
     copied = lines.join(repeated, ["low", "high"]).where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
     removed = copied.union(edited).groupBy(*IDENTITY).agg(F.expr("sort_array(collect_set(line_no)) AS numbers"))
     return _without_lines(docs, materialise(removed), key, text)
 
 
-def _shifts(max_edits: int) -> list[tuple[int, int]]:
-    """(segment, shift) of the substrings that a line probes with.
-
-    Some segment ``i`` survives with ``i`` edits before it and the others after it. Measured from the
-    nearer end of the line, it has therefore moved by no more than the segments between them.
-    """
-    reach = {segment: min(segment, max_edits - segment) for segment in range(max_edits + 1)}
-    return [(segment, shift) for segment, most in reach.items() for shift in range(-most, most + 1)]
-
-
-def _with_probes(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Add ``probes``: index keys for the line's own segment width, then for that of shorter lines if it differs."""
-
-    def width(length: str) -> str:
-        # Wide segments come in steps of four, so that most lines within reach in length share one index.
-        exact = f"int(({length}) div {max_edits + 1})"
-        return f"if({exact} < 16, {exact}, {exact} & -4)"
-
-    def keys(width: str) -> str:
-        def start(segment: int) -> str:
-            from_left = 2 * segment <= max_edits
-            return f"{segment} * {width}" if from_left else f"chars - {max_edits + 1 - segment} * {width}"
-
-        hashes = (
-            f"xxhash64({segment}, substring(line, {start(segment)} + {shift + 1}, {width}))"
-            for segment, shift in _shifts(max_edits)
-        )
-        return f"array({', '.join(hashes)})"
-
-    sized = lines.selectExpr("*", "length(line) AS chars")
-    sized = sized.selectExpr("*", f"{width('chars')} AS own", f"{width(f'chars - {max_edits}')} AS narrower")
-    probes = f"concat({keys('own')}, if(narrower < own, {keys('narrower')}, array()))"
-    return sized.selectExpr("*", f"if(chars >= {min_chars}, {probes}, null) AS probes")
-
-
-def _candidates(distinct: DataFrame, texts: DataFrame, max_edits: int, block_rows: int) -> DataFrame:
+def _candidates(distinct: DataFrame, texts: DataFrame, segments: Segments, block_rows: int) -> DataFrame:
     """The lines that meet another under some indexed segment, as bucket members."""
-    unshifted = [place for place, (_, shift) in enumerate(_shifts(max_edits)) if not shift]
-    probes = distinct.selectExpr("first.*", "posexplode(probes) AS (probe, bucket)")
-    is_hit = F.bool_or(F.col("probe").isin(unshifted)) & (F.count("*") > 1)
-    buckets = probes.groupBy("bucket").agg(is_hit.alias("is_hit"))
-    hits = probes.drop("probe").join(materialise(buckets.where("is_hit").select("bucket")), "bucket")
-    wanted = materialise(hits.groupBy(*IDENTITY).agg(F.expr("collect_set(struct(line_no, bucket)) AS wanted")))
+    hits = segments.hits(distinct.selectExpr("first.*", "posexplode(probes) AS (probe, bucket)"))
+    wanted = materialise(hits.groupBy(*IDENTITY).agg(F.expr("collect_list(struct(line_no, probe, bucket)) AS wanted")))
     fetched = wanted.join(texts, IDENTITY).selectExpr(*IDENTITY, "wanted", r"split(text, '\n') AS lines")
-    members = fetched.selectExpr("*", "inline(wanted)").selectExpr("bucket", *_PLACE, "lines[line_no] AS line")
+    members = fetched.selectExpr("*", "inline(wanted)").selectExpr("bucket", "probe", *_PLACE, "lines[line_no] AS line")
     load = f"greatest(1 / {block_rows}, octet_length(line) / {_BLOCK_BYTES}) AS load"
     return materialise(members.distinct().selectExpr("*", f"xxhash64({', '.join(_PLACE)}) AS node", load))
 
@@ -115,9 +79,9 @@ def _candidates(distinct: DataFrame, texts: DataFrame, max_edits: int, block_row
 def _edited_lines(members: DataFrame, max_edits: int, block_rows: int) -> DataFrame:
     """The places of the members that have an earlier member of their bucket within reach.
 
-    One earlier partner settles a line. A crowded bucket is therefore thinned first: it is dealt into
-    blocks that are searched alone, and so are the lines left open, for as long as that halves them.
-    Only the lines that are open after that meet the whole bucket.
+    One earlier partner settles a line. A bucket that is still crowded is therefore thinned first: it is
+    dealt into blocks that are searched alone, and so are the lines left open, for as long as that
+    halves them. Only the lines that are open after that meet the whole bucket.
     """
 
     def search(tiles: DataFrame) -> DataFrame:
@@ -125,14 +89,11 @@ def _edited_lines(members: DataFrame, max_edits: int, block_rows: int) -> DataFr
         tiles = tiles.select("tile", "side", "node", *_PLACE, "line")
         return materialise(visit_tiles(tiles, visit, "doc BIGINT, variant INT, line_no INT"))
 
-    def crowds_of(rows: DataFrame) -> Measured:
-        return measured_copy(rows.groupBy("bucket").agg(F.expr("ceil(sum(load)) AS blocks")).where("blocks > 1"))
-
     def search_blocks(rows: DataFrame, crowds: Measured, seed: int) -> DataFrame:
         tile = f"xxhash64(bucket, pmod(xxhash64(node, {seed}), coalesce(blocks, 1))) AS tile"
         return search(lookup_join(rows, crowds, "bucket", "left").selectExpr("*", tile, "0 AS side"))
 
-    crowds = crowds_of(members)
+    crowds = crowded_buckets(members)
     found = [search_blocks(members, crowds, 0)]
     if crowds.count:
         crowded = left = measured_copy(lookup_join(members, crowds.select("bucket"), "bucket"))
@@ -140,8 +101,8 @@ def _edited_lines(members: DataFrame, max_edits: int, block_rows: int) -> DataFr
             before, left = left.count, measured_copy(left.rows.join(found[-1], _PLACE, "left_anti"))
             if left.count <= block_rows or 2 * left.count > before:
                 break
-            found.append(search_blocks(left.rows, crowds_of(left.rows), len(found)))
-        marks = left.rows.selectExpr("bucket", *_PLACE, "false AS settled")
+            found.append(search_blocks(left.rows, crowded_buckets(left.rows), len(found)))
+        marks = left.rows.selectExpr("bucket", *_PLACE, "false AS settled").distinct()
         marked = crowded.rows.join(marks, ["bucket", *_PLACE], "left").fillna({"settled": True})
         found.append(search(as_tiles(marked)))
     return reduce(DataFrame.union, found)

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from siftline.llm import queries
+from siftline.llm.buckets import visit_tiles
 from siftline.llm.edit_distance import within_edits
 from siftline.llm.line_dedup import remove_repeated_lines
 from tests.llm.support import (
@@ -61,12 +62,15 @@ def test_edited_lines_of_every_length_are_found(spark, small_batches, max_edits)
     assert values(cleaned, "text", "removed_lines") == plainly_cleaned(texts, max_edits)
 
 
-@pytest.mark.parametrize("kind", ["counters", "one template", "typos"])
-def test_crowded_segments_lose_no_line(spark, either_way, kind):
+@pytest.mark.parametrize("kind", ["counters", "one template", "two fields", "typos"])
+def test_crowded_segments_lose_no_line(spark, request, kind):
+    if kind == "one template":
+        request.getfixturevalue("no_broadcast")
     chance, notice = random.Random(1), "This page was served to you by our friendly machine"
     endings = {
         "counters": lambda: f"{notice} {chance.randrange(10_000):04}",
         "one template": lambda: f"{notice} {''.join(chance.choices('abcdefgh', k=chance.randint(5, 7)))}",
+        "two fields": lambda: notice.join(prose(chance, 1, "ab") for _ in range(2)),
         "typos": lambda: "".join(edited(chance, notice, chance.randint(1, 3), "xyz")),
     }
     texts = [endings[kind]() for _ in range(500)]
@@ -74,6 +78,19 @@ def test_crowded_segments_lose_no_line(spark, either_way, kind):
     assert values(cleaned, "text", "removed_lines") == plainly_cleaned(texts)
 
 
+def test_lines_that_share_a_long_opening_are_not_compared_with_each_other(spark, monkeypatch):
+    def counting_visit(tiles, *arguments):
+        compared.append(tiles.groupBy("tile").count().selectExpr("coalesce(sum(count * count), 0)").first()[0])
+        return visit_tiles(tiles, *arguments)
+
+    monkeypatch.setattr("siftline.llm.line_dedup.visit_tiles", counting_visit)
+    chance, compared = random.Random(3), []
+    opening = prose(chance, 40)
+    texts = [f"{opening} {prose(chance, 9)[:18]}." for _ in range(5000)]
+    cleaned = remove_repeated_lines(documents(spark, [*texts, f"{texts[9][:-5]}!{texts[9][-5:]}"]), block_rows=100)
+    assert values(cleaned.where("text = ''"), "doc_id") == [5000] and sum(compared) < 5000
+
+
 def test_a_removed_line_still_counts_and_blank_or_short_lines_are_spared(spark):
     line = "a line that is long enough "
     texts = [f"{line}aaaa\n\nYes.\n \nYes.", f"{line}aabb\n\nYes!\n ", f"{line}bbbb"]
