@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -19,6 +21,7 @@ _FURNITURE = (_HEADERS | _OTHER_WRITING).union(
 # Words that make a header the article's own, as in "post-header".
 _ARTICLE_WORDS = frozenset("article post entry story content".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_RECORD_TAGS = ("article", "div", "li", "section")
 _TABLE_FRAMES = frozenset("table tbody tr".split())
 _CONTAINERS = _TABLE_FRAMES.union("article center div form main section td".split())
 
@@ -34,11 +37,12 @@ Tagged = tuple[Block, str]
 
 
 class Reading(NamedTuple):
-    """What the wrapper says of a block: whether it is fixed, a menu or known to vary, and its worth as prose."""
+    """What the wrapper says of a block, and the block's worth as prose."""
 
     constant: bool
-    menu: bool
     varies: bool
+    menu: bool
+    in_record: bool
     weight: float
 
 
@@ -46,7 +50,8 @@ def main_text(page: Element, wrapper: Part | None) -> str:
     """The blocks of the article in page order, with an empty line between them.
 
     The article is the element whose slots hold most of the site's varying prose, from its title on.
-    Within it, the wrapper's constants and its slots of links are template, not article.
+    Within it, the wrapper's constants and its slots of links are template, not article, and a list
+    of records after the last paragraph is what readers added.
     """
     expression = expression_of(page)
     wrapper = wrapper or expression
@@ -60,6 +65,7 @@ def main_text(page: Element, wrapper: Part | None) -> str:
     blocks = list(_blocks(article))
     if article.tag != "article":
         blocks = _from_title(list(_blocks(page)), blocks, weights)
+    blocks = _before_last_records(blocks, readings)
 
     # Pages that are mostly the same are copies of one article, which makes no template of it.
     copied = 2 * sum(len(block.text) for block, _ in blocks if readings[block].constant) > _chars(blocks)
@@ -74,7 +80,7 @@ def main_text(page: Element, wrapper: Part | None) -> str:
 
 def _constants(part: Part, least_pages: int) -> Iterator[int]:
     if part.pages >= least_pages:
-        yield from part.constants
+        yield from filter(part.is_constant, part.texts)
         for each in part.parts:
             yield from _constants(each, least_pages)
 
@@ -86,17 +92,19 @@ def _read(found: Part, slot: Part, constants: set[int], in_record: bool) -> Iter
         weight = slot.chars / slot.pages / len(found.blocks) * (_RECORD_WEIGHT if in_record else 1)
         for block in found.blocks:
             constant = (own := checksum(block)) in constants
-            yield block, Reading(constant, menu, own not in slot.constants, 0 if menu or constant else weight)
+            yield block, Reading(constant, not slot.is_constant(own), menu, in_record, 0 if menu or constant else weight)
         return
-    in_record = in_record or _is_record(slot)
-    for part, counterpart in align(found.parts, slot.parts):
-        if part:
-            yield from _read(part, counterpart or part, constants, in_record)
+    pairs = [(part, counterpart or part) for part, counterpart in align(found.parts, slot.parts) if part]
+    shapes = [(part.label, *(each.label for each in part.parts)) for _, part in pairs]
+    copies = Counter(shapes) if len(shapes) > 1 else {}
+    for (part, counterpart), shape in zip(pairs, shapes, strict=True):
+        is_record = (counterpart.repeated or copies.get(shape, 0) > 1) and _has_fields(*shape)
+        yield from _read(part, counterpart, constants, in_record or is_record)
 
 
-def _is_record(part: Part) -> bool:
-    """Whether a part repeats with several fields, and without the heading that a section of an article has."""
-    return part.repeated and len(part.parts) > 1 and not part.parts[0].label.startswith(("h1", "h2", "h3"))
+def _has_fields(label: str, *inner: str) -> bool:
+    """Whether a box holds unlike things, and opens neither with a section's heading nor with a plain paragraph."""
+    return len(set(inner)) > 1 and label.startswith(_RECORD_TAGS) and not re.match(r"h[123]|p$|\(", inner[0])
 
 
 def _blocks(element: Element) -> Iterator[Tagged]:
@@ -136,12 +144,15 @@ def _is_furniture(element: Element, readings: dict[Block, Reading], page_chars:
     cues = element.cues & _FURNITURE
     if not cues:
         return False
-    blocks, in_article = list(_blocks(element)), in_article or bool(element.cues & _ARTICLE_WORDS)
-    titles = (tag in _HEADINGS if in_article else tag == "h1" and readings[block].varies for block, tag in blocks)
-    if cues <= _HEADERS and any(titles):
+    blocks = list(_blocks(element))
+    tags = {each.tag for each in _elements(element)}
+    has_page_title = any(tag == "h1" and readings[block].varies for block, tag in blocks)
+    if has_page_title or ("h1" in tags and element.tag in ("article", "main")):
+        return False
+    if cues <= _HEADERS and tags & _HEADINGS and (in_article or element.cues & _ARTICLE_WORDS):
         return False
     landmarks = {"main", "h1"} if cues & _OTHER_WRITING else {"main", "h1", "article"}
-    return 2 * _chars(blocks) <= page_chars or not any(each.tag in landmarks for each in _elements(element))
+    return 2 * _chars(blocks) <= page_chars or not tags & landmarks
 
 
 def _article(page: Element, weights: dict[Block, float]) -> Element:
@@ -180,3 +191,14 @@ def _from_title(page: list[Tagged], body: list[Tagged], weights: dict[Block, flo
     before = page[: page.index(body[0])]
     titles = [place for place, (block, tag) in enumerate(before) if tag == "h1" and weights[block]]
     return before[titles[-1] :] + body if titles else body
+
+
+def _before_last_records(blocks: list[Tagged], readings: dict[Block, Reading]) -> list[Tagged]:
+    """Cut an article off after its last prose, if records follow there."""
+    prose = [
+        place
+        for place, (block, tag) in enumerate(blocks)
+        if readings[block].weight and not readings[block].in_record and tag not in _HEADINGS
+    ]
+    end = prose[-1] + 1 if prose else len(blocks)
+    return blocks[:end] if any(readings[block].in_record for block, _ in blocks[end:]) else blocks

@@ -11,6 +11,7 @@ import json
 import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from operator import itemgetter
 from typing import NamedTuple
 
 from siftline.llm.html_tree import Block, Element
@@ -19,13 +20,14 @@ TEXT = "#text"
 _LONGEST_GROUP = 4
 # Of more parts side by side, a wrapper keeps the commonest. Text in the others is judged by its own page alone.
 _WIDEST = 100
+_TEXTS_COUNTED = 16
 
 
 class Part(NamedTuple):
     """An element, a group of neighbours or a text, with what has been seen in it.
 
-    ``constants`` are checksums of the texts that all of its ``pages`` had there; a text part without
-    any is a pure slot. ``blocks`` are the texts themselves, for a page that is being matched.
+    ``texts`` counts, by checksum, how many of its ``pages`` had each of its commonest texts. ``blocks``
+    are the texts themselves, for a page that is being matched.
     """
 
     label: str
@@ -35,13 +37,17 @@ class Part(NamedTuple):
     pages: int = 1
     chars: int = 0
     link_chars: int = 0
-    constants: frozenset[int] = frozenset()
+    texts: dict[int, int] = {}
     blocks: tuple[Block, ...] = ()
 
+    def is_constant(self, text: int) -> bool:
+        """Whether most pages had that text here. A few odd pages do not turn it into a slot."""
+        return 2 * self.texts.get(text, 0) > self.pages
+
     def __str__(self) -> str:
         inner = "".join(map(str, self.parts))
         if self.label == TEXT:
-            inner = "#constant" if self.constants else "#slot"
+            inner = "#constant" if any(map(self.is_constant, self.texts)) else "#slot"
         elif not self.label.startswith("("):
             inner = f"<{self.label}>{inner}</>"
         mark = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
@@ -56,7 +62,7 @@ def expression_of(node: Element | Block) -> Part:
     """The expression that matches exactly this part of a page."""
     if isinstance(node, Element):
         return Part(node.label, tuple(map(expression_of, node.children)))
-    return Part(TEXT, (), False, False, 1, len(node.text), node.link_chars, frozenset((checksum(node),)), (node,))
+    return Part(TEXT, (), False, False, 1, len(node.text), node.link_chars, {checksum(node): 1}, (node,))
 
 
 def generalise(first: Part, second: Part) -> Part:
@@ -68,7 +74,10 @@ def generalise(first: Part, second: Part) -> Part:
     if len(parts) > _WIDEST:
         commonest = sorted(range(len(parts)), key=lambda place: -parts[place].pages)[:_WIDEST]
         parts = [parts[place] for place in sorted(commonest)]
-    return _combined(first, second, parts, first.pages + second.pages, first.constants & second.constants, ())
+    texts = second.texts | {text: count + second.texts.get(text, 0) for text, count in first.texts.items()}
+    if len(texts) > _TEXTS_COUNTED:
+        texts = dict(sorted(texts.items(), key=itemgetter(1), reverse=True)[:_TEXTS_COUNTED])
+    return _combined(first, second, parts, first.pages + second.pages, texts, ())
 
 
 def align(first: tuple[Part, ...], second: tuple[Part, ...]) -> Iterator[tuple[Part | None, Part | None]]:
@@ -129,26 +138,25 @@ def _overlay(copies: list[Part]) -> Part:
         _overlay([one, other]) if one and other else (one or other)._replace(optional=True)
         for one, other in align(first.parts, second.parts)
     ]
-    pages = max(first.pages, second.pages)
-    constants = frozenset().union(*(each.constants for each in (first, second) if each.pages == pages))
-    return _combined(first, second, parts, pages, constants, first.blocks + second.blocks)
+    texts = first.texts | {text: count for text, count in second.texts.items() if count > first.texts.get(text, 0)}
+    return _combined(first, second, parts, max(first.pages, second.pages), texts, first.blocks + second.blocks)
 
 
-def _combined(first: Part, second: Part, parts: list[Part], pages: int, constants: frozenset, blocks: tuple) -> Part:
+def _combined(first: Part, second: Part, parts: list[Part], pages: int, texts: dict, blocks: tuple) -> Part:
     optional, repeated = first.optional or second.optional, first.repeated or second.repeated
     chars, link_chars = first.chars + second.chars, first.link_chars + second.link_chars
-    return Part(first.label, tuple(parts), optional, repeated, pages, chars, link_chars, constants, blocks)
+    return Part(first.label, tuple(parts), optional, repeated, pages, chars, link_chars, texts, blocks)
 
 
 def to_json(wrapper: Part) -> str:
     def listed(part: Part) -> list:
-        return [part.label, [listed(each) for each in part.parts], *part[2:-2], sorted(part.constants)]
+        return [part.label, [listed(each) for each in part.parts], *part[2:-2], list(part.texts.items())]
 
     return json.dumps(listed(wrapper), separators=(",", ":"))
 
 
 def from_json(text: str) -> Part:
     def restored(label: str, parts: list, *rest) -> Part:
-        return Part(label, tuple(restored(*each) for each in parts), *rest[:-1], frozenset(rest[-1]))
+        return Part(label, tuple(restored(*each) for each in parts), *rest[:-1], dict(rest[-1]))
 
     return restored(*json.loads(text))

@@ -29,11 +29,14 @@ LAYOUTS = {
     "meaningless names": """<div class="qa">{menu}</div><div class="qb">{standing}</div><div class="qc">
         <div class="qd"><h1>{title}</h1>{body}<div class="qe">Tell a friend about this page</div>{more}</div>
         <div class="qf">{comments}</div></div><div class="qg">{noise}</div>""",
+    "comments inside": """<div class="za">{menu}</div><div class="zb comments-open"><h1>{title}</h1>{body}{more}
+        <h3>Responses</h3>{comments}</div><div class="zc">{standing}</div>""",
     "no names": """<div>{menu}</div><div><p>{standing}</p></div><div><h1>{title}</h1>{body}{more}
         <p>Thank you for reading.</p></div><div><p>All rights reserved.</p></div>""",
     "table": """<table><tr><td colspan=2>{standing}<tr><td>{menu}<td><h1>{title}</h1>{body}{more}
         <tr><td colspan=2>Best viewed with any browser</table>""",
 }
+SOUP = "<p> </p> <div> </div> <li> <h1> <article> <td> <nav> a b <".split()
 STANDING = prose(random.Random(0), 400)
 
 
@@ -83,7 +86,7 @@ def test_mismatches_become_slots_and_groups(sources, expected):
         ("<p>caf&eacute; &amp;amp; &#x41;&#66;&nbsp;&lt;p&gt;", "café &amp; AB <p>"),
         ("<P>  one\n\t<B>tw</B>o <a href='x>y'>three</a><br>four<br> <br>five", "one two three four\n\nfive"),
         ("<p>a<!-- <p>no --><script>if (a<b) '</p>'</script>b<style>p{}</style><svg><text>no</text></svg>c", "abc"),
-        ("<article><h1>Title</h1><p><b>open<br><p>next</div></span>stray</article><footer>no", "Title\n\nopen\n\nnext\n\nstray"),
+        ("<article><h1>A</h1><p><b>b<br><p>c</div></span>d</article><footer>no", "A\n\nb\n\nc\n\nd"),
         ("<p>1 < 2 and 3 > 2<p hidden>no<p>cut off <a href='", "1 < 2 and 3 > 2\n\ncut off"),
         ("<form><div><h1>Framed</h1><p>by a form</div></form>", "Framed\n\nby a form"),
         ("<nav><a href=/>Home</a></nav><footer>Imprint</footer>", ""),
@@ -97,7 +100,7 @@ def test_a_single_page_is_read(source, text):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h1> <article> <td> <nav> a b <".split())), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(SOUP)), min_size=1))
 def test_any_tag_soup_can_be_wrapped_and_read(soups):
     sources = ["".join(soup) for soup in soups]
     wrapper = from_json(to_json(wrapper_of(*sources)))
@@ -125,6 +128,14 @@ def test_only_the_wrapper_tells_standing_text_from_the_article_and_it_serves_new
     assert wrapped == text and STANDING in alone
 
 
+def test_a_few_odd_pages_do_not_turn_standing_text_into_a_slot():
+    chance = random.Random(3)
+    made = [page_and_text("meaningless names", chance) for _ in range(50)]
+    odd = [page.replace(STANDING, prose(chance, 5)) for page, _ in made[:20]]
+    wrapper = wrapper_of(*odd, *(page for page, _ in made))
+    assert all(main_text(parse_page(page), wrapper) == text for page, text in made)
+
+
 def test_odd_rows_have_defined_results(spark):
     paragraphs = [f"paragraph {number}" for number in range(30_000)]
     cases = [
