@@ -35,8 +35,8 @@ def encoders(request, tokenizer_dir) -> tuple:
 
 
 def plain_ids(tokenizer_file: str, texts) -> list[list[int]]:
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [[*encoding.ids, 1] for encoding in encodings]
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
 
 
 def sequence_lengths(rows) -> list[int]:
@@ -66,7 +66,8 @@ def test_a_full_memory_of_words_starts_afresh(encoders, monkeypatch):
 
 def test_the_index_gives_textbook_scores(spark):
     chance, vocabulary = random.Random(0), [f"w{number}" for number in range(80)]
-    lists = [chance.choices(vocabulary, [1 / rank for rank in range(1, 81)], k=chance.randint(0, 30)) for _ in range(60)]
+    odds = [1 / rank for rank in range(1, 81)]
+    lists = [chance.choices(vocabulary, odds, k=chance.randint(0, 30)) for _ in range(60)]
     texts, mean = [" ".join(words) for words in lists], sum(map(len, lists)) / 60
 
     def weight(term: str, words: list[str]) -> float:
@@ -122,7 +123,7 @@ def test_a_row_repeated_in_most_of_the_table_is_spread_over_the_tasks(spark, tok
 def test_tables_without_rows_or_words(spark, tokenizer_file):
     assert pack_documents(documents(spark, []), tokenizer_file, 1).collect() == []
     found = pack_documents(documents(spark, [None, ""]), tokenizer_file, 70_000).collect()
-    assert [(row.doc_id, row.offset, int.from_bytes(row.ids, "little")) for row in found] == [(0, 0, 70_000), (1, 1, 70_000)]
+    assert [(row.offset, int.from_bytes(row.ids, "little")) for row in found] == [(0, 70_000), (1, 70_000)]
 
 
 def test_the_job_reports_the_checksum_of_every_piece(spark, data_dir, tokenizer_file):

@@ -33,8 +33,8 @@ def test_each_stage_drops_what_was_planted_for_it_and_spares_the_rest(spark, dat
     texts = [*planted.values(), f"{clean[2]}\n{clean[3]}", *clean[:3]]
     keys = [10**6 + 10 + place for place in range(5)] + [10**6 + place for place in range(3)]
     sample = spark.read.parquet(f"{data_dir}/documents.parquet")
-    added = spark.createDataFrame([(key, text, "en", "new", len(text)) for key, text in zip(keys, texts)], sample.schema)
-    sample.union(added).write.parquet(f"{tmp_path}/documents.parquet")
+    added = [(key, text, "en", "new", len(text)) for key, text in zip(keys, texts)]
+    sample.union(spark.createDataFrame(added, sample.schema)).write.parquet(f"{tmp_path}/documents.parquet")
     for table in ("labels", "benchmark"):
         spark.read.parquet(f"{data_dir}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
 

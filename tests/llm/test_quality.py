@@ -63,7 +63,8 @@ def test_odd_rows_have_defined_results_and_the_sample_is_bounded(spark):
     chance = random.Random(0)
     texts = [prose(chance, 50) if key % 2 else "BUY!! " * chance.randint(5, 50) for key in range(400)]
     marks = [*((key, key % 2) for key in range(400)), (0, 0), (1, None), (None, 1), (2, 7), (999, 1)]
-    model = QualityClassifier.fit(documents(spark, [*enumerate(texts), (1, texts[1])]), labels(spark, marks), max_examples=60)
+    examples = documents(spark, [*enumerate(texts), (1, texts[1])])
+    model = QualityClassifier.fit(examples, labels(spark, marks), max_examples=60)
     assert [score >= 0.5 for score in values(model.score(documents(spark, texts)), "score")] == [False, True] * 200
 
     rows = [*enumerate(ODD_TEXTS), (None, prose(chance, 200_000)), *[(20, "twice")] * 2]
