@@ -96,9 +96,8 @@ def validate_merchant_matches(spark: SparkSession, data_dir: str, model: str | N
 
     def judge(names: DataFrame) -> DataFrame:
         matched = _match_names(names, _registry(spark, data_dir))
-        judged = validate_matches(
-            matched, RAW_NAME, "canonical_name", fins.MERCHANT_VERDICT, question=question, model=model, doubtful=doubtful
-        )
+        asking = {"question": question, "model": model, "doubtful": doubtful}
+        judged = validate_matches(matched, RAW_NAME, "canonical_name", fins.MERCHANT_VERDICT, **asking)
         return judged.select(RAW_NAME, "merchant_id", "canonical_name", "confidence", "match_confirmed", "reason")
 
     return once_per_value(distinct_transactions(spark, data_dir), RAW_NAME, judge, "inner").drop(RAW_NAME)
