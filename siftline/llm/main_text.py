@@ -92,7 +92,8 @@ def _read(found: Part, slot: Part, constants: set[int], in_record: bool) -> Iter
         weight = slot.chars / slot.pages / len(found.blocks) * (_RECORD_WEIGHT if in_record else 1)
         for block in found.blocks:
             constant = (own := checksum(block)) in constants
-            yield block, Reading(constant, not slot.is_constant(own), menu, in_record, 0 if menu or constant else weight)
+            varies = not slot.is_constant(own)
+            yield block, Reading(constant, varies, menu, in_record, 0 if menu or constant else weight)
         return
     pairs = [(part, counterpart or part) for part, counterpart in align(found.parts, slot.parts) if part]
     shapes = [(part.label, *(each.label for each in part.parts)) for _, part in pairs]

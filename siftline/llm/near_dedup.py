@@ -1,36 +1,20 @@
-"""Group near-duplicate documents by an inverted join on the coordinates of their MinHash signatures.
+"""Group near-duplicate documents, and keep the first of each group.
 
-Each distinct shingle set is posted under every (coordinate, value) of its signature. Similar sets
-collide in many of these lists, so they must share one of their few shortest lists: their prefix
-(Chaudhuri, Ganti and Kaushik, 2006). Only prefix lists are merged. The long lists are skipped, and
-the collisions in them are counted from the signatures instead (Li, Lu and Lu, 2008). Sets with
-enough collisions are then compared in full.
+Documents with equal shingle sets are collapsed first, so any number of plain copies costs no
+comparison. The distinct sets are linked by :mod:`siftline.llm.signature_join`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftline.llm.batches import pieces, runs
-from siftline.llm.buckets import as_tiles, pairs_in_tiles, visit_tiles
 from siftline.llm.documents import IDENTITY, annotate, identified_texts, identity, keep_documents
-from siftline.llm.minhash import MinHash, join_roots
-from siftline.operators.checkpoints import materialise, measured_copy
+from siftline.llm.minhash import MinHash
+from siftline.llm.signature_join import similar_links
+from siftline.operators.checkpoints import materialise
 from siftline.operators.components import component_roots
-from siftline.operators.joins import lookup_join, salted_join
-
-_BLOCK_SHINGLES = 500_000
-# In blocks: how long a list must be to get a leader, and how many may miss the leader before it is thinned.
-_CROWDED_LOAD, _UNRULY_LOAD = 0.25, 4
-_LISTS_RECALLED = 3
-# One byte of each coordinate is enough to count collisions. It errs only towards too many.
-_LOW_BYTES = "transform(signature, value -> tinyint(value % 256 - 128)) AS low_bytes"
+from siftline.operators.joins import salted_join
 
 
 def find_near_duplicates(
@@ -68,7 +52,7 @@ def _components(docs: DataFrame, key: str, text: str, minhash: MinHash, block_ro
         .agg(F.min(F.struct(*IDENTITY, "id")).alias("first"))
         .selectExpr("*", "monotonically_increasing_id() AS node")
     )
-    links = _links(sets, identified_texts(docs, key, text), minhash, block_rows)
+    links = similar_links(sets.select("*", "first.*"), identified_texts(docs, key, text), minhash, block_rows)
     rooted = sets.join(component_roots(links).rows, "node", "left")
     rooted = materialise(rooted.selectExpr("digest", "first", "coalesce(root, node) AS root"))
     named = salted_join(rooted.drop("first"), rooted.groupBy("root").agg(F.min("first").alias("first")), ["root"])
@@ -79,121 +63,3 @@ def _components(docs: DataFrame, key: str, text: str, minhash: MinHash, block_ro
         "if(first IS NULL, id, first.id) AS component_id",
         "first IS NULL OR first.doc = doc AND first.variant = variant AS kept",
     )
-
-
-def _links(sets: DataFrame, texts: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
-    """(node, root): few enough confirmed links to connect all the sets that are similar."""
-    prefixed = sets.join(_prefixes(sets, minhash.matches_needed), "node")
-    prefixed = materialise(prefixed.selectExpr("node", "first.*", "n_shingles", "prefix", "collisions", _LOW_BYTES))
-    load = f"greatest(1 / {block_rows}, n_shingles / {_BLOCK_SHINGLES}) AS load"
-    postings = prefixed.selectExpr("node", "n_shingles", "collisions", load, "posexplode(prefix) AS (place, bucket)")
-    lists = postings.groupBy("bucket").agg(
-        F.expr("count(*) AS members"),
-        F.expr(f"if(sum(load) > {_CROWDED_LOAD}, max(struct(collisions, node)).node, NULL) AS root"),
-    )
-    members = materialise(postings.drop("collisions").join(materialise(lists.where("members > 1")), "bucket"))
-
-    def with_texts(rows: DataFrame) -> DataFrame:
-        located = rows.join(prefixed.select("node", *IDENTITY), "node")
-        return located.join(texts, IDENTITY).select(*rows.columns, "text").distinct()
-
-    def confirm(clusters: DataFrame) -> DataFrame:
-        visit = partial(_confirmed_links, minhash=minhash)
-        return materialise(visit_tiles(with_texts(clusters), visit, "node BIGINT, root BIGINT"))
-
-    def merge_lists(members: DataFrame) -> DataFrame:
-        tiles = as_tiles(members).select("tile", "side", "node", "place").join(prefixed, "node")
-        before = ", ".join(f"coalesce(get(prefix, place - {back}), ~node)" for back in range(1, _LISTS_RECALLED + 1))
-        tiles = tiles.selectExpr("tile", "side", "node", "low_bytes", f"array({before}) AS lists_before")
-        visit = partial(_colliding_clusters, needed=minhash.matches_needed)
-        return confirm(materialise(visit_tiles(tiles, visit, "tile BIGINT, side INT, node BIGINT")))
-
-    # A crowded list has its most typical member as ``root``. Those who connect to it need not meet each other.
-    crowded = measured_copy(members.where("node != root").select("node", "root", "load").distinct())
-    if not crowded.count:
-        return merge_lists(members.withColumn("settled", F.lit(False)))
-    followers = confirm(_around_leaders(crowded.rows))
-    members = members.join(followers.groupBy("node").agg(F.collect_set("root").alias("roots")), "node", "left")
-    settled = "coalesce(node = root OR array_contains(roots, root), false) AS settled"
-    members = materialise(members.selectExpr("bucket", "node", "n_shingles", "load", "place", settled))
-    return followers.union(merge_lists(_settle_loners(members, with_texts, minhash)))
-
-
-def _prefixes(sets: DataFrame, needed: int) -> DataFrame:
-    """For each set that could reach ``needed`` collisions, its shortest shared lists in order.
-
-    All but ``needed - 1`` of its lists make up the ``prefix``. ``collisions`` is the length of them all.
-    """
-    postings = sets.selectExpr("node", "posexplode(signature) AS (coordinate, value)")
-    postings = postings.selectExpr("node", "shiftleft(bigint(coordinate), 32) + value AS bucket")
-    lengths = materialise(postings.groupBy("bucket").agg(F.expr("count(*) AS length")).where("length > 1"))
-    shared = postings.join(lengths, "bucket").repartition("node").groupBy("node")
-    shared = shared.agg(
-        F.expr("sort_array(collect_list(struct(length, bucket))).bucket AS lists"), F.sum("length").alias("collisions")
-    )
-    prefix = f"slice(lists, 1, size(lists) - {needed - 1}) AS prefix"
-    return shared.where(F.size("lists") >= needed).selectExpr("node", prefix, "collisions")
-
-
-def _settle_loners(members: DataFrame, with_texts: Callable[[DataFrame], DataFrame], minhash: MinHash) -> DataFrame:
-    """Thin the lists that no leader unites, such as those of a passage that fills most of many documents.
-
-    A shingle that no other member has counts against every pair. A set with more of them than a similar
-    pair can have leaves the list. Two loners, which each have more than half that many, need not meet:
-    where they outnumber the leader's followers, they are the settled ones instead.
-    """
-    open_loads = members.where("NOT settled").groupBy("bucket").agg(F.sum("load").alias("load"))
-    unruly = measured_copy(open_loads.where(F.col("load") > _UNRULY_LOAD).select("bucket"))
-    if not unruly.count:
-        return members
-    texts = with_texts(lookup_join(members, unruly, "bucket").select("node").distinct())
-    shingled = annotate(texts, minhash.shingle_lists, "shingles ARRAY<BIGINT>", F.col("text"))
-    holders = shingled.selectExpr("node", "explode(shingles) AS shingle").groupBy("shingle")
-    alone = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
-    own = alone.groupBy("node").agg(F.count("*").alias("own"))
-    allowed = f"ceil((n_shingles - own) * {1 / minhash.similarity - 1}D)"
-    counted = members.join(own, "node", "left").fillna({"own": 0}).selectExpr("*", f"2 * own > {allowed} AS is_loner")
-    counted = materialise(counted)
-    kinds = lookup_join(counted, unruly, "bucket").groupBy("bucket")
-    kinds = measured_copy(kinds.agg(F.expr(f"count_if(is_loner AND own <= {allowed}) > count_if(settled) AS of_loners")))
-    hopeful = lookup_join(counted, kinds, "bucket", "left").where(f"of_loners IS NULL OR own <= {allowed}")
-    return hopeful.withColumn("settled", F.expr("if(of_loners, is_loner, settled)"))
-
-
-def _around_leaders(members: DataFrame) -> DataFrame:
-    """Deal each leader's members into blocks, and put the leader first in every one."""
-    blocks = measured_copy(members.groupBy("root").agg(F.expr("ceil(sum(load)) AS blocks")))
-    dealt = lookup_join(members, blocks, "root").selectExpr("root", "node", "pmod(xxhash64(node), blocks) AS block")
-    leaders = blocks.rows.selectExpr("root", "root AS node", "explode(sequence(0, blocks - 1)) AS block")
-    return dealt.union(leaders).selectExpr("xxhash64(root, block) AS tile", "int(node != root) AS side", "node")
-
-
-def _colliding_clusters(members: pa.RecordBatch, needed: int) -> pa.RecordBatch:
-    """Cut each tile down to smaller ones, of members that are chained by ``needed`` collisions or more.
-
-    A pair that recalls an earlier list in common is left to that list.
-    """
-    signatures, before = (
-        members[name].flatten().to_numpy().reshape(len(members), -1) for name in ("low_bytes", "lists_before")
-    )
-    roots = np.arange(len(members))
-    for left, right in pairs_in_tiles(members):
-        apart = roots[left] != roots[right]
-        left, right = left[apart], right[apart]
-        enough = (signatures[left] == signatures[right]).sum(axis=1) >= needed
-        left, right = left[enough], right[enough]
-        is_new = (before[left, :, None] != before[right, None, :]).all(axis=(1, 2))
-        roots = join_roots(roots, left[is_new], right[is_new])
-    tiles, nodes = members["tile"].to_numpy(), members["node"].to_numpy()
-    clusters = pa.record_batch({"tile": tiles ^ nodes[roots], "side": np.zeros(len(nodes), np.int32), "node": nodes})
-    return clusters.filter(pa.array(np.bincount(roots)[roots] > 1))
-
-
-def _confirmed_links(members: pa.RecordBatch, minhash: MinHash) -> pa.RecordBatch:
-    """Link each member to the first one of its tile that a chain of similar shingle sets leads to."""
-    texts = members["text"]
-    sets = (each for piece in pieces(texts) for each in minhash.shingle_sets(texts[piece]))
-    tiles = zip(*runs(members["tile"].to_numpy()), strict=True)
-    roots = np.concatenate([start + minhash.connect([next(sets) for _ in range(size)]) for start, size in tiles])
-    linked = pa.record_batch({"node": members["node"], "root": members["node"].take(roots)})
-    return linked.filter(pa.array(roots != np.arange(len(roots))))

@@ -40,14 +40,13 @@ class Segments:
             exact = f"int(({length}) div {self.max_edits + 1})"
             return f"if({exact} < 16, {exact}, {exact} & -4)"
 
-        def probes(width: str) -> str:
-            def start(segment: int, shift: int) -> str:
-                if 2 * segment <= self.max_edits:
-                    return f"{segment} * {width} + {shift + 1}"
-                return f"chars - {self.max_edits + 1 - segment} * {width} + {shift + 1}"
+        def probe(segment: int, shift: int, width: str) -> str:
+            from_left = 2 * segment <= self.max_edits
+            before = f"{segment} * {width}" if from_left else f"chars - {self.max_edits + 1 - segment} * {width}"
+            return taken.format(line=line, segment=segment, start=f"{before} + {shift + 1}", width=width)
 
-            each = (taken.format(line=line, segment=at[0], start=start(*at), width=width) for at in self._shifts())
-            return f"array({', '.join(each)})"
+        def probes(width: str) -> str:
+            return f"array({', '.join(probe(segment, shift, width) for segment, shift in self._shifts())})"
 
         sized = rows.selectExpr("*", f"length({line}) AS chars")
         sized = sized.selectExpr("*", f"{width('chars')} AS own", f"{width(f'chars - {self.max_edits}')} AS narrower")

@@ -47,7 +47,7 @@ def test_signatures_collide_as_often_as_independent_draws_would():
 
 
 def test_two_members_of_a_bucket_meet_once_unless_both_are_settled(spark):
-    columns = ("id AS node", "id % 3 AS bucket", "0.13 AS load", "id % 3 = 2 OR id % 3 = 1 AND id % 5 > 0 AS settled")
+    columns = ("id AS node", "id % 3 AS bucket", "0.13D AS load", "id % 3 = 2 OR id % 3 = 1 AND id % 5 > 0 AS settled")
     members = spark.range(120).selectExpr(*columns)
     tiles = as_tiles(members).orderBy("tile", "side").toArrow().combine_chunks().to_batches()[0]
     nodes = tiles["node"].to_numpy()
@@ -86,7 +86,7 @@ def test_documents_that_are_mostly_one_passage_are_not_compared_with_each_other(
         sizes.append((tiles := as_tiles(members)).count())
         return tiles
 
-    monkeypatch.setattr("siftline.llm.near_dedup.as_tiles", counting_tiles)
+    monkeypatch.setattr("siftline.llm.signature_join.as_tiles", counting_tiles)
     chance, sizes = random.Random(9), []
     passage = prose(chance, 200)
     texts = [f"{passage} {prose(chance, 30)}" for _ in range(1500)]
