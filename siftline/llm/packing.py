@@ -61,8 +61,8 @@ def pack_documents(
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(1, min(partitions, math.ceil((statistics.words + statistics.documents) / shard_tokens)))
-    # A keyword that could fill a quarter of a task is salted, and the source partition parts even equal rows.
-    salts = F.ceil(F.col("keyword_documents") * (4 * tasks / max(statistics.documents, 1)))
+    # A keyword that could fill a quarter of a shuffle partition is salted. The source partition parts equal rows.
+    salts = F.ceil(F.col("keyword_documents") * (4 * partitions / max(statistics.documents, 1)))
     salted = prepared.withColumn("salt", F.pmod(F.xxhash64("id", "ids", F.spark_partition_id()), salts))
     routed = salted.repartition(tasks, "keyword", "salt").sortWithinPartitions("keyword", "id", "ids")
     fill = partial(_fill_sequences, window=window, shard_tokens=shard_tokens, id_type=id_type)
