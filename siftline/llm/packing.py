@@ -21,7 +21,7 @@ from siftline.llm.tokens import Encoder
 
 _PREPARED = "id BIGINT, ids BINARY, terms BINARY, weights BINARY, keyword BIGINT, keyword_documents BIGINT"
 _PIECES = "id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
-_ENCODED_BYTES = 16 << 20
+_ENCODED_BYTES = 6 << 20
 # Every query scores all documents of its shard, so a short document takes up this much of a shard anyway.
 _LEAST_DOCUMENT_TOKENS = 256
 

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from siftline.llm.batches import offsets_of, pieces, ranges
+from siftline.llm.words import Words
 
 _REMEMBERED_WORDS = 1_500_000
 _REMEMBERED_BYTES = 32 << 20
@@ -57,8 +58,8 @@ class Encoder:
         if not self._goes_by_words:
             return self._encode(texts)
         split = pc.ascii_split_whitespace(texts)
-        numbers, counts, ids = self._learn(split.flatten()), [], []
-        bounds = offsets_of(split.value_lengths().to_numpy())
+        distinct, bounds = split.flatten().dictionary_encode(), offsets_of(split.value_lengths().to_numpy())
+        numbers, counts, ids = self._learn(distinct.dictionary)[distinct.indices.to_numpy()], [], []
         for piece in pieces(texts):
             edges = bounds[piece.start : piece.stop + 1]
             words = numbers[edges[0] : edges[-1]]
@@ -69,18 +70,29 @@ class Encoder:
         return np.concatenate(counts), np.concatenate(ids)
 
     def _learn(self, words: pa.Array) -> np.ndarray:
-        """Encode the words that are new, and give each word's number in the memory."""
+        """Give each distinct word its number in the memory, after encoding those that are not in it yet."""
         if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        counts, ids = self._encode(numbered.dictionary[known:])
+        hashes, spelled = np.zeros(len(words), np.uint64), Words(words)
+        hashes[spelled.counts > 0] = spelled.hashes()
+        order = np.argsort(hashes)
+        places, numbers = np.searchsorted(self._hashes, hashes[order], "right"), np.empty(len(words), np.int32)
+        numbers[order] = self._numbers[places - 1]
+        is_new = pc.not_equal(self._words.take(numbers), words).to_numpy(zero_copy_only=False)[order]
+
+        new = order[is_new]
+        numbers[new] = len(self._words) + np.arange(len(new))
+        counts, ids = self._encode(words.take(new))
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+        self._numbers = np.insert(self._numbers, places[is_new], numbers[new])
         self._offsets = np.concatenate([self._offsets[:-1], offsets_of(counts) + len(self._ids)], dtype=np.int32)
-        self._words, self._ids = numbered.dictionary, np.concatenate([self._ids, ids])
-        return numbered.indices[known:].to_numpy()
+        self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), np.concatenate([self._ids, ids])
+        return numbers
 
     def _forget(self) -> None:
-        self._words, self._offsets, self._ids = pa.array([], pa.string()), np.zeros(1, np.int32), np.zeros(0, np.uint32)
+        """Keep only the empty word. ``_hashes`` ascend, and ``_numbers`` tells which word has each."""
+        self._hashes, self._numbers = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+        self._words, self._offsets, self._ids = pa.array([""]), np.zeros(2, np.int32), np.zeros(0, np.uint32)
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         counts, ids = [], [np.zeros(0, np.uint32)]
