@@ -11,12 +11,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.llm.batches import offsets_of, portions
 from siftline.llm.buckets import as_tiles, pairs_in_tiles, visit_tiles
-from siftline.llm.documents import IDENTITY, identified_texts, unused_name, with_findings
+from siftline.llm.documents import IDENTITY, identified_texts, with_findings
 from siftline.llm.edit_distance import within_edits
 from siftline.llm.segments import KEY, Segments, crowded_buckets
 from siftline.llm.words import mix
@@ -135,13 +135,18 @@ def _parities(lines: list[str], lengths: np.ndarray) -> np.ndarray:
 
 def _without_lines(docs: DataFrame, removed: DataFrame, key: str, text: str) -> DataFrame:
     joined, found = with_findings(docs, removed, key, text)
-    work = unused_name(joined)
-    lines, numbers = F.col(work), F.col(found)["numbers"]
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), numbers)
-    shortened = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+    numbers = F.col(found)["numbers"]
+
+    def kept(lines: Column) -> Column:
+        others = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), numbers)
+        return F.array_join(F.transform(others, lambda number: lines[number]), "\n")
+
+    # As the argument of a lambda, the text is split once, and not once per line if a filter inlines it.
+    shortened = F.transform(F.array(F.split(text, "\n")), kept)[0]
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     results = {
         text: F.when(numbers.isNull(), F.col(text)).otherwise(shortened),
-        "n_lines": F.when(F.col(text) != "", F.array_size(lines)).otherwise(0).cast("bigint"),
+        "n_lines": F.when(F.col(text) != "", breaks + 1).otherwise(0).cast("bigint"),
         "removed_lines": F.coalesce(numbers, F.array().cast("array<int>")),
     }
-    return joined.withColumn(work, F.split(text, "\n")).withColumns(results).drop(found, work)
+    return joined.withColumns(results).drop(found)
