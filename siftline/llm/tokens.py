@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import cached_property
 from itertools import chain
 
@@ -11,21 +12,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from siftline.llm.batches import offsets_of, pieces, ranges
+from siftline.llm.batches import as_binaries, from_binaries, offsets_of, pieces, ranges
 from siftline.llm.words import Words
 
 _REMEMBERED_WORDS = 1_500_000
 _REMEMBERED_BYTES = 32 << 20
-# Words with every kind of gap between them, to see whether a tokenizer takes notice of the gaps.
-_PROBE = " Two  words,\tthen\n\n3 more: it's\r\nin\vNew\fYork . "
+# Up to the end of Cyrillic, no two letters compose into one.
+_PLAIN_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_ALL_SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
+# The first bytes of the combining accents, which may compose with a letter in one case only.
+_ACCENTS = (b"\xcc", b"\xcd")
+_OTHER, _SPACE, _LETTER, _SIGN = range(4)
+# Capitals, and words with every kind of gap and sign between them.
+_PROBE = " Two  words,\tthen\n\n3 more: it's\r\nin\vNew\fYORK . " + "a".join(string.punctuation)
 
 
 class Encoder:
     """Encodes texts without adding special tokens.
 
-    Most words of a corpus have been seen before. If the tokenizer drops white space, the ids of a text
-    are those of its words, so each word is encoded once and looked up from then on. The memory of
-    words is bounded, and starts afresh when it is full.
+    Most words of a corpus have been seen before. If the tokenizer ignores case and white space, the ids
+    of a text are those of its words, so each word is encoded once and looked up from then on. The memory
+    of words is bounded, and starts afresh when it is full. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -35,6 +42,27 @@ class Encoder:
     def __reduce__(self):
         return Encoder, (self._definition,)
 
+    @cached_property
+    def largest_id(self) -> int:
+        return max(self._tokenizer.get_vocab().values())
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each of some texts has, and all the ids in order. Null counts as empty."""
+        texts = texts.cast(pa.string()).fill_null("")
+        return self._encode_by_words(texts) if self._goes_by_words else self._encode(texts)
+
+    def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        word_counts, words = zip(*(self._cut(texts[piece]) for piece in pieces(texts)), strict=True)
+        numbered = pa.chunked_array(words).dictionary_encode().chunks
+        numbers, counts, ids = self._learn(numbered[-1].dictionary), [], []
+        for per_text, piece in zip(word_counts, numbered, strict=True):
+            known = numbers[piece.indices.to_numpy()]
+            starts = self._offsets[known]
+            sizes = self._offsets[1:][known] - starts
+            counts.append(np.add.reduceat(sizes, offsets_of(per_text)[:-1], dtype=np.int64))
+            ids.append(self._ids[ranges(starts, sizes)])
+        return np.concatenate(counts), np.concatenate(ids)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # A task has one core.
@@ -45,34 +73,46 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
+    def _specials(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     @cached_property
-    def _goes_by_words(self) -> bool:
-        return np.array_equal(self._encode(pa.array([_PROBE]))[1], self._encode(pa.array(_PROBE.split()))[1])
+    def _kind_of_byte(self) -> bytes:
+        signs = set(string.punctuation).difference(*self._specials)
+        kinds = {" ": _SPACE} | dict.fromkeys(string.ascii_letters, _LETTER) | dict.fromkeys(signs, _SIGN)
+        return bytes(kinds.get(chr(byte), _OTHER) for byte in range(256))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """How many ids each text has, and all the ids in order. Null counts as empty."""
-        texts = texts.cast(pa.string()).fill_null("")
-        if not self._goes_by_words:
-            return self._encode(texts)
-        split = pc.ascii_split_whitespace(texts)
-        distinct, bounds = split.flatten().dictionary_encode(), offsets_of(split.value_lengths().to_numpy())
-        numbers, counts, ids = self._learn(distinct.dictionary)[distinct.indices.to_numpy()], [], []
-        for piece in pieces(texts):
-            edges = bounds[piece.start : piece.stop + 1]
-            words = numbers[edges[0] : edges[-1]]
-            starts = self._offsets[words]
-            sizes = self._offsets[1:][words] - starts
-            counts.append(np.diff(offsets_of(sizes)[edges - edges[0]]))
-            ids.append(self._ids[ranges(starts, sizes)])
-        return np.concatenate(counts), np.concatenate(ids)
+    @cached_property
+    def _spellings(self) -> dict[str, str]:
+        """How each plain letter reaches the tokenizer's model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letters = [] if normalizer is None or splitter is None else _PLAIN_LETTERS
+        split = {letter: splitter.pre_tokenize_str(normalizer.normalize_str(letter)) for letter in letters}
+        return {letter: parts[0][0] for letter, parts in split.items() if len(parts) == 1}
+
+    @cached_property
+    def _goes_by_words(self) -> bool:
+        probes = [pa.array([f"{_PROBE} {more}"]) for more in ("".join(self._spellings), " ".join(self._specials))]
+        return all(np.array_equal(self._encode(each)[1], self._encode_by_words(each)[1]) for each in probes)
+
+    def _cut(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Cut texts before each space, and between a letter and a sign. Gives their counts of words, and the words."""
+        sizes, data = from_binaries(pc.binary_join_element_wise("", texts, " "), np.uint8)
+        raw = data.tobytes().translate(_ALL_SPACES)
+        lowered, delicate = raw.lower(), [*_ACCENTS, *(special.encode().lower() for special in self._specials)]
+        raw = raw if any(each in lowered for each in delicate) else lowered
+        kinds = np.frombuffer(raw.translate(self._kind_of_byte), np.uint8)
+        opens = kinds == _SPACE
+        opens[1:] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _SIGN)
+        starts = np.flatnonzero(opens)
+        words = as_binaries(np.diff(starts, append=len(raw)), np.frombuffer(raw, np.uint8)).view(pa.string())
+        return np.diff(np.searchsorted(starts, offsets_of(sizes))), words
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Give each distinct word its number in the memory, after encoding those that are not in it yet."""
         if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
+        words = pc.ascii_ltrim_whitespace(words)
         hashes, spelled = np.zeros(len(words), np.uint64), Words(words)
         hashes[spelled.counts > 0] = spelled.hashes()
         order = np.argsort(hashes)
@@ -81,12 +121,14 @@ class Encoder:
         is_new = pc.not_equal(self._words.take(numbers), words).to_numpy(zero_copy_only=False)[order]
 
         new = order[is_new]
-        numbers[new] = len(self._words) + np.arange(len(new))
-        counts, ids = self._encode(words.take(new))
+        is_plain = pc.binary_length(pc.utf8_ltrim(words.take(new), "".join(self._spellings))).to_numpy() == 0
+        for some, encode in ((new[is_plain], self._encode_plain), (new[~is_plain], self._encode)):
+            numbers[some] = len(self._words) + np.arange(len(some))
+            counts, ids = encode(words.take(some))
+            self._offsets = np.concatenate([self._offsets[:-1], offsets_of(counts) + len(self._ids)], dtype=np.int32)
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(some)]), np.concatenate([self._ids, ids])
         self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
         self._numbers = np.insert(self._numbers, places[is_new], numbers[new])
-        self._offsets = np.concatenate([self._offsets[:-1], offsets_of(counts) + len(self._ids)], dtype=np.int32)
-        self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), np.concatenate([self._ids, ids])
         return numbers
 
     def _forget(self) -> None:
@@ -94,9 +136,19 @@ class Encoder:
         self._hashes, self._numbers = np.zeros(1, np.uint64), np.zeros(1, np.int32)
         self._words, self._offsets, self._ids = pa.array([""]), np.zeros(2, np.int32), np.zeros(0, np.uint32)
 
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A word of plain letters needs no splitting, so it goes straight to the model, which is far quicker."""
+        spellings, tokenize = str.maketrans(self._spellings), self._tokenizer.model.tokenize
+        counts, ids = [], []
+        for word in words.to_numpy(zero_copy_only=False):
+            tokens = tokenize(word.translate(spellings))
+            counts.append(len(tokens))
+            ids += [token.id for token in tokens]
+        return np.array(counts, np.int64), np.array(ids, np.uint32)
+
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         counts, ids = [], [np.zeros(0, np.uint32)]
-        for piece in pieces(texts, 32 << 10):
+        for piece in pieces(texts, 16 << 10):
             encodings = self._tokenizer.encode_batch_fast(texts[piece].to_pylist(), add_special_tokens=False)
             lists = [encoding.ids for encoding in encodings]
             counts.extend(map(len, lists))

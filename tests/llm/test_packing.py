@@ -20,7 +20,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import stored_rows
 
 # Made-up fragments on which cutting a text into words could change its tokens.
-FRAGMENTS = [*"aZ9.,!'sJΣİßé中🙂 \n\t\v\x1c\x85 ̸́̌<=", "'ll", "<|endoftext|>", "Word"]
+FRAGMENTS = [*"aZ9.,!'sJΣİßé中🙂 \n\t\v\x1c\x85 ̸́̌<=", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "Word"]
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +48,7 @@ def sequence_lengths(rows) -> list[int]:
     return list(filled.values())
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=1500, deadline=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
 def test_remembered_words_give_the_ids_of_the_whole_text(encoders, texts):
     encoder, tokenizer = encoders
