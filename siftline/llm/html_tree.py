@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from dataclasses import dataclass, field
+from itertools import batched
 
 # The elements that start a block of text. All others only style the text around them.
 _BLOCK_TAGS = frozenset(
@@ -42,6 +44,7 @@ class Block:
 
     text: str
     link_chars: int
+    checksum: int
 
 
 @dataclass(eq=False)
@@ -61,22 +64,21 @@ def parse_page(page: str) -> Element:
     absurdly deep give their text to the deepest one that is kept.
     """
     stack = [Element("body", "body", frozenset())]
-    texts, link_chars, in_link, after_break, position = [], 0, False, False, 0
+    texts, link_chars, in_link, after_break = [], 0, False, False
 
     def end_block() -> None:
         nonlocal link_chars
-        if text := " ".join("".join(texts).split()):
-            stack[-1].children.append(Block(text, min(link_chars, len(text))))
+        if text := _single_spaced("".join(texts)):
+            stack[-1].children.append(Block(text, min(link_chars, len(text)), zlib.crc32(text.encode())))
         texts.clear()
         link_chars = 0
 
-    for markup in _MARKUP.finditer(page):
-        if markup.start() > position:
-            texts.append(text := _decode(page[position : markup.start()]))
+    *tokens, last_text = _MARKUP.split(page)
+    for text, _, _, is_end, tag, attributes in batched(tokens, 1 + _MARKUP.groups):
+        if text:
+            texts.append(text := _decode(text))
             link_chars += in_link * len(text)
             after_break = after_break and text.isspace()
-        position = markup.end()
-        is_end, tag, attributes = markup.group("end", "tag", "attributes")
         tag = tag and tag.lower()
         if tag in _BLOCK_TAGS:
             if texts:
@@ -93,11 +95,16 @@ def parse_page(page: str) -> Element:
             if after_break:
                 end_block()
             after_break = True
-    texts.append(_decode(page[position:]))
+    texts.append(_decode(last_text))
     end_block()
     return stack[0]
 
 
+def _single_spaced(text: str) -> str:
+    """Most texts have no other white space than single blanks, which is quicker to see than to split them."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _decode(text: str) -> str:
     # Python refuses to read numbers of thousands of digits, and no character has one.
     return html.unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text

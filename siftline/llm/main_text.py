@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from siftline.llm.html_tree import Block, Element
-from siftline.llm.wrappers import TEXT, Part, align, checksum, expression_of
+from siftline.llm.wrappers import TEXT, Part, align, expression_of
 
 # Tags, roles and words of class names that mark what surrounds an article.
 _HEADERS = frozenset("header masthead banner".split())
@@ -80,7 +80,7 @@ def main_text(page: Element, wrapper: Part | None) -> str:
 
 def _constants(part: Part, least_pages: int) -> Iterator[int]:
     if part.pages >= least_pages:
-        yield from filter(part.is_constant, part.texts)
+        yield from part.constants()
         for each in part.parts:
             yield from _constants(each, least_pages)
 
@@ -91,15 +91,17 @@ def _read(found: Part, slot: Part, constants: set[int], in_record: bool) -> Iter
         menu = slot.link_chars >= _MENU_LINK_SHARE * slot.chars
         weight = slot.chars / slot.pages / len(found.blocks) * (_RECORD_WEIGHT if in_record else 1)
         for block in found.blocks:
-            constant = (own := checksum(block)) in constants
-            varies = not slot.is_constant(own)
+            constant, varies = block.checksum in constants, not slot.is_constant(block.checksum)
             yield block, Reading(constant, varies, menu, in_record, 0 if menu or constant else weight)
         return
+    if len(found.parts) == len(slot.parts) == 1 and found.parts[0].label == slot.parts[0].label == TEXT:
+        yield from _read(found.parts[0], slot.parts[0], constants, in_record)
+        return
     pairs = [(part, counterpart or part) for part, counterpart in align(found.parts, slot.parts) if part]
     shapes = [(part.label, *(each.label for each in part.parts)) for _, part in pairs]
-    copies = Counter(shapes) if len(shapes) > 1 else {}
+    copies = Counter(shapes)
     for (part, counterpart), shape in zip(pairs, shapes, strict=True):
-        is_record = (counterpart.repeated or copies.get(shape, 0) > 1) and _has_fields(*shape)
+        is_record = (counterpart.repeated or copies[shape] > 1) and _has_fields(*shape)
         yield from _read(part, counterpart, constants, in_record or is_record)
 
 

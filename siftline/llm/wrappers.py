@@ -8,9 +8,9 @@ repeated group, and whatever is still left without a counterpart becomes optiona
 from __future__ import annotations
 
 import json
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from itertools import chain
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -44,40 +44,38 @@ class Part(NamedTuple):
         """Whether most pages had that text here. A few odd pages do not turn it into a slot."""
         return 2 * self.texts.get(text, 0) > self.pages
 
+    def constants(self) -> list[int]:
+        return [text for text, count in self.texts.items() if 2 * count > self.pages]
+
     def __str__(self) -> str:
         inner = "".join(map(str, self.parts))
         if self.label == TEXT:
-            inner = "#constant" if any(map(self.is_constant, self.texts)) else "#slot"
+            inner = "#constant" if self.constants() else "#slot"
         elif not self.label.startswith("("):
             inner = f"<{self.label}>{inner}</>"
         mark = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
         return f"({inner}){mark}" if mark else inner
 
 
-def checksum(block: Block) -> int:
-    return zlib.crc32(block.text.encode())
-
-
 def expression_of(node: Element | Block) -> Part:
     """The expression that matches exactly this part of a page."""
     if isinstance(node, Element):
         return Part(node.label, tuple(map(expression_of, node.children)))
-    return Part(TEXT, (), False, False, 1, len(node.text), node.link_chars, {checksum(node): 1}, (node,))
+    return Part(TEXT, (), False, False, 1, len(node.text), node.link_chars, {node.checksum: 1}, (node,))
 
 
 def generalise(first: Part, second: Part) -> Part:
     """An expression that matches the pages of both."""
-    parts = [
-        generalise(one, other) if one and other else (one or other)._replace(optional=True)
-        for one, other in align(first.parts, second.parts)
-    ]
+    parts = [generalise(*pair) if all(pair) else _optional(*pair) for pair in align(first.parts, second.parts)]
     if len(parts) > _WIDEST:
         commonest = sorted(range(len(parts)), key=lambda place: -parts[place].pages)[:_WIDEST]
         parts = [parts[place] for place in sorted(commonest)]
     texts = second.texts | {text: count + second.texts.get(text, 0) for text, count in first.texts.items()}
     if len(texts) > _TEXTS_COUNTED:
         texts = dict(sorted(texts.items(), key=itemgetter(1), reverse=True)[:_TEXTS_COUNTED])
-    return _combined(first, second, parts, first.pages + second.pages, texts, ())
+    totals = first.pages + second.pages, first.chars + second.chars, first.link_chars + second.link_chars, texts
+    optional, repeated = first.optional or second.optional, first.repeated or second.repeated
+    return Part(first.label, tuple(parts), optional, repeated, *totals)
 
 
 def align(first: tuple[Part, ...], second: tuple[Part, ...]) -> Iterator[tuple[Part | None, Part | None]]:
@@ -129,23 +127,27 @@ def _fold_repetitions(parts: tuple[Part, ...], known: list[str]) -> tuple[Part,
     return parts
 
 
-def _overlay(copies: list[Part]) -> Part:
+def _overlay(copies: Sequence[Part]) -> Part:
     """One expression for the repetitions of a part within the same pages."""
     if len(copies) == 1:
         return copies[0]
-    first, second = _overlay(copies[: len(copies) // 2]), _overlay(copies[len(copies) // 2 :])
-    parts = [
-        _overlay([one, other]) if one and other else (one or other)._replace(optional=True)
-        for one, other in align(first.parts, second.parts)
-    ]
-    texts = first.texts | {text: count for text, count in second.texts.items() if count > first.texts.get(text, 0)}
-    return _combined(first, second, parts, max(first.pages, second.pages), texts, first.blocks + second.blocks)
-
-
-def _combined(first: Part, second: Part, parts: list[Part], pages: int, texts: dict, blocks: tuple) -> Part:
-    optional, repeated = first.optional or second.optional, first.repeated or second.repeated
-    chars, link_chars = first.chars + second.chars, first.link_chars + second.link_chars
-    return Part(first.label, tuple(parts), optional, repeated, pages, chars, link_chars, texts, blocks)
+    labels, inner, optional, repeated, pages, chars, link_chars, counts, blocks = zip(*copies, strict=True)
+    shapes = list(map(_labels, inner)) if any(inner) else []
+    if not shapes or shapes.count(shapes[0]) == len(shapes):
+        parts = tuple(map(_overlay, zip(*inner, strict=True)))
+    elif len(copies) > 2:
+        return _overlay([_overlay(copies[: len(copies) // 2]), _overlay(copies[len(copies) // 2 :])])
+    else:
+        parts = tuple(_overlay(pair) if all(pair) else _optional(*pair) for pair in align(*inner))
+    texts = {}
+    for _, own in sorted(zip(pages, counts, strict=True), key=itemgetter(0)) if labels[0] == TEXT else ():
+        texts |= own
+    totals = max(pages), sum(chars), sum(link_chars), texts, tuple(chain.from_iterable(blocks))
+    return Part(labels[0], parts, any(optional), any(repeated), *totals)
+
+
+def _optional(one: Part | None, other: Part | None) -> Part:
+    return (one or other)._replace(optional=True)
 
 
 def to_json(wrapper: Part) -> str:
