@@ -24,6 +24,7 @@ from siftline.llm.batches import pieces, runs
 from siftline.llm.buckets import as_tiles, pairs_in_tiles, visit_tiles
 from siftline.llm.documents import IDENTITY, annotate
 from siftline.llm.minhash import MinHash, join_roots
+from siftline.llm.words import mix
 from siftline.operators.checkpoints import materialise, measured_copy
 from siftline.operators.joins import lookup_join
 
@@ -145,7 +146,8 @@ class _Join:
 def _colliding_clusters(members: pa.RecordBatch, needed: int) -> pa.RecordBatch:
     """Cut each tile down to smaller ones, of members that are chained by ``needed`` collisions or more.
 
-    A pair that recalls an earlier list in common is left to that list.
+    A pair that recalls an earlier list in common is left to that list. A new tile is named after its
+    members, so one that comes out of several lists is confirmed once.
     """
     signatures, before = (
         members[name].flatten().to_numpy().reshape(len(members), -1) for name in ("low_bytes", "lists_before")
@@ -158,8 +160,9 @@ def _colliding_clusters(members: pa.RecordBatch, needed: int) -> pa.RecordBatch:
         left, right = left[enough], right[enough]
         is_new = (before[left, :, None] != before[right, None, :]).all(axis=(1, 2))
         roots = join_roots(roots, left[is_new], right[is_new])
-    tiles, nodes = members["tile"].to_numpy(), members["node"].to_numpy()
-    clusters = pa.record_batch({"tile": tiles ^ nodes[roots], "side": np.zeros(len(nodes), np.int32), "node": nodes})
+    nodes, names = members["node"].to_numpy(), np.zeros(len(members), np.int64)
+    np.add.at(names, roots, mix(~nodes.view(np.uint64)).view(np.int64))
+    clusters = pa.record_batch({"tile": names[roots], "side": np.zeros(len(nodes), np.int32), "node": nodes})
     return clusters.filter(pa.array(np.bincount(roots)[roots] > 1))
 
 
