@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from siftline.functions.text import fold
 from siftline.functions.values import percent
-from siftline.operators.checkpoints import materialise, measure, measured_copy
-from siftline.operators.joins import lookup_join, once_per_value, salted_join
+from siftline.operators.checkpoints import measure
+from siftline.operators.joins import once_per_value, salted_join
 from siftline.sources.store import Store
 
 TERM_BUCKETS = 1 << 16
@@ -56,9 +56,8 @@ class TextTagger:
         """Learn each tag from the rows that have it."""
         pairs = F.array(*(F.struct(F.lit(tag).alias("tag"), F.col(tag).cast("string").alias("value")) for tag in tags))
         examples = rows.select(F.inline(pairs), F.array_append("terms", _ANY_TEXT).alias("terms")).dropna()
-        counts = examples.withColumn("term", F.explode("terms")).groupBy("tag", "value", "term").count()
         types = {tag: rows.schema[tag].dataType.simpleString() for tag in tags}
-        self.store.replace(self.name, _weights(materialise(counts)), properties={"types": types})
+        self.store.replace(self.name, _weights(examples), properties={"types": types})
         return self
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -92,17 +91,17 @@ def tag_agreement(rows: DataFrame, tags: Sequence[str]) -> DataFrame:
     return report.withColumn("agreement_pct", percent("agreeing", "tagged_rows"))
 
 
-def _weights(counts: DataFrame) -> DataFrame:
+def _weights(examples: DataFrame) -> DataFrame:
     """(tag, value, term, weight): how much likelier a term makes a value than one that never had the term.
 
     A term is damped where a G-test puts its counts down to chance. Without the test, the many names and
     numbers that occur in a text or two would outvote the few telling terms.
     """
-    sizes = counts.where(F.col("term") == _ANY_TEXT)
-    totals = measured_copy(sizes.groupBy("tag").agg(F.sum("count").alias("texts"), F.count("*").alias("classes")))
-    shares = lookup_join(sizes, totals, "tag").selectExpr("tag", "value", "classes", "count / texts AS share")
-    of_term = Window.partitionBy("tag", "term")
-    expected = lookup_join(counts, measured_copy(shares), ["tag", "value"])
+    counts = examples.withColumn("term", F.explode("terms")).groupBy("tag", "value", "term").count()
+    per_tag = examples.groupBy("tag").agg(F.count("*").alias("texts"), F.count_distinct("value").alias("classes"))
+    of_class, of_term = Window.partitionBy("tag", "value"), Window.partitionBy("tag", "term")
+    share = F.max("count").over(of_class) / F.col("texts")
+    expected = counts.join(F.broadcast(per_tag), "tag").withColumn("share", share)
     expected = expected.withColumn("expected", F.col("share") * F.sum("count").over(of_term))
     statistic = F.sum(F.expr("2 * count * ln(count / expected)")).over(of_term)
     is_telling = statistic > F.expr(f"classes - 1 + {_SIGNIFICANCE} * sqrt(2 * (classes - 1))")
