@@ -7,6 +7,8 @@ import pytest
 from siftline.operators.matching import match_catalog, score_pairs
 from siftline.operators.verdicts import validate_matches
 from tests import support
+from siftline.sources.tables import read_table, stream_table
+from siftline.streaming.records import stream_merchant_matching
 from tests.support import BLANK_TEXTS, assert_same_rows, physical_plan, ranked_matches, values
 
 
@@ -65,3 +67,13 @@ def test_the_default_judge_keeps_rejected_matches(spark):
     records, catalog = frames(spark, ["Acme Tools", "Zenith"], {1: "ACME tools"})
     judged = validate_matches(match_catalog(records, "text", catalog, "key", "name"), "text", "name")
     assert values(judged, "match_confirmed", "confidence") == [(True, "near_identical"), (False, "dissimilar")]
+
+
+def test_a_stream_is_matched_batch_by_batch_at_every_size(spark, tables, either_way):
+    tables.add_texts("merchant_canonical", "canonical_name", ["Acme", "Zenith"])
+    tables.add_texts("merchant_transactions", "merchant_name_raw", ["ZENITH"])
+    arrivals = stream_table(spark, tables.dir, "merchant_transactions")
+    registry = read_table(spark, tables.dir, "merchant_canonical")
+    with pytest.raises(ValueError, match="foreachBatch"):
+        match_catalog(arrivals, "merchant_name_raw", registry, "merchant_id", "canonical_name")
+    assert stream_merchant_matching(spark, tables.dir).collect() == [("000", "001", 1.0)]
