@@ -41,10 +41,14 @@ def iso_date(text: Column | str) -> Column:
     return F.regexp_extract(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0).try_cast("date")
 
 
+def calendar_day(text: Column | str) -> Column:
+    """The date, if the text is a real one written YYYY-MM-DD or MM/DD/YYYY."""
+    return iso_date(F.regexp_replace(text, r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$1-$2"))
+
+
 def calendar_month(text: Column | str) -> Column:
     """YYYY-MM of a real date written YYYY-MM-DD or MM/DD/YYYY."""
-    reordered = F.regexp_replace(text, r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$1-$2")
-    return F.substring(iso_date(reordered).cast("string"), 1, 7)
+    return F.substring(calendar_day(text).cast("string"), 1, 7)
 
 
 def web_host(website: Column | str) -> Column:
