@@ -1,12 +1,14 @@
 """Lexicons and entity rules as the bodies of SQL functions, generated from the declarations that the operators use.
 
-A call names its labels or entities in an array, and is served by the declaration that has most of
-them. For a literal array the optimiser makes that choice, and drops the rest of the body.
+A call names its labels in an array, and is served by the lexicon that has most of them. For a literal
+array the optimiser makes that choice, and drops the rest of the body. An entity is read by the first
+rule of its name, whatever else the call asks for.
 """
 
 from __future__ import annotations
 
 import json
+from collections import ChainMap
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, SparkSession
@@ -41,6 +43,11 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def quoted_array(texts: Iterable[str]) -> str:
+    """Strings as a SQL array literal."""
+    return f"ARRAY({', '.join(map(quoted, texts))})"
+
+
 def as_sql(spark: SparkSession, columns: Sequence[Column]) -> list[str]:
     """The SQL text of expressions over a string column named ``text``."""
     named = [column.alias("value") for column in columns]
@@ -81,35 +88,26 @@ def classify_definitions(spark: SparkSession, lexicons: Sequence[Lexicon]) -> li
     ]
 
 
-def extract_definitions(spark: SparkSession, entities: Sequence[Mapping[str, Rule]]) -> list[str]:
-    """``ai_extract`` and its helper. A name without a rule is read from a "Name: value" line, or by its last word."""
-    rules = [(place, name, rule) for place, each in enumerate(entities) for name, rule in each.items()]
-    values = as_sql(spark, [rule.inlined(F.col("text")) for _, _, rule in rules])
-    first, later = {}, []
-    for (place, name, _), value in zip(rules, values, strict=True):
-        if name in first:
-            later.append(f"WHEN name = {quoted(name)} AND closest = {place} THEN {value}")
-        first.setdefault(name, f"WHEN name = {quoted(name)} THEN {value}")
+def extract_definition(spark: SparkSession, entities: Sequence[Mapping[str, Rule]]) -> str:
+    """``ai_extract``. A name without a rule is read from a "Name: value" line, or by its last word."""
+    rules = ChainMap(*entities)
+    values = as_sql(spark, [rule.inlined(F.col("text")) for rule in rules.values()])
+    known = " ".join(f"WHEN {quoted(name)} THEN {value}" for name, value in zip(rules, values, strict=True))
 
     label = r"regexp_replace(name, r'[^\p{L}\p{N}]+', '[ _-]')"
     stated = f"replace({quoted('(?idU)' + form_field_pattern('<label>'))}, '<label>', {label})"
     patterns = ", ".join(f"{quoted(word)}, {quoted(pattern)}" for word, pattern in VALUE_PATTERNS.items())
     typical = f"try_element_at(map({patterns}), lower(substring_index(name, '_', -1)))"
     found = f"array(trim(regexp_extract(text, {stated})), coalesce(regexp_extract(text, {typical}, 0), ''))"
-    return [
-        f"""entity_values(text STRING, names ARRAY<STRING>, closest INT) RETURNS ARRAY<STRING>
-        RETURN transform(names, name ->
-            CASE {" ".join([*later, *first.values()])} ELSE get(array_remove({found}, ''), 0) END)""",
-        f"""ai_extract(text STRING, names ARRAY<STRING>) RETURNS MAP<STRING, STRING>
-        RETURN if(text IS NULL, NULL,
-                  map_from_arrays(names, entity_values(text, names, {_closest("names", entities)})))""",
-    ]
+    return f"""ai_extract(text STRING, names ARRAY<STRING>) RETURNS MAP<STRING, STRING>
+        RETURN if(text IS NULL, NULL, map_from_arrays(names, transform(names, name ->
+            CASE name {known} ELSE get(array_remove({found}, ''), 0) END)))"""
 
 
 def _closest(asked: str, declarations: Iterable[Iterable[str]]) -> str:
     """SQL for the place of the first declaration that has most of the names in the array ``asked``."""
     ballots = (
-        f"struct(-array_size(array_intersect({asked}, array({', '.join(map(quoted, names))}))), {place} AS place)"
+        f"struct(-array_size(array_intersect({asked}, {quoted_array(names)})), {place} AS place)"
         for place, names in enumerate(declarations)
     )
     return f"array_min(array({', '.join(ballots)})).place"

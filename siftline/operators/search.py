@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -85,8 +86,14 @@ class _Index(ABC):
             self.store.append(f"{self.name}_retired", retired.withColumns(stamp), part)
             fresh = self._indexed(lookup_join(wanted, changes.select("record_id"), "record_id"), settings)
             self.store.append(self.name, fresh.withColumns(stamp), part, settings | {"syncs": [*self._syncs(), part]})
+            self._update_view()
         return actions
 
+    def view(self) -> str:
+        """The name of a temporary view of the index's rows, which follows this session's builds and syncs."""
+        self._current_rows().createOrReplaceTempView(self._view_name())
+        return self._view_name()
+
     @abstractmethod
     def _indexed(self, texts: DataFrame, settings: dict) -> DataFrame:
         """The rows that stand for some (record_id, text) in the index."""
@@ -100,6 +107,14 @@ class _Index(ABC):
 
     def _replace(self, rows: DataFrame, settings: dict, part_by: str | None = None) -> None:
         self.store.replace(self.name, rows.withColumn("sync_no", F.lit(0)), part_by, settings)
+        self._update_view()
+
+    def _view_name(self) -> str:
+        return f"search_index_{hashlib.sha256(self.store.path(self.name).encode()).hexdigest()[:16]}"
+
+    def _update_view(self) -> None:
+        if self.store.spark.catalog.dropTempView(self._view_name()):
+            self.view()
 
     def _current_rows(self, parts: Collection[int] | None = None) -> DataFrame:
         syncs = self._syncs()
@@ -127,10 +142,14 @@ class KeywordIndex(_Index):
 
     def search(self, query: str, num_results: int = 5) -> DataFrame:
         """(hit_no, record_id, score) of the best records that share a word with the query."""
+        return _top_hits(self.all_hits(query), num_results)
+
+    def all_hits(self, query: str) -> DataFrame:
+        """(record_id, score) of every record that shares a word with the query, unranked and however many."""
         words = self.store.spark.sql("SELECT 1").select(tokens(normalise(F.lit(query)), "words")).first()[0] or []
         shared = self.postings().where(F.col("word").isin(words)).groupBy("record_id", "size").count()
         score = cosine(F.col("count"), F.col("size"), F.lit(len(words)))
-        return _top_hits(shared.select("record_id", score.alias("score")), num_results)
+        return shared.select("record_id", score.alias("score"))
 
     def _indexed(self, texts: DataFrame, settings: dict) -> DataFrame:
         """A record's first posting carries the digest of its text."""

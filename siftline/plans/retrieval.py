@@ -24,6 +24,9 @@ from siftline.sources.store import Store
 from siftline.sources.tables import read_table, scan
 
 NOTES_QUERY = "coolant dripping from a cracked hose, slip hazard"
+PROSPECT_QUERY = "Skyvault Lakemint warehouse"
+
+NOTES_INDEX, PROSPECT_INDEX = "maintenance_notes", "prospect_descriptions"
 
 
 def build_search_index(
@@ -31,18 +34,21 @@ def build_search_index(
 ) -> DataFrame:
     """Embed every maintenance note into the index ``maintenance_notes``, and return its entries."""
     logs = read_table(spark, data_dir, "maintenance_logs")
-    index = VectorIndex(Store(spark, target), "maintenance_notes").build(logs, "log_id", "technician_notes", embedder)
+    index = VectorIndex(Store(spark, target), NOTES_INDEX).build(logs, "log_id", "technician_notes", embedder)
     return index.entries().toDF("log_id", "indexed_text", "embedding")
 
 
+def _latest_descriptions(versions: DataFrame) -> DataFrame:
+    descriptions = versions.select("prospect_id", "description", "created_at")
+    return latest_per_key(descriptions, ["prospect_id"], ["created_at"]).drop("created_at")
+
+
 def sync_prospect_index(versions: DataFrame, store: Store, embedder: str = "words") -> DataFrame:
     """Bring the index ``prospect_descriptions`` up to date with the prospects' latest versions.
 
     The first call builds it. Returns what happened to each prospect, and the text now indexed.
     """
-    index = VectorIndex(store, "prospect_descriptions")
-    descriptions = versions.select("prospect_id", "description", "created_at")
-    current = latest_per_key(descriptions, ["prospect_id"], ["created_at"])
+    index, current = VectorIndex(store, PROSPECT_INDEX), _latest_descriptions(versions)
     if store.exists(index.name):
         actions = index.sync(current, "prospect_id", "description")
     else:
@@ -59,6 +65,30 @@ def refresh_prospect_index(
     return sync_prospect_index(read_table(spark, data_dir, "prospect_companies"), Store(spark, target), embedder)
 
 
+def sync_prospect_words(versions: DataFrame, store: Store, query: str = PROSPECT_QUERY) -> DataFrame:
+    """Bring the keyword index ``prospect_words`` up to date, and show how that changes a query's hits.
+
+    The first call builds the index. Returns every prospect that the stored index finds before or after,
+    with ``score_before`` and ``score_after``, null where it is no hit, and the description of a current hit.
+    """
+    index, current = KeywordIndex(store, "prospect_words"), materialise(_latest_descriptions(versions))
+    if store.exists(index.name):
+        before = materialise(index.all_hits(query))
+        index.sync(current, "prospect_id", "description")
+    else:
+        before = index.build(current, "prospect_id", "description").all_hits(query).limit(0)
+    after = fetch_hits(index.all_hits(query), current, "prospect_id")
+    both = before.toDF("prospect_id", "score_before").join(after, "prospect_id", "full")
+    return both.selectExpr("prospect_id", "score_before", "score AS score_after", "description")
+
+
+def refresh_prospect_words(
+    spark: SparkSession, data_dir: str, target: str | None = None, query: str = PROSPECT_QUERY
+) -> DataFrame:
+    """Sync the keyword index of prospects in ``target`` with the table, and list a query's hits before and after."""
+    return sync_prospect_words(read_table(spark, data_dir, "prospect_companies"), Store(spark, target), query)
+
+
 def _with_logs(hits: DataFrame, data_dir: str) -> DataFrame:
     shown = ("line_id", "component_id", "downtime_hours", "technician_notes")
     logs = read_table(hits.sparkSession, data_dir, "maintenance_logs").select("log_id", *shown)

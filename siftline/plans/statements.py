@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siftline.functions.fields import fields_from_example, response_format, struct_ddl
-from siftline.operators.search import KeywordIndex
+from siftline.functions.sql_rules import quoted_array
+from siftline.operators.search import KeywordIndex, VectorIndex
+from siftline.plans.inputs import current_prospects
+from siftline.plans.retrieval import NOTES_INDEX, PROSPECT_INDEX
+from siftline.presets import dnb, fins, gaming, mfg, telco
 from siftline.presets.verticals import resolve_verticals
 from siftline.session import side_by_side
 from siftline.sources.files import only_pdfs
 from siftline.sources.store import Store
 from siftline.sources.tables import read_table, scan
-from siftline.sql import register_functions, register_search
+from siftline.sql import entity_struct, register_functions, register_search
 
 # Surveys meet playbooks on their words, so the catalog may be of any size. One more row of each survey,
 # without a word, carries its text through, and each file is parsed once.
@@ -60,6 +65,61 @@ FROM (
     FROM {logs})
 """
 
+_TRANSACTION_SENTENCE = """if(abs(amount) < double('inf'), concat(
+    'Transaction of $', coalesce(string(try_cast(amount AS DECIMAL(38, 2))), format_string('%.2f', amount)),
+    ' at ', merchant_name_raw), NULL)"""
+
+# The key of each table's records, and their text.
+_RECORDS = {
+    "chat_logs": ("message_id", "message_text"),
+    "customer_calls": ("call_id", "transcript"),
+    "maintenance_logs": ("log_id", "technician_notes"),
+    "merchant_transactions": ("transaction_id", _TRANSACTION_SENTENCE),
+    "player_reports": ("report_id", "description"),
+    "product_documents": ("product_id", "document_text"),
+    "prospect_companies": ("prospect_id", "description"),
+}
+
+RECORD_LABELS = {
+    "chat_logs": {"moderation_label": gaming.MODERATION_LABELS},
+    "merchant_transactions": {"risk_label": fins.RISK_LABELS},
+    "prospect_companies": {"lead_quality": dnb.LEAD_LABELS},
+    "customer_calls": telco.CALL_LABELS,
+    "maintenance_logs": mfg.LOG_LABELS,
+}
+
+RECORD_ENTITIES = {
+    "player_reports": tuple(gaming.REPORT_ENTITIES),
+    "prospect_companies": ("company_size", "funding_amount", "technology_platform", "pain_point", "growth_rate"),
+    "customer_calls": (
+        "amount_disputed",
+        "service_affected",
+        "issue_description",
+        "customer_request",
+        "resolution_offered",
+    ),
+    "maintenance_logs": tuple(mfg.NOTE_ENTITIES),
+    "product_documents": tuple(fins.PRODUCT_ENTITIES),
+}
+
+# Entities that are answered with a stretch of the text, not with a single value.
+PASSAGES = ("reported_player_action", "issue_description", "customer_request", "resolution_offered", "failure_symptom")
+
+# Texts are read where they are scanned. Repeated rows go while a record is still one row of answers.
+_CLASSIFY_RECORDS = """
+SELECT '{table}' AS source_table, record_id, label_set, label
+FROM (SELECT DISTINCT * FROM (SELECT {key} AS record_id, {calls} FROM {{{table}}}))
+UNPIVOT INCLUDE NULLS (label FOR label_set IN ({names}))
+"""
+
+_EXTRACT_ENTITIES = """
+SELECT '{table}' AS source_table, record_id, entity,
+       if(array_contains({passages}, entity), NULL, answer) AS value,
+       if(array_contains({passages}, entity), answer, NULL) AS passage
+FROM (SELECT DISTINCT record_id, entities.* FROM (SELECT {key} AS record_id, {call} AS entities FROM {{{table}}}))
+UNPIVOT INCLUDE NULLS (answer FOR entity IN ({names}))
+"""
+
 _EXTRACT_BY_SCHEMA = """
 SELECT path, extracted.*
 FROM (
@@ -84,6 +144,20 @@ FROM vector_search(index => 'reports', query => :report_query, num_results => :n
 JOIN {reports} AS source ON source.report_id = hit.record_id
 """
 
+_SEARCH_BY_EMBEDDING = """
+WITH hits AS (
+    SELECT 1 AS query_no, :query AS query_text, *
+    FROM vector_search(index => :index, query => :query, num_results => :num_results)
+    UNION ALL
+    SELECT 2, :last_entry, *
+    FROM vector_search(index => :index, query => :last_entry, num_results => :num_results)
+), found AS (
+    SELECT DISTINCT query_no, hit_no, query_text, record_id, record_text, score, embedding
+    FROM hits JOIN {records} USING (record_id) JOIN {entries} USING (record_id)
+)
+SELECT :index_name AS index_name, *, index_embedding(:index, query_text) AS query_embedding FROM found
+"""
+
 
 def sql_text_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse, extract, classify, prompt and match every satisfaction survey in one SQL statement."""
@@ -99,6 +173,45 @@ def sql_maintenance_findings(spark: SparkSession, data_dir: str, model: str | No
     return spark.sql(_READ_NOTES, logs=scan(spark, data_dir, "maintenance_logs"))
 
 
+def sql_classify_records(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Label the records of all five verticals in one SQL statement, as the labelling jobs do.
+
+    One row per table, record and label set. The label is null if the text has no letter or digit.
+    """
+    register_functions(spark, model=model)
+    selects = {}
+    for table, label_sets in RECORD_LABELS.items():
+        key, text = _RECORDS[table]
+        calls = ", ".join(f"ai_classify({text}, {quoted_array(each)}) AS {name}" for name, each in label_sets.items())
+        selects[table] = _CLASSIFY_RECORDS.format(table=table, key=key, calls=calls, names=", ".join(label_sets))
+    return _over_records(spark, data_dir, selects)
+
+
+def sql_extract_entities(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Pull named entities out of the prose of all five verticals in one SQL statement, as the entity jobs do.
+
+    One row per table, record and entity, absent ones included. The answer is in ``passage`` if it is a
+    stretch of the text, and otherwise in ``value``.
+    """
+    register_functions(spark, model=model)
+    selects = {}
+    for table, names in RECORD_ENTITIES.items():
+        key, text = _RECORDS[table]
+        asked = {"call": entity_struct(text, names), "names": ", ".join(names), "passages": quoted_array(PASSAGES)}
+        selects[table] = _EXTRACT_ENTITIES.format(table=table, key=key, **asked)
+    return _over_records(spark, data_dir, selects)
+
+
+def _over_records(spark: SparkSession, data_dir: str, selects: dict[str, str]) -> DataFrame:
+    """Run the union of one SELECT per table. A prospect is its latest version."""
+
+    def records(table: str) -> DataFrame:
+        is_versioned = table == "prospect_companies"
+        return current_prospects(spark, data_dir, "description") if is_versioned else scan(spark, data_dir, table)
+
+    return spark.sql(" UNION ALL ".join(selects.values()), **{table: records(table) for table in selects})
+
+
 def sql_structured_extraction(
     spark: SparkSession,
     data_dir: str,
@@ -142,3 +255,43 @@ def sql_search_function(
         calls=read_table(spark, data_dir, "customer_calls"),
         reports=read_table(spark, data_dir, "player_reports"),
     )
+
+
+def sql_similar_records(
+    spark: SparkSession,
+    data_dir: str,
+    note_query: str = "oil pressure surges, valve sticks",
+    prospect_query: str = "routes trucks, delivery positions lag",
+    num_results: int = 5,
+    target: str | None = None,
+    embedder: str = "words",
+) -> DataFrame:
+    """Search the embedding indexes of notes and prospects from SQL, with the hits joined back to their rows.
+
+    An index that is in ``target`` is synced with its table first, and a missing one is built with
+    ``embedder``. Each is searched for the given text, and then for the text of its greatest id, which
+    lists the records most like the last one. A hit comes with its stored vector and that of its query.
+    """
+    store = Store(spark, target)
+    notes, prospects = VectorIndex(store, NOTES_INDEX), VectorIndex(store, PROSPECT_INDEX)
+    sources = {
+        notes: read_table(spark, data_dir, "maintenance_logs").select("log_id", "technician_notes"),
+        prospects: current_prospects(spark, data_dir, "description"),
+    }
+
+    def bring_up_to_date(index: VectorIndex, records: DataFrame) -> None:
+        if store.exists(index.name):
+            index.sync(records, *records.columns)
+        else:
+            index.build(records, *records.columns, embedder)
+
+    def search(index: VectorIndex, index_name: str, query: str) -> DataFrame:
+        last = index.entries().orderBy(F.desc("record_id")).select("text").first()
+        arguments = {"index": index.name, "index_name": index_name, "num_results": num_results}
+        arguments |= {"query": query, "last_entry": last.text if last else ""}
+        records = sources[index].toDF("record_id", "record_text")
+        return spark.sql(_SEARCH_BY_EMBEDDING, arguments, records=records, entries=index.entries())
+
+    side_by_side(spark, bring_up_to_date, list(sources.items()))
+    register_search(spark, sources)
+    return search(notes, "notes", note_query).union(search(prospects, "prospects", prospect_query))

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from siftline.functions.fields import Field
+from siftline.functions.lexicon import Lexicon
 from siftline.functions.rules import WORDS, Rule, capture
 from siftline.functions.text import fold, translate_values
 from siftline.operators.quality import Expectation
@@ -42,6 +43,12 @@ def relabel(rule: Rule, mapping: Mapping[str, str], default: str | None = None)
     return rule.then(lambda value: translate_values(value, mapping, default))
 
 
+def lexicon_of(rule: Rule, labels: Sequence[str], default: str | Lexicon | None = None) -> Lexicon:
+    """A lexicon that chooses the label which a rule computes, and ``default`` where the rule gives null."""
+    spelled_out = rule.then(lambda label: F.concat(F.lit(" "), F.replace(label, F.lit("_"), F.lit(" ")), F.lit(" ")))
+    return Lexicon({label: label for label in labels}, default, words=spelled_out)
+
+
 def shared_terms(catalog_text: str) -> Rule:
     """For a judge: the words of four letters or more that the text shares with a catalog column."""
 

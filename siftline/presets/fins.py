@@ -25,7 +25,7 @@ from siftline.functions.text import MATCH_BANDS, normalise, similarity, squash,
 from siftline.functions.values import first_match, whole_number
 from siftline.operators.quality import Expectation
 from siftline.operators.verdicts import CONFIDENCE, SCORE
-from siftline.presets.common import FIRST_BULLET, DocumentKind
+from siftline.presets.common import FIRST_BULLET, DocumentKind, lexicon_of
 
 # Product descriptions
 
@@ -160,7 +160,7 @@ def risk_field(labels: Sequence[str] = RISK_LABELS) -> Field:
 
     @derived(capture(r"\$(-?[0-9.]+)"), _NEAR_CASH)
     def risk(amount: Column, near_cash: Column) -> Column:
-        amount = amount.try_cast("double")
+        amount = F.coalesce(amount.try_cast("double"), F.lit(0.0))
         steps = sum(((amount >= limit).cast("int") for limit in _RISK_AMOUNTS), near_cash.cast("int"))
         place = F.rint(F.least(steps / len(_RISK_AMOUNTS), F.lit(1.0)) * (len(labels) - 1))
         return F.get(string_array(labels), place.cast("int"))
@@ -168,6 +168,9 @@ def risk_field(labels: Sequence[str] = RISK_LABELS) -> Field:
     return Field("risk_label", risk, labels=labels)
 
 
+RISK_CUES = lexicon_of(risk_field().rule, RISK_LABELS)
+
+
 def _merchant_name(raw: Column) -> Column:
     """The longest start of the raw text that is free of terminal noise."""
     name = rf"(?isU)\A\s*+{_LEADING_NOISE}{{0,3}}[^\p{{L}}\p{{N}}]*+(\P{{L}}*+\p{{L}}.*?)(?:{_TRAILING_NOISE}|\z)"

@@ -12,7 +12,7 @@ from siftline.functions.values import whole_number
 from siftline.operators.quality import Expectation
 from siftline.operators.verdicts import SCORE
 from siftline.operators.writing import summary_of
-from siftline.presets.common import DocumentKind, first_of, relabel
+from siftline.presets.common import DocumentKind, first_of, lexicon_of, relabel
 
 # Calls
 
@@ -177,10 +177,8 @@ _NPS_LABEL = _NPS.then(_nps_label)
 _NPS_OF_SENTIMENT = {"very_negative": "detractor", "negative": "detractor", "positive": "promoter"}
 
 # For classifying any text: by the score that it states, or else by its tone.
-NPS_CUES = Lexicon(
-    {label: label for label in ("promoter", "passive", "detractor")},
-    default=SENTIMENT.renamed(_NPS_OF_SENTIMENT, default="passive"),
-    words=_NPS_LABEL.then(lambda label: F.concat(F.lit(" "), label, F.lit(" "))),
+NPS_CUES = lexicon_of(
+    _NPS_LABEL, ("promoter", "passive", "detractor"), default=SENTIMENT.renamed(_NPS_OF_SENTIMENT, default="passive")
 )
 
 

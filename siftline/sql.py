@@ -6,15 +6,16 @@ as native expressions. Only parsing and calls to models cross into Python, in Ar
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from siftline.functions.fields import entity_fields, struct_ddl
 from siftline.functions.lexicon import Lexicon
 from siftline.functions.rules import Rule
-from siftline.functions.sql_rules import as_sql, classify_definitions, extract_definitions, quoted
+from siftline.functions.sql_rules import as_sql, classify_definitions, extract_definition, quoted, quoted_array
 from siftline.functions.text import WORD_GAP
 from siftline.models.embedders import ModelEmbedder, get_embedder
 from siftline.models.endpoints import get_endpoint, known_endpoints
@@ -58,7 +59,7 @@ def register_functions(
     - ``ai_query(endpoint, prompt, responseFormat => ...)``: the reply of an endpoint that is
       registered by now, null if every attempt failed
     - ``ai_classify(text, labels)``: one of the labels, by the lexicon that knows most of them
-    - ``ai_extract(text, names)``: a map of entities, read as ``result.name``
+    - ``ai_extract(text, names)``: a map of entities, read as ``result.name``; see also :func:`entity_struct`
     - ``ai_similarity(a, b, unit => 'words' | 'trigrams')``: a score from 0 to 1
 
     The given ``lexicons`` and sets of ``entities`` come before those of the five verticals, which are
@@ -76,22 +77,45 @@ def register_functions(
         _define_by_model(spark, model)
     else:
         _define(spark, *classify_definitions(spark, [*lexicons, *LEXICONS]))
-        _define(spark, *extract_definitions(spark, [*entities, *ENTITIES]))
+        _define(spark, extract_definition(spark, [*entities, *ENTITIES]))
     if embedder:
         _define_similarity_by_model(spark, embedder)
     else:
         _define_similarity_by_tokens(spark)
 
 
+def entity_struct(text: str, names: Sequence[str]) -> str:
+    """SQL for ``ai_extract`` of the expression ``text`` as a struct, to be read as ``result.name`` or ``result.*``.
+
+    A SQL function has one return type for all its calls, so the fields have to be declared where it is called.
+    """
+    return f"from_json(to_json(ai_extract({text}, {quoted_array(names)})), {quoted(struct_ddl(entity_fields(names)))})"
+
+
 def register_search(spark: SparkSession, indexes: Iterable[KeywordIndex | VectorIndex]) -> None:
     """Define the table function ``vector_search(index => name, query => text, num_results => k)``.
 
-    It returns (hit_no, record_id, score) from the named index as it is now, and is exact for both kinds.
+    It returns (hit_no, record_id, score) from the named index, and is exact for both kinds.
+    ``index_embedding(index, text)`` gives the vector that an embedding index would store for a text.
+
+    Searches follow the syncs that this session makes. Register again after another application has
+    synced an index, or after an index was rebuilt with another embedder.
     """
-    branches = []
-    for number, index in enumerate(indexes):
-        scores = _keyword_scores if isinstance(index, KeywordIndex) else _vector_scores
-        branches.append(f"SELECT * FROM ({scores(index, f'search_index_{number}')}) WHERE index = {quoted(index.name)}")
+    branches, embeddings = [], []
+    for index in indexes:
+        is_named = f"index = {quoted(index.name)}"
+        if isinstance(index, KeywordIndex):
+            scores = _keyword_scores(index.view())
+        else:
+            view = index.view()
+            embedding = _text_embedding(index, f"{view}_vector")
+            embeddings.append(f"WHEN {is_named} THEN {embedding}")
+            scores = _vector_scores(view, embedding)
+        branches.append(f"SELECT * FROM ({scores}) WHERE {is_named}")
+    if embeddings:
+        spark.udf.register("dot_product", dot_product())
+        chosen = f"CASE {' '.join(embeddings)} END"
+        _define(spark, f"index_embedding(index STRING, text STRING) RETURNS ARRAY<FLOAT> RETURN {chosen}")
     # Records first compete in heats, so that one task never ranks them all, however many hits are wanted.
     heat = f"pmod(hash(record_id), {task_slots(spark)})"
     _define(
@@ -108,8 +132,7 @@ def register_search(spark: SparkSession, indexes: Iterable[KeywordIndex | Vector
     )
 
 
-def _keyword_scores(index: KeywordIndex, view: str) -> str:
-    index.postings().createOrReplaceTempView(view)
+def _keyword_scores(view: str) -> str:
     asked = r"array_distinct(regexp_extract_all(lower(query), r'([\p{L}\p{N}]+)'))"
     listed = ", ".join(f"get({asked}, {place})" for place in range(_PUSHED_WORDS))
     return f"""
@@ -119,15 +142,19 @@ def _keyword_scores(index: KeywordIndex, view: str) -> str:
         GROUP BY record_id, size"""
 
 
-def _vector_scores(index: VectorIndex, view: str) -> str:
+def _text_embedding(index: VectorIndex, function: str) -> str:
+    """Register the index's embedder as ``function``, and return SQL that applies it to ``text``."""
     spark, embedder = index.store.spark, index.embedder()
-    index.entries().createOrReplaceTempView(view)
-    spark.udf.register(f"{view}_vector", embedder.udf())
-    spark.udf.register("dot_product", dot_product())
-    inputs = ", ".join(as_sql(spark, embedder.inputs(F.col("text"))))
+    spark.udf.register(function, embedder.udf())
+    return f"{function}({', '.join(as_sql(spark, embedder.inputs(F.col('text'))))})"
+
+
+def _vector_scores(view: str, embedding: str) -> str:
+    """The query is embedded once, and that one row is broadcast to all entries. A blank query meets none."""
     return f"""
         SELECT string(record_id) AS record_id, dot_product(embedding, target) AS score
-        FROM {view} JOIN (SELECT {view}_vector({inputs}) AS target FROM (SELECT query AS text))"""
+        FROM {view} JOIN (SELECT {embedding} AS target FROM (SELECT query AS text))
+        ON array_size(embedding) = array_size(target)"""
 
 
 def _define(spark: SparkSession, *definitions: str) -> None:
