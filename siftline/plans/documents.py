@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from siftline.operators.enrich import enrich, extract_entities
 from siftline.operators.ordering import number_rows_within
 from siftline.operators.quality import expectation_counts
 from siftline.plans.inputs import parsed_pdfs
+from siftline.presets.common import DocumentKind
 from siftline.presets.verticals import DOCUMENTS, document_rules
 from siftline.session import task_slots
 from siftline.sources.decoders import Decoder, known_decoders
@@ -144,25 +146,25 @@ def document_entities(
     return rows.select("path", F.inline(F.coalesce(*pairs)))
 
 
-def with_layer_fields(texts: DataFrame, verticals: Sequence[str], model: str | None = None) -> DataFrame:
+def with_layer_fields(texts: DataFrame, kinds: Mapping[str, DocumentKind], model: str | None = None) -> DataFrame:
     """Add the verticals' typed fields, read from ``raw_text``. Each row fills those of its own ``vertical``."""
-    check_names([field.name for name in verticals for field in DOCUMENTS[name].layer_fields], "layer fields")
-    statuses = [f"_status_{name}" for name in verticals]
-    for name, status in zip(verticals, statuses):
-        texts = enrich(texts, _text_of(name), DOCUMENTS[name].layer_fields, model=model, skip_wordless=False)
-        if model:
-            texts = texts.withColumn(status, F.when(F.col("vertical") == name, F.col("model_status")))
+    check_names([field.name for kind in kinds.values() for field in kind.layer_fields], "layer fields")
+    read = partial(enrich, model=model, skip_wordless=False)
     if model:
-        texts = texts.withColumn("model_status", F.coalesce(*statuses)).drop(*statuses)
+        # Checking the replies of all verticals in one stage would be too much code for Spark to compile.
+        parts = [read(texts.where(F.col("vertical") == name), "raw_text", kinds[name].layer_fields) for name in kinds]
+        return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+    for name, kind in kinds.items():
+        texts = read(texts, _text_of(name), kind.layer_fields)
     return texts
 
 
 def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents pass and fail each vertical's quality rules, before any is dropped."""
     verticals = list(DOCUMENTS)
-    fields = with_layer_fields(parsed_pdfs(spark, data_dir, verticals), verticals)
+    fields = with_layer_fields(parsed_pdfs(spark, data_dir, verticals), DOCUMENTS)
     vertical_of_rule = {rule.name: name for name in verticals for rule in DOCUMENTS[name].expectations}
-    counts = expectation_counts(fields, document_rules(verticals))
+    counts = expectation_counts(fields, document_rules(DOCUMENTS))
     return counts.select(translate_values("rule_name", vertical_of_rule).alias("vertical"), "*")
 
 

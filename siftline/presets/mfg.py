@@ -220,3 +220,10 @@ INSPECTION_REPORT = DocumentKind(
     ),
     entities=_REPORT_ENTITIES,
 )
+
+# The layers for tracking repairs: a report also gives the action taken, and counts if it names a failure.
+REPAIR_FIELDS = (*INSPECTION_REPORT.layer_fields, Field("corrective_action", form_field("Corrective Action")))
+REPAIR_RULES = (
+    Expectation("has_failure_mode", "failure_mode IS NOT NULL", "drop"),
+    Expectation("valid_downtime", "downtime_hours >= 0"),
+)

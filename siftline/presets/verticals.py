@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import replace
 
 from siftline.operators.quality import Expectation
 from siftline.presets import dnb, fins, gaming, mfg, telco
+from siftline.presets.common import DocumentKind
 
 TABLES = {
     "fins": ("merchant_transactions", "merchant_canonical", "product_documents"),
@@ -35,6 +36,7 @@ LEXICONS = (
     telco.NPS_CUES,
     *mfg.LOG_LEXICONS.values(),
     mfg.FAILURE_MODES,
+    fins.RISK_CUES,
 )
 ENTITIES = (
     fins.PRODUCT_ENTITIES,
@@ -56,6 +58,6 @@ def resolve_verticals(name: str) -> list[str]:
     return list(TABLES) if cleaned == ALL else [cleaned]
 
 
-def document_rules(verticals: Iterable[str]) -> list[Expectation]:
+def document_rules(kinds: Mapping[str, DocumentKind]) -> list[Expectation]:
     """The verticals' quality rules, each confined to the rows of its own ``vertical``."""
-    return [replace(rule, scope=f"vertical = '{name}'") for name in verticals for rule in DOCUMENTS[name].expectations]
+    return [replace(rule, scope=f"vertical = '{name}'") for name, kind in kinds.items() for rule in kind.expectations]

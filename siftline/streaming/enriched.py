@@ -27,6 +27,9 @@ class EnrichedTable:
     ``inputs`` are columns that are needed only for enriching, and are kept only while a row waits.
 
     Every write replaces the part that is named after its batch, so a repeated batch adds nothing.
+
+    ``definition`` describes what ``enrich`` and the rules do. When it differs from the stored one, a new
+    generation begins: the rows of earlier ones are let go, and the stream is read again from its start.
     """
 
     store: Store
@@ -35,27 +38,30 @@ class EnrichedTable:
     enrich: Callable[[DataFrame], DataFrame]
     rules: Sequence[Expectation] = ()
     inputs: Sequence[str] = ()
+    definition: str = ""
     _passes: Counter = field(default_factory=Counter, init=False)
     _failures: Counter = field(default_factory=Counter, init=False)
+    _calls: Counter = field(default_factory=Counter, init=False)
 
     def refresh(self) -> Progress:
         """Handle what has arrived, and then what earlier runs left waiting."""
-        self._passes.clear()
-        self._failures.clear()
+        for counts in (self._passes, self._failures, self._calls):
+            counts.clear()
+        generation = self._enter_generation()
         earlier = self.store.parts(self._waiting)
-        done = finish(start_batches(self.rows, self._append, self.store, self.name))
+        done = finish(self._start(self._append, generation))
         self._ask_again(earlier)
-        return replace(done, passes=dict(self._passes), failures=dict(self._failures))
+        return replace(done, passes=dict(self._passes), failures=dict(self._failures), **self._calls)
 
     def keep_running(self, every: str, after_batch: Callable[[], object]) -> StreamingQuery:
         """Handle arrivals at an interval. Each batch of them also retries the rows that wait."""
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self._ask_again([part for part in self.store.parts(self._waiting) if part != str(batch_id)])
-            self._append(batch, batch_id)
+        def handle(batch: DataFrame, part: str) -> None:
+            self._ask_again([other for other in self.store.parts(self._waiting) if other != part])
+            self._append(batch, part)
             after_batch()
 
-        return start_batches(self.rows, handle, self.store, self.name, every)
+        return self._start(handle, self._enter_generation(), every)
 
     def read(self) -> DataFrame:
         """The accepted rows."""
@@ -85,8 +91,29 @@ class EnrichedTable:
     def _judged(self, enriched: DataFrame) -> DataFrame:
         return (apply_expectations(enriched, self.rules) if self.rules else enriched).drop(*self.inputs)
 
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
-        self._leave_waiting(self._store(batch, str(batch_id)), str(batch_id), instead_of=[str(batch_id)])
+    def _enter_generation(self) -> str:
+        """The prefix of the current definition's checkpoint and parts. The first generation has none.
+
+        The definition is stored before any row is let go, so a run that stops between the two loses nothing.
+        """
+        history, stated = f"{self.name}_definition", {"definition": self.definition}
+        if not self.store.exists(history) or self.store.properties(history) != stated:
+            self.store.describe(history, stated)
+        number = self.store.version(history)
+        prefix = f"generation-{number}-" if number > 1 else ""
+        for table in (self.name, self._quarantine, self._waiting):
+            if outdated := [part for part in self.store.parts(table) if not part.startswith(prefix)]:
+                self.store.drop_parts(table, outdated)
+        return prefix
+
+    def _start(self, handle: Callable[[DataFrame, str], None], prefix: str, every: str | None = None) -> StreamingQuery:
+        def as_part(batch: DataFrame, batch_id: int) -> None:
+            handle(batch, f"{prefix}{batch_id}")
+
+        return start_batches(self.rows, as_part, self.store, f"{prefix}{self.name}", every)
+
+    def _append(self, batch: DataFrame, part: str) -> None:
+        self._leave_waiting(self._store(batch, part), part, instead_of=[part])
 
     def _ask_again(self, parts: list[str]) -> None:
         """The waiting table changes last, so an attempt that stops midway is repeated under the same name."""
@@ -96,17 +123,21 @@ class EnrichedTable:
             self._leave_waiting(self._store(self.store.read(self._waiting, parts), attempt), attempt, instead_of=parts)
 
     def _leave_waiting(self, unanswered: DataFrame | None, part: str, instead_of: list[str]) -> None:
-        if unanswered is not None and not unanswered.isEmpty():
+        if unanswered is not None:
             self.store.append(self._waiting, unanswered, part, dropping=instead_of)
         elif set(instead_of) & set(self.store.parts(self._waiting)):
             self.store.drop_parts(self._waiting, instead_of)
 
     def _store(self, batch: DataFrame, part: str) -> DataFrame | None:
-        """Enrich and store some rows. Returns those whose model call failed, or None without a model."""
+        """Enrich and store some rows. Returns those whose model call failed, or None if there are none."""
         enriched, unanswered = self.enrich(batch), None
         if "model_status" in enriched.columns:
-            asked = materialise(enriched)
-            enriched, unanswered = asked.where(f"NOT {_CALL_FAILED}"), asked.where(_CALL_FAILED).select(batch.columns)
+            calls = Observation()
+            asked = materialise(enriched.observe(calls, F.expr(f"count_if({_CALL_FAILED}) AS failed_calls")))
+            self._calls.update(calls.get)
+            enriched = asked.where(f"NOT {_CALL_FAILED}")
+            if calls.get["failed_calls"]:
+                unanswered = asked.where(_CALL_FAILED).select(batch.columns)
         accepted = judged = self._judged(enriched)
         if self.rules:
             passes, failures = Observation(), Observation()

@@ -5,17 +5,22 @@ With the same ``target``, a later call handles only the files that have arrived
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftline.functions.fields import Field
 from siftline.functions.values import percent
 from siftline.operators.ordering import number_rows, top_rows
-from siftline.presets import telco
+from siftline.operators.quality import Expectation
+from siftline.presets import mfg, telco
 from siftline.presets.verticals import ALL
 from siftline.sources.files import watch_folder
 from siftline.sources.store import Store
 from siftline.sources.tables import stream_table
-from siftline.streaming.layers import ENRICHED, DocumentLayers, ingest_documents
+from siftline.streaming.audit import refresh_and_compare
+from siftline.streaming.layers import ENRICHED, GOLD, DocumentLayers, ingest_documents
 
 
 def _to_gold(spark: SparkSession, data_dir: str, vertical: str, target: str | None, model: str | None) -> DataFrame:
@@ -88,6 +93,27 @@ def inspection_reports_to_gold(
     return _to_gold(spark, data_dir, "mfg", target, model)
 
 
+def reprocess_stored_documents(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    model: str | None = None,
+    fields: Sequence[Field] = mfg.REPAIR_FIELDS,
+    rules: Sequence[Expectation] = mfg.REPAIR_RULES,
+    shown: Sequence[str] = ("failure_mode", "downtime_hours", "corrective_action"),
+) -> DataFrame:
+    """Judge the stored inspection reports afresh under other fields and rules, and list what changes in gold.
+
+    If ``target`` holds no gold yet, :func:`inspection_reports_to_gold` runs first. By default, the new
+    definition also reads the corrective action, and asks for a failure mode instead of a valid downtime.
+    """
+    target, files = Store(spark, target).root, stream_table(spark, data_dir, "document_files")
+    layers = DocumentLayers("mfg", files, target, model, fields=fields, rules=rules)
+    if not layers.store.exists(GOLD):
+        inspection_reports_to_gold(spark, data_dir, target, model)
+    return refresh_and_compare(layers).select("filename", "gold_change", "old_path", "new_path", *shown)
+
+
 def quarantine_documents(
     spark: SparkSession, data_dir: str, target: str | None = None, model: str | None = None
 ) -> DataFrame:

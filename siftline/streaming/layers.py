@@ -8,22 +8,29 @@
 The first three are streams with a checkpoint each, so a run that stops anywhere goes on from there.
 Gold is replaced from silver once per refresh, however many micro-batches that took. Verticals that
 are refreshed together share the four tables, so the uploads are scanned only once.
+
+When the fields or rules change, the next refresh enriches the stored texts again. No file is ingested
+or parsed twice, and gold stays as it was until its replacement is whole.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import time
-from dataclasses import asdict
+from collections.abc import Sequence
+from dataclasses import asdict, astuple, replace
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from siftline.functions.fields import Field
 from siftline.functions.values import file_name, top_folder
 from siftline.operators.documents import parse_pdfs
 from siftline.operators.ordering import latest_per_key
+from siftline.operators.quality import ACCEPTED, QUARANTINED, Expectation
 from siftline.plans.documents import with_layer_fields
 from siftline.presets.verticals import ALL, DOCUMENTS, document_rules, resolve_verticals
 from siftline.sources.files import only_pdfs
@@ -36,6 +43,7 @@ log = logging.getLogger(__name__)
 
 BRONZE, PARSED, ENRICHED, GOLD = "bronze_documents", "silver_parsed", "silver_enriched", "gold_insights"
 LAST_RUN, REFRESH_LOG = "last_run", "refresh_log"
+WAITING = "waiting"
 
 _LOG_SCHEMA = "vertical STRING, layer STRING, run_no INT, seconds DOUBLE, rule_failures MAP<STRING, BIGINT>"
 
@@ -63,10 +71,29 @@ def ingest_documents(files: DataFrame, store: Store) -> DataFrame:
 
 
 class DocumentLayers:
-    """The layers of one vertical, or of "all", fed by a stream of files and kept under ``target``."""
-
-    def __init__(self, vertical: str, files: DataFrame, target: str | None = None, model: str | None = None):
-        self.verticals, self.model = resolve_verticals(vertical), model
+    """The layers of one vertical, or of "all", fed by a stream of files and kept under ``target``.
+
+    For one vertical, ``fields`` and ``rules`` take the place of its own. The stored texts are enriched
+    again if a rule changes, or the name, type or labels of a field. Raise ``revision`` to have that
+    happen for any other reason, such as a better pattern or model.
+    """
+
+    def __init__(
+        self,
+        vertical: str,
+        files: DataFrame,
+        target: str | None = None,
+        model: str | None = None,
+        *,
+        fields: Sequence[Field] | None = None,
+        rules: Sequence[Expectation] | None = None,
+        revision: int = 1,
+    ):
+        self.verticals, self.model, self.revision = resolve_verticals(vertical), model, revision
+        own = {name: given for name, given in (("layer_fields", fields), ("expectations", rules)) if given is not None}
+        if own and len(self.verticals) > 1:
+            raise ValueError("fields and rules can be given for one vertical only")
+        self.kinds = {name: replace(DOCUMENTS[name], **own) for name in self.verticals}
         self.store = Store(files.sparkSession, target).child(ALL if len(self.verticals) > 1 else self.verticals[0])
         self.bronze = bronze_table(files, self.store, self.verticals)
 
@@ -79,8 +106,11 @@ class DocumentLayers:
     def enriched(self) -> EnrichedTable:
         carried = ("path", "vertical", "filename", "file_modified_at", "parsed_at", "error")
         texts = self.parsed.stream().select(*carried, F.col("parsed_text").alias("raw_text"))
-        read_fields = partial(with_layer_fields, verticals=self.verticals, model=self.model)
-        return EnrichedTable(self.store, ENRICHED, texts, read_fields, document_rules(self.verticals), ["raw_text"])
+        read_fields = partial(with_layer_fields, kinds=self.kinds, model=self.model)
+        rules = document_rules(self.kinds)
+        fields = [(each.name, each.type, each.labels) for kind in self.kinds.values() for each in kind.layer_fields]
+        definition = json.dumps({"fields": fields, "rules": sorted(map(astuple, rules)), "revision": self.revision})
+        return EnrichedTable(self.store, ENRICHED, texts, read_fields, rules, ["raw_text"], definition)
 
     def accepted(self) -> DataFrame:
         """The files that passed their vertical's rules."""
@@ -92,8 +122,20 @@ class DocumentLayers:
 
     def gold(self, vertical: str) -> DataFrame:
         """A vertical's stored gold rows: filename, its fields and the file's time."""
-        fields = [field.name for field in DOCUMENTS[vertical].layer_fields]
-        return self._gold_rows().where(F.col("vertical") == vertical).select("filename", *fields, "file_modified_at")
+        fields = [field.name for field in self.kinds[vertical].layer_fields]
+        return self.gold_rows().where(F.col("vertical") == vertical).select("filename", *fields, "file_modified_at")
+
+    def gold_rows(self) -> DataFrame:
+        """Gold as it is stored now, whatever later refreshes do. A field that it does not have yet is null."""
+        rows = self.store.read(GOLD) if self.store.exists(GOLD) else self.accepted().limit(0)
+        missing = [each for kind in self.kinds.values() for each in kind.layer_fields if each.name not in rows.columns]
+        return rows.select("*", *(F.lit(None).cast(field.type).alias(field.name) for field in missing))
+
+    def statuses(self) -> DataFrame:
+        """(path, vertical, status) by the table that holds each file: accepted, quarantined or waiting for a model."""
+        stored = {ACCEPTED: self.accepted(), QUARANTINED: self.quarantined(), WAITING: self.enriched.waiting()}
+        tagged = [rows.select("path", "vertical", F.lit(status).alias("status")) for status, rows in stored.items()]
+        return reduce(DataFrame.union, tagged)
 
     def refresh(self, last_layer: str = GOLD) -> dict[str, Progress]:
         """Bring the layers up to date in order. What each one did is returned, logged and kept as ``last_run``."""
@@ -118,7 +160,7 @@ class DocumentLayers:
         progress, run_no = self.refresh(), self.store.version(REFRESH_LOG) + 1
         entries = []
         for vertical in self.verticals:
-            own_rules = {rule.name for rule in DOCUMENTS[vertical].expectations}
+            own_rules = {rule.name for rule in self.kinds[vertical].expectations}
             for layer, done in progress.items():
                 failures = {name: count for name, count in done.failures.items() if name in own_rules}
                 entries.append((vertical, layer, run_no, done.seconds, failures))
@@ -145,15 +187,12 @@ class DocumentLayers:
         self.store.replace(GOLD, latest.observe(written, F.count("*").alias("rows")), properties=source)
         return Progress(written.get["rows"], time.perf_counter() - started)
 
-    def _gold_rows(self) -> DataFrame:
-        return self.store.read(GOLD) if self.store.exists(GOLD) else self.accepted().limit(0)
-
     def _sizes(self) -> DataFrame:
         stored = {
             BRONZE: self.bronze.read(),
             PARSED: self.parsed.read(),
             ENRICHED: self.accepted(),
-            GOLD: self._gold_rows(),
+            GOLD: self.gold_rows(),
         }
         tagged = [rows.select("vertical", F.lit(layer).alias("layer")) for layer, rows in stored.items()]
         return reduce(DataFrame.union, tagged).groupBy("vertical", "layer").agg(F.count("*").alias("rows_total"))

@@ -90,12 +90,16 @@ def start_batches(
 
 @dataclass(frozen=True)
 class Progress:
-    """What a stream did in one run: the rows that it read, the time spent in batches and the counts per rule."""
+    """What a stream did in one run: the rows that it read, the time spent in batches and the counts per rule.
+
+    ``failed_calls`` counts the rows whose model call failed in this run.
+    """
 
     rows: int
     seconds: float
     passes: dict[str, int] = field(default_factory=dict)
     failures: dict[str, int] = field(default_factory=dict)
+    failed_calls: int = 0
 
 
 def finish(query: StreamingQuery) -> Progress:
