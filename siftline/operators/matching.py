@@ -68,7 +68,8 @@ def catalog_matcher(
     keep_unmatched: bool = False,
 ) -> Callable[[DataFrame, Column | str], DataFrame]:
     """:func:`match_catalog` as a function of (records, text) that prepares the catalog only once."""
-    rank = _ranker(catalog, [F.col(key)], catalog_text, unit, top, min_score, keep_unmatched)
+    entries = catalog.withColumn("_normalised", normalise(catalog_text))
+    rank = _ranker(entries, [F.col(key)], unit, top, min_score, keep_unmatched)
     return lambda records, text: rank(records, F.nullif(normalise(text), F.lit("")))
 
 
@@ -81,35 +82,39 @@ def score_pairs(
     *,
     unit: Unit = "trigrams",
     top: int | None = None,
+    keep_catalog_text: bool = True,
 ) -> DataFrame:
     """Rank a whole catalog, such as a list of playbooks, for every record; with ``top``, keep only the best.
 
-    Blank text scores 0. Null text on either side gives a null score, which ranks last.
+    Blank text scores 0. Null text on either side gives a null score, which ranks last. Every pair gets
+    a copy of the catalog's columns, so turn ``keep_catalog_text`` off unless that text is needed.
     """
     numbered = number_rows(catalog, [key]).withColumnRenamed("row_no", "_by_key")
-    tie_order = [F.isnull(catalog_text), F.col(key)]
-    rank = _ranker(numbered, tie_order, catalog_text, unit, top, 0.0)
+    entries = numbered.withColumns({"_normalised": normalise(catalog_text), "_no_text": F.isnull(catalog_text)})
+    if not keep_catalog_text:
+        entries = entries.drop(catalog_text)
+    rank = _ranker(entries, [F.col("_no_text"), F.col(key)], unit, top, 0.0)
     ranked = rank(records, F.coalesce(normalise(text), F.lit("")))
     return ranked.withColumns(
         {
-            "score": F.when(F.isnotnull(text) & F.isnotnull(catalog_text), F.col("score")),
+            "score": F.when(F.isnotnull(text) & ~F.col("_no_text"), F.col("score")),
             "match_no": F.when(F.isnull(text), F.col("_by_key").cast("int")).otherwise(F.col("match_no")),
         }
-    ).drop("_by_key")
+    ).drop("_by_key", "_no_text")
 
 
 def _ranker(
     catalog: DataFrame,
     tie_order: list[Column],
-    catalog_text: str,
     unit: Unit,
     top: int | None,
     min_score: float,
     keep_unmatched: bool = False,
 ) -> Callable[[DataFrame, Column], DataFrame]:
+    """A function that adds matches to records. The catalog's texts are in its column ``_normalised``."""
     if top is not None and top < 1:
         raise ValueError("top must be at least 1")
-    entries = measure(catalog.withColumn("_normalised", normalise(catalog_text)))
+    entries = measure(catalog)
     if is_small(entries):
         matches_of = broadcast_matcher(entries.rows, tie_order, unit, top, min_score)
 
@@ -123,7 +128,7 @@ def _ranker(
             how = "left" if keep_unmatched else "inner"
             return lookup_join(records.withColumn("_text", digest(wanted)), matches, "_text", how)
 
-    added = [*catalog.columns, "score", "match_no"]
+    added = [*catalog.drop("_normalised").columns, "score", "match_no"]
     return lambda records, wanted: match(records, wanted).select(*records.columns, *added)
 
 

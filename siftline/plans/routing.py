@@ -24,7 +24,7 @@ def call_playbook_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resolution playbook scored and ranked for every call."""
     calls = scan_distinct(spark, data_dir, "customer_calls", "transcript")
     playbooks = read_table(spark, data_dir, "resolution_playbooks").select("playbook_id", "title", "steps")
-    scored = score_pairs(calls, "transcript", playbooks, "playbook_id", "steps", unit="words")
+    scored = score_pairs(calls, "transcript", playbooks, "playbook_id", "steps", unit="words", keep_catalog_text=False)
     return scored.selectExpr(
         "call_id", "playbook_id", "title", "round(score, 3) AS relevance_score", "match_no AS playbook_no"
     )
