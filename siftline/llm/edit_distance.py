@@ -1,9 +1,19 @@
-"""A threshold test for the edit distance of two strings, by bit vectors on a diagonal band (Hyyrö, 2003)."""
+"""Threshold tests for the edit distance.
+
+One pair is tested by bit vectors on a diagonal band (Hyyrö, 2003), and many pairs at once by how far
+each number of edits leads along each diagonal (Ukkonen, 1985).
+"""
 
 from __future__ import annotations
 
 from os.path import commonprefix
 
+import numpy as np
+
+from siftline.llm.batches import offsets_of, portions
+
+_DIAGONALS_AT_ONCE = 1 << 15
+
 
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one string into the other.
@@ -11,8 +21,12 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     Only the ``2 * limit + 1`` diagonals around the main one can matter. Their cells in one column of
     the distance table are held as two bit vectors, of where the distance rises and where it falls.
     """
-    same = len(commonprefix([first, second]))
-    short, long = sorted((first[same:], second[same:]), key=len)
+    for _ in ("head", "tail"):
+        same = len(commonprefix([first, second]))
+        first, second = first[same:][::-1], second[same:][::-1]
+    short, long = sorted((first, second), key=len)
+    if len(long) <= limit:
+        return True
     distance = len(long) - len(short)
     if distance > limit:
         return False
@@ -39,3 +53,73 @@ def within_edits(first: str, second: str, limit: int) -> bool:
         grows, shrinks = falls | ~(level | rises), level & rises
         rises, falls = (shrinks | ~(level >> 1 | grows)) & band, level >> 1 & grows
     return True
+
+
+class FoldedLines:
+    """Lines with each character folded into a byte, which brings lines closer together but never further apart.
+
+    ``eights`` holds the eight bytes from each place on, and ``starts`` the place of each line.
+    ``verbatim`` marks the lines that folding leaves as they are.
+    """
+
+    def __init__(self, lines: list[str]):
+        self.lengths = np.array([len(line) for line in lines], np.int64)
+        self.starts = offsets_of(self.lengths)
+        points = np.frombuffer("".join([*lines, " " * 8]).encode("utf-32-le"), np.uint32)
+        self.verbatim = np.diff(np.searchsorted(np.flatnonzero(points > 255), self.starts)) == 0
+        folded = (points ^ points >> 8).astype(np.uint8)
+        self.eights = np.ndarray(len(folded) - 7, "<u8", folded, strides=(1,)).copy()
+
+    def within_edits(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """For each pair of line numbers, whether the folded lines are within its limit."""
+        short = np.where(self.lengths[first] <= self.lengths[second], first, second)
+        long, close = first + second - short, np.zeros(len(first), bool)
+        order = np.flatnonzero(self.lengths[long] - self.lengths[short] <= limits)
+        order = order[np.argsort(limits[order], kind="stable")]
+        for pairs in (order[part] for part in portions(limits[order] + 1, _DIAGONALS_AT_ONCE)):
+            close[pairs] = self._reach_the_end(short[pairs], long[pairs], limits[pairs])
+        return close
+
+    def _reach_the_end(self, short: np.ndarray, long: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        close, pairs = np.zeros(len(short), bool), np.arange(len(short))
+        goals = self.lengths[long] - self.lengths[short]
+        reached, lowest, edits = np.zeros((1, len(short)), np.int64), 0, 0
+        while True:
+            diagonals = np.arange(lowest, lowest + len(reached))[:, None]
+            ends = np.minimum(self.lengths[short], self.lengths[long] - diagonals)
+            reached = np.minimum(reached, ends)
+            places = self.starts[short] + reached, self.starts[long] + diagonals + reached
+            reached += self._agreeing(*places, ends - reached)
+            on_goal = reached[np.minimum(goals - lowest, len(reached) - 1), np.arange(len(pairs))]
+            close[pairs] = done = (goals <= edits) & (on_goal == self.lengths[short])
+            if not (left := ~done & (limits > edits)).any():
+                return close
+            if not left.all():
+                pairs, short, long, limits, goals = (each[left] for each in (pairs, short, long, limits, goals))
+                reached = reached[:, left]
+            wider = np.zeros((len(reached) + 2, len(pairs)), np.int64)
+            wider[2:] = reached
+            reached += 1
+            np.maximum(wider[1:-1], reached, out=wider[1:-1])
+            np.maximum(wider[:-2], reached, out=wider[:-2])
+            edits += 1
+            low, high = max(lowest - 1, int((goals - limits).min()) + edits), int((goals + limits).max()) - edits
+            reached, lowest = wider[low - lowest + 1 : high - lowest + 2], low
+
+    def _agreeing(self, first: np.ndarray, second: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """How many bytes agree from each pair of places on, up to ``most``."""
+
+        def of_eight(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+            differing = self.eights.take(one, mode="clip") ^ self.eights.take(other, mode="clip")
+            return np.bitwise_count(~differing & differing - 1) >> 3
+
+        first, second, room = first.ravel(), second.ravel(), most.ravel()
+        counts = of_eight(first, second).astype(np.int64)
+        going, done = np.flatnonzero(counts == 8), 8
+        while len(going := going[room[going] > done]):
+            steps = np.arange(done, 4 * done, 8)
+            more = of_eight(first[going, None] + steps, second[going, None] + steps)
+            whole = np.cumprod(more[:, :-1] == 8, axis=1).sum(axis=1)
+            counts[going] += 8 * whole + more[np.arange(len(going)), whole]
+            going, done = going[counts[going] == 4 * done], 4 * done
+        return np.minimum(counts, room).reshape(most.shape)

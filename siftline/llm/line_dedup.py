@@ -3,6 +3,8 @@
 A line is cut into one segment more than the edits allowed, so some segment survives in any line
 that close to it. Segments are indexed by their number and width, and each line probes the index
 with the few substrings that could be a surviving segment. Lines that meet are then verified.
+Short lines all allow the same edits (:mod:`siftline.llm.segments`), and longer ones allow more
+(:mod:`siftline.llm.long_lines`).
 """
 
 from __future__ import annotations
@@ -14,17 +16,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftline.llm.batches import offsets_of, portions
+from siftline.llm.batches import offsets_of, owners, portions
 from siftline.llm.buckets import as_tiles, pairs_in_tiles, visit_tiles
 from siftline.llm.documents import IDENTITY, identified_texts, with_findings
-from siftline.llm.edit_distance import within_edits
+from siftline.llm.edit_distance import FoldedLines, within_edits
+from siftline.llm.long_lines import Tolerance, segment_buckets
 from siftline.llm.segments import KEY, Segments, crowded_buckets
 from siftline.llm.words import mix
-from siftline.operators.checkpoints import Measured, materialise, measured_copy
+from siftline.operators.checkpoints import Measured, compressed_copy, materialise, measured_copy
 from siftline.operators.joins import lookup_join
 
 _PLACE = [*IDENTITY, "line_no"]
+_MEMBER = ["bucket", "node", *_PLACE, "line", "load", "settled"]
 _BLOCK_BYTES = 4 << 20
+_LONGER_THAN_ANY_LINE = 1 << 31
 
 
 def remove_repeated_lines(
@@ -34,13 +39,16 @@ def remove_repeated_lines(
     max_edits: int = 2,
     min_chars: int = 20,
     block_rows: int = 2048,
+    chars_per_edit: int | None = 20,
 ) -> DataFrame:
     """Remove from ``text`` each line that an earlier line repeats, and add ``n_lines`` and ``removed_lines``.
 
     Lines end at ``\\n`` and are numbered from 0. Earlier means in a document with a smaller id, or
     higher up in the same one. Lines repeat each other if they are equal, or if both have at least
-    ``min_chars`` characters and are within ``max_edits`` character edits. Lines are judged on the
-    input, so a removed line still counts as an earlier one. Blank lines always stay.
+    ``min_chars`` characters and are within ``max_edits`` character edits, or within one edit for
+    every ``chars_per_edit`` characters of the longer one: by default, if they are 95% identical.
+    With ``chars_per_edit=None``, ``max_edits`` holds at every length. Lines are judged on the input,
+    so a removed line still counts as an earlier one. Blank lines always stay.
 
     Every row is returned. Null and empty texts stay as they are and have no lines, and texts of any
     length are read whole. Repeated rows are one document and get the same result. See
@@ -49,34 +57,69 @@ def remove_repeated_lines(
     """
     if not 0 <= 2 * max_edits < min_chars:
         raise ValueError("min_chars must be more than twice max_edits, which must not be negative")
-    texts, segments = identified_texts(docs, key, text), Segments(max_edits)
+    if chars_per_edit is not None and chars_per_edit <= 2:
+        raise ValueError("chars_per_edit must be more than 2")
+    texts, tolerance = identified_texts(docs, key, text), Tolerance(max_edits, chars_per_edit or _LONGER_THAN_ANY_LINE)
     lines = texts.selectExpr(*IDENTITY, r"posexplode(split(text, '\n')) AS (line_no, line)")
     lines = lines.where(r"line RLIKE r'\S'").selectExpr("*", "xxhash64(line) AS low", "xxhash64(1, line) AS high")
-    distinct = materialise(
-        segments.probed(lines, "line", KEY)
-        .withColumn("probes", F.when(F.col("chars") >= min_chars, F.col("probes")))
-        .groupBy("low", "high")
-        .agg(F.min(F.struct(*_PLACE)).alias("first"), F.expr("count(*) AS copies"), F.expr("first(probes) AS probes"))
+    grouped = lines.groupBy(F.length("line").alias("chars"), "low", "high").agg(
+        F.min(F.struct(*_PLACE)).alias("first"), F.expr("count(*) AS copies"), F.expr("first(line) AS line")
     )
-    members = segments.split_crowds(_candidates(distinct, texts, segments, block_rows))
-    edited = _edited_lines(members, max_edits, block_rows)
-    repeated = distinct.where("copies > 1").select("low", "high", "first")
-    copied = lines.join(repeated, ["low", "high"]).where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
-    removed = copied.union(edited).groupBy(*IDENTITY).agg(F.expr("sort_array(collect_set(line_no)) AS numbers"))
-    return _without_lines(docs, materialise(removed), key, text)
-
-
-def _candidates(distinct: DataFrame, texts: DataFrame, segments: Segments, block_rows: int) -> DataFrame:
-    """The lines that meet another under some indexed segment, as bucket members."""
-    hits = segments.hits(distinct.selectExpr("first.*", "posexplode(probes) AS (probe, bucket)"))
-    wanted = materialise(hits.groupBy(*IDENTITY).agg(F.expr("collect_list(struct(line_no, probe, bucket)) AS wanted")))
-    fetched = wanted.join(texts, IDENTITY).selectExpr(*IDENTITY, "wanted", r"split(text, '\n') AS lines")
-    members = fetched.selectExpr("*", "inline(wanted)").selectExpr("bucket", "probe", *_PLACE, "lines[line_no] AS line")
-    load = f"greatest(1 / {block_rows}, octet_length(line) / {_BLOCK_BYTES}) AS load"
-    return materialise(members.distinct().selectExpr("*", f"xxhash64({', '.join(_PLACE)}) AS node", load))
-
-
-def _edited_lines(members: DataFrame, max_edits: int, block_rows: int) -> DataFrame:
+    with compressed_copy(grouped.withColumn("node", F.monotonically_increasing_id())) as distinct:
+        load = f"greatest(1 / {block_rows}, octet_length(line) / {_BLOCK_BYTES}) AS load"
+        editable = distinct.where(F.col("chars") >= min_chars).selectExpr("node", "first.*", "chars", "line", load)
+        edited, members = [], _short_candidates(editable, tolerance)
+        if (buckets := segment_buckets(editable, tolerance)) is not None:
+            settled, others = _long_candidates(editable, buckets, tolerance)
+            edited, members = [settled], members.union(others)
+        edited.append(_edited_lines(members, tolerance, block_rows))
+        repeated = distinct.where("copies > 1").select("low", "high", "first")
+        copied = lines.join(repeated, ["low", "high"]).where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
+        by_document = reduce(DataFrame.union, edited, copied).groupBy(*IDENTITY)
+        removed = materialise(by_document.agg(F.expr("sort_array(collect_set(line_no)) AS numbers")))
+    return _without_lines(docs, removed, key, text)
+
+
+def _short_candidates(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The lines that allow only the fixed edits and meet another under some indexed segment, as bucket members."""
+    lines, segments = lines.where(F.col("chars") < tolerance.grows_from).drop("chars"), Segments(tolerance.edits)
+    probes = segments.probed(lines, "line", KEY).selectExpr("node", "posexplode(probes) AS (probe, bucket)")
+    members = segments.split_crowds(materialise(segments.hits(probes).join(lines, "node")))
+    return members.withColumn("settled", F.lit(False)).select(_MEMBER)
+
+
+def _long_candidates(lines: DataFrame, buckets: DataFrame, tolerance: Tolerance) -> tuple[DataFrame, DataFrame]:
+    """The places of the lines that their likeliest partner settles, and the members of the buckets left to search.
+
+    Near copies share many buckets. So that they are not verified in each, buckets that have the same first
+    line are merged, and a line first meets the one that led most of its buckets. A bucket is then needed
+    only up to its last open line.
+    """
+    lines = materialise(lines.drop("chars").join(buckets.select("node").distinct(), "node", "left_semi"))
+    placed = buckets.join(lines.select("node", F.struct(*_PLACE, "node").alias("place")), "node")
+    led = placed.join(placed.groupBy("bucket").agg(F.min("place").alias("leader")), "bucket")
+    merged = materialise(led.groupBy("place", "leader").agg(F.sum("keys").alias("keys")))
+    placed = merged.selectExpr("*", "place.node", "leader.node AS bucket")
+    shared = placed.where("place != leader AND keys > 1")
+    likeliest = shared.groupBy("node").agg(F.expr("min(struct(-keys, leader)).leader.node AS partner"))
+    pairs = likeliest.selectExpr("node AS tile", "0 AS side", "explode(array(node, partner)) AS node")
+    settled = _search(materialise(pairs.join(lines, "node")).withColumn("settled", F.lit(False)), tolerance)
+
+    marked = placed.select("*", *(f"place.{name}" for name in _PLACE))
+    marked = marked.join(settled.withColumn("settled", F.lit(True)), _PLACE, "left").fillna({"settled": False})
+    ends = marked.where("NOT settled AND place != leader").groupBy("bucket").agg(F.max("place").alias("last"))
+    needed = marked.join(ends, "bucket").where("place <= last").select("bucket", "node", "settled")
+    return settled, materialise(needed.join(lines, "node").select(_MEMBER))
+
+
+def _search(tiles: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The places of the open lines that have an earlier line of their tile within reach."""
+    visit = partial(_later_of_close_lines, tolerance=tolerance)
+    tiles = tiles.select("tile", "side", "node", *_PLACE, "line", "settled")
+    return materialise(visit_tiles(tiles, visit, "doc BIGINT, variant INT, line_no INT"))
+
+
+def _edited_lines(members: DataFrame, tolerance: Tolerance, block_rows: int) -> DataFrame:
     """The places of the members that have an earlier member of their bucket within reach.
 
     One earlier partner settles a line. A bucket that is still crowded is therefore thinned first: it is
@@ -84,46 +127,58 @@ def _edited_lines(members: DataFrame, max_edits: int, block_rows: int) -> DataFr
     halves them. Only the lines that are open after that meet the whole bucket.
     """
 
-    def search(tiles: DataFrame) -> DataFrame:
-        visit = partial(_later_of_close_lines, max_edits=max_edits)
-        tiles = tiles.select("tile", "side", "node", *_PLACE, "line")
-        return materialise(visit_tiles(tiles, visit, "doc BIGINT, variant INT, line_no INT"))
-
     def search_blocks(rows: DataFrame, crowds: Measured, seed: int) -> DataFrame:
         tile = f"xxhash64(bucket, pmod(xxhash64(node, {seed}), coalesce(blocks, 1))) AS tile"
-        return search(lookup_join(rows, crowds, "bucket", "left").selectExpr("*", tile, "0 AS side"))
+        return _search(lookup_join(rows, crowds, "bucket", "left").selectExpr("*", tile, "0 AS side"), tolerance)
 
     crowds = crowded_buckets(members)
     found = [search_blocks(members, crowds, 0)]
     if crowds.count:
         crowded = left = measured_copy(lookup_join(members, crowds.select("bucket"), "bucket"))
         while True:
-            before, left = left.count, measured_copy(left.rows.join(found[-1], _PLACE, "left_anti"))
+            still_open = left.rows.where("NOT settled").join(found[-1], _PLACE, "left_anti")
+            before, left = left.count, measured_copy(still_open)
             if left.count <= block_rows or 2 * left.count > before:
                 break
             found.append(search_blocks(left.rows, crowded_buckets(left.rows), len(found)))
         marks = left.rows.selectExpr("bucket", *_PLACE, "false AS settled").distinct()
-        marked = crowded.rows.join(marks, ["bucket", *_PLACE], "left").fillna({"settled": True})
-        found.append(search(as_tiles(marked)))
+        marked = crowded.rows.drop("settled").join(marks, ["bucket", *_PLACE], "left").fillna({"settled": True})
+        found.append(_search(as_tiles(marked), tolerance))
     return reduce(DataFrame.union, found)
 
 
-def _later_of_close_lines(members: pa.RecordBatch, max_edits: int) -> pa.RecordBatch:
+def _later_of_close_lines(members: pa.RecordBatch, tolerance: Tolerance) -> pa.RecordBatch:
     lines = members["line"].to_pylist()
-    lengths = np.array([len(line) for line in lines])
-    characters, bigrams = np.hstack([_parities(lines[part], lengths[part]) for part in portions(lengths, 1 << 18)])
+    folded = FoldedLines(lines)
+    lengths = folded.lengths
+    parts, limits = list(portions(lengths, 1 << 16)), tolerance.limit(lengths)
+    characters, bigrams = np.hstack([_parities(lines[part], lengths[part]) for part in parts])
+    trigrams = np.vstack([_trigram_counts(lines[part], lengths[part]) for part in parts])
     rank = np.argsort(np.lexsort([members[name].to_numpy() for name in reversed(_PLACE)]))
-    found = np.zeros(len(lines), bool)
+    settled = members["settled"].to_numpy(zero_copy_only=False)
+    found, nodes = settled.copy(), members["node"].to_numpy()
     for left, right in pairs_in_tiles(members):
-        possible = np.bitwise_count(characters[left] ^ characters[right]) <= 2 * max_edits
-        left, right = left[possible], right[possible]
-        later = np.where(rank[left] > rank[right], left, right)
-        possible = ~found[later] & (np.abs(lengths[left] - lengths[right]) <= max_edits)
-        possible &= np.bitwise_count(bigrams[left] ^ bigrams[right]) <= 4 * max_edits
-        for line, earlier in zip(later[possible].tolist(), (left + right - later)[possible].tolist(), strict=True):
-            if not found[line] and lines[line] != lines[earlier]:
-                found[line] = within_edits(lines[line], lines[earlier], max_edits)
-    return members.select(_PLACE).filter(pa.array(found))
+        later, limit = np.where(rank[left] > rank[right], left, right), np.maximum(limits[left], limits[right])
+        possible = ~found[later] & (nodes[left] != nodes[right]) & (np.abs(lengths[left] - lengths[right]) <= limit)
+        possible &= np.bitwise_count(characters[left] ^ characters[right]) <= 2 * limit
+        possible &= np.bitwise_count(bigrams[left] ^ bigrams[right]) <= 4 * limit
+        later, earlier, limit = later[possible], (left + right - later)[possible], limit[possible]
+        possible = np.abs(trigrams[later] - trigrams[earlier]).sum(axis=1, dtype=np.int16) <= 6 * limit
+        later, earlier, limit = later[possible], earlier[possible], limit[possible]
+        close, certain = folded.within_edits(later, earlier, limit), folded.verbatim[later] & folded.verbatim[earlier]
+        found[later[close & certain]] = True
+        for line, other, edits in np.stack([later, earlier, limit], axis=1)[close & ~certain].tolist():
+            if not found[line]:
+                found[line] = within_edits(lines[line], lines[other], edits)
+    return members.select(_PLACE).filter(pa.array(found & ~settled))
+
+
+def _trigram_counts(lines: list[str], lengths: np.ndarray) -> np.ndarray:
+    """For each line, its trigrams counted in 256 cells. An edit changes the counts by six in all at most."""
+    points = np.frombuffer("\n\n".join(["", *lines, ""]).encode("utf-32-le"), np.uint32)
+    cells = ((points[:-2] * 8191 + points[1:-1]) * 8191 + points[2:]) * 0x9E3779B1 >> 24
+    counts = np.bincount(owners(lengths + 2) << 8 | cells, minlength=len(lines) << 8)
+    return np.minimum(counts, 127).astype(np.int8).reshape(-1, 256)
 
 
 def _parities(lines: list[str], lengths: np.ndarray) -> np.ndarray:

@@ -60,7 +60,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier line equals or comes within two edits of."""
+    """Every document without the lines that are 95% identical to an earlier line, or within two edits of one."""
     cleaned = remove_repeated_lines(_texts(spark, data_dir))
     return cleaned.selectExpr("doc_id", "n_lines", "bigint(size(removed_lines)) AS n_removed", "removed_lines", "text")
 

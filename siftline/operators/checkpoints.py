@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, MapType, NumericType, StringType, StructType
 
 from siftline.session import broadcast_bytes, setting
-from siftline.sources.folders import shared_folder
+from siftline.sources.folders import scratch_folder, shared_folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROW_GROUP_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,16 @@ def materialise(rows: DataFrame) -> DataFrame:
         return rows.select("*").checkpoint()
 
 
+@contextmanager
+def compressed_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as Parquet, until the block ends. For text, that takes far less disk than a checkpoint."""
+    spark = rows.sparkSession
+    with scratch_folder(spark) as folder:
+        with setting(spark, _FREE_SHUFFLE_FILES, "true"):
+            rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder}/rows", compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def measure(rows: DataFrame) -> Measured:
     """Scan a table that is cheap to read again, to find its size."""
     return Measured(rows, *rows.agg(*_size_metrics(rows)).first())

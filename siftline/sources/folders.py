@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from urllib.parse import unquote
@@ -30,6 +32,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/siftline/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in the shared one, and remove it when the block ends."""
+    location = new_folder(spark, "scratch")
+    system, path = _resolve(spark, location)
+    if system.exists(path) or not system.mkdirs(path):
+        raise OSError(f"could not make {location} as a new folder")
+    try:
+        yield location
+    finally:
+        system.delete(path, True)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as Spark's file sources report it, with its scheme."""
     system, path = _resolve(spark, location)

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import random
+from functools import cache
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from siftline.llm import queries
 from siftline.llm.buckets import visit_tiles
-from siftline.llm.edit_distance import within_edits
+from siftline.llm.edit_distance import FoldedLines, within_edits
 from siftline.llm.line_dedup import remove_repeated_lines
 from tests.llm.support import (
     ODD_TEXTS,
@@ -30,13 +32,35 @@ def is_within(first: str, second: str, limit: int) -> bool:
     return any(is_within(first[same + one :], second[same + other :], limit - 1) for one, other in steps)
 
 
-def plainly_cleaned(texts: list[str], max_edits: int = 2, min_chars: int = 20) -> list[tuple[str, list[int]]]:
+def distance(first: str, second: str) -> int:
+    """Fill the whole table of edit distances, row by row."""
+    points, steps = np.array([ord(character) for character in second]), np.arange(len(second) + 1)
+    row = steps
+    for character in first:
+        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (points != ord(character))))
+        row = np.minimum.accumulate(row - steps) + steps
+    return int(row[-1])
+
+
+@cache
+def fourgrams(line: str) -> frozenset[str]:
+    return frozenset(line[start : start + 4] for start in range(len(line) - 3))
+
+
+def repeats(line: str, other: str, max_edits: int = 2, min_chars: int = 20, chars_per_edit: int | None = 20) -> bool:
+    short, long = sorted((len(line), len(other)))
+    limit = max(max_edits, long // chars_per_edit if chars_per_edit else 0) if short >= min_chars else 0
+    if limit <= 3 or long - short > limit:
+        return is_within(line, other, limit)
+    return len(fourgrams(line) - fourgrams(other)) <= 4 * limit and distance(line, other) <= limit
+
+
+def plainly_cleaned(texts: list[str], max_edits: int = 2, **options) -> list[tuple[str, list[int]]]:
     seen, results = [], []
     for text in texts:
         kept, removed = [], []
         for number, line in enumerate(text.split("\n")):
-            limits = (max_edits if min(len(line), len(other)) >= min_chars else 0 for other in seen)
-            if line.strip() and any(is_within(line, other, limit) for other, limit in zip(seen, limits)):
+            if line.strip() and any(repeats(line, other, max_edits, **options) for other in seen):
                 removed.append(number)
             else:
                 kept.append(line)
@@ -51,15 +75,56 @@ def test_the_bit_vectors_agree_with_trying_every_edit(first, second, limit):
     assert within_edits(first, second, limit) == is_within(first, second, limit)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "b", "é", "a" * 35]), max_size=8).map("".join), min_size=1, max_size=4))
+def test_many_pairs_at_once_agree_with_the_whole_table(lines):
+    first, second, limits = np.indices((len(lines), len(lines), 40)).reshape(3, -1)
+    distances = np.array([[distance(line, other) for other in lines] for line in lines])
+    assert (FoldedLines(lines).within_edits(first, second, limits) == (distances[first, second] <= limits)).all()
+
+
+def test_a_paragraph_with_one_replaced_word_is_removed(spark):
+    words = prose(random.Random(4), 40).split()
+    texts = [" ".join(words), " ".join([*words[:20], "whizz", *words[21:]]), " ".join(words[:30] + words[:10])]
+    assert values(remove_repeated_lines(documents(spark, texts)), "text") == [texts[0], "", texts[2]]
+
+
+@pytest.mark.parametrize("chars_per_edit", [7, 20, 50])
+def test_the_allowed_edits_grow_exactly_with_the_length(spark, monkeypatch, small_batches, chars_per_edit):
+    monkeypatch.setattr("siftline.llm.long_lines._LEAST_PASS_CHARS", 150_000)
+    chance, pairs = random.Random(5), []
+    for length in [*range(40, 130), *range(130, 900, 13), 2500]:
+        for edit in (lambda _: "", lambda _: "#", lambda character: f"#{character}"):
+            for extra in (0, 1):
+                line, segments = prose(chance, length, "abcdefgé中🙂")[:length], max(2, length // chars_per_edit) + 1
+                # One edit in each segment but one is the hardest case: a single segment survives.
+                width, spared = length // segments, chance.choice([0, segments - 1, chance.randrange(segments)])
+                places = {number * width + width // 2 for number in range(segments) if extra or number != spared}
+                copy = "".join(edit(each) if place in places else each for place, each in enumerate(line))
+                pairs.append(chance.sample([line, copy], 2))
+    expected = [[1] if repeats(*pair, chars_per_edit=chars_per_edit) else [] for pair in pairs]
+    cleaned = remove_repeated_lines(documents(spark, map("\n".join, pairs)), chars_per_edit=chars_per_edit)
+    assert values(cleaned, "removed_lines") == expected and 0.5 <= expected.count([1]) / len(pairs) < 0.8
+
+
+def test_a_crowd_of_edited_paragraphs_loses_no_line(spark):
+    chance = random.Random(6)
+    paragraph = prose(chance, 22)
+    texts = ["".join(edited(chance, paragraph, chance.randint(1, 9), "xyz")) for _ in range(150)]
+    cleaned = remove_repeated_lines(documents(spark, texts), block_rows=20)
+    assert values(cleaned, "text", "removed_lines") == plainly_cleaned(texts)
+
+
+@pytest.mark.parametrize("chars_per_edit", [None, 20])
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
-def test_edited_lines_of_every_length_are_found(spark, small_batches, max_edits):
+def test_edited_lines_of_every_length_are_found(spark, small_batches, max_edits, chars_per_edit):
     chance = random.Random(max_edits)
     originals = [prose(chance, 40, "abcé🙂")[:length] for length in range(12, 112)]
     lines = ["".join(edited(chance, line, chance.randint(0, 4), "aé ")) for line in originals for _ in range(6)]
     chance.shuffle(lines)
     texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
-    cleaned = remove_repeated_lines(documents(spark, texts), max_edits=max_edits)
-    assert values(cleaned, "text", "removed_lines") == plainly_cleaned(texts, max_edits)
+    cleaned = remove_repeated_lines(documents(spark, texts), max_edits=max_edits, chars_per_edit=chars_per_edit)
+    assert values(cleaned, "text", "removed_lines") == plainly_cleaned(texts, max_edits, chars_per_edit=chars_per_edit)
 
 
 @pytest.mark.parametrize("kind", ["counters", "one template", "two fields", "typos"])
@@ -87,7 +152,8 @@ def test_lines_that_share_a_long_opening_are_not_compared_with_each_other(spark,
     chance, compared = random.Random(3), []
     opening = prose(chance, 40)
     texts = [f"{opening} {prose(chance, 9)[:18]}." for _ in range(5000)]
-    cleaned = remove_repeated_lines(documents(spark, [*texts, f"{texts[9][:-5]}!{texts[9][-5:]}"]), block_rows=100)
+    docs = documents(spark, [*texts, f"{texts[9][:-5]}!{texts[9][-5:]}"])
+    cleaned = remove_repeated_lines(docs, block_rows=100, chars_per_edit=None)
     assert values(cleaned.where("text = ''"), "doc_id") == [5000] and sum(compared) < 5000
 
 
@@ -124,4 +190,4 @@ def test_no_line_of_the_sample_stays_twice_or_is_lost_without_a_near_copy(spark,
     before = {line for row in stored.values() for line in row["text"].split("\n") if line.strip()}
     after = [line for row in cleaned.values() for line in row["text"].split("\n") if line.strip()]
     assert set(cleaned) == set(stored) and len(after) == len(set(after))
-    assert all(any(is_within(line, other, 2) for other in before - {line}) for line in before - set(after))
+    assert all(any(repeats(line, other) for other in before - {line}) for line in before - set(after))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 import pytest
 from pyspark import TaskContext
@@ -27,7 +28,8 @@ def test_each_stage_drops_what_was_planted_for_it_and_spares_the_rest(spark, dat
     planted = {
         "quality_classifier": "BUY!! NOW!! " * 100,
         "line_dedup": clean[0][:-1],
-        "near_dedup": f"{clean[1]} and a few more words",
+        # Wrapped anew, so that none of its lines is close to the one line of the original.
+        "near_dedup": textwrap.fill(f"{clean[1]} and a few more words", 700),
         "decontamination": f"{fresh_text()} {item} {fresh_text()}",
     }
     texts = [*planted.values(), f"{clean[2]}\n{clean[3]}", *clean[:3]]
@@ -47,6 +49,13 @@ def test_each_stage_drops_what_was_planted_for_it_and_spares_the_rest(spark, dat
     assert {row.doc_id for row in packed.collect()} == set(kept) and len(kept) > 0.7 * sample.count()
 
 
+def test_a_near_copy_leaves_no_remnant_of_its_edited_paragraphs(spark, data_dir, fresh_text):
+    paragraphs = [fresh_text(80) for _ in range(5)]
+    copy = [*paragraphs[:4], paragraphs[4].replace(" ", " another ", 1)]
+    docs = documents(spark, ["\n".join(paragraphs), "\n".join(copy)])
+    assert_same_rows(STAGES["line_dedup"](spark, docs, data_dir), [(0, "\n".join(paragraphs))])
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, data_dir, fresh_text, name):
     rows = [*enumerate(ODD_TEXTS), (None, fresh_text()), *[(20, fresh_text())] * 2, (21, fresh_text(5000))]
