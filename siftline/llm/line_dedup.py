@@ -70,7 +70,9 @@ def remove_repeated_lines(
         editable = distinct.where(F.col("chars") >= min_chars).selectExpr("node", "first.*", "chars", "line", load)
         edited, members = [], _short_candidates(editable, tolerance)
         if (buckets := segment_buckets(editable, tolerance)) is not None:
-            settled, others = _long_candidates(editable, buckets, tolerance)
+            met = editable.drop("chars").join(buckets.select("node").distinct(), "node", "left_semi")
+            with compressed_copy(met) as candidates:
+                settled, others = _long_candidates(candidates, buckets, tolerance)
             edited, members = [settled], members.union(others)
         edited.append(_edited_lines(members, tolerance, block_rows))
         repeated = distinct.where("copies > 1").select("low", "high", "first")
@@ -95,7 +97,6 @@ def _long_candidates(lines: DataFrame, buckets: DataFrame, tolerance: Tolerance)
     line are merged, and a line first meets the one that led most of its buckets. A bucket is then needed
     only up to its last open line.
     """
-    lines = materialise(lines.drop("chars").join(buckets.select("node").distinct(), "node", "left_semi"))
     placed = buckets.join(lines.select("node", F.struct(*_PLACE, "node").alias("place")), "node")
     led = placed.join(placed.groupBy("bucket").agg(F.min("place").alias("leader")), "bucket")
     merged = materialise(led.groupBy("place", "leader").agg(F.sum("keys").alias("keys")))
@@ -103,7 +104,7 @@ def _long_candidates(lines: DataFrame, buckets: DataFrame, tolerance: Tolerance)
     shared = placed.where("place != leader AND keys > 1")
     likeliest = shared.groupBy("node").agg(F.expr("min(struct(-keys, leader)).leader.node AS partner"))
     pairs = likeliest.selectExpr("node AS tile", "0 AS side", "explode(array(node, partner)) AS node")
-    settled = _search(materialise(pairs.join(lines, "node")).withColumn("settled", F.lit(False)), tolerance)
+    settled = _search(pairs.join(lines, "node").withColumn("settled", F.lit(False)), tolerance)
 
     marked = placed.select("*", *(f"place.{name}" for name in _PLACE))
     marked = marked.join(settled.withColumn("settled", F.lit(True)), _PLACE, "left").fillna({"settled": False})
@@ -163,16 +164,25 @@ def _later_of_close_lines(members: pa.RecordBatch, tolerance: Tolerance) -> pa.R
         possible &= np.bitwise_count(characters[left] ^ characters[right]) <= 2 * limit
         possible &= np.bitwise_count(bigrams[left] ^ bigrams[right]) <= 4 * limit
         later, earlier, limit = later[possible], (left + right - later)[possible], limit[possible]
-        possible = np.abs(trigrams[later] - trigrams[earlier]).sum(axis=1, dtype=np.int16) <= 6 * limit
-        later, earlier, limit = later[possible], earlier[possible], limit[possible]
-        close, certain = folded.within_edits(later, earlier, limit), folded.verbatim[later] & folded.verbatim[earlier]
-        found[later[close & certain]] = True
-        for line, other, edits in np.stack([later, earlier, limit], axis=1)[close & ~certain].tolist():
-            if not found[line]:
-                found[line] = within_edits(lines[line], lines[other], edits)
+        gaps = np.abs(trigrams[later] - trigrams[earlier]).sum(axis=1, dtype=np.int16)
+        order = np.argsort(gaps, kind="stable")
+        pairs = np.stack([later, earlier, limit], axis=1)[order[(gaps <= 6 * limit)[order]]]
+        # One partner settles a line, so its most similar one is tried before the others.
+        likeliest = np.unique(pairs[:, 0], return_index=True)[1]
+        for some in (pairs[likeliest], np.delete(pairs, likeliest, axis=0)):
+            _mark_close(found, some[~found[some[:, 0]]], lines, folded)
     return members.select(_PLACE).filter(pa.array(found & ~settled))
 
 
+def _mark_close(found: np.ndarray, pairs: np.ndarray, lines: list[str], folded: FoldedLines) -> None:
+    """Set ``found`` for the first line of each (line, other, edits) that is so close to the other."""
+    close, certain = folded.within_edits(*pairs.T), folded.verbatim[pairs[:, :2]].all(axis=1)
+    found[pairs[close & certain, 0]] = True
+    for line, other, edits in pairs[close & ~certain].tolist():
+        if not found[line]:
+            found[line] = within_edits(lines[line], lines[other], edits)
+
+
 def _trigram_counts(lines: list[str], lengths: np.ndarray) -> np.ndarray:
     """For each line, its trigrams counted in 256 cells. An edit changes the counts by six in all at most."""
     points = np.frombuffer("\n\n".join(["", *lines, ""]).encode("utf-32-le"), np.uint32)

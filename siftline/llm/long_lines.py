@@ -5,7 +5,8 @@ The longer of two lines is cut into one segment more than the edits that it allo
 length classes of the lines within reach, and under the zones of such a line that they can move to.
 A line probes with its substrings at a fixed stride, and a segment is indexed once for each phase of
 that stride, so no close pair is missed. That makes almost a key per character: keys are therefore
-shuffled in packed arrays instead of rows, a few length classes at a time.
+shuffled in packed arrays instead of rows, a few length classes at a time. A pass leaves behind only
+the meetings that :mod:`siftline.llm.sketches` cannot rule out.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from siftline.llm.batches import as_binaries, from_binaries, owners, portions, ranges, runs, whole_groups
 from siftline.llm.edit_distance import FoldedLines
+from siftline.llm.sketches import plausible_members
 from siftline.llm.words import GOLDEN
-from siftline.operators.checkpoints import materialise
+from siftline.session import task_slots
 
 # From the top, an entry holds a key, one bit that marks a segment, and the low bits of its line's node.
 _NODE_BITS = 16
@@ -31,6 +33,7 @@ _KEY_SHIFT = _NODE_BITS + 1
 _PASSES, _LEAST_PASS_CHARS = 16, 1 << 25
 _HASHED_CHARS, _PACKED_CHARS, _CELL_CHARS = 1 << 16, 1 << 22, 1 << 19
 _LEAST_CELL_BITS = 8
+_TASK_CHARS = 1 << 23
 # Substrings this wide rarely agree by chance. What a segment has beyond that goes into the stride.
 _TELLING_WIDTH, _LONGEST_STRIDE = 18, 4
 
@@ -89,21 +92,35 @@ def segment_buckets(lines: DataFrame, tolerance: Tolerance) -> DataFrame | None:
     classes = list(tolerance.classes(longest))
     sizes = lines.selectExpr(*(f"sum(if(chars BETWEEN {c.shortest} AND {c.longest}, chars, 0))" for c in classes))
     sizes, found = np.array(sizes.first()), []
-    for part in portions(sizes, max(_LEAST_PASS_CHARS, total // _PASSES + 1)):
-        some, cell_bits = classes[part], max(_LEAST_CELL_BITS, int(sizes[part].sum() // _CELL_CHARS).bit_length())
-        within = lines.where(F.col("chars").between(some[0].shortest, tolerance.reach(some[-1].longest)))
-        pack = partial(_packed_entries, tolerance=tolerance, classes=some, cell_bits=cell_bits)
-        packed = within.select("node", "chars", "line").mapInArrow(pack, "cell BIGINT, base BIGINT, entries BINARY")
-        cells = packed.repartition("cell").sortWithinPartitions("cell")
-        met = cells.mapInArrow(_meetings, "bucket BIGINT, node BIGINT")
-        found.append(materialise(met.groupBy("bucket", "node").agg(F.count("*").alias("keys"))))
+    pass_chars, slots = max(_LEAST_PASS_CHARS, total // _PASSES + 1), task_slots(lines.sparkSession)
+    for part in portions(sizes, pass_chars):
+        some, chars = classes[part], int(sizes[part].sum())
+        reach, tasks = min(longest, tolerance.reach(some[-1].longest)), slots * (1 + chars // (slots * _TASK_CHARS))
+        within = lines.where(F.col("chars").between(some[0].shortest, reach)).select("node", "chars", "line")
+        within, cell_bits = within.coalesce(tasks), max(_LEAST_CELL_BITS, (chars // _CELL_CHARS).bit_length())
+        # Where most lines have one length, as in wrapped text, that class takes several passes over shares of its keys.
+        shares = 1 + chars // (3 * pass_chars)
+        for share in range(shares):
+            pack = partial(
+                _packed_entries, tolerance=tolerance, classes=some, cell_bits=cell_bits, share=share, shares=shares
+            )
+            packed = within.mapInArrow(pack, "cell BIGINT, base BIGINT, entries BINARY")
+            cells = packed.repartition(tasks, "cell").sortWithinPartitions("cell")
+            met = cells.mapInArrow(_meetings, "bucket BIGINT, node BIGINT")
+            members = met.groupBy("bucket", "node").agg(F.count("*").alias("keys"))
+            found.append(plausible_members(members, within, tolerance.limit, reach, tasks))
     return reduce(DataFrame.union, found)
 
 
 def _packed_entries(
-    batches: Iterator[pa.RecordBatch], tolerance: Tolerance, classes: list[LengthClass], cell_bits: int
+    batches: Iterator[pa.RecordBatch],
+    tolerance: Tolerance,
+    classes: list[LengthClass],
+    cell_bits: int,
+    share: int,
+    shares: int,
 ) -> Iterator[pa.RecordBatch]:
-    """The lines' entries, in a row for each ``cell`` of keys and each ``base``: the high bits of the nodes."""
+    """The lines' entries, in a row for each ``cell`` of this share of keys and each ``base``: the nodes' high bits."""
     for batch in batches:
         bases = batch["node"].to_numpy() >> _NODE_BITS << _NODE_BITS
         for start, count in zip(*runs(bases), strict=True):
@@ -112,12 +129,18 @@ def _packed_entries(
                 few = (lines[part] for part in portions(lines["chars"].to_numpy(), _HASHED_CHARS))
                 made = [entries for each in few for entries in _entries(each, tolerance, classes)]
                 if made:
-                    entries = np.concatenate(made)
-                    entries.sort()
-                    cells = (entries >> 64 - cell_bits).view(np.int64)
-                    first, counts = runs(cells)
-                    columns = [cells[first], np.full(len(first), bases[start]), as_binaries(counts, entries)]
-                    yield pa.record_batch(columns, ["cell", "base", "entries"])
+                    cells, entries = _by_cell(np.concatenate(made), cell_bits)
+                    columns = [cells, np.full(len(cells), bases[start]), entries]
+                    rows = pa.record_batch(columns, ["cell", "base", "entries"])
+                    yield rows.filter(pa.array(cells % shares == share)) if shares > 1 else rows
+
+
+def _by_cell(entries: np.ndarray, cell_bits: int) -> tuple[np.ndarray, pa.Array]:
+    """The cells that occur, and the entries of each. In a narrow type, cells are sorted in linear time."""
+    cells = (entries >> 64 - cell_bits).astype(np.min_scalar_type((1 << cell_bits) - 1))
+    order = np.argsort(cells, kind="stable")
+    first, counts = runs(cells.take(order))
+    return cells[order[first]].astype(np.int64), as_binaries(counts, entries.take(order))
 
 
 def _entries(lines: pa.RecordBatch, tolerance: Tolerance, classes: list[LengthClass]) -> Iterator[np.ndarray]:
@@ -163,9 +186,14 @@ def _buckets_of_cell(cell: pa.RecordBatch) -> pa.RecordBatch:
     """The lines under each key that is both indexed and probed, if they are several. The least names the bucket."""
     counts, entries = from_binaries(cell["entries"], np.uint64)
     bits = len(entries).bit_length()
-    numbered = np.sort((entries >> _KEY_SHIFT) * GOLDEN >> bits << bits | np.arange(len(entries), dtype=np.uint64))
+    hashes = (entries >> _KEY_SHIFT) * GOLDEN
+    # Most probes meet no segment. A table of the segments' leading bits spares sorting those.
+    slots, is_indexed = (hashes >> 63 - bits).view(np.int64), np.zeros(2 << bits, bool)
+    is_indexed[slots[entries & 1 << _NODE_BITS != 0]] = True
+    places = np.flatnonzero(is_indexed.take(slots))
+    numbered = np.sort(hashes[places] >> bits << bits | places.view(np.uint64))
     as_next = (numbered[1:] ^ numbered[:-1]) < 1 << bits
-    numbered = numbered[np.append(as_next, False) | np.append(False, as_next)]
+    numbered = numbered[np.flatnonzero(np.append(as_next, False) | np.append(False, as_next))]
     keys, places = numbered >> bits, (numbered & (1 << bits) - 1).view(np.int64)
     entries = entries[places].view(np.int64)
     nodes = np.repeat(cell["base"].to_numpy(), counts)[places] | entries & (1 << _NODE_BITS) - 1

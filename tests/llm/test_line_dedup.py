@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from siftline.llm import queries
+from siftline.llm import long_lines, queries
 from siftline.llm.buckets import visit_tiles
 from siftline.llm.edit_distance import FoldedLines, within_edits
 from siftline.llm.line_dedup import remove_repeated_lines
@@ -157,6 +157,45 @@ def test_lines_that_share_a_long_opening_are_not_compared_with_each_other(spark,
     assert values(cleaned.where("text = ''"), "doc_id") == [5000] and sum(compared) < 5000
 
 
+def test_no_text_is_shuffled_for_paragraphs_that_only_share_phrases(spark, monkeypatch):
+    def counting_visit(tiles, *arguments):
+        shuffled.append(tiles.count())
+        return visit_tiles(tiles, *arguments)
+
+    monkeypatch.setattr("siftline.llm.line_dedup.visit_tiles", counting_visit)
+    chance, shuffled = random.Random(7), []
+    phrases = [prose(chance, 20)[:36] for _ in range(40)]
+    texts = ["".join(chance.choice(phrases) + prose(chance, 60)[:120] for _ in range(3)) for _ in range(1000)]
+    cleaned = remove_repeated_lines(documents(spark, [*texts, f"{texts[9][:200]} whizz {texts[9][200:]}"]))
+    assert values(cleaned.where("text = ''"), "doc_id") == [1000] and sum(shuffled) < 50
+
+
+def test_a_crowded_bucket_is_screened_without_losing_a_line(spark, monkeypatch, either_way):
+    monkeypatch.setattr("siftline.llm.sketches._BLOCK_ROWS", 16)
+    chance = random.Random(8)
+    opening = prose(chance, 12)[:40]
+    texts = [(opening + prose(chance, 60))[: chance.randint(200, 210)] for _ in range(80)]
+    texts += ["".join(edited(chance, text, chance.randint(6, 12), "xyz")) for text in texts[::2]]
+    cleaned = remove_repeated_lines(documents(spark, texts))
+    assert values(cleaned, "text", "removed_lines") == plainly_cleaned(texts)
+
+
+def test_lines_of_one_length_are_indexed_a_share_at_a_time(spark, monkeypatch):
+    def counting_entries(batches, **options):
+        for batch in packed_entries(batches, **options):
+            shuffled[options.get("share", 0)].add(batch.nbytes)
+            yield batch
+
+    packed_entries, shuffled = long_lines._packed_entries, [spark.sparkContext.accumulator(0) for _ in range(3)]
+    monkeypatch.setattr(long_lines, "_packed_entries", counting_entries)
+    monkeypatch.setattr(long_lines, "_LEAST_PASS_CHARS", 6000)
+    chance = random.Random(9)
+    texts = [prose(chance, 40)[:80] for _ in range(300)]
+    copies = ["".join("#" if place % 16 == 8 and place > 16 else each for place, each in enumerate(t)) for t in texts]
+    assert values(remove_repeated_lines(documents(spark, texts + copies)), "text") == texts + [""] * 300
+    assert max(each.value for each in shuffled) < sum(each.value for each in shuffled) / 2
+
+
 def test_a_removed_line_still_counts_and_blank_or_short_lines_are_spared(spark):
     line = "a line that is long enough "
     texts = [f"{line}aaaa\n\nYes.\n \nYes.", f"{line}aabb\n\nYes!\n ", f"{line}bbbb"]
