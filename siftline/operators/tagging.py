@@ -66,12 +66,13 @@ class TextTagger:
         Ties go to the value that sorts first. The model is broadcast if its measured size allows it,
         and joined otherwise, with the same result.
         """
-        types, weights = self.store.properties(self.name)["types"], measure(self.store.read(self.name))
+        types, weights = self.store.properties(self.name)["types"], self.store.read(self.name)
+        packed = measure(_packed_by_class(weights))
         rows = rows.withColumn("_terms", F.array_append("terms", _ANY_TEXT))
-        if weights.count and weights.fits_broadcast:
-            rows = rows.withColumn("_best", _broadcast_model(weights.rows)("_terms"))
+        if packed.count and packed.fits_broadcast:
+            rows = rows.withColumn("_best", _broadcast_model(packed.rows)("_terms"))
         else:
-            rows = once_per_value(rows, "_terms", lambda texts: _joined_with_model(texts, weights.rows))
+            rows = once_per_value(rows, "_terms", lambda texts: _joined_with_model(texts, weights))
         best = F.when(F.isnotnull("terms"), F.map_from_entries("_best"))
         typed = {f"predicted_{tag}": F.try_element_at(best, F.lit(tag)).cast(kind) for tag, kind in types.items()}
         return rows.withColumns(typed).drop("_best", "_terms")
@@ -121,15 +122,25 @@ def _joined_with_model(texts: DataFrame, weights: DataFrame) -> DataFrame:
     return named.join(best, "text").drop("text")
 
 
-def _broadcast_model(weights: DataFrame):
+def _packed_by_class(weights: DataFrame) -> DataFrame:
+    """(tag, value, terms, weights): the model as it is broadcast, without the names repeated for every weight.
+
+    A row holds at most one weight per term bucket, however many texts were learned from.
+    """
+    classes = weights.groupBy("tag", "value").agg(F.expr("collect_list(struct(term, weight)) AS own"))
+    return classes.selectExpr("tag", "value", "own.term AS terms", "own.weight AS weights")
+
+
+def _broadcast_model(packed: DataFrame):
     """A function from terms to the likeliest (tag, value) of every tag."""
-    table = weights.toArrow().sort_by([("tag", "ascending"), ("value", "ascending"), ("term", "descending")])
-    terms = table["term"].to_numpy()
-    classes = table.select(["tag", "value"]).filter(terms == _ANY_TEXT).to_struct_array().combine_chunks()
+    table = packed.toArrow().sort_by([("tag", "ascending"), ("value", "ascending")])
+    term_lists, weights = table["terms"].combine_chunks(), pc.list_flatten(table["weights"]).to_numpy()
+    terms, class_numbers = term_lists.flatten().to_numpy(), pc.list_parent_indices(term_lists).to_numpy()
+    classes = table.select(["tag", "value"]).to_struct_array().combine_chunks()
     bounds = [0, *pc.run_end_encode(classes.field("tag")).run_ends.to_pylist()]
     by_term = np.argsort(terms, kind="stable")
-    postings = np.cumsum(terms == _ANY_TEXT)[by_term] - 1, table["weight"].to_numpy()[by_term], np.bincount(terms)
-    shipped = weights.sparkSession.sparkContext.broadcast((classes, postings))
+    postings = class_numbers[by_term], weights[by_term], np.bincount(terms)
+    shipped = packed.sparkSession.sparkContext.broadcast((classes, postings))
 
     @F.arrow_udf("array<struct<tag: string, value: string>>")
     def best_classes(term_lists: pa.Array) -> pa.Array:

@@ -8,6 +8,7 @@ import pytest
 
 from siftline.operators.tagging import TextTagger, with_terms
 from siftline.plans import learning
+from siftline.session import BROADCAST_BYTES, setting
 from siftline.sources.store import Store
 from siftline.sources.tables import stream_table
 from siftline.streaming.runner import AppendTable, finish
@@ -102,3 +103,17 @@ def test_a_model_too_large_to_broadcast_predicts_the_same(spark, data_dir, reque
     broadcast = by_key(learning.learn_call_tags(spark, data_dir))
     request.getfixturevalue("no_broadcast")
     assert by_key(learning.learn_call_tags(spark, data_dir)) == broadcast
+
+
+def test_a_model_is_broadcast_whenever_its_weights_fit(spark, target):
+    label = "concat('a tag value with a rather long name ', id % 4) AS shelf"
+    text = "concat_ws(' ', chr(97 + id % 4), translate(string(id), '0123456789', 'ghijklmnop')) AS text"
+    rows, store = with_terms(spark.range(400).selectExpr("id", label, text), "text"), Store(spark, target)
+    tagger = TextTagger(store, "shelves").train(rows, ["shelf"])
+    with setting(spark, BROADCAST_BYTES, str(20 * store.read("shelves").count())):
+        broadcast = tagger.predict(rows)
+    with setting(spark, BROADCAST_BYTES, str(10 * store.read("shelves").count())):
+        joined = tagger.predict(rows)
+    plans = [each._jdf.queryExecution().optimizedPlan().toString() for each in (broadcast, joined)]
+    assert ["Join" in plan for plan in plans] == [False, True]
+    assert values(broadcast, "predicted_shelf") == values(joined, "predicted_shelf") == values(rows, "shelf")
