@@ -14,17 +14,23 @@ from siftline.functions.text import Unit
 
 _SIGN_BITS = 32
 _MINHASHES, _MINHASH_BITS = 7, 9
-_TOKENS_PER_STEP = 2048
+# From this share of a block's texts on, a column in a matrix product costs less than listing a token's pairs.
+_COMMON_SHARE = 1 / 16
+_PAIRS_PER_STEP = 1 << 16
 _GRID = 2.0**26
 
 
-class Scorer(NamedTuple):
-    """``merit(rows)`` is a matrix that ranks the entries for those rows; ``score(rows, others)`` is exact."""
+class Comparison(NamedTuple):
+    """``merit`` is a matrix that ranks some entries for some queries; ``score(rows, columns)`` is exact."""
 
-    merit: Callable[[np.ndarray], np.ndarray]
+    merit: np.ndarray
     score: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+# Compares the points at some places of a block with those in a range of it.
+Scorer = Callable[[np.ndarray, slice], Comparison]
+
+
 @dataclass(frozen=True)
 class Vectors:
     """Cosine of dense vectors, sorted by the signs of random projections (Charikar, 2002).
@@ -41,24 +47,31 @@ class Vectors:
         planes = np.random.RandomState(0).standard_normal((passes, points.shape[1], _SIGN_BITS))
         return np.hstack([np.packbits(points @ each > 0, axis=1).view(">u4") for each in planes]).astype(np.int64)
 
-    def scorer(self, values: pa.Array, entries: int) -> Scorer:
-        """Compare the points of a block with its first ``entries`` points."""
+    def scorer(self, values: pa.Array) -> Scorer:
+        """Prepare a block of points for comparison."""
         points = unit_rows(to_matrix(values))
-        return Scorer(
-            merit=lambda rows: points[rows] @ points[:entries].T,
-            score=lambda rows, others: (points[rows] * points[others]).sum(axis=1),
-        )
+
+        def compare(queries: np.ndarray, entries: slice) -> Comparison:
+            left, right = points[queries], points[entries]
+            return Comparison(left @ right.T, lambda rows, columns: (left[rows] * right[columns]).sum(axis=1))
+
+        return compare
 
 
 class RoundedVectors(Vectors):
     """Cosine to six decimals, which comes out the same however the vectors are cut into blocks."""
 
-    def scorer(self, values: pa.Array, entries: int) -> Scorer:
+    def scorer(self, values: pa.Array) -> Scorer:
         points = on_grid(values)
-        return Scorer(
-            merit=lambda rows: grid_cosines(points[rows] @ points[:entries].T),
-            score=lambda rows, others: grid_cosines((points[rows] * points[others]).sum(axis=1)),
-        )
+
+        def compare(queries: np.ndarray, entries: slice) -> Comparison:
+            left, right = points[queries], points[entries]
+            return Comparison(
+                merit=grid_cosines(left @ right.T),
+                score=lambda rows, columns: grid_cosines((left[rows] * right[columns]).sum(axis=1)),
+            )
+
+        return compare
 
 
 def on_grid(vectors: pa.Array) -> np.ndarray:
@@ -89,21 +102,57 @@ class Texts:
                 key[:] = (key << _MINHASH_BITS) | ((smallest >> 24) % (1 << _MINHASH_BITS))
         return keys.T.astype(np.int64)
 
-    def scorer(self, values: pa.Array, entries: int) -> Scorer:
-        """Compare the texts of a block with its first ``entries`` texts."""
+    def scorer(self, values: pa.Array) -> Scorer:
+        """Prepare a block of texts for comparison."""
         sets = token_sets(values, self.unit)
-        repeated = np.bincount(sets.codes)[sets.codes] > 1
-        owners, codes = sets.rows[repeated], np.unique(sets.codes[repeated], return_inverse=True)[1]
-        shared = np.zeros((len(values), entries), np.float32)
-        for first in range(0, codes.max(initial=-1) + 1, _TOKENS_PER_STEP):
-            inside = (codes >= first) & (codes < first + _TOKENS_PER_STEP)
-            holds = np.zeros((len(values), codes[inside].max() - first + 1), np.float32)
-            holds[owners[inside], codes[inside] - first] = 1
-            shared += holds @ holds[:entries].T
-        return Scorer(
-            merit=lambda rows: np.square(shared[rows]) / sets.sizes[:entries].astype(np.float32),
-            score=lambda rows, others: set_cosine(shared[rows, others], sets.sizes[rows], sets.sizes[others]),
-        )
+        overlaps = _Overlaps(sets)
+
+        def compare(queries: np.ndarray, entries: slice) -> Comparison:
+            shared, left, right = overlaps.count(queries, entries), sets.sizes[queries], sets.sizes[entries]
+            merit = np.square(shared)
+            merit /= right.astype(np.float32)
+            return Comparison(merit, lambda rows, others: set_cosine(shared[rows, others], left[rows], right[others]))
+
+        return compare
+
+
+class _Overlaps:
+    """Counts the tokens that texts share: common ones by a matrix product, and the others by an inverted index.
+
+    The vocabulary grows with a block but its common part does not, so a pair costs the same in a block of any size.
+    """
+
+    def __init__(self, sets: TokenSets):
+        texts, holders = len(sets.sizes), np.bincount(sets.codes)
+        is_common = holders > max(1, _COMMON_SHARE * texts)
+        common, rare = is_common[sets.codes], (~is_common & (holders > 1))[sets.codes]
+        columns = np.zeros((is_common.sum(), texts), bool)
+        columns[(np.cumsum(is_common) - 1)[sets.codes[common]], sets.rows[common]] = True
+        # Tokens that only occur together, as in a set phrase, are one column that counts for them all.
+        patterns = np.packbits(columns, axis=1).view(f"V{(texts + 7) // 8}").ravel()
+        _, distinct, weights = np.unique(patterns, return_index=True, return_counts=True)
+        self.holds, self.weights = columns[distinct].T.astype(np.float32, order="C"), weights.astype(np.float32)
+        self.tokens, self.counts = sets.codes[rare] << 32, np.bincount(sets.rows[rare], minlength=texts)
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.index = np.sort(self.tokens | sets.rows[rare])
+        self.owners = self.index & 0xFFFFFFFF
+
+    def count(self, queries: np.ndarray, entries: slice) -> np.ndarray:
+        shared = (self.holds[queries] * self.weights) @ self.holds[entries].T
+        tokens = self.tokens[_ranges(self.starts[queries], self.counts[queries])]
+        first = np.searchsorted(self.index, tokens | entries.start)
+        hits = np.searchsorted(self.index, tokens | entries.stop) - first
+        origins = np.repeat(np.arange(len(queries)) * shared.shape[1] - entries.start, self.counts[queries])
+        cuts = np.flatnonzero(np.diff(np.cumsum(hits) // _PAIRS_PER_STEP)) + 1
+        for part in map(slice, [0, *cuts], [*cuts, len(hits)]):
+            cells = np.repeat(origins[part], hits[part]) + self.owners[_ranges(first[part], hits[part])]
+            np.add.at(shared.reshape(-1), cells, np.float32(1))
+        return shared
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The integer ranges with these starts and lengths, one after the other."""
+    return np.repeat(starts + counts - np.cumsum(counts), counts) + np.arange(counts.sum())
 
 
 Space = Vectors | Texts

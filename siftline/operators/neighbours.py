@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siftline.functions.arrays import to_lists, top_columns
-from siftline.functions.spaces import RoundedVectors, Space, grid_cosines, on_grid
+from siftline.functions.spaces import RoundedVectors, Scorer, Space, grid_cosines, on_grid
 from siftline.operators.checkpoints import Measured, materialise, measured_copy
 from siftline.operators.joins import lookup_join
 from siftline.operators.ordering import number_rows
@@ -29,6 +29,7 @@ MIN_BLOCK = 256
 
 # A task scores so many queries against so many entries at once.
 _ROWS_PER_STEP, _ENTRIES_PER_STEP = 1024, 4096
+_TILES_PER_TASK = 16
 
 
 def is_valid_vector(vector: str, dimensions: int) -> Column:
@@ -119,14 +120,16 @@ def _best_of_blocks(members: DataFrame, space: Space, k: int, min_score: float,
     def best_in_block(block: pa.Table) -> pa.Table:
         block = block.sort_by([("entry_id", "ascending"), ("query_id", "ascending")])
         queries, entries = np.flatnonzero(block["query_id"].is_valid()), len(block) - block["entry_id"].null_count
-        values, steps = block["value"].combine_chunks(), np.array_split(queries, 1 + len(queries) // _ROWS_PER_STEP)
-        found = (_best_entries(space, values, some, entries, k) for some in steps)
+        scorer = space.scorer(block["value"].combine_chunks())
+        steps = np.array_split(queries, 1 + len(queries) // _ROWS_PER_STEP)
+        found = (_best_entries(scorer, some, entries, k) for some in steps)
         rows, others, scores = map(np.concatenate, zip(*found))
         pairs = {"id": block["query_id"].take(rows), "neighbour_id": block["entry_id"].take(others), "score": scores}
         return pa.table(pairs).filter(scores >= min_score)
 
-    # Scoring costs far more than its input's size suggests, so the number of tasks follows the blocks.
-    tasks = max(min(tiles, task_slots(members.sparkSession)), tiles // 64)
+    # Scoring costs far more than its input's size suggests, so tasks follow the blocks, in whole waves.
+    slots = task_slots(members.sparkSession)
+    tasks = min(tiles, slots * (1 + tiles // (slots * _TILES_PER_TASK)))
     blocks = members.repartition(tasks, "block", "chunk").groupBy("block", "chunk")
     found = blocks.applyInArrow(best_in_block, schema).repartition("id")
     distinct = found.groupBy("id", "neighbour_id").agg(F.max("score").alias("score"))
@@ -134,16 +137,17 @@ def _best_of_blocks(members: DataFrame, space: Space, k: int, min_score: float,
     return distinct.select("id", place.alias("neighbour_no"), "neighbour_id", "score").where(F.col("neighbour_no") <= k)
 
 
-def _best_entries(space: Space, values: pa.Array, queries: np.ndarray, entries: int, k: int) -> list[np.ndarray]:
-    """(query, entry, score) of each query's ``k`` best among the first ``entries`` values."""
-    found = []
+def _best_entries(scorer: Scorer, queries: np.ndarray, entries: int, k: int) -> list[np.ndarray]:
+    """(query, entry, score) of each query's ``k`` best among the first ``entries`` points of a block."""
+    found, end = [], 0
     for part in np.array_split(np.arange(entries), 1 + entries // _ENTRIES_PER_STEP):
-        scorer = space.scorer(values.take(np.concatenate([part, queries])), len(part))
-        merit = scorer.merit(len(part) + np.arange(len(queries)))
+        start, end = end, end + len(part)
+        merit, score = scorer(queries, slice(start, end))
         # In a self-join a point is query and entry in one row, and must not find itself.
-        merit[queries[:, None] == part] = -np.inf
+        own = np.flatnonzero((start <= queries) & (queries < end))
+        merit[own, queries[own] - start] = -np.inf
         rows, others = top_columns(merit, k)
-        found.append((queries[rows], part[others], scorer.score(len(part) + rows, others)))
+        found.append((queries[rows], part[others], score(rows, others)))
     rows, others, scores = map(np.concatenate, zip(*found))
     order = np.lexsort((others, -scores, rows))
     best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from siftline.functions.spaces import Vectors
-from siftline.operators.neighbours import block_plan, knn_join
+from siftline.functions.arrays import token_sets
+from siftline.functions.spaces import Texts, Vectors
+from siftline.operators.neighbours import block_plan, knn_join, knn_self_join
 from siftline.plans import retrieval
 from siftline.sources.store import Store
 from tests.support import by_key, cosine, stored_rows, words
@@ -86,6 +89,37 @@ def test_lookalikes_come_close_to_the_exact_ones(spark, data_dir):
     assert sum(score for each in found.values() for _, score in each) >= 0.95 * exact
 
 
+def test_a_block_is_tokenised_once_however_many_steps_it_takes(spark, monkeypatch):
+    def counting_sets(values, unit):
+        tokenised.add(len(values))
+        return token_sets(values, unit)
+
+    tokenised, chance = spark.sparkContext.accumulator(0), np.random.default_rng(5)
+    monkeypatch.setattr("siftline.functions.spaces.token_sets", counting_sets)
+    monkeypatch.setattr("siftline.operators.neighbours._ROWS_PER_STEP", 30)
+    monkeypatch.setattr("siftline.operators.neighbours._ENTRIES_PER_STEP", 70)
+    sets = [{f"w{number}" for number in chance.zipf(1.3, 20)} for _ in range(200)]
+    texts = spark.createDataFrame([(key, " ".join(each)) for key, each in enumerate(sets)], ["id", "text"])
+    found = neighbour_lists(knn_self_join(texts, Texts(), 3))
+    for own, each in enumerate(sets):
+        exact = sorted((cosine(each, other) for other in sets if other is not each), reverse=True)
+        assert [score for _, score in found[own]] == pytest.approx(exact[:3])
+    # Sampling and sorting the keys read every text too.
+    assert 0 < tokenised.value <= 3 * len(sets)
+
+
+def test_rare_words_take_no_column_of_a_block():
+    texts = pa.array([f"common left{place // 2} right{(place + 1) // 2}" for place in range(4000)])
+    tracemalloc.start()
+    try:
+        merit, score = Texts().scorer(texts)(np.array([2001]), slice(2000, 2004))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert score(np.zeros(4, int), np.arange(4)).tolist() == [2 / 3, 1, 2 / 3, 1 / 3]
+    assert merit.argmax() == 1 and peak < 4 << 20
+
+
 def test_cells_are_stable_stored_apart_and_independent_of_the_files(spark, tables, target, tmp_path):
     vectors = np.random.default_rng(3).normal(size=(900, 64))
     vectors[:300] = vectors[0]
