@@ -7,6 +7,7 @@ import pytest
 from pyspark import TaskContext
 
 import corpus_pipeline
+from siftline.llm.buckets import visit_tiles
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_survive, documents, with_clashing_columns
 from tests.support import assert_same_rows, by_key, stored_rows
 
@@ -56,6 +57,18 @@ def test_a_near_copy_leaves_no_remnant_of_its_edited_paragraphs(spark, data_dir,
     assert_same_rows(STAGES["line_dedup"](spark, docs, data_dir), [(0, "\n".join(paragraphs))])
 
 
+def test_common_phrases_do_not_multiply_the_text_of_the_line_stage(spark, data_dir, fresh_text, monkeypatch):
+    def weighing_visit(tiles, *arguments):
+        copied.append(tiles.selectExpr("coalesce(sum(length(line)), 0)").first()[0])
+        return visit_tiles(tiles, *arguments)
+
+    monkeypatch.setattr("siftline.llm.line_dedup.visit_tiles", weighing_visit)
+    chance, copied, phrases = random.Random(1), [], [fresh_text(30)[:36] for _ in range(20)]
+    texts = ["".join(chance.choice(phrases) + fresh_text(80)[:120] for _ in range(3)) for _ in range(300)]
+    assert_same_rows(STAGES["line_dedup"](spark, documents(spark, texts), data_dir), list(enumerate(texts)))
+    assert sum(copied) < sum(map(len, texts)) / 10
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, data_dir, fresh_text, name):
     rows = [*enumerate(ODD_TEXTS), (None, fresh_text()), *[(20, fresh_text())] * 2, (21, fresh_text(5000))]
