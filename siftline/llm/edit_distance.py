@@ -74,8 +74,10 @@ class FoldedLines:
         """For each pair of line numbers, whether the folded lines are within its limit."""
         short = np.where(self.lengths[first] <= self.lengths[second], first, second)
         long, close = first + second - short, np.zeros(len(first), bool)
-        order = np.flatnonzero(self.lengths[long] - self.lengths[short] <= limits)
-        order = order[np.argsort(limits[order], kind="stable")]
+        goals = self.lengths[long] - self.lengths[short]
+        # Pairs that are tested together follow all diagonals that any of them needs, so like ones go together.
+        order = np.flatnonzero(goals <= limits)
+        order = order[np.lexsort([goals[order], limits[order] >> 2])]
         for pairs in (order[part] for part in portions(limits[order] + 1, _DIAGONALS_AT_ONCE)):
             close[pairs] = self._reach_the_end(short[pairs], long[pairs], limits[pairs])
         return close

@@ -1,12 +1,16 @@
 """The segment index of an edit join in which the edits allowed grow with the length of a line.
 
-The longer of two lines is cut into one segment more than the edits that it allows, so some segment
-``i`` survives in the shorter one, with at most ``i`` edits before it. Segments are indexed under the
-length classes of the lines within reach, and under the zones of such a line that they can move to.
-A line probes with its substrings at a fixed stride, and a segment is indexed once for each phase of
-that stride, so no close pair is missed. That makes almost a key per character: keys are therefore
-shuffled in packed arrays instead of rows, a few length classes at a time. A pass leaves behind only
-the meetings that :mod:`siftline.llm.sketches` cannot rule out.
+The longer of two lines is cut into one segment more than the edits that it allows. Take the last segment
+``i`` that has ``i`` edits before it: it survives in the shorter line, and the next one has one edit at most.
+Lines therefore meet only if they share a segment and also one of two stretches after it: the near one, or
+the far one moved by up to a character. Unrelated lines of a large corpus often do the first, and rarely both.
+
+Each window of a segment's length picks an anchor by its own content, so equal windows pick the same one
+and no close pair is missed. A line probes with the substrings at all its anchors. A segment is indexed
+by the one at its anchor, under the length classes of the lines within reach and under the zones of such
+a line that it can move to. That makes a key for every four characters: keys are therefore shuffled in
+packed arrays instead of rows, a few length classes at a time. A pass leaves behind only the meetings
+that :mod:`siftline.llm.sketches` cannot rule out.
 """
 
 from __future__ import annotations
@@ -21,21 +25,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftline.llm.anchors import TRAIL_BITS, TRAIL_CHARS, AnchoredLines
 from siftline.llm.batches import as_binaries, from_binaries, owners, portions, ranges, runs, whole_groups
-from siftline.llm.edit_distance import FoldedLines
 from siftline.llm.sketches import plausible_members
-from siftline.llm.words import GOLDEN
 from siftline.session import task_slots
 
-# From the top, an entry holds a key, one bit that marks a segment, and the low bits of its line's node.
-_NODE_BITS = 16
-_KEY_SHIFT = _NODE_BITS + 1
-_PASSES, _LEAST_PASS_CHARS = 16, 1 << 25
-_HASHED_CHARS, _PACKED_CHARS, _CELL_CHARS = 1 << 16, 1 << 22, 1 << 19
+# An entry is three words: a key, a tag, and the trail of the far stretch with a character to either side.
+# From the top, a tag holds a hash of the near stretch, two bits for its roles, and the low bits of its line's node.
+_ENTRY, _NODE_BITS = ["keys", "tags", "trails"], 16
+_SEGMENT, _PROBE, _NEAR_SHIFT = 1 << _NODE_BITS, 2 << _NODE_BITS, _NODE_BITS + 2
+_PASSES, _LEAST_PASS_CHARS = 8, 1 << 26
+_HASHED_CHARS, _PACKED_CHARS, _CELL_CHARS = 1 << 17, 1 << 22, 1 << 20
 _LEAST_CELL_BITS = 8
-_TASK_CHARS = 1 << 23
-# Substrings this wide rarely agree by chance. What a segment has beyond that goes into the stride.
-_TELLING_WIDTH, _LONGEST_STRIDE = 18, 4
+_TASK_CHARS = 1 << 24
+# A key and a near stretch this wide together rarely agree by chance. What a segment has left goes into the stride.
+_TELLING_WIDTH, _LONGEST_STRIDE = 21, 8
 
 
 class LengthClass(NamedTuple):
@@ -43,8 +47,9 @@ class LengthClass(NamedTuple):
 
     shortest: int
     longest: int
-    width: int
+    segment: int
     stride: int
+    near: int
     zone: int
 
 
@@ -63,6 +68,11 @@ class Tolerance:
         """The first length that allows more than ``edits``."""
         return (self.edits + 1) * self.chars_per_edit
 
+    @property
+    def far(self) -> int:
+        """The length of the far stretch: half of the shortest segment, as far as a trail holds it."""
+        return min(TRAIL_CHARS - 2, (self.grows_from // (self.edits + 2) + 1) // 2)
+
     def reach(self, chars: int) -> int:
         """No line that is close to one of this length is longer than this."""
         return chars + max(self.edits, chars // (self.chars_per_edit - 1))
@@ -74,8 +84,9 @@ class Tolerance:
             longest = shortest + shortest // 4
             edits = max(shortest, self.grows_from) // self.chars_per_edit
             segment = edits * self.chars_per_edit // (edits + 1)
-            stride = min(max(1, segment - _TELLING_WIDTH + 1), _LONGEST_STRIDE)
-            yield LengthClass(shortest, longest, segment - stride + 1, stride, 2 * edits)
+            near = min(max(0, segment - self.far - 1), TRAIL_CHARS)
+            stride = min(max(1, segment + near - _TELLING_WIDTH + 1), _LONGEST_STRIDE)
+            yield LengthClass(shortest, longest, segment, stride, near, 2 * edits)
             shortest = longest + 1
 
 
@@ -86,13 +97,14 @@ def segment_buckets(lines: DataFrame, tolerance: Tolerance) -> DataFrame | None:
     the same smallest node make one bucket, and ``keys`` counts those that a line is under. Returns None if
     no line is long enough.
     """
-    total, longest = lines.agg(F.sum("chars"), F.max("chars")).first()
-    if not total or longest < tolerance.grows_from:
+    lengths, sums = (column.to_numpy() for column in lines.groupBy("chars").sum("chars").toArrow().columns)
+    if (longest := int(lengths.max(initial=0))) < tolerance.grows_from:
         return None
-    classes = list(tolerance.classes(longest))
-    sizes = lines.selectExpr(*(f"sum(if(chars BETWEEN {c.shortest} AND {c.longest}, chars, 0))" for c in classes))
-    sizes, found = np.array(sizes.first()), []
-    pass_chars, slots = max(_LEAST_PASS_CHARS, total // _PASSES + 1), task_slots(lines.sparkSession)
+    classes, found = list(tolerance.classes(longest)), []
+    # A character of a class with a shorter stride counts for more, as it makes more keys.
+    sizes = np.array([sums[(lengths >= kind.shortest) & (lengths <= kind.longest)].sum() for kind in classes])
+    sizes = sizes * (2 * _LONGEST_STRIDE + 1) // [2 * kind.stride + 1 for kind in classes]
+    pass_chars, slots = max(_LEAST_PASS_CHARS, int(sizes.sum()) // _PASSES + 1), task_slots(lines.sparkSession)
     for part in portions(sizes, pass_chars):
         some, chars = classes[part], int(sizes[part].sum())
         reach, tasks = min(longest, tolerance.reach(some[-1].longest)), slots * (1 + chars // (slots * _TASK_CHARS))
@@ -104,9 +116,9 @@ def segment_buckets(lines: DataFrame, tolerance: Tolerance) -> DataFrame | None:
             pack = partial(
                 _packed_entries, tolerance=tolerance, classes=some, cell_bits=cell_bits, share=share, shares=shares
             )
-            packed = within.mapInArrow(pack, "cell BIGINT, base BIGINT, entries BINARY")
+            packed = within.mapInArrow(pack, "cell BIGINT, base BIGINT, keys BINARY, tags BINARY, trails BINARY")
             cells = packed.repartition(tasks, "cell").sortWithinPartitions("cell")
-            met = cells.mapInArrow(_meetings, "bucket BIGINT, node BIGINT")
+            met = cells.mapInArrow(partial(_meetings, far=tolerance.far), "bucket BIGINT, node BIGINT")
             members = met.groupBy("bucket", "node").agg(F.count("*").alias("keys"))
             found.append(plausible_members(members, within, tolerance.limit, reach, tasks))
     return reduce(DataFrame.union, found)
@@ -129,77 +141,105 @@ def _packed_entries(
                 few = (lines[part] for part in portions(lines["chars"].to_numpy(), _HASHED_CHARS))
                 made = [entries for each in few for entries in _entries(each, tolerance, classes)]
                 if made:
-                    cells, entries = _by_cell(np.concatenate(made), cell_bits)
-                    columns = [cells, np.full(len(cells), bases[start]), entries]
-                    rows = pa.record_batch(columns, ["cell", "base", "entries"])
+                    cells, entries = _by_cell(cell_bits, *map(np.concatenate, zip(*made, strict=True)))
+                    columns = [cells, np.full(len(cells), bases[start]), *entries]
+                    rows = pa.record_batch(columns, ["cell", "base", *_ENTRY])
                     yield rows.filter(pa.array(cells % shares == share)) if shares > 1 else rows
 
 
-def _by_cell(entries: np.ndarray, cell_bits: int) -> tuple[np.ndarray, pa.Array]:
+def _by_cell(cell_bits: int, lots: np.ndarray, *entries: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
     """The cells that occur, and the entries of each. In a narrow type, cells are sorted in linear time."""
-    cells = (entries >> 64 - cell_bits).astype(np.min_scalar_type((1 << cell_bits) - 1))
+    cells = (lots >> 32 - cell_bits).astype(np.min_scalar_type((1 << cell_bits) - 1))
     order = np.argsort(cells, kind="stable")
     first, counts = runs(cells.take(order))
-    return cells[order[first]].astype(np.int64), as_binaries(counts, entries.take(order))
+    return cells[order[first]].astype(np.int64), [as_binaries(counts, words.take(order)) for words in entries]
 
 
-def _entries(lines: pa.RecordBatch, tolerance: Tolerance, classes: list[LengthClass]) -> Iterator[np.ndarray]:
-    """For each class, the probes of its lines and the segments of the lines that can be close to them."""
-    folded = FoldedLines(lines["line"].to_pylist())
-    chars, limits = folded.lengths, tolerance.limit(folded.lengths)
-    nodes = lines["node"].to_numpy().view(np.uint64) & (1 << _NODE_BITS) - 1
+def _entries(lines: pa.RecordBatch, tolerance: Tolerance, classes: list[LengthClass]) -> Iterator[list[np.ndarray]]:
+    """For each class, the probes of its lines and the segments of the lines that can be close to them.
 
-    def keyed(kind: LengthClass, line: np.ndarray, place: np.ndarray, zone: np.ndarray) -> np.ndarray:
-        keys, at = (zone + (kind.shortest << 32)).view(np.uint64) * GOLDEN, folded.starts[line] + place
-        for done in range(0, kind.width, 8):
-            keys ^= keys >> 29
-            keys += folded.eights[done:][at] & (1 << 8 * min(8, kind.width - done)) - 1
-            keys *= GOLDEN
-        return keys >> _KEY_SHIFT << _KEY_SHIFT | nodes[line]
+    The words of the entries follow their lots: a further word of each key, which decides its cell.
+    """
+    text = AnchoredLines(lines["line"])
+    chars, limits = text.lengths, tolerance.limit(text.lengths)
+    nodes = (lines["node"].to_numpy() & (1 << _NODE_BITS) - 1).astype(np.uint32)
+
+    def keyed(kind: LengthClass, at: np.ndarray, zone: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
+        width = kind.segment - kind.stride + 1
+        keys = text.hashes(at, width, zone + (kind.shortest << 32))
+        near = (text.trails[width:].take(at) & (1 << TRAIL_BITS * kind.near) - 1) * 0x9E3779B1
+        far = text.trails[width + kind.near - 1 :].take(at)
+        return [(keys >> 32).astype(np.uint32), keys.astype(np.uint32), near >> _NEAR_SHIFT << _NEAR_SHIFT | tags, far]
 
     for kind in classes:
-        in_reach = np.flatnonzero((chars >= kind.shortest) & (chars - limits <= kind.longest))
-        if not len(in_reach):
+        in_reach = (chars >= kind.shortest) & (chars - limits <= kind.longest)
+        if not in_reach.any():
             continue
-        probing = in_reach[chars[in_reach] <= kind.longest]
-        counts = (chars[probing] - kind.width) // kind.stride + 1
-        place = ranges(np.zeros_like(counts), counts) * kind.stride
-        yield keyed(kind, np.repeat(probing, counts), place, place // kind.zone)
-
-        indexed = in_reach[chars[in_reach] >= tolerance.grows_from]
-        counts = (limits[indexed] + 1) * kind.stride
-        line, (segment, phase) = np.repeat(indexed, counts), divmod(ranges(np.zeros_like(counts), counts), kind.stride)
-        place = segment * (chars // (limits + 1))[line] + phase
+        probing, anchors = in_reach & (chars <= kind.longest), text.anchors(kind.stride)
+        counts = (limits + 1) * (in_reach & (chars >= tolerance.grows_from))
+        line, segment = owners(counts), ranges(np.zeros_like(counts), counts)
+        at = anchors.take(text.starts[line] + segment * kind.segment).astype(np.int64)
+        place = at - text.starts[line]
         # In a line that is no longer, a move to the right takes an insertion and a deletion for each step.
         first, last = (place - segment) // kind.zone, (place + np.minimum(segment, limits[line] // 2)) // kind.zone
-        each = owners(last - first + 1)
-        yield keyed(kind, line[each], place[each], ranges(first, last - first + 1)) | 1 << _NODE_BITS
+        each, zone = owners(last - first + 1), ranges(first, last - first + 1)
+        # In its line's own class and zone, a segment shares the entry of a probe.
+        apart = np.flatnonzero(zone != np.where(probing[line], place // kind.zone, -1)[each])
+        yield keyed(kind, at[each[apart]], zone[apart], nodes[line[each[apart]]] | _SEGMENT)
+
+        if probing.any():
+            is_segment = np.zeros(len(anchors), bool)
+            is_segment[at] = True
+            counts, at = text.distinct_anchors(kind.stride, np.maximum(0, chars - kind.segment + 1) * probing)
+            tags = np.repeat(nodes | _PROBE, counts) | is_segment.take(at) * np.uint32(_SEGMENT)
+            yield keyed(kind, at, (at - np.repeat(text.starts[:-1], counts)) // kind.zone, tags)
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meetings(batches: Iterator[pa.RecordBatch], far: int) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "cell"):
         for start, count in zip(*runs(batch["cell"].to_numpy()), strict=True):
-            yield _buckets_of_cell(batch.slice(start, count))
-
-
-def _buckets_of_cell(cell: pa.RecordBatch) -> pa.RecordBatch:
-    """The lines under each key that is both indexed and probed, if they are several. The least names the bucket."""
-    counts, entries = from_binaries(cell["entries"], np.uint64)
-    bits = len(entries).bit_length()
-    hashes = (entries >> _KEY_SHIFT) * GOLDEN
-    # Most probes meet no segment. A table of the segments' leading bits spares sorting those.
-    slots, is_indexed = (hashes >> 63 - bits).view(np.int64), np.zeros(2 << bits, bool)
-    is_indexed[slots[entries & 1 << _NODE_BITS != 0]] = True
-    places = np.flatnonzero(is_indexed.take(slots))
-    numbered = np.sort(hashes[places] >> bits << bits | places.view(np.uint64))
+            yield _buckets_of_cell(batch.slice(start, count), far)
+
+
+def _buckets_of_cell(cell: pa.RecordBatch, far: int) -> pa.RecordBatch:
+    """The lines that meet in a key together with its near stretch, or together with its far one."""
+    counts, keys = from_binaries(cell["keys"], np.uint32)
+    places, sizes = _repeated(keys)
+    tags, trails = (from_binaries(cell[name], np.uint32)[1].take(places) for name in ("tags", "trails"))
+    nodes = np.repeat(cell["base"].to_numpy(), counts)[places] | tags & (1 << _NODE_BITS) - 1
+    keys = owners(sizes) << TRAIL_BITS * (TRAIL_CHARS - 2)
+    by_near, near_buckets = _met(keys | tags >> _NEAR_SHIFT, tags, nodes)
+
+    segments = np.flatnonzero(tags & _SEGMENT != 0)
+    each = np.concatenate([np.arange(len(tags)), segments, segments])
+    shifts = np.repeat(np.uint32([TRAIL_BITS, 0, 2 * TRAIL_BITS]), [len(tags), len(segments), len(segments)])
+    stretches = trails[each] >> shifts & (1 << TRAIL_BITS * far) - 1
+    roles = np.append(tags, np.full(2 * len(segments), _SEGMENT, np.uint32))
+    by_far, far_buckets = _met(keys[each] | stretches, roles, nodes[each])
+
+    known = np.full(len(tags), -1)
+    known[by_near] = near_buckets
+    is_new = known[each[by_far]] != far_buckets
+    met = np.append(by_near, each[by_far[is_new]])
+    return pa.record_batch({"bucket": np.append(near_buckets, far_buckets[is_new]), "node": nodes[met]})
+
+
+def _met(keys: np.ndarray, roles: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places under each key that is both indexed and probed, if of several lines. The least names their bucket."""
+    places, sizes = _repeated(keys)
+    first, nodes = np.cumsum(sizes) - sizes, nodes[places]
+    least, roles = np.minimum.reduceat(nodes, first), np.bitwise_or.reduceat(roles[places], first)
+    met = (least < np.maximum.reduceat(nodes, first)) & (roles & _SEGMENT != 0) & (roles & _PROBE != 0)
+    return places[np.repeat(met, sizes)], np.repeat(least[met], sizes[met])
+
+
+def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys that occur more than once, key by key, and how many each has."""
+    bits = len(keys).bit_length()
+    numbered = keys.astype(np.uint64)
+    numbered <<= bits
+    numbered |= np.arange(len(keys), dtype=np.uint64)
+    numbered.sort()
     as_next = (numbered[1:] ^ numbered[:-1]) < 1 << bits
     numbered = numbered[np.flatnonzero(np.append(as_next, False) | np.append(False, as_next))]
-    keys, places = numbered >> bits, (numbered & (1 << bits) - 1).view(np.int64)
-    entries = entries[places].view(np.int64)
-    nodes = np.repeat(cell["base"].to_numpy(), counts)[places] | entries & (1 << _NODE_BITS) - 1
-
-    first, sizes = runs(keys)
-    segments = np.add.reduceat(entries >> _NODE_BITS & 1, first)
-    least = np.minimum.reduceat(nodes, first)
-    met = np.repeat((least < np.maximum.reduceat(nodes, first)) & (segments > 0) & (segments < sizes), sizes)
-    return pa.record_batch({"bucket": np.repeat(least, sizes)[met], "node": nodes[met]})
+    return (numbered & (1 << bits) - 1).view(np.int64), runs(numbered >> bits)[1]
