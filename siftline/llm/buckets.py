@@ -7,6 +7,7 @@ block, which is as much as a task holds at once. Pairs are never written out as
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftline.llm.batches import index_pairs, runs, whole_groups
-from siftline.operators.checkpoints import measured_copy
+from siftline.operators.checkpoints import materialise, measured_copy
 from siftline.operators.joins import lookup_join
 
 
+class NodeSet:
+    """The nodes of some rows. Nodes that count up take a bit each, so a table can be filtered without moving it."""
+
+    _WORD, _BIT = "shiftright(node, 6) AS word", "shiftleft(1L, int(node & 63))"
+
+    def __init__(self, rows: DataFrame):
+        bits = rows.selectExpr(self._WORD, f"{self._BIT} AS bit")
+        self._words = measured_copy(bits.groupBy("word").agg(F.bit_or("bit").alias("bits")))
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        marked = lookup_join(rows.selectExpr("*", self._WORD), self._words, "word")
+        return marked.where(f"bits & {self._BIT} != 0").select(rows.columns)
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        marked = lookup_join(rows.selectExpr("*", self._WORD), self._words, "word", "left")
+        return marked.where(f"coalesce(bits, 0) & {self._BIT} = 0").select(rows.columns)
+
+
 def as_tiles(members: DataFrame) -> DataFrame:
     """Add ``tile`` and ``side``, so that two members of a bucket meet once unless both are ``settled``.
 
@@ -42,6 +61,17 @@ def as_tiles(members: DataFrame) -> DataFrame:
     )
 
 
+def in_waves(tiles: DataFrame, size: int, wave_bytes: int, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``work`` makes of all tiles, which have ``size`` bytes to shuffle, about ``wave_bytes`` of them at a time.
+
+    A row is copied to every tile that it is in, and the copies grow faster than the input. A wave takes whole
+    tiles and frees its shuffles before the next begins, so the copies are never all on disk together.
+    """
+    waves = 1 + size // wave_bytes
+    done = (materialise(work(tiles.where(f"pmod(tile, {waves}) = {wave}"))) for wave in range(waves))
+    return reduce(DataFrame.union, done)
+
+
 def visit_tiles(members: DataFrame, visit: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Bring the members of each ``tile`` together, in order of ``side``, and pass whole tiles to ``visit``."""
     gathered = members.repartition("tile").sortWithinPartitions("tile", "side", "node")

@@ -9,6 +9,7 @@ Short lines all allow the same edits (:mod:`siftline.llm.segments`), and longer
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.llm.batches import offsets_of, owners, portions
-from siftline.llm.buckets import as_tiles, pairs_in_tiles, visit_tiles
+from siftline.llm.buckets import NodeSet, as_tiles, in_waves, pairs_in_tiles, visit_tiles
 from siftline.llm.documents import IDENTITY, identified_texts, with_findings
 from siftline.llm.edit_distance import FoldedLines, within_edits
 from siftline.llm.long_lines import Tolerance, segment_buckets
@@ -26,9 +27,14 @@ from siftline.llm.words import mix
 from siftline.operators.checkpoints import Measured, compressed_copy, materialise, measured_copy
 from siftline.operators.joins import lookup_join
 
+Search = Callable[[DataFrame], DataFrame]
+
 _PLACE = [*IDENTITY, "line_no"]
-_MEMBER = ["bucket", "node", *_PLACE, "line", "load", "settled"]
-_BLOCK_BYTES = 4 << 20
+_MEMBER = ["bucket", "node", *_PLACE, "bytes", "load", "settled"]
+_BLOCK_BYTES, _MEMBER_BYTES = 4 << 20, 64
+# What is copied to buckets at once: this share of the corpus, or so many bytes if that is more.
+_WAVE_SHARE, _LEAST_WAVE_BYTES = 1 / 8, 64 << 20
+_EDITS_BEYOND_PARITIES = 12
 _LONGER_THAN_ANY_LINE = 1 << 31
 
 
@@ -61,27 +67,38 @@ def remove_repeated_lines(
         raise ValueError("chars_per_edit must be more than 2")
     texts, tolerance = identified_texts(docs, key, text), Tolerance(max_edits, chars_per_edit or _LONGER_THAN_ANY_LINE)
     lines = texts.selectExpr(*IDENTITY, r"posexplode(split(text, '\n')) AS (line_no, line)")
-    lines = lines.where(r"line RLIKE r'\S'").selectExpr("*", "xxhash64(line) AS low", "xxhash64(1, line) AS high")
-    grouped = lines.groupBy(F.length("line").alias("chars"), "low", "high").agg(
-        F.min(F.struct(*_PLACE)).alias("first"), F.expr("count(*) AS copies"), F.expr("first(line) AS line")
-    )
-    with compressed_copy(grouped.withColumn("node", F.monotonically_increasing_id())) as distinct:
-        load = f"greatest(1 / {block_rows}, octet_length(line) / {_BLOCK_BYTES}) AS load"
-        editable = distinct.where(F.col("chars") >= min_chars).selectExpr("node", "first.*", "chars", "line", load)
-        edited, members = [], _short_candidates(editable, tolerance)
-        if (buckets := segment_buckets(editable, tolerance)) is not None:
-            met = editable.drop("chars").join(buckets.select("node").distinct(), "node", "left_semi")
-            with compressed_copy(met) as candidates:
-                settled, others = _long_candidates(candidates, buckets, tolerance)
-            edited, members = [settled], members.union(others)
-        edited.append(_edited_lines(members, tolerance, block_rows))
-        repeated = distinct.where("copies > 1").select("low", "high", "first")
-        copied = lines.join(repeated, ["low", "high"]).where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
-        by_document = reduce(DataFrame.union, edited, copied).groupBy(*IDENTITY)
-        removed = materialise(by_document.agg(F.expr("sort_array(collect_set(line_no)) AS numbers")))
+    lines = lines.where(r"line RLIKE r'\S'").selectExpr("*", "length(line) AS chars").sortWithinPartitions("chars")
+    lines = lines.selectExpr("*", "octet_length(line) AS bytes", "xxhash64(line) AS low", "xxhash64(1, line) AS high")
+    with compressed_copy(lines.withColumn("node", F.monotonically_increasing_id())) as stored:
+        copies = _exact_copies(stored)
+        wave_bytes = max(_LEAST_WAVE_BYTES, int(_WAVE_SHARE * (stored.agg(F.sum("bytes")).first()[0] or 0)))
+        load = f"greatest(1 / {block_rows}, bytes / {_BLOCK_BYTES}) AS load"
+        stored = stored.where(F.col("chars") >= min_chars).selectExpr("node", *_PLACE, "chars", "line", "bytes", load)
+        editable = NodeSet(copies).outside(stored)
+        found, members = [copies.where("is_later").select(_PLACE)], _short_candidates(editable, tolerance)
+        buckets = segment_buckets(editable, tolerance, wave_bytes)
+        met = members.select("node") if buckets is None else members.select("node").union(buckets.select("node"))
+        with compressed_copy(NodeSet(met).inside(stored.drop("chars"))) as candidates:
+            search = partial(_search, lines=candidates, tolerance=tolerance, wave_bytes=wave_bytes)
+            if buckets is not None:
+                settled, others = _long_candidates(candidates.drop("line"), buckets, search)
+                found, members = [*found, settled], members.union(others)
+            found.append(_edited_lines(members, search, block_rows))
+    by_document = reduce(DataFrame.union, found).groupBy(*IDENTITY)
+    removed = materialise(by_document.agg(F.expr("sort_array(collect_set(line_no)) AS numbers")))
     return _without_lines(docs, removed, key, text)
 
 
+def _exact_copies(lines: DataFrame) -> DataFrame:
+    """The node and place of all but the first of equal lines. ``is_later`` is false where a row was repeated."""
+    counted = lines.groupBy("low", "high").agg(F.min("node").alias("node"), F.expr("count(*) AS copies"))
+    hashes = NodeSet(counted.where("copies = 1")).outside(lines.select("low", "high", "node", *_PLACE))
+    first = F.min(F.struct(F.struct(*_PLACE).alias("place"), "node")).alias("first")
+    copies = hashes.join(materialise(hashes.groupBy("low", "high").agg(first)), ["low", "high"])
+    copies = copies.where("node != first.node")
+    return materialise(copies.select("node", *_PLACE, (F.struct(*_PLACE) != F.col("first.place")).alias("is_later")))
+
+
 def _short_candidates(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The lines that allow only the fixed edits and meet another under some indexed segment, as bucket members."""
     lines, segments = lines.where(F.col("chars") < tolerance.grows_from).drop("chars"), Segments(tolerance.edits)
@@ -90,7 +107,7 @@ def _short_candidates(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     return members.withColumn("settled", F.lit(False)).select(_MEMBER)
 
 
-def _long_candidates(lines: DataFrame, buckets: DataFrame, tolerance: Tolerance) -> tuple[DataFrame, DataFrame]:
+def _long_candidates(lines: DataFrame, buckets: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
     """The places of the lines that their likeliest partner settles, and the members of the buckets left to search.
 
     Near copies share many buckets. So that they are not verified in each, buckets that have the same first
@@ -104,7 +121,7 @@ def _long_candidates(lines: DataFrame, buckets: DataFrame, tolerance: Tolerance)
     shared = placed.where("place != leader AND keys > 1")
     likeliest = shared.groupBy("node").agg(F.expr("min(struct(-keys, leader)).leader.node AS partner"))
     pairs = likeliest.selectExpr("node AS tile", "0 AS side", "explode(array(node, partner)) AS node")
-    settled = _search(pairs.join(lines, "node").withColumn("settled", F.lit(False)), tolerance)
+    settled = search(materialise(pairs.join(lines, "node").withColumn("settled", F.lit(False))))
 
     marked = placed.select("*", *(f"place.{name}" for name in _PLACE))
     marked = marked.join(settled.withColumn("settled", F.lit(True)), _PLACE, "left").fillna({"settled": False})
@@ -113,14 +130,21 @@ def _long_candidates(lines: DataFrame, buckets: DataFrame, tolerance: Tolerance)
     return settled, materialise(needed.join(lines, "node").select(_MEMBER))
 
 
-def _search(tiles: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The places of the open lines that have an earlier line of their tile within reach."""
-    visit = partial(_later_of_close_lines, tolerance=tolerance)
-    tiles = tiles.select("tile", "side", "node", *_PLACE, "line", "settled")
-    return materialise(visit_tiles(tiles, visit, "doc BIGINT, variant INT, line_no INT"))
+def _search(tiles: DataFrame, lines: DataFrame, tolerance: Tolerance, wave_bytes: int) -> DataFrame:
+    """The places of the open lines that have an earlier line of their tile within reach.
+
+    The members of ``tiles`` carry no text. They get it from ``lines`` only for the wave that they are in.
+    """
+
+    def verify(wave: DataFrame) -> DataFrame:
+        wave = wave.select("tile", "side", "node", "settled").join(lines.select("node", *_PLACE, "line"), "node")
+        visit = partial(_later_of_close_lines, tolerance=tolerance)
+        return visit_tiles(wave, visit, "doc BIGINT, variant INT, line_no INT")
+
+    return in_waves(tiles, tiles.agg(F.sum(F.col("bytes") + _MEMBER_BYTES)).first()[0] or 0, wave_bytes, verify)
 
 
-def _edited_lines(members: DataFrame, tolerance: Tolerance, block_rows: int) -> DataFrame:
+def _edited_lines(members: DataFrame, search: Search, block_rows: int) -> DataFrame:
     """The places of the members that have an earlier member of their bucket within reach.
 
     One earlier partner settles a line. A bucket that is still crowded is therefore thinned first: it is
@@ -130,7 +154,7 @@ def _edited_lines(members: DataFrame, tolerance: Tolerance, block_rows: int) ->
 
     def search_blocks(rows: DataFrame, crowds: Measured, seed: int) -> DataFrame:
         tile = f"xxhash64(bucket, pmod(xxhash64(node, {seed}), coalesce(blocks, 1))) AS tile"
-        return _search(lookup_join(rows, crowds, "bucket", "left").selectExpr("*", tile, "0 AS side"), tolerance)
+        return search(lookup_join(rows, crowds, "bucket", "left").selectExpr("*", tile, "0 AS side"))
 
     crowds = crowded_buckets(members)
     found = [search_blocks(members, crowds, 0)]
@@ -144,7 +168,7 @@ def _edited_lines(members: DataFrame, tolerance: Tolerance, block_rows: int) ->
             found.append(search_blocks(left.rows, crowded_buckets(left.rows), len(found)))
         marks = left.rows.selectExpr("bucket", *_PLACE, "false AS settled").distinct()
         marked = crowded.rows.drop("settled").join(marks, ["bucket", *_PLACE], "left").fillna({"settled": True})
-        found.append(_search(as_tiles(marked), tolerance))
+        found.append(search(as_tiles(marked)))
     return reduce(DataFrame.union, found)
 
 
@@ -153,7 +177,11 @@ def _later_of_close_lines(members: pa.RecordBatch, tolerance: Tolerance) -> pa.R
     folded = FoldedLines(lines)
     lengths = folded.lengths
     parts, limits = list(portions(lengths, 1 << 16)), tolerance.limit(lengths)
-    characters, bigrams = np.hstack([_parities(lines[part], lengths[part]) for part in parts])
+    # Parities of 64 bits rule out little where many edits are allowed.
+    strict = np.flatnonzero(limits < _EDITS_BEYOND_PARITIES)
+    characters, bigrams = parities = np.zeros((2, len(lines)), np.uint64)
+    for some in (strict[part] for part in portions(lengths[strict], 1 << 16)):
+        parities[:, some] = _parities([lines[line] for line in some], lengths[some])
     trigrams = np.vstack([_trigram_counts(lines[part], lengths[part]) for part in parts])
     rank = np.argsort(np.lexsort([members[name].to_numpy() for name in reversed(_PLACE)]))
     settled = members["settled"].to_numpy(zero_copy_only=False)
@@ -161,8 +189,9 @@ def _later_of_close_lines(members: pa.RecordBatch, tolerance: Tolerance) -> pa.R
     for left, right in pairs_in_tiles(members):
         later, limit = np.where(rank[left] > rank[right], left, right), np.maximum(limits[left], limits[right])
         possible = ~found[later] & (nodes[left] != nodes[right]) & (np.abs(lengths[left] - lengths[right]) <= limit)
-        possible &= np.bitwise_count(characters[left] ^ characters[right]) <= 2 * limit
-        possible &= np.bitwise_count(bigrams[left] ^ bigrams[right]) <= 4 * limit
+        alike = np.bitwise_count(characters[left] ^ characters[right]) <= 2 * limit
+        alike &= np.bitwise_count(bigrams[left] ^ bigrams[right]) <= 4 * limit
+        possible &= alike | (limit >= _EDITS_BEYOND_PARITIES)
         later, earlier, limit = later[possible], (left + right - later)[possible], limit[possible]
         gaps = np.abs(trigrams[later] - trigrams[earlier]).sum(axis=1, dtype=np.int16)
         order = np.argsort(gaps, kind="stable")
@@ -199,7 +228,7 @@ def _parities(lines: list[str], lengths: np.ndarray) -> np.ndarray:
 
 
 def _without_lines(docs: DataFrame, removed: DataFrame, key: str, text: str) -> DataFrame:
-    joined, found = with_findings(docs, removed, key, text)
+    joined, found = with_findings(docs, removed.hint("shuffle_hash"), key, text)
     numbers = F.col(found)["numbers"]
 
     def kept(lines: Column) -> Column:

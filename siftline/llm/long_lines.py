@@ -90,12 +90,12 @@ class Tolerance:
             shortest = longest + 1
 
 
-def segment_buckets(lines: DataFrame, tolerance: Tolerance) -> DataFrame | None:
+def segment_buckets(lines: DataFrame, tolerance: Tolerance, wave_bytes: int) -> DataFrame | None:
     """(bucket, node, keys), so that close lines share a bucket if the longer has ``grows_from`` characters or more.
 
     ``lines`` has ``line``, its ``chars`` and a ``node`` that counts up within partitions. All keys with
     the same smallest node make one bucket, and ``keys`` counts those that a line is under. Returns None if
-    no line is long enough.
+    no line is long enough. About ``wave_bytes`` of sketches are shuffled at a time.
     """
     lengths, sums = (column.to_numpy() for column in lines.groupBy("chars").sum("chars").toArrow().columns)
     if (longest := int(lengths.max(initial=0))) < tolerance.grows_from:
@@ -120,7 +120,7 @@ def segment_buckets(lines: DataFrame, tolerance: Tolerance) -> DataFrame | None:
             cells = packed.repartition(tasks, "cell").sortWithinPartitions("cell")
             met = cells.mapInArrow(partial(_meetings, far=tolerance.far), "bucket BIGINT, node BIGINT")
             members = met.groupBy("bucket", "node").agg(F.count("*").alias("keys"))
-            found.append(plausible_members(members, within, tolerance.limit, reach, tasks))
+            found.append(plausible_members(members, within, tolerance.limit, reach, tasks, wave_bytes))
     return reduce(DataFrame.union, found)
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from siftline.llm.batches import as_binaries, from_binaries, offsets_of, portions, ranges, whole_groups
-from siftline.llm.buckets import as_tiles, pairs_in_tiles
+from siftline.llm.buckets import NodeSet, as_tiles, in_waves, pairs_in_tiles
 from siftline.llm.edit_distance import FoldedLines
 from siftline.llm.segments import crowded_buckets
 from siftline.operators.checkpoints import compressed_copy, materialise
@@ -24,13 +24,15 @@ from siftline.operators.joins import lookup_join
 Limit = Callable[[np.ndarray], np.ndarray]
 
 _GRAM = 4
-_LEAST_BITS_PER_CHAR = 1.25
+_LEAST_BITS, _LEAST_BITS_PER_CHAR = 256, 1.25
 _SKETCHED_CHARS, _COMPARED_WORDS = 1 << 16, 1 << 15
 _BLOCK_ROWS, _BLOCK_CHARS = 1 << 12, 1 << 26
-_MEMBER = ["bucket", "node", "keys"]
+_MEMBER, _MEMBER_BYTES = ["bucket", "node", "keys"], 64
 
 
-def plausible_members(members: DataFrame, lines: DataFrame, limit: Limit, longest: int, tasks: int) -> DataFrame:
+def plausible_members(
+    members: DataFrame, lines: DataFrame, limit: Limit, longest: int, tasks: int, wave_bytes: int
+) -> DataFrame:
     """The rows (bucket, node, keys) whose line may be close to another of its bucket. No close line is left out.
 
     ``lines`` has each ``node`` with its ``line`` and ``chars``, up to ``longest``. ``limit`` gives the edits
@@ -38,18 +40,27 @@ def plausible_members(members: DataFrame, lines: DataFrame, limit: Limit, longes
     the lines without a partner in their own block meet the rest of it.
     """
 
-    def screened(tiles: DataFrame) -> DataFrame:
-        tiles = tiles.select("tile", "side", *_MEMBER, "chars", "sketch", "settled")
+    def screen(tiles: DataFrame) -> DataFrame:
+        tiles = tiles.select("tile", "side", *_MEMBER, "settled").join(sketches.hint("merge"), "node")
         gathered = tiles.repartition(tasks, "tile").sortWithinPartitions("tile", "side")
         return gathered.mapInArrow(partial(_with_partner, limit=limit), "bucket BIGINT, node BIGINT, keys BIGINT")
 
-    sketches = lines.mapInArrow(_sketched, "node BIGINT, chars INT, sketch BINARY")
+    def screened(tiles: DataFrame) -> DataFrame:
+        bytes_per_char = 2 * _LEAST_BITS_PER_CHAR / 8
+        size = tiles.count() * (_MEMBER_BYTES + bytes_per_char * longest)
+        if size > wave_bytes:
+            sized = tiles.groupBy("node").count().join(met, "node")
+            size = sized.selectExpr(f"sum(count * ({_MEMBER_BYTES} + {bytes_per_char}D * chars))").first()[0]
+        return in_waves(tiles, int(size), wave_bytes, screen)
+
     with compressed_copy(members) as stored:
+        met = NodeSet(stored).inside(lines)
+        sketches = met.mapInArrow(_sketched, "node BIGINT, chars INT, sketch BINARY")
         stored = stored.selectExpr("*", f"{min(1, max(1 / _BLOCK_ROWS, longest / _BLOCK_CHARS))}D AS load")
         crowds = crowded_buckets(stored)
-        dealt = lookup_join(stored, crowds, "bucket", "left").join(sketches.hint("merge"), "node")
+        dealt = lookup_join(stored, crowds, "bucket", "left")
         tile = "xxhash64(bucket, pmod(xxhash64(node), coalesce(blocks, 1))) AS tile"
-        kept = materialise(screened(dealt.selectExpr("*", tile, "0 AS side", "false AS settled")))
+        kept = screened(dealt.selectExpr("*", tile, "0 AS side", "false AS settled"))
         if not crowds.count:
             return kept
         marks = kept.selectExpr("bucket", "node", "true AS settled")
@@ -68,7 +79,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sketches(lines: list[str]) -> pa.Array:
     folded = FoldedLines(lines)
     chars = folded.lengths
-    bits = 1 << np.ceil(np.log2(np.maximum(128, _LEAST_BITS_PER_CHAR * chars))).astype(np.int64)
+    bits = 1 << np.ceil(np.log2(np.maximum(_LEAST_BITS, _LEAST_BITS_PER_CHAR * chars))).astype(np.int64)
     starts = offsets_of(bits)
     hashes = folded.eights[:-1].astype(np.uint32) * 0x9E3779B1
     hashes ^= hashes >> 15

@@ -170,6 +170,21 @@ def test_no_text_is_shuffled_for_paragraphs_that_only_share_phrases(spark, monke
     assert values(cleaned.where("text = ''"), "doc_id") == [1000] and sum(shuffled) < 50
 
 
+def test_the_copies_of_a_crowd_are_never_all_shuffled_at_once(spark, monkeypatch):
+    def measuring_visit(tiles, *arguments):
+        shuffled.append(tiles.selectExpr("coalesce(sum(length(line)), 0)").first()[0])
+        return visit_tiles(tiles, *arguments)
+
+    monkeypatch.setattr("siftline.llm.line_dedup.visit_tiles", measuring_visit)
+    monkeypatch.setattr("siftline.llm.line_dedup._LEAST_WAVE_BYTES", 30_000, raising=False)
+    chance, shuffled = random.Random(10), []
+    paragraph = prose(chance, 40)
+    texts = ["".join(edited(chance, paragraph, chance.randint(7, 13), "xyz")) for _ in range(80)]
+    cleaned = remove_repeated_lines(documents(spark, texts), block_rows=16)
+    assert values(cleaned, "text", "removed_lines") == plainly_cleaned(texts)
+    assert max(shuffled) < 60_000 < sum(shuffled) / 2
+
+
 def test_a_crowded_bucket_is_screened_without_losing_a_line(spark, monkeypatch, either_way):
     monkeypatch.setattr("siftline.llm.sketches._BLOCK_ROWS", 16)
     chance = random.Random(8)
